@@ -13,6 +13,9 @@ from jobmill.sources.releases import FILE_MONTH
 # The months that are held out unless the caller names others.
 TEST_MONTHS = ("23_06", "23_07", "23_08", "23_09", "23_10", "23_11", "23_12", "24_01", "24_02", "24_03", "24_04")
 
+# The columns that hold the numbers of a job's labels.
+LABEL_NUMBERS = {"jnam_no": "jnam", "usr_no": "usr", "env_no": "jobenv_req"}
+
 # The ways to present a job to a model, each an SQL expression for an array of numbers.
 ENCODINGS = {"int_anon": "array(jnam_no, usr_no, env_no)", "sb": "embedding", "sb_anon": "embedding_anon"}
 
@@ -34,21 +37,24 @@ def month_list(months: Sequence[str]) -> str:
     return f"cast(array({', '.join(map(text_literal, months))}) AS array<string>)"
 
 
+def with_label_numbers(jobs: DataFrame) -> DataFrame:
+    """Add the numbers of each job's name, user and environment; null where a label has none."""
+    return with_columns(jobs, **{name: label_number(feature) for name, feature in LABEL_NUMBERS.items()})
+
+
 def as_examples(release: DataFrame, test_months: Sequence[str] = TEST_MONTHS) -> DataFrame:
     """The release's rows with label numbers, whole `watts` per node, whole `minutes`, `file_month` and `split`.
 
     Rows for which one of the numbers does not exist, such as jobs without nodes, are left out.
     """
-    numbers = {
-        "jnam_no": label_number("jnam"),
-        "usr_no": label_number("usr"),
-        "env_no": label_number("jobenv_req"),
-        "watts": truncate(per_node("avgpcon")),
-        "minutes": whole_minutes(),
-    }
-    split = f"if(array_contains({month_list(test_months)}, {FILE_MONTH}), 'test', 'train')"
-    examples = with_columns(release, file_month=FILE_MONTH, split=split, **numbers)
-    return examples.where(" AND ".join(f"{name} IS NOT NULL" for name in numbers))
+    examples = with_columns(
+        with_label_numbers(release),
+        file_month=FILE_MONTH,
+        split=f"if(array_contains({month_list(test_months)}, {FILE_MONTH}), 'test', 'train')",
+        watts=truncate(per_node("avgpcon")),
+        minutes=whole_minutes(),
+    )
+    return examples.where(" AND ".join(f"{name} IS NOT NULL" for name in (*LABEL_NUMBERS, *NUMBER_TARGETS)))
 
 
 def target_drift(examples: DataFrame) -> DataFrame:
@@ -90,6 +96,8 @@ def unseen_values(examples: DataFrame) -> DataFrame:
         sightings.where("file_month IS NOT NULL"),
         ["file_month"],
         test_rows="sum(if(kind = 'jid', jobs, 0))",
-        **{f"unseen_{kind}": f"sum(if(kind = '{kind}' AND NOT trained, jobs, 0))" for kind in ("user", "name", "triple")},
+        unseen_user="sum(if(kind = 'user' AND NOT trained, jobs, 0))",
+        unseen_name="sum(if(kind = 'name' AND NOT trained, jobs, 0))",
+        unseen_triple="sum(if(kind = 'triple' AND NOT trained, jobs, 0))",
         leaked_jid="sum(if(kind = 'jid' AND trained, jobs, 0))",
     )

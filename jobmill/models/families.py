@@ -22,7 +22,8 @@ def with_clusters(jobs: DataFrame, point: str = "embedding", clusters: int = 16)
     # The model's centres are the means of the step before the last assignment, so the means are taken anew.
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight")))
     one_per_cluster = assigned.groupBy("cluster_no").agg(mean.alias("mean"))
-    placed = assigned.withColumn("point", vector_to_array(F.col("features"))).join(F.broadcast(one_per_cluster), "cluster_no")
+    placed = assigned.join(F.broadcast(one_per_cluster), "cluster_no")
+    placed = placed.withColumn("point", vector_to_array(F.col("features")))
     distance = "aggregate(zip_with(point, mean, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
     answers = placed.selectExpr("key", "cluster_no", f"{distance} AS sq_distance")
     return lookup(with_columns(jobs, key=fingerprint(point)), answers, ["key"]).drop("key")

@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -26,6 +26,12 @@ def with_feature_vector(rows: DataFrame, point: str) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(point)))
 
 
+def _total(target: str) -> str:
+    if target in CLASS_TARGETS:
+        return f"count_if({target} = '{CLASS_TARGETS[target][1]}')"
+    return f"sum(double({target}))"
+
+
 class TrainingSet:
     """Rows reduced to their distinct points, each with its `weight` in rows and its total of each target.
 
@@ -35,10 +41,7 @@ class TrainingSet:
     """
 
     def __init__(self, rows: DataFrame, point: str, targets: tuple[str, ...] = ()):
-        totals = {
-            target: f"count_if({target} = '{CLASS_TARGETS[target][1]}')" if target in CLASS_TARGETS else f"sum(double({target}))"
-            for target in targets
-        }
+        totals = {target: _total(target) for target in targets}
         keyed = with_columns(rows, key=fingerprint(point))
         distinct = checkpoint(aggregate(keyed, ["key"], point=f"first({point})", weight="count(*)", **totals))
         self._totals = aggregate(
@@ -78,6 +81,14 @@ class Predictor:
     target: str
     model: Model
 
+    @classmethod
+    def load(cls, target: str, path: str) -> "Predictor":
+        return cls(target, PipelineModel.load(path).stages[0])
+
+    def save(self, path: str) -> None:
+        """Store the model as a pipeline of one stage, which can be loaded without knowing its family."""
+        PipelineModel([self.model]).save(path)
+
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction for each row's `features`, and for a class target the `score` of the positive class.
 

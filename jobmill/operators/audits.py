@@ -49,7 +49,8 @@ def audit_release(release: DataFrame) -> DataFrame:
         row_id="min(row_id)",
         varies="min(digest) <> max(digest)",
     )
-    return by_row.union(_violations(job_ids, repeated_jid="jobs > 1")).union(_violations(identities, vector_varies="varies"))
+    by_job_id = _violations(job_ids, repeated_jid="jobs > 1")
+    return by_row.union(by_job_id).union(_violations(identities, vector_varies="varies"))
 
 
 def _violations(groups: DataFrame, **checks: str) -> DataFrame:
@@ -70,7 +71,8 @@ def vector_leaks(release: DataFrame, known_vectors: DataFrame) -> DataFrame:
     """
     vector = f"{fingerprint('embedding')} AS vector"
     known = known_vectors.selectExpr(vector, "true AS known").distinct()
-    published = aggregate(release.selectExpr("file_name", "usr", vector), ["file_name", "usr", "vector"], jobs="count(*)")
+    fingerprints = release.selectExpr("file_name", "usr", vector)
+    published = aggregate(fingerprints, fingerprints.columns, jobs="count(*)")
     users = aggregate(
         lookup(published, known, ["vector"]), ["file_name", "usr"], jobs="sum(jobs)", exposed="sum(if(known, jobs, 0))"
     )

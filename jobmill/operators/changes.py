@@ -50,7 +50,8 @@ def shifted_outcome_counts(before: DataFrame, stored: DataFrame, changes: DataFr
     parts = [before, outcome_counts(replaced, "jobs_removed"), outcome_counts(changes, "jobs_added")]
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("jobs_before", "jobs_removed", "jobs_added")}
-    shifted = with_columns(aggregate(together, OUTCOME_KEYS, **totals), jobs_after="jobs_before - jobs_removed + jobs_added")
+    shifted = aggregate(together, OUTCOME_KEYS, **totals)
+    shifted = with_columns(shifted, jobs_after="jobs_before - jobs_removed + jobs_added")
     return shifted.where("jobs_before > 0 OR jobs_after > 0")
 
 

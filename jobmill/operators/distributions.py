@@ -79,14 +79,16 @@ def duration_histograms(counts: DataFrame, bins: int = 50) -> DataFrame:
     Edges are those of `numpy.histogram`: the last bin is closed, and a single value is widened by half a minute.
     """
     minutes = counts.where(f"report IN {DURATION_REPORTS}").selectExpr("ym", "double(bucket) AS minutes", "jobs")
-    ranged = with_columns(minutes, low="min(minutes) OVER (PARTITION BY ym)", high="max(minutes) OVER (PARTITION BY ym)")
+    in_month = "OVER (PARTITION BY ym)"
+    ranged = with_columns(minutes, low=f"min(minutes) {in_month}", high=f"max(minutes) {in_month}")
     ranged = with_columns(ranged, low="if(low = high, low - 0.5D, low)", high="if(low = high, high + 0.5D, high)")
 
     def edge(number: str) -> str:
         return f"if({number} = {bins}, high, ({number}) * ((high - low) / {bins}) + low)"
 
     # Counting the edges passed agrees with the reported edges to the last bit, which dividing by the width does not.
-    binned = with_columns(ranged, bin_no=f"size(filter(sequence(1, {bins}), i -> i < {bins} AND {edge('i')} <= minutes))")
+    edges_passed = f"size(filter(sequence(1, {bins}), i -> i < {bins} AND {edge('i')} <= minutes))"
+    binned = with_columns(ranged, bin_no=edges_passed)
     filled = aggregate(binned, ["ym", "low", "high", "bin_no"], jobs="sum(jobs)")
     histograms = aggregate(filled, ["ym", "low", "high"], bins="map_from_entries(collect_list(struct(bin_no, jobs)))")
     return with_columns(histograms, bin_no=f"explode(sequence(0, {bins - 1}))").selectExpr(
@@ -101,7 +103,8 @@ def duration_histograms(counts: DataFrame, bins: int = 50) -> DataFrame:
 def jobs_by_node_bucket(counts: DataFrame) -> DataFrame:
     """Jobs with plausible power per size bucket, empty buckets included."""
     rows = ", ".join(
-        f"struct({number} AS bucket_no, '{caption}' AS bucket, coalesce(sum(jobs) FILTER (WHERE bucket = '{caption}'), 0) AS jobs)"
+        f"""struct({number} AS bucket_no, '{caption}' AS bucket,
+                   coalesce(sum(jobs) FILTER (WHERE bucket = '{caption}'), 0) AS jobs)"""
         for number, caption in enumerate(NODE_BUCKETS, start=1)
     )
     return aggregate(counts.where("report = 'nodes'"), [], buckets=f"array({rows})").selectExpr("inline(buckets)")
@@ -109,7 +112,8 @@ def jobs_by_node_bucket(counts: DataFrame) -> DataFrame:
 
 def stacked_classes(counts: DataFrame) -> DataFrame:
     """Monthly exit states and performance classes as stacks in which every month has every category."""
-    classes = counts.where(f"report IN {CLASS_REPORTS}").withColumnsRenamed({"report": "dimension", "bucket": "category"})
+    classes = counts.where(f"report IN {CLASS_REPORTS}")
+    classes = classes.withColumnsRenamed({"report": "dimension", "bucket": "category"})
     months = aggregate(
         classes,
         ["dimension", "ym"],
@@ -131,7 +135,8 @@ def stacked_classes(counts: DataFrame) -> DataFrame:
 
 def power_distribution(counts: DataFrame) -> DataFrame:
     """Jobs per whole watt of lowest, mean and highest node power, per month and overall."""
-    watts = counts.where(f"report IN {POWER_SERIES}").selectExpr("report AS series", "ym", "int(bucket) AS watt", "jobs")
+    powers = counts.where(f"report IN {POWER_SERIES}")
+    watts = powers.selectExpr("report AS series", "ym", "int(bucket) AS watt", "jobs")
     return aggregate(also_overall(watts), ["series", "ym", "watt"], jobs="sum(jobs)")
 
 

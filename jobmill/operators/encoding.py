@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from jobmill.functions.identifiers import job_text
-from jobmill.operators.relational import BROADCAST_BYTES, aggregate, lookup, sized_for_join, with_columns
+from jobmill.operators.relational import aggregate, can_broadcast, lookup, sized_for_join, with_columns
 from jobmill.schema import TEXT_PARTS, VECTOR_SIZE
 from jobmill.storage.workspace import Workspace
 
@@ -36,7 +36,8 @@ def encode(texts: DataFrame, encoder: Encoder, batch_size: int = DEFAULT_BATCH_S
 
     # Texts are few bytes but much work, so the task count follows the cores; adaptive execution would go by bytes.
     spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInArrow(encode_batches, StructType([*texts.schema, StructField("embedding", ArrayType(FloatType()))]))
+    encoded = StructType([*texts.schema, StructField("embedding", ArrayType(FloatType()))])
+    return spread.mapInArrow(encode_batches, encoded)
 
 
 def _in_batches_of(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,11 +77,12 @@ class VectorTable:
         """Encode the jobs' distinct texts into the workspace, where no later failure makes them be encoded again."""
         return cls(workspace.stage(encode(jobs.select("embed_text").distinct(), encoder, batch_size)))
 
-    @property
-    def is_small(self) -> bool:
-        """Whether `attach_to` broadcasts the vectors and so leaves the jobs where they are."""
-        return self.bytes <= BROADCAST_BYTES
+    def attach_to(self, jobs: DataFrame, arranged: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Add each job's `embedding`, or null if its `embed_text` has none, and shuffle the result as `arranged` does.
 
-    def attach_to(self, jobs: DataFrame) -> DataFrame:
-        """Add each job's `embedding`, or null if its `embed_text` has none."""
-        return lookup(jobs, sized_for_join(self._vectors, self.bytes), ["embed_text"])
+        Vectors that are few enough to broadcast are added after that shuffle, which then moves far narrower rows.
+        """
+        vectors = sized_for_join(self._vectors, self.bytes)
+        if can_broadcast(self.bytes):
+            return lookup(arranged(jobs), vectors, ["embed_text"])
+        return arranged(lookup(jobs, vectors, ["embed_text"]))

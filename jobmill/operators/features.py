@@ -12,9 +12,11 @@ CORES_PER_COUNTER = 12
 BYTES_PER_TRANSFER = 256
 RIDGE_POINT = 537 / 163
 
+FEATURES = ("flops", "mbwidth", "opint", "pclass", "exit_state", "duration")
+
 
 def with_features(jobs: DataFrame, elapsed: str = "elp", ridge_point: float = RIDGE_POINT) -> DataFrame:
-    """Add `flops`, `mbwidth`, `opint`, `pclass`, `exit_state` and `duration`.
+    """Add the `FEATURES`: speed, memory bandwidth, their ratio, performance class, exit state and duration.
 
     Arithmetic is IEEE: a job without active time or memory traffic keeps its row, with infinite or NaN rates. A NaN
     intensity orders above every number and so counts as compute-bound.

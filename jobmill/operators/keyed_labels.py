@@ -70,7 +70,7 @@ def keyed_maps(jobs: DataFrame, salt: str) -> DataFrame:
 
 
 def collision_report(maps: DataFrame, lengths: Sequence[int] = (LABEL_DIGITS,)) -> DataFrame:
-    """Per feature and label length in hex digits: the distinct values, their distinct labels, and whether they agree."""
+    """Per feature and label length in hex digits: the distinct values and labels, and whether they are as many."""
     each_length = f"explode(array({', '.join(map(str, lengths))})) AS hex_digits"
     shortened = maps.selectExpr("feature", "label", each_length)
     shortened = with_columns(shortened, label="substring(label, length(feature) + 2, hex_digits)")
@@ -88,7 +88,8 @@ def collision_report(maps: DataFrame, lengths: Sequence[int] = (LABEL_DIGITS,))
 def require_no_collision(maps: DataFrame) -> dict[str, int]:
     """Return each feature's number of distinct values, or fail if it has fewer distinct labels."""
     report = sorted(collision_report(maps).collect(), key=lambda row: IDENTIFIERS.index(row.feature))
-    faults = [f"{row.feature} has {row.value_count} values but {row.label_count} labels" for row in report if not row.passed]
+    failed = (row for row in report if not row.passed)
+    faults = [f"{row.feature} has {row.value_count} values but {row.label_count} labels" for row in failed]
     if faults:
         raise LabelCollisionError("; ".join(faults))
     return {row.feature: row.value_count for row in report}

@@ -11,6 +11,8 @@ from jobmill.functions.identifiers import label_number
 from jobmill.operators.relational import aggregate, lookup, with_columns
 from jobmill.schema import IDENTIFIERS
 
+MAP_KEY = ("feature", "clear_value")
+
 
 def original(feature: str) -> str:
     """The column that keeps a feature's former value once the feature itself holds a label."""

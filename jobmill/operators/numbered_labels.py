@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.identifiers import label_number
-from jobmill.operators.label_maps import identifier_values
+from jobmill.operators.label_maps import MAP_KEY, identifier_values
 from jobmill.operators.ordering import number_in_order
-from jobmill.operators.relational import aggregate, lookup, with_columns
+from jobmill.operators.relational import absent_from, aggregate, with_columns
 from jobmill.schema import IDENTIFIERS
 from jobmill.storage.workspace import Workspace
 
@@ -22,15 +22,15 @@ def number_values(
     get an entry, numbered on from each feature's highest stored number.
     """
     values = identifier_values(jobs, keep=order)
-    firsts = aggregate(values, ["feature", "clear_value"], first=f"min(struct({', '.join(order)}))")
-    firsts = firsts.select("feature", "clear_value", "first.*")
+    firsts = aggregate(values, MAP_KEY, first=f"min(struct({', '.join(order)}))")
+    firsts = firsts.select(*MAP_KEY, "first.*")
     if stored is not None:
-        firsts = lookup(firsts, stored.select("feature", "clear_value"), ["feature", "clear_value"], "left_anti")
+        firsts = absent_from(stored, firsts, MAP_KEY)
     numbered = number_in_order(firsts, ["feature"], order, "number", workspace)
     if stored is not None:
         numbered = numbered.join(F.broadcast(_next_numbers(stored)), "feature", "left")
         numbered = with_columns(numbered, number="number + coalesce(next_number, 0)")
-    return numbered.selectExpr("concat(feature, '_', number) AS label", "feature", "clear_value", *order)
+    return numbered.selectExpr("concat(feature, '_', number) AS label", *MAP_KEY, *order)
 
 
 def _next_numbers(maps: DataFrame) -> DataFrame:

@@ -30,9 +30,13 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*keys).agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
 
 
+def can_broadcast(measured_bytes: int) -> bool:
+    return measured_bytes <= BROADCAST_BYTES
+
+
 def sized_for_join(table: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a table of measured size to be broadcast if it is small, and to be shuffled if it is not."""
-    return table.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "merge")
+    return table.hint("broadcast" if can_broadcast(measured_bytes) else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -47,6 +51,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
+def needed_by(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys occur in a batch. They are not shuffled if the batch is small enough to broadcast."""
+    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def absent_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose keys a much larger stored table lacks.
+
+    A plain anti join would shuffle every stored key, and send all copies of a hot one to a single task.
+    """
+    return lookup(batch, needed_by(batch, stored.select(*keys), keys).distinct(), keys, "left_anti")
+
+
 def also_overall(rows: DataFrame, month: str = "ym") -> DataFrame:
     """Each row twice, under its own month and under 'all', for one aggregation to compute both."""
     return with_columns(rows, **{month: f"explode(array({month}, '{OVERALL}'))"})

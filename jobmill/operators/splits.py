@@ -33,6 +33,10 @@ class Cut:
     train_rows: int
     total_rows: int
 
+    @property
+    def test_rows(self) -> int:
+        return self.total_rows - self.train_rows
+
 
 @dataclass
 class _Search:
@@ -112,7 +116,7 @@ def with_temporal_split(jobs: DataFrame, ratio: float = DEFAULT_TRAIN_RATIO) ->
 
 
 def split_changes(stored: DataFrame, added: DataFrame, ratio: float = DEFAULT_TRAIN_RATIO) -> DataFrame:
-    """How many jobs go from which side to which when the split is redone with `added` jobs, whose old side is 'none'."""
+    """How many jobs go from which side to which when the split is redone with `added` jobs, which had side 'none'."""
     both = stored.selectExpr("adt", "true AS is_stored").union(added.selectExpr("adt", "false"))
     arrivals = Workspace(stored.sparkSession).stage(both)
     (old,), (new,) = find_cuts(arrivals.where("is_stored"), [ratio]), find_cuts(arrivals, [ratio])

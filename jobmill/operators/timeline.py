@@ -38,7 +38,11 @@ def hourly_load(jobs: DataFrame) -> DataFrame:
         "full": f"{HOUR}",
         "last": f"ended - last_hour * {HOUR}",
     }
-    sums = {f"{use}_{part}": f"sum({use} * ({seconds}))" for use in ("nodes", "watts") for part, seconds in seconds_in.items()}
+    sums = {
+        f"{use}_{part}": f"sum({use} * ({seconds}))"
+        for use in ("nodes", "watts")
+        for part, seconds in seconds_in.items()
+    }
     spans = aggregate(spans, ["first_hour", "last_hour"], runs="count(*)", **sums)
 
     def mean(use: str) -> str:
@@ -59,7 +63,8 @@ def daily_peaks(jobs: DataFrame) -> DataFrame:
     steps = with_columns(runs(jobs), day=days).selectExpr(
         "day", f"stack(2, greatest(began, day * {DAY}), nnuma, 1, ended, -nnuma, -1) AS (second, nodes, jobs)"
     )
-    steps = aggregate(steps.where(f"second < (day + 1) * {DAY}"), ["day", "second"], nodes="sum(nodes)", jobs="sum(jobs)")
+    steps = steps.where(f"second < (day + 1) * {DAY}")
+    steps = aggregate(steps, ["day", "second"], nodes="sum(nodes)", jobs="sum(jobs)")
     so_far = "OVER (PARTITION BY day ORDER BY second ROWS UNBOUNDED PRECEDING)"
     load = with_columns(steps, nodes=f"sum(nodes) {so_far}", jobs=f"sum(jobs) {so_far}")
     return aggregate(load, ["day"], peak="max_by(struct(nodes, second, jobs), struct(nodes, -second))").selectExpr(
@@ -97,7 +102,12 @@ def submission_bursts(jobs: DataFrame, gap: int = BURST_GAP) -> DataFrame:
         failed="sum(failed)",
     )
     return bursts.selectExpr(
-        "usr", f"{time_text('opened')} AS first_adt", f"{time_text('closed')} AS last_adt", "jobs", "job_names", "failed"
+        "usr",
+        f"{time_text('opened')} AS first_adt",
+        f"{time_text('closed')} AS last_adt",
+        "jobs",
+        "job_names",
+        "failed",
     )
 
 

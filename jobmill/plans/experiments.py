@@ -1,6 +1,7 @@
 """The nearest-neighbour baseline, for every input encoding and job outcome."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,6 @@ from jobmill.models.examples import (
 )
 from jobmill.models.metrics import class_report, error_report
 from jobmill.models.neighbours import PREDICTIONS, NeighbourIndex
-from jobmill.operators.relational import with_columns
 from jobmill.session import run_together
 from jobmill.storage.sinks import write_table
 from jobmill.storage.workspace import checkpoint
@@ -29,8 +29,17 @@ TASKS = {"exit_state": "ec", "pclass": "pclass", "watts": "avgpcon", "minutes":
 _EXPERIMENT = ("encoding", "task")
 
 
-def run_baselines(release: DataFrame, folder: str, test_months: Sequence[str] = TEST_MONTHS) -> DataFrame:
-    """Write a report per encoding and task under `classes` and `errors`, and return each one's headline score.
+@dataclass(frozen=True)
+class Baselines:
+    """Per encoding and task: the full report, among `classes` or `errors`, and its headline among `scores`."""
+
+    classes: DataFrame
+    errors: DataFrame
+    scores: DataFrame
+
+
+def run_baselines(release: DataFrame, folder: str, test_months: Sequence[str] = TEST_MONTHS) -> Baselines:
+    """Predict the held-out months from the others, and write a report per encoding and task under `folder`.
 
     One neighbour search per encoding serves all four tasks.
     """
@@ -42,14 +51,20 @@ def run_baselines(release: DataFrame, folder: str, test_months: Sequence[str] =
         *(partial(_predictions, examples, encoding) for encoding in available_encodings(release)),
     )
     predictions = reduce(DataFrame.union, searches)
+    reports = {
+        "classes": class_report(_outcomes(predictions, CLASS_TARGETS), _EXPERIMENT),
+        "errors": error_report(_outcomes(predictions, NUMBER_TARGETS), _EXPERIMENT),
+    }
     classes, errors = run_together(
-        spark,
-        lambda: write_table(class_report(_outcomes(predictions, CLASS_TARGETS), _EXPERIMENT), f"{folder}/classes", _EXPERIMENT),
-        lambda: write_table(error_report(_outcomes(predictions, NUMBER_TARGETS), _EXPERIMENT), f"{folder}/errors", _EXPERIMENT),
+        spark, *(partial(write_table, report, f"{folder}/{name}", _EXPERIMENT) for name, report in reports.items())
     )
-    accuracies = classes.where("class_name = 'accuracy'").selectExpr(*_EXPERIMENT, "'accuracy'", "recall_score", "support")
-    scores = errors.selectExpr(*_EXPERIMENT, "'mae' AS metric", "mae AS score", "test_rows").union(accuracies)
-    return with_columns(scores, train_rows=f"{train_rows}L").select(*_EXPERIMENT, "metric", "score", "train_rows", "test_rows")
+
+    def headline(report: DataFrame, metric: str, score: str, test_rows: str) -> DataFrame:
+        sizes = (f"{train_rows}L AS train_rows", f"{test_rows} AS test_rows")
+        return report.selectExpr(*_EXPERIMENT, f"'{metric}' AS metric", f"{score} AS score", *sizes)
+
+    accuracies = headline(classes.where("class_name = 'accuracy'"), "accuracy", "recall_score", "support")
+    return Baselines(classes, errors, accuracies.union(headline(errors, "mae", "mae", "test_rows")))
 
 
 def _predictions(examples: DataFrame, encoding: str) -> DataFrame:

@@ -35,7 +35,7 @@ def seed_numbered_maps(store: BatchTable, maps: DataFrame) -> None:
 
 
 def extend_numbered_maps(store: BatchTable, records: DataFrame) -> DataFrame:
-    """Give the next free numbers to the identifiers that the store lacks, in `rec_no` order, and return the new entries.
+    """Give the next free numbers, in `rec_no` order, to identifiers that the store lacks, and return those entries.
 
     They become one more batch of the store, which is visible whole or not at all, so a stop leaves no gap.
     """

@@ -14,8 +14,8 @@ from jobmill.plans.reports import write_dictionary
 from jobmill.schema import JOB_COLUMNS, RELEASE_COLUMNS, TEXT_PARTS
 from jobmill.session import run_together
 from jobmill.sources.exports import IS_RECORD, accepted_records, read_export_lines
-from jobmill.storage.files import Files
-from jobmill.storage.monthly_table import MonthlyTable
+from jobmill.storage.files import REPLACED, Files
+from jobmill.storage.monthly_table import MonthlyTable, by_month
 from jobmill.storage.sinks import write_table
 from jobmill.storage.workspace import Workspace
 
@@ -35,16 +35,18 @@ def store_export_maps(records: DataFrame, path: str, workspace: Workspace) -> Da
 class MonthlyRelease:
     """A release folder with `months`, the `intake` counts per export and `dictionary.md`.
 
-    The pseudonym maps hold the clear identifiers and so lie apart, at `maps_path`.
+    Whatever holds clear identifiers ends up apart, in `private_folder`: the pseudonym `maps`, and under `_replaced`
+    the months of the first stage once the second has taken their place.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, maps_path: str):
+    def __init__(self, spark: SparkSession, folder: str, private_folder: str):
         self.spark = spark
         self.folder = folder
-        self.maps_path = maps_path
-        self.months = MonthlyTable(spark, f"{folder}/months")
+        self.maps_path = f"{private_folder}/maps"
+        self.months = MonthlyTable(spark, f"{folder}/months", shelf=f"{private_folder}/{REPLACED}/months")
         self._files = Files(spark)
-        self._files.require_apart(folder, maps_path)
+        self._files.require_apart(folder, private_folder)
+        self._files.require_one_file_system(folder, private_folder)
 
     def run(
         self, exports: str, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE, last_stage: str = STAGES[-1]
@@ -93,7 +95,8 @@ class MonthlyRelease:
         jobs = with_text(stored, [original(part) for part in TEXT_PARTS])
         with Workspace(self.spark) as workspace:
             vectors = VectorTable.for_jobs(jobs, encoder, workspace, batch_size)
-            self.months.replace_months(with_features(vectors.attach_to(jobs)).select(*_PROVENANCE, *RELEASE_COLUMNS))
+            final = with_features(vectors.attach_to(jobs, arranged=by_month))
+            self.months.replace_months(final.select(*_PROVENANCE, *RELEASE_COLUMNS), gathered=True)
 
     def document(self) -> DataFrame:
         """Write the dictionary of the stored months."""

@@ -89,13 +89,10 @@ def publish_dataset(
 def published_rows(cleaned: DataFrame, vectors: VectorTable, salt: str, threshold: str) -> DataFrame:
     """The published form of cleaned jobs, in arrival order.
 
-    Their unique `_row` lets the sort split any number of jobs that arrived in the same second. Labels, features and
-    broadcast vectors make a row several times wider, so they are added after its shuffle.
+    Their unique `_row` lets the sort split any number of jobs that arrived in the same second. Labels and features
+    double a row's size, so they are added after its shuffle.
     """
-    if vectors.is_small:
-        ranged = vectors.attach_to(with_text(cleaned.repartitionByRange("adt", "_row")))
-    else:
-        ranged = vectors.attach_to(with_text(cleaned)).repartitionByRange("adt", "_row")
+    ranged = vectors.attach_to(with_text(cleaned), arranged=lambda rows: rows.repartitionByRange("adt", "_row"))
     labelled = pseudonymize(with_features(ranged.sortWithinPartitions("adt")), salt)
     split = labelled.withColumn("split", side_of(threshold))
     return split.select(*RELEASE_COLUMNS, "split").withColumnsRenamed(PUBLISHED_SPELLINGS)

@@ -57,7 +57,9 @@ def report_on_monthly_files(spark: SparkSession, release: str, folder: str) -> D
     Files(spark).require_apart(release, folder)
     jobs = with_columns(read_monthly_files(spark, release), ym=FILE_MONTH)
     summary = distributions.monthly_summary(jobs).selectExpr("replace(ym, '_', '/') AS file_month", "* EXCEPT (ym)")
-    _, stored = run_together(spark, lambda: write_report(jobs, folder), lambda: write_table(summary, f"{folder}/summary"))
+    _, stored = run_together(
+        spark, lambda: write_report(jobs, folder), lambda: write_table(summary, f"{folder}/summary")
+    )
     return stored
 
 
@@ -80,6 +82,7 @@ def write_dictionary(release: DataFrame, path: str) -> DataFrame:
             for column in columns
         ),
     ]
-    lines = ["# Data dictionary", "", f"{columns[0].row_count:,} jobs.", "", *(f"| {' | '.join(row)} |" for row in table)]
+    lines = ["# Data dictionary", "", f"{columns[0].row_count:,} jobs.", ""]
+    lines += [f"| {' | '.join(row)} |" for row in table]
     Files(release.sparkSession).write_text(path, "\n".join(lines) + "\n")
     return dictionary

@@ -13,12 +13,12 @@ from jobmill.operators.cleaning import HAS_JOB_ID, clean
 from jobmill.operators.distributions import with_arrival_month
 from jobmill.operators.features import with_features
 from jobmill.operators.keyed_labels import pseudonymize
-from jobmill.operators.relational import aggregate, with_columns
+from jobmill.operators.relational import absent_from, aggregate, with_columns
 from jobmill.session import run_together
 from jobmill.sources.dumps import conform
 from jobmill.storage.batch_table import BatchTable
 from jobmill.storage.files import Files
-from jobmill.storage.monthly_table import MonthlyTable
+from jobmill.storage.monthly_table import MonthlyTable, by_month
 from jobmill.storage.sinks import write_table
 from jobmill.storage.workspace import Workspace, checkpoint
 
@@ -28,9 +28,19 @@ def in_stored_form(cleaned: DataFrame, salt: str) -> DataFrame:
     return with_arrival_month(pseudonymize(with_features(cleaned), salt))
 
 
-def dump_in_stored_form(dump: DataFrame, salt: str) -> DataFrame:
-    """The rows with which a job table starts. Coming from no export, they have no `rec_no`."""
-    return in_stored_form(with_columns(clean(conform(dump)), rec_no="bigint(NULL)"), salt)
+def in_stored_form_by_month(cleaned: DataFrame, salt: str) -> DataFrame:
+    """The same, gathered for a write. Labels and features double a row's size, so they come after the shuffle."""
+    return in_stored_form(by_month(with_arrival_month(cleaned)), salt)
+
+
+def first_versions(dump: DataFrame) -> DataFrame:
+    """The usable jobs of the dump with which a job table starts. Coming from no export, they have no `rec_no`."""
+    return with_columns(clean(conform(dump)), rec_no="bigint(NULL)")
+
+
+def store_dump(table: MonthlyTable, dump: DataFrame, salt: str) -> MonthlyTable:
+    """Start a job table from a raw dump."""
+    return table.create(in_stored_form_by_month(first_versions(dump), salt), gathered=True)
 
 
 def changes_of(export: DataFrame, salt: str) -> DataFrame:
@@ -64,7 +74,7 @@ def append_new_jobs(table: MonthlyTable, export: DataFrame, salt: str) -> DataFr
     table.recover()
     stored = table.read()
     with Workspace(table.spark) as workspace:
-        added = workspace.stage(changes_of(export, salt).join(stored, "jid", "left_anti").select(*stored.columns))
+        added = workspace.stage(absent_from(stored, changes_of(export, salt), ["jid"]).select(*stored.columns))
         rows = stored.selectExpr("ym", "adt", "false AS is_new").union(added.selectExpr("ym", "adt", "true"))
         months = aggregate(
             rows,
@@ -85,7 +95,9 @@ def store_outcome_counts(counts: BatchTable, stored: DataFrame) -> None:
     counts.write(0, outcome_counts(stored, "jobs_after"))
 
 
-def refresh_outcome_counts(counts: BatchTable, batch: int, stored: DataFrame, export: DataFrame, salt: str) -> DataFrame:
+def refresh_outcome_counts(
+    counts: BatchTable, batch: int, stored: DataFrame, export: DataFrame, salt: str
+) -> DataFrame:
     """Store as `batch` the counts that merging the export will lead to, from the changed jobs alone.
 
     Call it before `merge_export`, with batch numbers that count up from 1. A batch given again is not counted again.

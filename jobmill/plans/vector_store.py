@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators.encoding import DEFAULT_BATCH_SIZE, Encoder, encode, with_text
+from jobmill.operators.relational import absent_from
 from jobmill.storage.files import Files
 from jobmill.storage.sinks import parquet_writer, write_table
 
@@ -30,5 +31,5 @@ class VectorStore:
 
         What is missing is decided from the stored texts, so a rerun after a stop stores none twice.
         """
-        missing = with_text(jobs).select("embed_text").distinct().join(self.read(), "embed_text", "left_anti")
-        parquet_writer(encode(missing, encoder, batch_size)).mode("append").save(self.path)
+        missing = absent_from(self.read(), with_text(jobs).select("embed_text").distinct(), ["embed_text"])
+        parquet_writer(encode(missing, encoder, batch_size)).save(self.path)

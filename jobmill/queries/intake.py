@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators import audits, cleaning, profiling
 from jobmill.operators.distributions import with_arrival_month
-from jobmill.operators.features import with_features
+from jobmill.operators.features import FEATURES, with_features
 from jobmill.plans import intake
 from jobmill.queries import sql_fragments as sql
 from jobmill.queries.tables import cleaned, export_folder, read_table, table_path
@@ -89,7 +89,8 @@ CLEAN_JOBS_SQL = f"SELECT * FROM {sql.KEPT_DUMP}"
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store kept and dropped rows apart, and give the first fault of each dropped one."""
     workspace = Workspace(spark)
-    _, rejected = intake.quarantine(read_table(spark, data_dir, "job_dump"), workspace / "kept", workspace / "quarantine")
+    dump = read_table(spark, data_dir, "job_dump")
+    _, rejected = intake.quarantine(dump, workspace / "kept", workspace / "quarantine")
     return rejected.select("jid", "adt", "column_name", "reason", "raw_value", "faults")
 
 
@@ -153,8 +154,7 @@ RUN_COUNTS_SQL = f"""
 
 def roofline_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable job's speed, memory bandwidth, intensity, performance class, exit state and duration."""
-    jobs = with_features(cleaned(spark, data_dir))
-    return jobs.select("jid", "adt", "flops", "mbwidth", "opint", "pclass", "exit_state", "duration")
+    return with_features(cleaned(spark, data_dir)).select("jid", "adt", *FEATURES)
 
 
 ROOFLINE_FEATURES_SQL = f"""

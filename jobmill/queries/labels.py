@@ -15,7 +15,7 @@ from jobmill.session import run_together
 from jobmill.sources.dumps import conform
 from jobmill.sources.exports import accepted_records, read_export_lines
 from jobmill.storage.batch_table import BatchTable
-from jobmill.storage.monthly_table import MonthlyTable
+from jobmill.storage.monthly_table import MonthlyTable, by_month
 from jobmill.storage.workspace import Workspace
 
 
@@ -112,12 +112,15 @@ MIGRATE_ARCHIVE_LABELS_SQL = f"""
 def rotate_salt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable jobs under one salt, move them to another, and pair each old label with its new one."""
     workspace, jobs = Workspace(spark), cleaned(spark, data_dir)
+    labelled = pseudonymize(by_month(with_arrival_month(jobs)), EXAMPLE_SALT)
     dataset, maps = run_together(
         spark,
-        lambda: MonthlyTable(spark, workspace / "jobs").create(with_arrival_month(pseudonymize(jobs, EXAMPLE_SALT))),
+        lambda: MonthlyTable(spark, workspace / "jobs").create(labelled, gathered=True),
         lambda: labels.store_keyed_maps(jobs, EXAMPLE_SALT, workspace / "maps"),
     )
-    rotated, old_to_new = labels.rotate_salt(dataset, maps, NEXT_EXAMPLE_SALT, workspace / "rotated", workspace / "private")
+    rotated, old_to_new = labels.rotate_salt(
+        dataset, maps, NEXT_EXAMPLE_SALT, workspace / "rotated", workspace / "private"
+    )
     uses = aggregate(identifier_values(rotated.read(), value="new_label"), ["new_label"], jobs="count(*)")
     return old_to_new.join(uses, "new_label").select("feature", "old_label", "new_label", "jobs")
 

@@ -80,20 +80,8 @@ CLASS_METRICS_SQL = f"""
         SELECT target, outcomes.truth, coalesce(own.truth, common.truth) AS predicted
         FROM outcomes LEFT JOIN usual AS own USING (target, usr_no)
         JOIN (SELECT target, truth FROM usual WHERE usr_no IS NULL) AS common USING (target)
-        WHERE split = 'test'),
-    classes AS (
-        SELECT target, class_name,
-            coalesce(avg((truth = predicted)::INTEGER) FILTER (predicted = class_name), 0) AS p,
-            coalesce(avg((truth = predicted)::INTEGER) FILTER (truth = class_name), 0) AS r,
-            if(p + r = 0, 0, 2 * p * r / (p + r)) AS f,
-            count(*) FILTER (truth = class_name) AS support
-        FROM (SELECT *, unnest(list_distinct([truth, predicted])) AS class_name FROM tests) GROUP BY target, class_name)
-    SELECT target, class_name, p AS precision_score, r AS recall_score, f AS f1_score, support FROM classes
-    UNION ALL SELECT target, 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes GROUP BY target
-    UNION ALL SELECT target, 'weighted avg', weighted_avg(COLUMNS('^[prf]$'), support), sum(support)::BIGINT
-        FROM classes GROUP BY target
-    UNION ALL SELECT target, 'accuracy', avg((truth = predicted)::INTEGER) AS share, share, share, count(*)
-        FROM tests GROUP BY target"""
+        WHERE split = 'test')
+    FROM ({sql.class_report("tests", "target")})"""
 
 
 def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +113,7 @@ KNN_LABEL_NUMBERS_SQL = f"SELECT row_id, COLUMNS('^pred_') FROM {sql.neighbour_v
 
 
 def knn_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcomes of each held-out job from its five exactly nearest training jobs by text vector, voted and averaged."""
+    """The outcomes of each held-out job from its five nearest training jobs by text vector, voted and averaged."""
     examples = _examples(spark, data_dir)
     predictions = NeighbourIndex(examples.where(IS_TRAIN), "embedding").predict(
         examples.where(IS_TEST),
@@ -146,8 +134,10 @@ def approx_nearest_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar training jobs for each held-out job, without visiting all of a large training set."""
     examples = _examples(spark, data_dir)
     index = NeighbourIndex(examples.where(IS_TRAIN), "embedding", carry=(), approximation=Approximation())
-    pairs = index.attach(examples.where(IS_TEST), found="neighbours").selectExpr("row_id", "posexplode(found) AS (rank, job)")
-    return pairs.selectExpr("row_id", "rank + 1 AS place", "job.row_id AS neighbour_id", "sqrt(job.sq_distance) AS distance")
+    answered = index.attach(examples.where(IS_TEST), found="neighbours")
+    return answered.selectExpr("row_id", "posexplode(found) AS (rank, job)").selectExpr(
+        "row_id", "rank + 1 AS place", "job.row_id AS neighbour_id", "sqrt(job.sq_distance) AS distance"
+    )
 
 
 def monthly_retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +153,7 @@ MONTHLY_RETRAINING_BACKTEST_SQL = f"""
 
 def baseline_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the nearest-neighbour baseline for three encodings and four outcomes, and write a report on each."""
-    return run_baselines(archive(spark, data_dir), Workspace(spark) / "results")
+    return run_baselines(archive(spark, data_dir), Workspace(spark) / "results").scores
 
 
 BASELINE_EXPERIMENTS_SQL = f"""
@@ -177,9 +167,27 @@ BASELINE_EXPERIMENTS_SQL = f"""
         (exit_accuracy AS ec, pclass_accuracy AS pclass, watts_mae AS avgpcon, minutes_mae AS duration))"""
 
 
-def _fitted_on_vectors(spark: SparkSession, data_dir: str, learner: Learner, target: str, rows: str = "true") -> DataFrame:
+def baseline_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's precision, recall and F1 per encoding and class: what accuracy hides about the rarer class."""
+    reports = run_baselines(archive(spark, data_dir), Workspace(spark) / "results").classes
+    return reports.select("encoding", "task", "class_name", "precision_score", "recall_score", "f1_score", "support")
+
+
+_CLASS_VOTES = " UNION ALL ".join(
+    f"""SELECT '{encoding}' AS encoding, unnest(['ec', 'pclass']) AS task, unnest([exit_state, pclass]) AS truth,
+        unnest([pred_exit_state, pred_pclass]) AS predicted FROM {sql.neighbour_votes(point)}"""
+    for encoding, point in (("int_anon", sql.LABEL_NUMBERS), ("sb", "embedding"), ("sb_anon", "embedding_anon"))
+)
+
+BASELINE_CLASS_REPORTS_SQL = sql.class_report(f"({_CLASS_VOTES})", "encoding, task")
+
+
+def _fitted_on_vectors(
+    spark: SparkSession, data_dir: str, learner: Learner, target: str, rows: str = "true"
+) -> DataFrame:
     examples = _examples(spark, data_dir).select("row_id", "split", target, "embedding")
-    return fit_and_predict(learner, target, "embedding", examples.where(IS_TRAIN), examples.where(rows)).drop("embedding")
+    predicted = fit_and_predict(learner, target, "embedding", examples.where(IS_TRAIN), examples.where(rows))
+    return predicted.drop("embedding")
 
 
 def logistic_exit_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +198,8 @@ def logistic_exit_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_node_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out job's node power, by a regularized linear model of its text vector."""
-    return _fitted_on_vectors(spark, data_dir, Ridge(), "watts", IS_TEST).selectExpr("row_id", "watts", "prediction AS pred_watts")
+    powers = _fitted_on_vectors(spark, data_dir, Ridge(), "watts", IS_TEST)
+    return powers.selectExpr("row_id", "watts", "prediction AS pred_watts")
 
 
 def svm_pclass(spark: SparkSession, data_dir: str) -> DataFrame:

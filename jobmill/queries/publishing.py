@@ -7,6 +7,7 @@ from jobmill.operators.changes import users_across_runs
 from jobmill.operators.splits import DEFAULT_TRAIN_RATIO, NoJobsError, find_cuts, with_temporal_split
 from jobmill.plans.monthly_release import MonthlyRelease
 from jobmill.plans.publish import combine_datasets, publish_dataset
+from jobmill.plans.reports import report_on_dataset
 from jobmill.queries import sql_fragments as sql
 from jobmill.queries.labels import SEQUENTIAL_LABEL_MAPS_SQL
 from jobmill.queries.tables import EXAMPLE_SALT, archive, cleaned, export_folder, table_path
@@ -16,7 +17,8 @@ from jobmill.storage.workspace import Workspace
 
 
 def _publish(spark: SparkSession, source: str, output: str, train_ratio: float, **options) -> DataFrame:
-    return publish_dataset(spark, source, output, stand_in_encoder, train_ratio=train_ratio, salt=EXAMPLE_SALT, **options).dataset
+    options |= {"train_ratio": train_ratio, "salt": EXAMPLE_SALT}
+    return publish_dataset(spark, source, output, stand_in_encoder, **options).dataset
 
 
 def _published_sql(kept: str, ratio: float) -> str:
@@ -51,6 +53,16 @@ def generate_dataset_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 GENERATE_DATASET_TYPED_SQL = _published_sql(sql.KEPT_DELTA, 0.9)
 
 
+def publish_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dump, write the workload report from the published files, and return its ten distributions."""
+    workspace = Workspace(spark)
+    _publish(spark, table_path(data_dir, "job_dump"), workspace / "dataset", 0.8)
+    return report_on_dataset(spark, workspace / "dataset", workspace / "report")
+
+
+PUBLISH_AND_REPORT_SQL = sql.workload_counts(sql.with_features(sql.KEPT_DUMP))
+
+
 def combine_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dump and the export in separate runs under one salt, append them and follow each user across both."""
     workspace = Workspace(spark)
@@ -75,7 +87,7 @@ COMBINE_RUNS_SQL = f"""
 
 
 def _monthly_release(workspace: Workspace) -> MonthlyRelease:
-    return MonthlyRelease(workspace.spark, workspace / "release", workspace / "maps")
+    return MonthlyRelease(workspace.spark, workspace / "release", workspace / "private")
 
 
 def monthly_clean_anonymize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,17 +145,19 @@ def sort_release_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_written_order(stored).select("row_id", "adt", "written_no")
 
 
-SORT_RELEASE_BY_ARRIVAL_SQL = "SELECT row_id, adt, row_number() OVER (ORDER BY adt, row_id) AS written_no FROM job_archive"
+SORT_RELEASE_BY_ARRIVAL_SQL = """
+    SELECT row_id, adt, row_number() OVER (ORDER BY adt, row_id) AS written_no FROM job_archive"""
 
 
 def split_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact arrival times that cut the usable jobs at five train ratios."""
     percents = (50, 70, 80, 90, 95)
     with Workspace(spark) as workspace:
-        cuts = find_cuts(workspace.stage(cleaned(spark, data_dir).select("adt")), [percent / 100 for percent in percents])
+        arrivals = workspace.stage(cleaned(spark, data_dir).select("adt"))
+        cuts = dict(zip(percents, find_cuts(arrivals, [percent / 100 for percent in percents])))
     return small_frame(
         spark,
-        [(percent, cut.rank, cut.threshold, cut.train_rows, cut.total_rows - cut.train_rows) for percent, cut in zip(percents, cuts)],
+        [(percent, cut.rank, cut.threshold, cut.train_rows, cut.test_rows) for percent, cut in cuts.items()],
         "train_percent int, k bigint, threshold string, train_rows bigint, test_rows bigint",
     )
 

@@ -164,7 +164,9 @@ DATA_DICTIONARY_SQL = """
     SELECT column_name, column_no, data_type, column_name IN ('jid', 'usr', 'jnam', 'jobenv_req') AS anonymized,
         count(*) AS row_count, count(*) - count(cell) AS null_count,
         count(*) FILTER (data_type = 'double' AND ltrim(cell, '-') IN ('nan', 'inf')) AS non_finite_count
-    FROM (FROM (SELECT COLUMNS(*)::VARCHAR FROM job_archive) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
+    FROM (
+        FROM (SELECT COLUMNS(*)::VARCHAR FROM job_archive)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
     JOIN (
         SELECT column_name, row_number() OVER ()::INTEGER AS column_no,
             CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'FLOAT[]' THEN 'array<float>' ELSE lower(column_type) END

@@ -1,12 +1,13 @@
 """Pieces of DuckDB SQL that the queries' SQL statements share. They are written for clarity, not for speed."""
 
+from jobmill.functions.workload import POWER_SERIES
 from jobmill.queries.tables import EXAMPLE_SALT
 from jobmill.schema import IDENTIFIERS, JOB_COLUMNS, RELEASE_COLUMNS, Role, columns_with
 
 JOB_LIST = ", ".join(JOB_COLUMNS)
 RELEASE_LIST = ", ".join(RELEASE_COLUMNS)
 MONTH = "regexp_replace(adt[3:7], '-', '_')"
-PLAUSIBLE = " AND ".join(f"{power} / nnuma > 10 AND {power} / nnuma < 300" for power in ("minpcon", "avgpcon", "maxpcon"))
+PLAUSIBLE = " AND ".join(f"{power} / nnuma > 10 AND {power} / nnuma < 300" for power in POWER_SERIES)
 MINUTES = "try_cast(trunc(duration / 60) AS BIGINT)"
 NODE_BUCKETS = """(VALUES (1, '[1, 10)', 0, 10), (2, '[10, 100)', 10, 100), (3, '[100, 1K)', 100, 1000),
     (4, '[1k, 10K)', 1000, 10000), (5, '[10K, 100K)', 10000, 100000), (6, '[100K, 1M)', 100000, 200000)
@@ -110,7 +111,7 @@ def workload_counts(jobs: str) -> str:
 def neighbour_votes(point: str, visible: str = "known.split = 'train'") -> str:
     """The test examples with what their five nearest visible examples say, by comparing with all of those."""
     votes = ", ".join(
-        f"list_min([(-entry.value::BIGINT, entry.key) FOR entry IN map_entries(histogram({target}))])[2] AS pred_{target}"
+        f"list_min([(-e.value::BIGINT, e.key) FOR e IN map_entries(histogram({target}))])[2] AS pred_{target}"
         for target in ("exit_state", "pclass", "watts", "minutes")
     )
     return f"""(
@@ -130,17 +131,40 @@ def neighbour_votes(point: str, visible: str = "known.split = 'train'") -> str:
             FROM nearest GROUP BY first_alike) USING (first_alike))"""
 
 
+def class_report(outcomes: str, group: str) -> str:
+    """The report on a table of `truth` and `predicted`, for each value of the `group` columns."""
+    return f"""
+        WITH pairs AS MATERIALIZED (FROM {outcomes}),
+        classes AS (
+            SELECT {group}, class_name,
+                coalesce(avg((truth = predicted)::INTEGER) FILTER (predicted = class_name), 0) AS p,
+                coalesce(avg((truth = predicted)::INTEGER) FILTER (truth = class_name), 0) AS r,
+                if(p + r = 0, 0, 2 * p * r / (p + r)) AS f,
+                count(*) FILTER (truth = class_name) AS support
+            FROM (SELECT *, unnest(list_distinct([truth, predicted])) AS class_name FROM pairs)
+            GROUP BY {group}, class_name)
+        SELECT {group}, class_name, p AS precision_score, r AS recall_score, f AS f1_score, support FROM classes
+        UNION ALL SELECT {group}, 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT
+            FROM classes GROUP BY {group}
+        UNION ALL SELECT {group}, 'weighted avg', weighted_avg(COLUMNS('^[prf]$'), support), sum(support)::BIGINT
+            FROM classes GROUP BY {group}
+        UNION ALL SELECT {group}, 'accuracy', avg((truth = predicted)::INTEGER) AS share, share, share, count(*)
+            FROM pairs GROUP BY {group}"""
+
+
 def csv_records(empty_text: str) -> str:
     """The job columns of the exports' records; `empty_text` is what a quoted empty field stands for."""
     columns = ", ".join(
-        f"if(fields[{place}] = '', {empty_text}, fields[{place}]) AS {name}" for place, name in enumerate(JOB_COLUMNS, 1)
+        f"if(fields[{place}] = '', {empty_text}, fields[{place}]) AS {name}"
+        for place, name in enumerate(JOB_COLUMNS, start=1)
     )
     return f"""(SELECT file_name, line_no, file_name[8:12] AS ym, len(fields) AS width, {columns}
         FROM {CSV_FIELDS} WHERE line_no > 1 AND line_text <> '')"""
 
 
 DUMP = f"""(SELECT {JOB_LIST} FROM
-    (SELECT * RENAME (cr_jobenv_req AS jobenv_req, cr_freq_req AS freq_req, cr_freq_alloc AS freq_alloc) FROM job_dump))"""
+    (SELECT * RENAME (cr_jobenv_req AS jobenv_req, cr_freq_req AS freq_req, cr_freq_alloc AS freq_alloc)
+     FROM job_dump))"""
 DELTA = f"(SELECT rec_no, {JOB_LIST} FROM (SELECT * RENAME (cr_freq_alloc AS freq_alloc) FROM job_delta))"
 KEPT_DUMP = kept(DUMP)
 KEPT_DELTA = kept(DELTA)
@@ -162,7 +186,7 @@ EXAMPLES = f"""(
     FROM (
         SELECT *,
             file_name[1:5] AS file_month,
-            if(file_month BETWEEN '23_06' AND '23_12' OR file_month BETWEEN '24_01' AND '24_04', 'test', 'train') AS split,
+            if(file_month SIMILAR TO '23_0[6-9]|23_1[0-2]|24_0[1-4]', 'test', 'train') AS split,
             try_cast(string_split(jnam, '_')[-1] AS BIGINT) AS jnam_no,
             try_cast(string_split(usr, '_')[-1] AS BIGINT) AS usr_no,
             try_cast(string_split(jobenv_req, '_')[-1] AS BIGINT) AS env_no,
@@ -174,5 +198,6 @@ TRAIN = f"(FROM {EXAMPLES} WHERE split = 'train')"
 TEST = f"(FROM {EXAMPLES} WHERE split = 'test')"
 LABEL_NUMBERS = "[jnam_no, usr_no, env_no]"
 VOTE_SCORES = """count(*) AS test_rows,
-    avg((exit_state = pred_exit_state)::INTEGER) AS exit_accuracy, avg((pclass = pred_pclass)::INTEGER) AS pclass_accuracy,
+    avg((exit_state = pred_exit_state)::INTEGER) AS exit_accuracy,
+    avg((pclass = pred_pclass)::INTEGER) AS pclass_accuracy,
     avg(abs(watts - pred_watts)) AS watts_mae, avg(abs(minutes - pred_minutes)) AS minutes_mae"""

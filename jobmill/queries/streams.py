@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmill.models.encoders import stand_in_encoder
 from jobmill.models.examples import ENCODINGS, IS_TEST, IS_TRAIN, as_examples
 from jobmill.models.neighbours import NeighbourIndex
+from jobmill.operators.features import FEATURES
 from jobmill.plans.labels import seed_numbered_maps
 from jobmill.plans.vector_store import VectorStore
 from jobmill.queries import sql_fragments as sql
@@ -24,7 +25,7 @@ def stream_publish_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, raw = Replay.of_table(read_table(spark, data_dir, "job_dump"), workspace)
     dataset = PublishedJobs(raw, workspace / "published", EXAMPLE_SALT)
     replay.run(dataset.start, restart=True)
-    return dataset.read().select(*IDENTIFIERS, "adt", "ym", "flops", "mbwidth", "opint", "pclass", "exit_state", "duration")
+    return dataset.read().select(*IDENTIFIERS, "adt", "ym", *FEATURES)
 
 
 STREAM_PUBLISH_JOBS_SQL = f"""

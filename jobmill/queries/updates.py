@@ -13,14 +13,15 @@ from jobmill.storage.monthly_table import MonthlyTable
 from jobmill.storage.workspace import Workspace
 
 
-def _stored_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return updates.dump_in_stored_form(read_table(spark, data_dir, "job_dump"), EXAMPLE_SALT)
+def _stored_dump(data_dir: str, workspace: Workspace) -> MonthlyTable:
+    table = MonthlyTable(workspace.spark, workspace / "jobs")
+    return updates.store_dump(table, read_table(workspace.spark, data_dir, "job_dump"), EXAMPLE_SALT)
 
 
 def upsert_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dump by month, merge the export into it by job id, and return the merged table."""
     workspace = Workspace(spark)
-    table = MonthlyTable(spark, workspace / "jobs").create(_stored_dump(spark, data_dir))
+    table = _stored_dump(data_dir, workspace)
     updates.merge_export(table, read_table(spark, data_dir, "job_delta"), EXAMPLE_SALT, workspace / "without_id")
     return table.read().select("jid", "usr", "adt", "edt", "ec", "econ", "duration", "pclass", "exit_state", "rec_no")
 
@@ -34,7 +35,7 @@ UPSERT_RELEASE_SQL = f"""
 
 def append_late_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dump by month, append the export's unknown jobs, and show how each month grew."""
-    table = MonthlyTable(spark, Workspace(spark) / "jobs").create(_stored_dump(spark, data_dir))
+    table = _stored_dump(data_dir, Workspace(spark))
     return updates.append_new_jobs(table, read_table(spark, data_dir, "job_delta"), EXAMPLE_SALT)
 
 
@@ -65,7 +66,8 @@ RESPLIT_AFTER_APPEND_SQL = f"""
 def refresh_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dump's monthly outcome counts, then carry them over the export's merge from the changed jobs alone."""
     workspace = Workspace(spark)
-    stored = workspace.stage(_stored_dump(spark, data_dir).select("jid", "rec_no", *OUTCOME_KEYS, "nnuma", *POWER_SERIES))
+    jobs = updates.in_stored_form(updates.first_versions(read_table(spark, data_dir, "job_dump")), EXAMPLE_SALT)
+    stored = workspace.stage(jobs.select("jid", "rec_no", *OUTCOME_KEYS, "nnuma", *POWER_SERIES))
     counts = BatchTable(spark, workspace / "counts")
     updates.store_outcome_counts(counts, stored)
     return updates.refresh_outcome_counts(counts, 1, stored, read_table(spark, data_dir, "job_delta"), EXAMPLE_SALT)

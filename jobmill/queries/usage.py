@@ -69,7 +69,8 @@ def roofline_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROOFLINE_GRID_SQL = f"""
-    WITH powers AS (SELECT exponent::INTEGER AS exponent, pow(2, exponent) AS low FROM range(-1074, 1024) AS r(exponent))
+    WITH powers AS (
+        SELECT exponent::INTEGER AS exponent, pow(2, exponent) AS low FROM range(-1074, 1024) AS r(exponent))
     SELECT across.exponent AS opint_exp, upward.exponent AS speed_exp, count(*) AS jobs,
         count(*) FILTER (stored_pclass = 'compute-bound') AS compute_bound, count(DISTINCT usr) AS users
     FROM (
@@ -136,9 +137,11 @@ def previous_run_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREVIOUS_RUN_FEATURES_SQL = f"""
     WITH jobs AS MATERIALIZED (
-        SELECT row_id, usr, jnam, duration, exit_state, {sql.timestamp("adt")} AS arrived, {sql.timestamp("edt")} AS ended
+        SELECT row_id, usr, jnam, duration, exit_state,
+            {sql.timestamp("adt")} AS arrived, {sql.timestamp("edt")} AS ended
         FROM job_archive)
-    SELECT job.row_id, count(run.row_id) AS earlier_runs, count(*) FILTER (run.exit_state = 'failed') AS earlier_failures,
+    SELECT job.row_id, count(run.row_id) AS earlier_runs,
+        count(*) FILTER (run.exit_state = 'failed') AS earlier_failures,
         arg_max(run.row_id, (run.ended, run.row_id)) AS prev_row_id,
         arg_max(run.duration, (run.ended, run.row_id)) AS prev_duration,
         arg_max(run.exit_state, (run.ended, run.row_id)) AS prev_exit_state

@@ -105,7 +105,9 @@ DESCRIPTIONS = {name: description for name, _, description in _JOB_FIELDS} | {
 }
 
 
-def find_columns(available: Sequence[str], wanted: Sequence[str] = JOB_COLUMNS, source: str = "Input") -> dict[str, str]:
+def find_columns(
+    available: Sequence[str], wanted: Sequence[str] = JOB_COLUMNS, source: str = "Input"
+) -> dict[str, str]:
     """Map each wanted job column to its name among `available`; an alias serves only if the name itself is absent."""
     found = {name: name if name in available else ALIASES.get(name) for name in wanted}
     lacking = [name for name in wanted if found[name] not in available]

@@ -1,15 +1,18 @@
 """Published datasets: one table in arrival order, or a folder with one Parquet entry per month."""
 
+import re
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators.ordering import number_across_chunks
-from jobmill.schema import PUBLISHED_SPELLINGS
+from jobmill.operators.relational import with_columns
+from jobmill.schema import JOB_COLUMNS, PUBLISHED_SPELLINGS
 from jobmill.storage.files import Files, literal_path
 from jobmill.storage.sinks import write_table
 
 # The monthly files of a release are named YY_MM.parquet.
+_MONTHLY_FILE = re.compile(r"\d\d_\d\d\.parquet")
 FILE_MONTH = "left(file_name, 5)"
 
 
@@ -36,6 +39,22 @@ def read_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
     return with_plain_names(named)
 
 
+def read_monthly_release(spark: SparkSession, path: str) -> DataFrame:
+    """A monthly release with the `file_name` and `row_id` that experiments go by.
+
+    It may be a folder of YY_MM.parquet entries, a table partitioned by `ym` or a table with a `file_name` column.
+    Without row numbers of its own it gets a hash of each job, so that ties fall alike in every run.
+    """
+    has_monthly_files = any(_MONTHLY_FILE.fullmatch(entry.name) for entry in Files(spark).entries(path))
+    release = (read_monthly_files if has_monthly_files else read_release)(spark, path)
+    if "ym" in release.columns and not has_monthly_files:
+        release = with_columns(release, file_name="concat(ym, '.parquet')")
+    if "row_id" not in release.columns:
+        recorded = [name for name in JOB_COLUMNS if name in release.columns]
+        release = with_columns(release, row_id=f"xxhash64({', '.join(recorded)})")
+    return release
+
+
 def write_in_arrival_order(jobs: DataFrame, path: str, tie_break: str = "row_id") -> DataFrame:
     """Store jobs so that the files, in name order, continue each other by `adt` and then by `tie_break`."""
     return write_table(jobs.orderBy("adt", tie_break), path)

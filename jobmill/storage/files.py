@@ -2,9 +2,18 @@
 
 import re
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# What a job replaces is never deleted but moved to a folder of this name, which Spark readers skip.
+REPLACED = "_replaced"
+
+
+def name_of(path: str) -> str:
+    """The last part of a path."""
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -15,7 +24,7 @@ class Entry:
 
     @property
     def name(self) -> str:
-        return self.path.rsplit("/", 1)[-1]
+        return name_of(self.path)
 
     @property
     def is_hidden(self) -> bool:
@@ -45,6 +54,9 @@ class Files:
         system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
+    def parent(self, path: str) -> str:
+        return self._path(self.qualified(path)).getParent().toString()
+
     def exists(self, path: str) -> bool:
         system, location = self.locate(path)
         return system.exists(location)
@@ -71,6 +83,13 @@ class Files:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def set_aside(self, path: str, shelf: str | None = None) -> None:
+        """Free a path. What lies there moves to the `shelf`, by default `_replaced` beside it, under a time stamp."""
+        if self.exists(path):
+            shelf = shelf or f"{self.parent(path)}/{REPLACED}"
+            self.make_folder(shelf)
+            self.rename(path, f"{shelf}/{name_of(path)}.{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file without a byte order mark, or None if the file is empty."""
         system, location = self.locate(path)
@@ -104,3 +123,8 @@ class Files:
         for outer, inner in zip(folders, folders[1:]):
             if inner.startswith(outer):
                 raise ValueError(f"{inner} must lie outside {outer}")
+
+    def require_one_file_system(self, *paths: str) -> None:
+        """Refuse paths between which nothing can be renamed."""
+        if len({self.locate(path)[0].getUri().toString() for path in paths}) > 1:
+            raise ValueError(f"{' and '.join(paths)} must lie on one file system")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmill.storage.files import Files
+from jobmill.storage.files import REPLACED, Files, name_of
 from jobmill.storage.sinks import parquet_writer, write_table
 
 # The folder name that Spark gives an empty partition value.
@@ -30,15 +30,17 @@ def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 class MonthlyTable:
     """Plain Parquet under `<path>/ym=<month>`, for one writer at a time.
 
-    Spark replaces a partition by deleting it and then moving the new files in, so a stop in between would lose the
-    month. Replacements are therefore saved under `<path>/_journal` first, and `recover` finishes any that a stop
-    interrupted. Every change starts with it.
+    Spark overwrites a partition by deleting it and then moving the new files in, so a stop in between would lose the
+    month. New months are therefore written under `<path>/_journal` and renamed into place once all are complete.
+    `recover`, with which every change starts, finishes the renaming if a stop interrupted it. Replaced months move to
+    the `shelf`, by default under `_replaced` beside the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, shelf: str | None = None):
         self.spark = spark
         self.path = path
         self._files = Files(spark)
+        self._shelf = shelf or f"{self._files.parent(path)}/{REPLACED}/{name_of(path)}"
         self._schema_file = f"{path}/_schema.json"
         self._journals = f"{path}/_journal"
 
@@ -46,19 +48,21 @@ class MonthlyTable:
         return self._files.exists(self._schema_file)
 
     def read(self) -> DataFrame:
+        if self._pending_journals():
+            raise RuntimeError(f"A change to {self.path} is unfinished; run its job again or call recover()")
         schema = StructType.fromJson(json.loads(self._files.read_text(self._schema_file)))
         return read_months(self.spark, self.path, schema)
 
-    def create(self, rows: DataFrame) -> "MonthlyTable":
-        """Make the rows the table's whole content."""
-        write_table(by_month(rows), self.path, partition_by=["ym"])
+    def create(self, rows: DataFrame, gathered: bool = False) -> "MonthlyTable":
+        """Make the rows the table's whole content. Rows that `by_month` has `gathered` are not shuffled again."""
+        write_table(rows if gathered else by_month(rows), self.path, ["ym"], self._shelf)
         self._publish_text(self._schema_file, rows.schema.json())
         return self
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the months of the rows. No stored file changes."""
         self.recover()
-        parquet_writer(by_month(rows)).mode("append").partitionBy("ym").save(self.path)
+        parquet_writer(by_month(rows)).partitionBy("ym").save(self.path)
 
     def upsert(self, changes: DataFrame, key: str) -> None:
         """Put `changes` in place of all stored rows with their keys, rewriting only the months concerned.
@@ -76,38 +80,40 @@ class MonthlyTable:
             staying = stored.where(F.col("ym").isin(months)).join(keys, key, "left_anti")
             self.replace_months(staying.unionByName(changes).select(*stored.columns), months)
 
-    def replace_months(self, rows: DataFrame, months: Sequence[str] = ()) -> None:
-        """Replace every month that occurs in `rows`, and empty those of `months` that do not."""
+    def replace_months(self, rows: DataFrame, months: Sequence[str] = (), gathered: bool = False) -> None:
+        """Replace every month that occurs in `rows`, and take out those of `months` that do not."""
         journal = f"{self._journals}/{uuid.uuid4().hex}"
-        parquet_writer(by_month(rows)).save(f"{journal}/rows")
-        plan = {"schema": rows.schema.jsonValue(), "months": list(months)}
+        parquet_writer(rows if gathered else by_month(rows)).partitionBy("ym").save(f"{journal}/months")
+        written = {unquote(entry.name) for entry in self._files.entries(f"{journal}/months")}
+        emptied = {f"ym={month or _EMPTY_MONTH}" for month in months} - written
+        plan = {"schema": rows.schema.json(), "emptied": sorted(emptied)}
         self._publish_text(f"{journal}/pending.json", json.dumps(plan))
-        self._apply(journal)
+        self._swap_in(journal)
         system, location = self._files.locate(journal)
         system.delete(location, True)
 
     def recover(self) -> None:
-        """Finish a replacement that was saved completely but not applied completely."""
-        for journal in self._files.entries(self._journals):
-            if self._files.exists(f"{journal.path}/pending.json"):
-                self._apply(journal.path)
-
-    def _apply(self, journal: str) -> None:
-        plan = json.loads(self._files.read_text(f"{journal}/pending.json"))
-        schema = StructType.fromJson(plan["schema"])
-        rows = self.spark.read.schema(schema).parquet(f"{journal}/rows")
-        writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("ym").save(self.path)
-        if plan["months"]:
-            self._empty_months(set(plan["months"]) - {row.ym for row in rows.select("ym").distinct().collect()}, rows)
-        self._files.write_text(self._schema_file, schema.json())
-        self._files.rename(f"{journal}/pending.json", f"{journal}/applied.json")
-
-    def _empty_months(self, months: set[str], like: DataFrame) -> None:
-        names = {f"ym={month or _EMPTY_MONTH}" for month in months}
-        for folder in self._files.entries(self.path) if names else ():
-            if unquote(folder.name) in names:
-                write_table(like.drop("ym").where("false"), folder.path)
+        """Finish a replacement whose months were all written but not all moved into place."""
+        for journal in self._pending_journals():
+            self._swap_in(journal)
+
+    def _pending_journals(self) -> list[str]:
+        journals = (entry.path for entry in self._files.entries(self._journals))
+        return [journal for journal in journals if self._files.exists(f"{journal}/pending.json")]
+
+    def _swap_in(self, journal: str) -> None:
+        """Every step can be repeated: a month that still lies in the journal has not yet taken its place."""
+        files = self._files
+        plan = json.loads(files.read_text(f"{journal}/pending.json"))
+        for month in files.entries(f"{journal}/months"):
+            if not month.is_hidden:
+                files.set_aside(f"{self.path}/{month.name}", self._shelf)
+                files.rename(month.path, f"{self.path}/{month.name}")
+        for month in files.entries(self.path) if plan["emptied"] else ():
+            if unquote(month.name) in plan["emptied"]:
+                files.set_aside(month.path, self._shelf)
+        files.write_text(self._schema_file, plan["schema"])
+        files.rename(f"{journal}/pending.json", f"{journal}/applied.json")
 
     def _publish_text(self, path: str, text: str) -> None:
         """Write a new file that is either absent or whole."""

@@ -5,27 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from jobmill.storage.files import Files
+from jobmill.storage.workspace import Workspace
 
 # Zstd, and row groups small enough for readers to skip by their statistics.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "64000"}
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer with the settings that all stored tables share."""
-    return rows.write.format("parquet").options(**PARQUET_OPTIONS)
+    """A writer with the settings that all stored tables share. It only ever adds files."""
+    return rows.write.format("parquet").options(**PARQUET_OPTIONS).mode("append")
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier Spark output, so that a typo costs no data."""
+    """Refuse an output path that holds anything but an earlier Spark output, so that a typo displaces nothing."""
     for entry in Files(spark).entries(path):
         if not (entry.is_hidden or ("=" in entry.name if entry.is_folder else entry.name.startswith("part-"))):
             raise FileExistsError(f"Refusing to write a table over {entry.path}")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as the Parquet table at `path`, in place of an earlier version, and return them read back."""
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), shelf: str | None = None) -> DataFrame:
+    """Store rows as the Parquet table at `path`, and return them read back.
+
+    An earlier version stays in place until the new one is complete, and is then set aside on the `shelf`.
+    """
     spark = rows.sparkSession
-    require_replaceable(spark, path)
-    writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).save(path)
+    files = Files(spark)
+    writer = parquet_writer(rows).partitionBy(*partition_by)
+    if files.entries(path):
+        require_replaceable(spark, path)
+        with Workspace(spark, files.parent(path)) as drafts:
+            writer.save(drafts / "table")
+            files.set_aside(path, shelf)
+            files.rename(drafts / "table", path)
+    else:
+        writer.save(path)
     return spark.read.schema(rows.schema).parquet(path)

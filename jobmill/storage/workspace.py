@@ -38,7 +38,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
-        self.path = f"{parent or shared_folder(spark)}/jobmill-{uuid.uuid4().hex}"
+        self.path = f"{parent or shared_folder(spark)}/_jobmill-{uuid.uuid4().hex}"
         self._system, self._location = Files(spark).locate(self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobmill.functions.times import DAY, epoch_seconds, is_placeholder, period_number
 from jobmill.operators.cleaning import HAS_JOB_ID, clean
-from jobmill.operators.label_maps import ORIGINALS, apply_maps, identifier_values
-from jobmill.operators.relational import aggregate
+from jobmill.operators.label_maps import MAP_KEY, ORIGINALS, apply_maps, identifier_values
+from jobmill.operators.relational import aggregate, needed_by
 from jobmill.plans.labels import extend_numbered_maps
 from jobmill.plans.updates import in_stored_form
 from jobmill.sources.dumps import conform
@@ -30,7 +30,8 @@ class LatestJobs:
     def start(self, records: DataFrame, salt: str, every: str | None = None) -> StreamingQuery:
         jobs = in_stored_form(clean(conform(records, keep=["rec_no"])).where(HAS_JOB_ID), salt)
         version = f"struct({', '.join(name for name in jobs.columns if name != 'jid')})"
-        latest = aggregate(jobs.dropDuplicates(["jid", "rec_no"]), ["jid"], newest=f"max_by({version}, rec_no)", versions="count(*)")
+        distinct = jobs.dropDuplicates(["jid", "rec_no"])
+        latest = aggregate(distinct, ["jid"], newest=f"max_by({version}, rec_no)", versions="count(*)")
         writer = latest.select("jid", "newest.*", "versions").writeStream.outputMode("update")
         return start(writer.foreachBatch(self.take), self.folder, every)
 
@@ -53,7 +54,9 @@ class LabelledRecords:
     def take(self, records: DataFrame, batch: int) -> None:
         """The maps are stored first, so a batch that is delivered again finds its labels there."""
         extend_numbered_maps(self.maps, records)
-        self.records.write(batch, apply_maps(records, self.maps.read(), label_nulls=True).drop(*ORIGINALS))
+        with Workspace(self.maps.spark) as workspace:
+            entries = workspace.stage(needed_by(identifier_values(records), self.maps.read(), MAP_KEY))
+            self.records.write(batch, apply_maps(records, entries, label_nulls=True).drop(*ORIGINALS))
 
     def new_entries(self) -> DataFrame:
         """The map entries that records brought, each with the lowest `rec_no` that has held its value so far."""

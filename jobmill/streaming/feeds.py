@@ -1,5 +1,6 @@
 """Streams of arriving files, and how queries over them are started."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,13 @@ from jobmill.storage.workspace import Workspace
 
 FILES_PER_BATCH = 1000
 
+_FEWEST_ROWS_PER_TASK = 5000
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def arriving_parquet(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_parquet(
+    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder, under a fixed schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
@@ -22,7 +26,8 @@ def arriving_parquet(spark: SparkSession, inbox: str, schema: StructType, files_
 def arriving_csv_paths(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The `path` of each .csv file that lands in a folder. The files are not opened."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    return reader.options(pathGlobFilter="*.[cC][sS][vV]", maxFilesPerTrigger=files_per_batch).load(inbox).select("path")
+    listing = reader.options(pathGlobFilter="*.[cC][sS][vV]", maxFilesPerTrigger=files_per_batch).load(inbox)
+    return listing.select("path")
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
@@ -42,19 +47,19 @@ class Replay:
         self._files = Files(workspace.spark)
         self._files.make_folder(self.inbox)
         self._waiting = [entry for entry in self._files.entries(workspace / name) if not entry.is_hidden]
-        self.files_per_batch = max(1, -(-len(self._waiting) // batches))
+        self.files_per_batch = max(1, math.ceil(len(self._waiting) / batches))
 
     @classmethod
     def of_table(cls, table: DataFrame, workspace: Workspace, batches: int = 3) -> tuple["Replay", DataFrame]:
-        """A replay of all of a table's rows, in no particular order, and the stream on which they arrive."""
-        spark = workspace.spark
-        files_per_batch = -(-spark.sparkContext.defaultParallelism // batches)
-        table.repartition(batches * files_per_batch).write.parquet(workspace / "replayed")
+        """A replay of all of a table's rows, cut into files without a shuffle, and the stream on which they arrive."""
+        spark, rows = workspace.spark, table.count()
+        files = batches * min(spark.sparkContext.defaultParallelism, 1 + rows // (batches * _FEWEST_ROWS_PER_TASK))
+        table.write.option("maxRecordsPerFile", math.ceil(rows / files)).parquet(workspace / "replayed")
         replay = cls(workspace, "replayed", batches)
         return replay, arriving_parquet(spark, replay.inbox, table.schema, replay.files_per_batch)
 
     def run(self, start_job: Callable[[], StreamingQuery], restart: bool = False) -> None:
-        """Deliver all files and let the job take them; with `restart`, it stops after the first batch and starts anew."""
+        """Deliver all files to the job; with `restart`, it stops after the first batch and is started anew."""
         for deliveries in ([self.files_per_batch] if restart else []) + [len(self._waiting)]:
             due, self._waiting = self._waiting[:deliveries], self._waiting[deliveries:]
             for entry in due:

@@ -5,19 +5,19 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from jobmill.functions.workload import POWER_SERIES
 from jobmill.operators.cleaning import clean, is_usable, rejects
 from jobmill.operators.distributions import COUNT_KEYS, with_arrival_month, workload_counts
 from jobmill.operators.encoding import DEFAULT_BATCH_SIZE, Encoder
 from jobmill.operators.features import with_features
 from jobmill.operators.relational import aggregate, with_columns
-from jobmill.functions.workload import POWER_SERIES
-from jobmill.plans.updates import in_stored_form
+from jobmill.plans.updates import in_stored_form_by_month
 from jobmill.plans.vector_store import VectorStore
 from jobmill.schema import TEXT_PARTS
 from jobmill.session import run_together
 from jobmill.sources.dumps import conform, read_csv_records
 from jobmill.storage.batch_table import BatchTable
-from jobmill.storage.monthly_table import by_month, read_months
+from jobmill.storage.monthly_table import read_months
 from jobmill.storage.sinks import PARQUET_OPTIONS
 from jobmill.storage.workspace import Workspace
 from jobmill.streaming.feeds import start
@@ -31,10 +31,10 @@ class PublishedJobs:
 
     def __init__(self, raw: DataFrame, folder: str, salt: str):
         self.folder = folder
-        self._jobs = in_stored_form(clean(conform(raw)), salt)
+        self._jobs = in_stored_form_by_month(clean(conform(raw)), salt)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        writer = by_month(self._jobs).writeStream.format("parquet").options(**PARQUET_OPTIONS).partitionBy("ym")
+        writer = self._jobs.writeStream.format("parquet").options(**PARQUET_OPTIONS).partitionBy("ym")
         return start(writer.option("path", f"{self.folder}/jobs"), self.folder, every)
 
     def read(self) -> DataFrame:

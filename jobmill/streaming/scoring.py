@@ -26,7 +26,8 @@ class Scoreboard:
         return start(examples.writeStream.foreachBatch(self.take), self.folder, every)
 
     def take(self, examples: DataFrame, batch: int) -> None:
-        self.predictions.write(batch, self.index.predict(examples).select("row_id", "file_month", *TARGETS, *PREDICTIONS))
+        predicted = self.index.predict(examples)
+        self.predictions.write(batch, predicted.select("row_id", "file_month", *TARGETS, *PREDICTIONS))
 
     def read(self) -> DataFrame:
         """Accuracy and error so far, per `file_month`."""

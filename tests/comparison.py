@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 TABLES = ("job_dump", "job_delta", "csv_lines", "job_archive", "label_map", "text_vectors")
 
 
-def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+def run_sql(statement: str, data_dir: str | Path, **extra_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for name, table in extra_tables.items():
+            connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -27,8 +29,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as plain tuples in order, nulls first."""
+    rows = (tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(frame, column)]
+
+
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    kinds = ([kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types)
+    return list(zip(table.column_names, kinds))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -36,7 +49,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
     def exact_values_first(row: tuple) -> tuple:
         exact = repr([value for value, is_double in zip(row, inexact) if not is_double])
-        return exact, [(0, value) if isinstance(value, float) else (1, str(value)) for value, is_double in zip(row, inexact) if is_double]
+        doubles = [value for value, is_double in zip(row, inexact) if is_double]
+        return exact, [(0, value) if isinstance(value, float) else (1, str(value)) for value in doubles]
 
     return sorted(zip(*map(_values, table.columns)), key=exact_values_first)
 
