@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.identifiers import fingerprint
 from jobmill.models.learners import SEED, TrainingSet
-from jobmill.operators.relational import lookup, with_columns
+from jobmill.operators.relational import aggregate, lookup, with_columns
 
 
 def with_clusters(jobs: DataFrame, point: str = "embedding", clusters: int = 16) -> DataFrame:
     """Add each job's `cluster_no` and its `sq_distance` to the mean of that cluster. Every job weighs the same."""
     training = TrainingSet(jobs, point)
-    if not training.size:
-        return with_columns(jobs, cluster_no="int(NULL)", sq_distance="double(NULL)")
+    answers = _by_k_means(training.points, clusters) if training.size > clusters else _one_each(training.points)
+    return lookup(with_columns(jobs, key=fingerprint(point)), answers, ["key"]).drop("key")
+
+
+def _by_k_means(points: DataFrame, clusters: int) -> DataFrame:
     k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=100, seed=SEED)
-    assigned = k_means.fit(training.points).transform(training.points)
+    assigned = k_means.fit(points).transform(points)
 
     # The model's centres are the means of the step before the last assignment, so the means are taken anew.
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight")))
@@ -25,5 +28,10 @@ def with_clusters(jobs: DataFrame, point: str = "embedding", clusters: int = 16)
     placed = assigned.join(F.broadcast(one_per_cluster), "cluster_no")
     placed = placed.withColumn("point", vector_to_array(F.col("features")))
     distance = "aggregate(zip_with(point, mean, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
-    answers = placed.selectExpr("key", "cluster_no", f"{distance} AS sq_distance")
-    return lookup(with_columns(jobs, key=fingerprint(point)), answers, ["key"]).drop("key")
+    return placed.selectExpr("key", "cluster_no", f"{distance} AS sq_distance")
+
+
+def _one_each(points: DataFrame) -> DataFrame:
+    """A cluster for each of no more points than there are clusters, a case that MLlib fails on."""
+    keys = aggregate(points, [], keys="sort_array(collect_list(key))")
+    return keys.selectExpr("posexplode(keys) AS (cluster_no, key)", "0D AS sq_distance")

@@ -24,11 +24,15 @@ def with_text(jobs: DataFrame, parts: Sequence[str] = TEXT_PARTS) -> DataFrame:
     return with_columns(jobs, embed_text=job_text(parts))
 
 
-def encode(texts: DataFrame, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Add the `embedding` of each row's `embed_text`, handing the encoder up to `batch_size` texts at a time."""
+def require_batch_size(batch_size: int) -> None:
     if batch_size < 1:
         raise ValueError(f"The batch size must be positive, not {batch_size}")
 
+
+def encode(texts: DataFrame, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Add the `embedding` of each row's `embed_text`, handing the encoder up to `batch_size` texts at a time."""
+    require_batch_size(batch_size)
+
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_batches_of(batch_size, batches):
             vectors = encoder(batch.column("embed_text").to_pylist())

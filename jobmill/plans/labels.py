@@ -68,9 +68,9 @@ def rotate_salt(
             raise ValueError("The new salt is the one that the maps already have")
         require_no_collision(both)
         pairs = both.selectExpr("feature", "old_label", "label AS new_label")
-        rotated, old_to_new, _ = run_together(
+        rotated = MonthlyTable(spark, output).create(_relabelled(dataset.read(), pairs))
+        old_to_new, _ = run_together(
             spark,
-            lambda: MonthlyTable(spark, output).create(_relabelled(dataset.read(), pairs)),
             lambda: write_table(pairs, f"{private_folder}/old_to_new"),
             lambda: write_table(both.drop("old_label"), f"{private_folder}/maps"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators.changes import append_by_name
 from jobmill.operators.cleaning import clean
-from jobmill.operators.encoding import DEFAULT_BATCH_SIZE, Encoder, VectorTable, with_text
+from jobmill.operators.encoding import DEFAULT_BATCH_SIZE, Encoder, VectorTable, require_batch_size, with_text
 from jobmill.operators.features import with_features
 from jobmill.operators.keyed_labels import keyed_maps, new_salt, pseudonymize, require_no_collision, require_salt
 from jobmill.operators.relational import with_columns
@@ -65,6 +65,7 @@ def publish_dataset(
     salt = (os.environ.get(SALT_VARIABLE) or new_salt()) if salt is None else salt
     require_ratio(train_ratio)
     require_salt(salt)
+    require_batch_size(batch_size)
     require_replaceable(spark, output)
     raw = read_dump(spark, source, source_format, multiline)
 
