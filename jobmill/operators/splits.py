@@ -79,7 +79,7 @@ def find_cuts(jobs: DataFrame, ratios: Sequence[float], tolerance: float = 0.0)
     width, buckets = _count_buckets(arrivals, 0, _DATE_CHARACTERS, tolerance)
     total = sum(bucket.jobs for bucket in buckets)
     if not total:
-        raise NoJobsError("No job is left to split")
+        raise NoJobsError("There is no usable job to split: the input is empty, or cleaning dropped every row")
     searches = [_Search(min(math.ceil(total * ratio), total)) for ratio in ratios]
     unsettled = searches
     while True:
@@ -111,7 +111,10 @@ def side_of(threshold: str) -> Column:
 
 def with_temporal_split(jobs: DataFrame, ratio: float = DEFAULT_TRAIN_RATIO) -> DataFrame:
     """Add `split`: the earliest `ratio` of the jobs train, along with all that tie with the last of them."""
-    (cut,) = find_cuts(jobs, [ratio])
+    try:
+        (cut,) = find_cuts(jobs, [ratio])
+    except NoJobsError:
+        return jobs.withColumn("split", F.lit("test"))
     return jobs.withColumn("split", side_of(cut.threshold))
 
 

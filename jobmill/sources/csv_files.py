@@ -1,4 +1,4 @@
-"""The CSV dialect of job logs, and the headers of their files."""
+"""Finding the CSV files of a job log, and reading their headers."""
 
 import csv
 from collections import Counter, defaultdict
@@ -11,26 +11,19 @@ from pyspark.sql import SparkSession
 from jobmill.schema import find_columns
 from jobmill.storage.files import Files, literal_path
 
-# Quotes are doubled inside a quoted field, a backslash is ordinary, and ragged records are cut or padded.
-DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-
 _HEADER_READERS = 16
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The files that share one header. Their fields are parsed by position, as `field_0`, `field_1` and so on."""
+    """The files that share one header."""
 
     header: tuple[str, ...]
     paths: list[str]
 
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"field_{position} string" for position in range(len(self.header)))
-
-    def fields(self, job_columns: Sequence[str] | None = None) -> dict[str, str]:
-        """The field of each given job column, or else of each name in the header."""
-        by_name = {name: f"field_{position}" for position, name in enumerate(self.header)}
+    def places(self, job_columns: Sequence[str] | None = None) -> dict[str, int]:
+        """The place in a record, from 0, of each given job column, or else of each name in the header."""
+        by_name = {name: place for place, name in enumerate(self.header)}
         if job_columns is None:
             return by_name
         return {name: by_name[found] for name, found in find_columns(self.header, job_columns, self.paths[0]).items()}

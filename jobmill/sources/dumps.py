@@ -10,15 +10,22 @@ from jobmill.functions.identifiers import quoted
 from jobmill.functions.numbers import matches
 from jobmill.functions.times import timestamp_text
 from jobmill.schema import JOB_COLUMNS, NUMERIC_COLUMNS, find_columns
-from jobmill.sources.csv_files import DIALECT, Layout, group_by_header, list_csv_files
+from jobmill.sources.csv_files import Layout, group_by_header, list_csv_files
 
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 
 # Types that convert to the same double as their decimal text does, so cleaning can skip the text.
 _EXACT_NUMBER_TYPES = {"tinyint", "smallint", "int", "bigint", "double"}
 
-# Spark reads a quoted empty field as null unless some other text stands for null. No field holds this one.
-_NEVER_A_FIELD = "\n\uffff\n"
+_CSV_OPTIONS = {
+    # Quotes are doubled inside a quoted field, and a backslash is an ordinary character.
+    "escape": '"',
+    # Spark reads a quoted empty field as null unless some other text stands for null. No field holds this one.
+    "nullValue": "\n\uffff\n",
+    # Ragged records are cut or padded, but the parser fails beyond this many fields, by default only 20,480.
+    "mode": "PERMISSIVE",
+    "maxColumns": 2**20,
+}
 
 
 def dump_format(path: str, given: str | None = None) -> str:
@@ -50,15 +57,15 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], multiline: bool
 
 
 def _scans(spark: SparkSession, layout: Layout, multiline: bool) -> list[DataFrame]:
-    fields = layout.fields(JOB_COLUMNS)
-    reader = spark.read.schema(layout.schema).options(**DIALECT)
-    records = reader.csv(layout.paths, header=True, nullValue=_NEVER_A_FIELD, multiLine=multiline)
-    scans = [records.selectExpr("_metadata.file_name", *(f"{field} AS {name}" for name, field in fields.items()))]
+    places = layout.places(JOB_COLUMNS).items()
+    schema = ", ".join(f"field_{place} string" for place in range(len(layout.header)))
+    records = spark.read.options(**_CSV_OPTIONS).csv(layout.paths, schema, header=True, multiLine=multiline)
+    scans = [records.selectExpr("_metadata.file_name", *(f"field_{place} AS {name}" for name, place in places))]
     if not multiline:
         # The CSV reader discards lines of white space, which are records of one field. Under a filter that such a
         # record cannot pass, as in cleaning, the optimizer removes this second scan.
         spaces = spark.read.text(layout.paths).where(matches("value", r"[\x00-\x20]+"))
-        padded = (f"{'value' if field == 'field_0' else 'string(NULL)'} AS {name}" for name, field in fields.items())
+        padded = (f"{'string(NULL)' if place else 'value'} AS {name}" for name, place in places)
         scans.append(spaces.selectExpr("_metadata.file_name", *padded))
     return scans
 

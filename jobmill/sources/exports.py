@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobmill.functions.identifiers import quoted
 from jobmill.functions.numbers import is_bigint_text, is_number
 from jobmill.operators.ordering import number_across_chunks
 from jobmill.operators.relational import aggregate, with_columns
-from jobmill.sources.csv_files import DIALECT, Layout, group_by_header, list_csv_files
+from jobmill.sources.csv_files import Layout, group_by_header, list_csv_files
 from jobmill.storage.workspace import Workspace
 
 IS_RECORD = "line_kind IN ('whole', 'short')"
@@ -18,7 +17,14 @@ IS_RECORD = "line_kind IN ('whole', 'short')"
 # Exports are named data_YYYY_MM_NN.csv.
 _EXPORT_MONTH = "substring(file_name, 8, 5)"
 
-_WITHOUT_QUOTED_FIELDS = """if(contains(value, '"'), regexp_replace(value, '(?<=^|,)(?:"[^"]*")++', ''), value)"""
+# The fields of the line in `value`. Unlike `from_csv`, this tells how many there are, and takes lines of any width and
+# with any character. Only a line with a quote needs the pattern.
+_FIELDS = """if(
+    contains(value, '"'),
+    transform(
+        regexp_extract_all(value || ',', '((?:"[^"]*")++|[^,]*),'),
+        field -> if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)),
+    split(value, ','))"""
 
 
 def read_export_lines(folder: str, workspace: Workspace, job_columns: Sequence[str] | None = None) -> DataFrame:
@@ -73,22 +79,20 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def _parse(spark: SparkSession, layout: Layout, job_columns: Sequence[str] | None) -> DataFrame:
-    commas = "octet_length(bare) - octet_length(replace(bare, ',', ''))"
-    expected = len(layout.header) - 1
     lines = spark.read.text(layout.paths).selectExpr(
         "_metadata.file_name",
         "_metadata.file_block_start AS _chunk",
         "monotonically_increasing_id() AS _position",
-        f"{_WITHOUT_QUOTED_FIELDS} AS bare",
-        "value",
+        f"{_FIELDS} AS fields",
+        "value = '' AS is_blank",
     )
-    return lines.withColumn("record", F.from_csv("value", layout.schema, DIALECT)).selectExpr(
+    return lines.selectExpr(
         "file_name",
         "_chunk",
         "_position",
-        f"""CASE WHEN value = '' THEN 'blank'
-                 WHEN {commas} < {expected} THEN 'short'
-                 WHEN {commas} > {expected} THEN 'long'
+        f"""CASE WHEN is_blank THEN 'blank'
+                 WHEN size(fields) < {len(layout.header)} THEN 'short'
+                 WHEN size(fields) > {len(layout.header)} THEN 'long'
                  ELSE 'whole' END AS line_kind""",
-        *(f"record.{field} AS {quoted(name)}" for name, field in layout.fields(job_columns).items()),
+        *(f"nullif(get(fields, {place}), '') AS {quoted(name)}" for name, place in layout.places(job_columns).items()),
     )

@@ -74,7 +74,7 @@ def test_csv_dump_keeps_every_record_as_written(spark, tmp_path, ending):
         csv_line(jid="1", usr="", jnam='""'),
         csv_line(jid="2", usr="NA", jnam='"a, ""b"" c\\"'),
         "",
-        csv_line(jid="3", usr=" padded ", jnam="#計算") + ",extra,fields",
+        csv_line(jid="3", usr=" padded ", jnam="#計算") + ",extra" * 30_000,
         "4,short",
         "  ",
     ]
@@ -102,16 +102,24 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
 
 
 def test_export_ledger_accounts_for_every_line(workspace, tmp_path):
-    body = [csv_line(), csv_line() + ",", "", "9", csv_line(usr='""', jnam='"a,b,""c"",d"')]
+    body = [csv_line(), csv_line() + ",", "," * 30_000, "", "9", csv_line(usr='""', jnam='"a,b,""c"",d"')]
     write_lines(tmp_path / "data_2021_03_01.csv", [HEADER, *body])
     write_lines(tmp_path / "data_2021_04_01.csv", [HEADER])
     write_lines(tmp_path / "data_2021_05_01.csv.bak", [HEADER, csv_line()])
     assert rows_of(line_ledger(read_export_lines(str(tmp_path), workspace))) == [
-        ("data_2021_03_01.csv", "21_03", 3, 1, 1, 1, 2),
+        ("data_2021_03_01.csv", "21_03", 3, 2, 1, 1, 2),
         ("data_2021_04_01.csv", "21_04", 0, 0, 0, 0, 0),
     ]
 
 
+def test_export_fields_may_hold_any_character(workspace, tmp_path):
+    names = {'"a, ""b"""': 'a, "b"', '""""': '"', '""': None, "\uffff\x00\u2028\\": "\uffff\x00\u2028\\", " NA": " NA"}
+    write_lines(tmp_path / "data_2021_03_01.csv", [HEADER, *(csv_line(jnam=written) for written in names)])
+    records = accepted_records(read_export_lines(str(tmp_path), workspace))
+    expected = [(line, name, "1") for line, name in enumerate(names.values(), start=2)]
+    assert rows_of(records, "line_no", "jnam", "freq_alloc") == expected
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(workspace, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
     write_lines(tmp_path / "data_2021_03_01.csv", [HEADER, *(csv_line(jid=str(line)) for line in range(2, 300))])

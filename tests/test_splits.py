@@ -60,6 +60,7 @@ def test_ratio_must_lie_between_zero_and_one(spark, ratio):
 def test_nothing_to_split(spark, tmp_path):
     with pytest.raises(NoJobsError):
         find_cuts(frame(spark, []), [0.8])
+    assert with_temporal_split(frame(spark, [])).isEmpty()
     write_parquet(tmp_path / "job_dump.parquet", raw_jobs({"adt": ""}))
     assert approx_split_threshold(spark, str(tmp_path)).isEmpty()
 
