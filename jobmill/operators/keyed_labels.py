@@ -73,7 +73,7 @@ def collision_report(maps: DataFrame, lengths: Sequence[int] = (LABEL_DIGITS,))
     """Per feature and label length in hex digits: the distinct values and labels, and whether they are as many."""
     each_length = f"explode(array({', '.join(map(str, lengths))})) AS hex_digits"
     shortened = maps.selectExpr("feature", "label", each_length)
-    shortened = with_columns(shortened, label="substring(label, length(feature) + 2, hex_digits)")
+    shortened = with_columns(shortened, label="unhex(substring(label, length(feature) + 2, hex_digits))")
     labels = aggregate(shortened, ["feature", "hex_digits", "label"], sharing="count(*)").drop("label")
     features = maps.sparkSession.sql(f"SELECT explode(array{IDENTIFIERS}) AS feature")
     return aggregate(

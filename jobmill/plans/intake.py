@@ -37,7 +37,7 @@ def quarantine(raw: DataFrame, kept_path: str, rejected_path: str) -> tuple[Data
 
 
 def drop_unused_columns(raw: DataFrame, output: str, junk: Sequence[str] = JUNK_COLUMNS) -> DataFrame:
-    """Store a dump without its junk and all-null columns, if any other is left, and return the verdict on each column."""
+    """Store a dump without its junk and all-null columns, if any other is left, and return each column's verdict."""
     verdicts = checkpoint(column_verdicts(raw, junk))
     kept = {row.column_name for row in verdicts.where("verdict = 'kept'").collect()}
     if kept:

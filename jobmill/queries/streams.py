@@ -40,7 +40,7 @@ def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(workspace, "exports")
     intake = CsvIntake(spark, workspace / "intake")
     replay.run(lambda: intake.start(arriving_csv_paths(spark, replay.inbox, replay.files_per_batch)), restart=True)
-    return intake.ledger.read()
+    return intake.ledger()
 
 
 STREAM_CSV_INTAKE_SQL = f"""

@@ -1,6 +1,11 @@
-"""Finding the CSV files of a job log, and reading their headers."""
+"""Finding the CSV files of a job log, and reading their headers.
+
+A very large file may come in volumes: `name.csv` has the header, and `name.vol000001.csv` and so on continue its lines.
+Readers treat them as the one file `name.csv`.
+"""
 
 import csv
+import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -11,8 +16,22 @@ from pyspark.sql import SparkSession
 from jobmill.schema import find_columns
 from jobmill.storage.files import Files, literal_path
 
+_VOLUME_MARK = r"\.vol(\d{6})(?=\.\w+$)"
 _HEADER_READERS = 16
 
+# SQL for the file that a scanned line belongs to, and for a text by which its volumes sort.
+FILE_NAME = f"regexp_replace(_metadata.file_name, r'{_VOLUME_MARK}', '')"
+VOLUME = f"regexp_extract(_metadata.file_name, r'{_VOLUME_MARK}')"
+
+
+def volume_name(file_name: str, volume: int) -> str:
+    stem, _, extension = file_name.rpartition(".")
+    return f"{stem}.vol{volume:06}.{extension}" if volume else file_name
+
+
+def first_volume(path: str) -> str:
+    return re.sub(_VOLUME_MARK, "", path)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -30,12 +49,13 @@ class Layout:
 
 
 def list_csv_files(spark: SparkSession, path: str) -> list[str]:
-    """The .csv files directly in a folder, or the path itself if it is a file."""
+    """The .csv files directly in a folder, or the volumes of a single file."""
     files = Files(spark)
     if not files.exists(path):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"{path} does not exist")
     if not files.is_folder(path):
-        return [path]
+        wanted = files.qualified(path)
+        return [entry.path for entry in files.entries(files.parent(path)) if first_volume(entry.path) == wanted]
     visible = [entry for entry in files.entries(path) if not entry.is_folder and not entry.is_hidden]
     return [entry.path for entry in visible if entry.name.lower().endswith(".csv")]
 
@@ -46,15 +66,16 @@ def group_by_header(spark: SparkSession, paths: Sequence[str]) -> list[Layout]:
     Spark applies one schema by position to all files of a scan, which would silently mix up columns when an export
     changes their order. Each layout therefore gets a scan of its own. Files without any line are left out.
     """
+    beginnings = sorted({first_volume(path) for path in paths})
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        first_lines = list(pool.map(Files(spark).first_line, paths))
+        headers = dict(zip(beginnings, pool.map(Files(spark).first_line, beginnings)))
     sharing = defaultdict(list)
-    for path, line in zip(paths, first_lines):
-        if line is not None:
-            sharing[line].append(literal_path(path))
+    for path in paths:
+        if (header := headers[first_volume(path)]) is not None:
+            sharing[header].append(literal_path(path))
     if not sharing:
         raise FileNotFoundError("Found no CSV file with a header")
-    return [Layout(_column_names(line), group) for line, group in sharing.items()]
+    return [Layout(_column_names(header), group) for header, group in sharing.items()]
 
 
 def _column_names(header_line: str) -> tuple[str, ...]:

@@ -1,6 +1,6 @@
 """Raw job dumps, CSV or Parquet, under the one set of job columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from pathlib import PurePosixPath
 
@@ -10,7 +10,7 @@ from jobmill.functions.identifiers import quoted
 from jobmill.functions.numbers import matches
 from jobmill.functions.times import timestamp_text
 from jobmill.schema import JOB_COLUMNS, NUMERIC_COLUMNS, find_columns
-from jobmill.sources.csv_files import Layout, group_by_header, list_csv_files
+from jobmill.sources.csv_files import FILE_NAME, Layout, first_volume, group_by_header, list_csv_files
 
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 
@@ -56,18 +56,18 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], multiline: bool
     return reduce(DataFrame.unionByName, scans)
 
 
-def _scans(spark: SparkSession, layout: Layout, multiline: bool) -> list[DataFrame]:
-    places = layout.places(JOB_COLUMNS).items()
+def _scans(spark: SparkSession, layout: Layout, multiline: bool) -> Iterator[DataFrame]:
+    places, file_name = layout.places(JOB_COLUMNS).items(), f"{FILE_NAME} AS file_name"
     schema = ", ".join(f"field_{place} string" for place in range(len(layout.header)))
-    records = spark.read.options(**_CSV_OPTIONS).csv(layout.paths, schema, header=True, multiLine=multiline)
-    scans = [records.selectExpr("_metadata.file_name", *(f"field_{place} AS {name}" for name, place in places))]
+    for has_header in (True, False):
+        if paths := [path for path in layout.paths if (path == first_volume(path)) == has_header]:
+            records = spark.read.options(**_CSV_OPTIONS).csv(paths, schema, header=has_header, multiLine=multiline)
+            yield records.selectExpr(file_name, *(f"field_{place} AS {name}" for name, place in places))
     if not multiline:
         # The CSV reader discards lines of white space, which are records of one field. Under a filter that such a
-        # record cannot pass, as in cleaning, the optimizer removes this second scan.
+        # record cannot pass, as in cleaning, the optimizer removes this extra scan.
         spaces = spark.read.text(layout.paths).where(matches("value", r"[\x00-\x20]+"))
-        padded = (f"{'string(NULL)' if place else 'value'} AS {name}" for name, place in places)
-        scans.append(spaces.selectExpr("_metadata.file_name", *padded))
-    return scans
+        yield spaces.selectExpr(file_name, *(f"{'NULL' if place else 'value'} AS {name}" for name, place in places))
 
 
 def conform(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

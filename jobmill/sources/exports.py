@@ -9,7 +9,7 @@ from jobmill.functions.identifiers import quoted
 from jobmill.functions.numbers import is_bigint_text, is_number
 from jobmill.operators.ordering import number_across_chunks
 from jobmill.operators.relational import aggregate, with_columns
-from jobmill.sources.csv_files import Layout, group_by_header, list_csv_files
+from jobmill.sources.csv_files import FILE_NAME, VOLUME, Layout, group_by_header, list_csv_files
 from jobmill.storage.workspace import Workspace
 
 IS_RECORD = "line_kind IN ('whole', 'short')"
@@ -80,8 +80,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 def _parse(spark: SparkSession, layout: Layout, job_columns: Sequence[str] | None) -> DataFrame:
     lines = spark.read.text(layout.paths).selectExpr(
-        "_metadata.file_name",
-        "_metadata.file_block_start AS _chunk",
+        f"{FILE_NAME} AS file_name",
+        f"struct({VOLUME} AS volume, _metadata.file_block_start) AS _chunk",
         "monotonically_increasing_id() AS _position",
         f"{_FIELDS} AS fields",
         "value = '' AS is_blank",

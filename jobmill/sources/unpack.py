@@ -4,25 +4,32 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from jobmill.operators.relational import with_columns
+from jobmill.sources.csv_files import volume_name
 from jobmill.storage.files import Entry, Files
 from jobmill.storage.sinks import parquet_writer
 from jobmill.storage.workspace import Workspace
 
+# About 100 MB of job records.
+VOLUME_LINES = 250_000
 
-def unpack_text_files(lines: DataFrame, workspace: Workspace, name: str) -> str:
+
+def unpack_text_files(lines: DataFrame, workspace: Workspace, name: str, volume_lines: int = VOLUME_LINES) -> str:
     """Write `line_text` in `line_no` order to one file per `file_name`, in a new folder of the workspace.
 
-    A text file has one writer, which streams its lines from a sort that can spill.
+    A text file has a single writer, so a very long one is cut into volumes that are written in parallel.
     """
     folder, parts = workspace / name, workspace / f"{name}-parts"
     writers = workspace.spark.sparkContext.defaultParallelism
-    ordered = lines.repartition(writers, "file_name").sortWithinPartitions("file_name", "line_no")
-    ordered.select("file_name", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(parts)
+    volumes = with_columns(lines, volume=f"concat(file_name, '.', (line_no - 1) DIV {volume_lines})")
+    ordered = volumes.repartition(writers, "volume").sortWithinPartitions("volume", "line_no")
+    ordered.select("volume", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("volume").text(parts)
     files = Files(workspace.spark)
     files.make_folder(folder)
-    for file_name, partition in _partitions(files, parts):
+    for volume, partition in _partitions(files, parts):
+        file_name, _, number = volume.rpartition(".")
         (part,) = (entry for entry in files.entries(partition.path) if not entry.is_hidden)
-        files.rename(part.path, f"{folder}/{file_name}")
+        files.rename(part.path, f"{folder}/{volume_name(file_name, int(number))}")
     return folder
 
 
@@ -37,8 +44,9 @@ def unpack_parquet_files(rows: DataFrame, workspace: Workspace, name: str) -> st
 
 
 def _partitions(files: Files, folder: str) -> list[tuple[str, Entry]]:
+    """The partitions of a table with their values, which must be fit to name a file."""
     partitions = [entry for entry in files.entries(folder) if not entry.is_hidden]
-    named = [(unquote(entry.name.removeprefix("file_name=")), entry) for entry in partitions]
+    named = [(unquote(entry.name.partition("=")[2]), entry) for entry in partitions]
     for file_name, _ in named:
         if "/" in file_name or file_name in (".", ".."):
             raise ValueError(f"{file_name!r} is no plain file name")

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +64,11 @@ class MonthlyTable:
         self.recover()
         parquet_writer(by_month(rows)).partitionBy("ym").save(self.path)
 
-    def upsert(self, changes: DataFrame, key: str) -> None:
+    def upsert(self, changes: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Put `changes` in place of all stored rows with their keys, rewriting only the months concerned.
 
-        `changes` is read several times, so it should be staged.
+        Given `resolve`, what it makes of the changes and those stored rows together is stored instead. `changes` is
+        read several times, so it should be staged.
         """
         self.recover()
         if not self.exists():
@@ -77,7 +78,10 @@ class MonthlyTable:
         concerned = stored.join(keys, key, "left_semi").select("ym").union(changes.select("ym")).distinct()
         months = [row.ym for row in concerned.collect()]
         if months:
-            staying = stored.where(F.col("ym").isin(months)).join(keys, key, "left_anti")
+            rewritten = stored.where(F.col("ym").isin(months))
+            if resolve:
+                changes = resolve(rewritten.join(keys, key, "left_semi").unionByName(changes))
+            staying = rewritten.join(keys, key, "left_anti")
             self.replace_months(staying.unionByName(changes).select(*stored.columns), months)
 
     def replace_months(self, rows: DataFrame, months: Sequence[str] = (), gathered: bool = False) -> None:

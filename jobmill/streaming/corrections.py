@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobmill.functions.times import DAY, epoch_seconds, is_placeholder, period_number
+from jobmill.operators.changes import newest_versions
 from jobmill.operators.cleaning import HAS_JOB_ID, clean
 from jobmill.operators.label_maps import MAP_KEY, ORIGINALS, apply_maps, identifier_values
-from jobmill.operators.relational import aggregate, needed_by
+from jobmill.operators.relational import aggregate, needed_by, with_columns
 from jobmill.plans.labels import extend_numbered_maps
 from jobmill.plans.updates import in_stored_form
 from jobmill.sources.dumps import conform
@@ -15,29 +16,36 @@ from jobmill.storage.monthly_table import MonthlyTable
 from jobmill.storage.workspace import Workspace
 from jobmill.streaming.feeds import start
 
+# The counts that `ExportLag` keeps, and which records each of them takes.
+_LAG_COUNTS = {"records": "true", "untimed": "lag IS NULL", "late": f"lag > {DAY}"}
+
 
 class LatestJobs:
     """A job `table` with the newest usable version of each job, and its number of `versions`.
 
-    Spark's state store remembers the records seen and each job's newest one, all pseudonymized. Each batch emits the
-    jobs that it changed, and these replace their stored rows.
+    A correction may come any time later, so streaming state would have to duplicate the whole table. The table itself
+    is the memory instead, beside a log of each job's record numbers. Both are pseudonymized.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.table = MonthlyTable(spark, f"{folder}/jobs")
+        self._log = BatchTable(spark, f"{folder}/record_numbers")
 
     def start(self, records: DataFrame, salt: str, every: str | None = None) -> StreamingQuery:
         jobs = in_stored_form(clean(conform(records, keep=["rec_no"])).where(HAS_JOB_ID), salt)
-        version = f"struct({', '.join(name for name in jobs.columns if name != 'jid')})"
-        distinct = jobs.dropDuplicates(["jid", "rec_no"])
-        latest = aggregate(distinct, ["jid"], newest=f"max_by({version}, rec_no)", versions="count(*)")
-        writer = latest.select("jid", "newest.*", "versions").writeStream.outputMode("update")
-        return start(writer.foreachBatch(self.take), self.folder, every)
+        return start(jobs.writeStream.foreachBatch(self.take), self.folder, every)
 
-    def take(self, changes: DataFrame, batch: int) -> None:
+    def take(self, jobs: DataFrame, batch: int) -> None:
+        arrived = self._log.write(batch, jobs.select("jid", "rec_no"))
+        counts = aggregate(needed_by(arrived, self._log.read(), ["jid"]), ["jid"], versions="count(DISTINCT rec_no)")
         with Workspace(self.table.spark) as workspace:
-            self.table.upsert(workspace.stage(changes), "jid")
+            changes = workspace.stage(newest_versions(jobs).join(counts, "jid"))
+            self.table.upsert(changes, "jid", resolve=_newer_with_higher_count)
+
+
+def _newer_with_higher_count(stored_and_arrived: DataFrame) -> DataFrame:
+    return newest_versions(with_columns(stored_and_arrived, versions="max(versions) OVER (PARTITION BY jid)"))
 
 
 class LabelledRecords:
@@ -69,37 +77,34 @@ class LabelledRecords:
 class ExportLag:
     """Per UTC day of export: the distinct records received, and how long after their jobs' end they came.
 
-    A copy may arrive any time later, so the state keeps every record number, without a watermark.
+    A copy may arrive any time later, so the state has no watermark. It marks each record as one bit in a word of 64
+    record numbers. Setting a bit twice changes nothing, and copies merge before the shuffle, however many there are.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._versions = BatchTable(
-            spark, f"{folder}/days", "export_day date, records bigint, untimed bigint, late bigint, max_lag bigint"
-        )
+        schema = "export_day date, word bigint, records bigint, untimed bigint, late bigint, max_lag bigint"
+        self._words = BatchTable(spark, f"{folder}/words", schema)
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         exported = "unix_seconds(exported_at)"
         lags = records.selectExpr(
-            "rec_no",
+            "shiftright(rec_no, 6) AS word",
+            "shiftleft(1L, int(rec_no & 63)) AS bit",
             f"date_from_unix_date(int({period_number(exported, DAY)})) AS export_day",
             f"if({is_placeholder('edt')}, NULL, {exported} - {epoch_seconds('edt')}) AS lag",
         )
-        days = aggregate(
-            lags.dropDuplicates(["rec_no"]),
-            ["export_day"],
-            records="count(*)",
-            untimed="count_if(lag IS NULL)",
-            late=f"count_if(lag > {DAY})",
-            max_lag="max(lag)",
-        )
-        return start(days.writeStream.outputMode("complete").foreachBatch(self.take), self.folder, every)
+        marks = {name: f"bit_or(if({condition}, bit, 0))" for name, condition in _LAG_COUNTS.items()}
+        words = aggregate(lags, ["export_day", "word"], **marks, max_lag="max(lag)")
+        return start(words.writeStream.outputMode("update").foreachBatch(self.take), self.folder, every)
 
-    def take(self, days: DataFrame, batch: int) -> None:
-        if self._versions.has(batch):
+    def take(self, changed_words: DataFrame, batch: int) -> None:
+        if self._words.has(batch):
             # Spark commits its state only when the batch is read, so one that is already stored is read all the same.
-            days.write.format("noop").mode("append").save()
-        self._versions.write(batch, days)
+            changed_words.write.format("noop").mode("append").save()
+        self._words.write(batch, changed_words)
 
     def read(self) -> DataFrame:
-        return self._versions.read_latest()
+        counts = {name: f"bit_count(bit_or({name}))" for name in _LAG_COUNTS}
+        words = aggregate(self._words.read(), ["export_day", "word"], **counts, max_lag="max(max_lag)")
+        return aggregate(words, ["export_day"], **{name: f"sum({name})" for name in counts}, max_lag="max(max_lag)")

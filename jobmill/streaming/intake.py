@@ -49,7 +49,7 @@ class CsvIntake:
         self.folder = folder
         self.kept = BatchTable(spark, f"{folder}/kept")
         self.rejected = BatchTable(spark, f"{folder}/rejected")
-        self.ledger = BatchTable(
+        self._ledger = BatchTable(
             spark,
             f"{folder}/ledger",
             "file_name string, records bigint, kept bigint, rejected bigint, first_adt string, last_adt string",
@@ -78,9 +78,15 @@ class CsvIntake:
                 self.spark,
                 lambda: self.kept.write(batch, clean(records)),
                 lambda: self.rejected.write(batch, rejects(records)),
-                lambda: self.ledger.write(batch, ledger),
+                lambda: self._ledger.write(batch, ledger),
             )
 
+    def ledger(self) -> DataFrame:
+        """The volumes of a large file may have come in different batches, so the batches' entries are added up."""
+        counts = {name: f"sum({name})" for name in ("records", "kept", "rejected")}
+        arrivals = {"first_adt": "min(first_adt)", "last_adt": "max(last_adt)"}
+        return aggregate(self._ledger.read(), ["file_name"], **counts, **arrivals)
+
 
 class RunningCounts:
     """The workload counts of all raw jobs so far. Each batch adds its counts to the previous version of the table."""

@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -141,6 +142,19 @@ def test_one_odd_value_widens_a_column(workspace, tmp_path):
     }
 
 
+def test_long_file_is_unpacked_in_volumes_and_read_as_one(spark, workspace):
+    texts = [HEADER, *(csv_line(jid=str(line)) for line in range(2, 25)), HEADER]
+    lines = pa.table({"file_name": ["data_2021_03_01.csv"] * 25, "line_no": range(1, 26), "line_text": texts})
+    folder = unpack_text_files(spark.createDataFrame(lines).repartition(3), workspace, "exports", volume_lines=2)
+    assert len(list(Path(folder).glob("*.csv"))) == 13
+
+    job_ids = [text.split(",")[0] for text in texts[1:]]
+    records = accepted_records(read_export_lines(folder, workspace, ["jid"]))
+    expected = [("data_2021_03_01.csv", line, job_id) for line, job_id in enumerate(job_ids, start=2)]
+    assert rows_of(records, "file_name", "line_no", "jid") == expected
+    assert values_of(read_dump(spark, f"{folder}/data_2021_03_01.csv"), "jid") == sorted(job_ids)
+
+
 def test_unpacking_refuses_a_name_that_leaves_its_folder(spark, workspace):
     lines = spark.createDataFrame(pa.table({"file_name": ["../a.csv"], "line_no": [1], "line_text": ["x"]}))
     with pytest.raises(ValueError, match="no plain file name"):

@@ -76,14 +76,15 @@ def test_each_export_is_taken_in_once(spark, tmp_path, output):
         intake.start(arriving_csv_paths(spark, str(tmp_path / "in box"), files_per_batch=1)).awaitTermination()
         return intake
 
-    write_lines(tmp_path / "in box" / "a.csv", [HEADER, csv_line() + ",extra", csv_line(adt=APRIL), "short"])
+    write_lines(tmp_path / "in box" / "a.csv", [HEADER, csv_line() + ",extra", "short"])
     write_lines(tmp_path / "in box" / "a.txt", [HEADER, csv_line()])
     sitting()
     forget_commits(output)
+    write_lines(tmp_path / "in box" / "a.vol000001.csv", [csv_line(adt=APRIL)])
     write_lines(tmp_path / "in box" / "b.CSV", [HEADER, csv_line(ec="x")])
     write_lines(tmp_path / "in box" / "empty.csv", [])
     intake = sitting()
-    assert rows_of(intake.ledger.read()) == [
+    assert rows_of(intake.ledger()) == [
         ("a.csv", 3, 2, 1, "2021-03-01 10:00:00", APRIL),
         ("b.CSV", 1, 0, 1, None, None),
     ]
@@ -126,7 +127,8 @@ def test_record_sent_twice_lags_once(spark, deliver, output):
         return {"rec_no": number, "edt": ended, "exported_at": datetime(2021, 3, 3, 0, 0, 1, 500_000, tzinfo=UTC)}
 
     late = record(1, "2021-03-02 00:00:00")
-    second = export_records(late, record(2, "2021-03-02 00:00:01"), record(3, "1970-01-01 00:00:00"), record(4, "-"))
+    untimed = [record(63, "1970-01-01 00:00:00"), record(-1, "-")]
+    second = export_records(late, record(65, "2021-03-02 00:00:01"), *untimed)
     deliver(lambda records: ExportLag(spark, output).start(records), export_records(late), second)
     assert rows_of(ExportLag(spark, output).read()) == [(date(2021, 3, 3), 4, 2, 1, 86_401)]
 
