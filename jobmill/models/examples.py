@@ -1,10 +1,11 @@
 """Prediction examples from a release with numbered labels: what a model may see, and what it should foresee."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from jobmill.functions.identifiers import label_number, text_literal
+from jobmill.functions.identifiers import label_number
 from jobmill.functions.numbers import floor_to_multiple, truncate
 from jobmill.functions.workload import per_node, whole_minutes
 from jobmill.operators.relational import aggregate, with_columns
@@ -24,7 +25,7 @@ CLASS_TARGETS = {"exit_state": ("completed", "failed"), "pclass": ("memory-bound
 NUMBER_TARGETS = ("watts", "minutes")
 TARGETS = (*CLASS_TARGETS, *NUMBER_TARGETS)
 
-IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
+IS_TRAIN, IS_TEST = "NOT held_out", "held_out"
 
 
 def available_encodings(release: DataFrame) -> list[str]:
@@ -32,9 +33,11 @@ def available_encodings(release: DataFrame) -> list[str]:
     return [name for name, point in ENCODINGS.items() if name == "int_anon" or point in release.columns]
 
 
-def month_list(months: Sequence[str]) -> str:
-    """Months as an SQL array."""
-    return f"cast(array({', '.join(map(text_literal, months))}) AS array<string>)"
+def is_filed_in(months: Sequence[str]) -> str:
+    """SQL for whether a row's file is of one of the months, in a form by which Parquet scans skip the others."""
+    if misspelled := [month for month in months if not re.fullmatch(r"\d\d_\d\d", month)]:
+        raise ValueError(f"Months are written YY_MM, unlike {', '.join(misspelled)}")
+    return " OR ".join(f"startswith(file_name, '{month}')" for month in months) or "false"
 
 
 def with_label_numbers(jobs: DataFrame) -> DataFrame:
@@ -43,14 +46,16 @@ def with_label_numbers(jobs: DataFrame) -> DataFrame:
 
 
 def as_examples(release: DataFrame, test_months: Sequence[str] = TEST_MONTHS) -> DataFrame:
-    """The release's rows with label numbers, whole `watts` per node, whole `minutes`, `file_month` and `split`.
+    """The release's rows with label numbers, whole `watts` per node, whole `minutes` and `file_month`.
 
-    Rows for which one of the numbers does not exist, such as jobs without nodes, are left out.
+    Rows of the test months are `held_out`, which `split` also says in words. Rows for which one of the numbers does
+    not exist, such as jobs without nodes, are left out.
     """
     examples = with_columns(
         with_label_numbers(release),
         file_month=FILE_MONTH,
-        split=f"if(array_contains({month_list(test_months)}, {FILE_MONTH}), 'test', 'train')",
+        held_out=is_filed_in(test_months),
+        split=f"if({is_filed_in(test_months)}, 'test', 'train')",
         watts=truncate(per_node("avgpcon")),
         minutes=whole_minutes(),
     )
@@ -60,13 +65,13 @@ def as_examples(release: DataFrame, test_months: Sequence[str] = TEST_MONTHS) ->
 def target_drift(examples: DataFrame) -> DataFrame:
     """Each target's distribution on both sides of the split, and the total variation distance between the two."""
     buckets = examples.selectExpr(
-        "split",
+        "held_out",
         *CLASS_TARGETS,
         f"string({floor_to_multiple('watts', 10)}) AS watts",
         f"string({floor_to_multiple('minutes', 60)}) AS minutes",
     )
     counts = aggregate(
-        buckets.unpivot("split", list(TARGETS), "target", "bucket"),
+        buckets.unpivot("held_out", list(TARGETS), "target", "bucket"),
         ["target", "bucket"],
         train_rows=f"count_if({IS_TRAIN})",
         test_rows=f"count_if({IS_TEST})",

@@ -90,3 +90,11 @@ class VectorTable:
         if can_broadcast(self.bytes):
             return lookup(arranged(jobs), vectors, ["embed_text"])
         return arranged(lookup(jobs, vectors, ["embed_text"]))
+
+
+def with_label_vectors(labelled: DataFrame, encoder: Encoder, workspace: Workspace) -> DataFrame:
+    """Add `label_text` and its `embedding_anon` to pseudonymized jobs: vectors that tell no more than the labels."""
+    texts = with_text(labelled).withColumnRenamed("embedding", "_clear_embedding")
+    encoded = VectorTable.for_jobs(texts, encoder, workspace).attach_to(texts)
+    renamed = encoded.withColumnsRenamed({"embed_text": "label_text", "embedding": "embedding_anon"})
+    return renamed.withColumnRenamed("_clear_embedding", "embedding")

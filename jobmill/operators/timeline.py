@@ -121,19 +121,21 @@ def previous_runs(jobs: DataFrame) -> DataFrame:
     # A job asks at the second of its arrival, and is known from the second after its end.
     moments = timed.where("arrived IS NOT NULL").selectExpr(
         *series,
-        """stack(2, arrived, NULL,
-                    if(ended >= arrived, ended + 1, NULL), struct(ended, row_id, duration, exit_state))
-           AS (second, run)""",
+        "duration",
+        "exit_state = 'failed' AS has_failed",
+        "stack(2, arrived, NULL, if(ended >= arrived, ended + 1, NULL), row_id) AS (second, run)",
     )
     ticks = aggregate(
         moments.where("second IS NOT NULL"),
         [*series, "second"],
-        asked="bool_or(run IS NULL)",
         finished="count(run)",
-        failed="count_if(run.exit_state = 'failed')",
-        latest="max(run)",
+        failed="count(run) FILTER (WHERE has_failed)",
+        latest="""if(count(run) > 0,
+                     struct(second, max(run) AS row_id, max_by(duration, run) AS duration,
+                            max_by(has_failed, run) AS has_failed),
+                     NULL)""",
     )
-    known = accumulate_over_time(ticks, series, "second", sums=["finished", "failed"], maxima=["latest"]).where("asked")
+    known = accumulate_over_time(ticks, series, "second", sums=["finished", "failed"], maxima=["latest"])
     asking = jobs.selectExpr("row_id", *series, f"{epoch_seconds('adt')} AS second")
     return lookup(asking, known, [*series, "second"]).selectExpr(
         "row_id",
@@ -141,5 +143,5 @@ def previous_runs(jobs: DataFrame) -> DataFrame:
         "coalesce(failed, 0) AS earlier_failures",
         "latest.row_id AS prev_row_id",
         "latest.duration AS prev_duration",
-        "latest.exit_state AS prev_exit_state",
+        "CASE latest.has_failed WHEN true THEN 'failed' WHEN false THEN 'completed' END AS prev_exit_state",
     )

@@ -71,13 +71,16 @@ def publish_dataset(
 
     with Workspace(spark, staging) as workspace:
         Files(spark).require_apart(source, output, workspace.path)
+        log.info("Cleaning %s", source)
         cleaned = workspace.stage(with_columns(clean(raw), _row="monotonically_increasing_id()"))
+        log.info("Finding the split, checking the labels and encoding the texts")
         (cut,), identifiers, vectors = run_together(
             spark,
             lambda: find_cuts(cleaned, [train_ratio]),
             lambda: require_no_collision(keyed_maps(cleaned, salt)),
             lambda: VectorTable.for_jobs(with_text(cleaned), encoder, workspace, batch_size),
         )
+        log.info("Writing %d jobs in arrival order", cut.total_rows)
         dataset = write_table(published_rows(cleaned, vectors, salt, cut.threshold), output)
 
     publication = Publication(

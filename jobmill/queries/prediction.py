@@ -185,9 +185,9 @@ BASELINE_CLASS_REPORTS_SQL = sql.class_report(f"({_CLASS_VOTES})", "encoding, ta
 def _fitted_on_vectors(
     spark: SparkSession, data_dir: str, learner: Learner, target: str, rows: str = "true"
 ) -> DataFrame:
-    examples = _examples(spark, data_dir).select("row_id", "split", target, "embedding")
+    examples = _examples(spark, data_dir).select("row_id", "split", target, "embedding", "held_out")
     predicted = fit_and_predict(learner, target, "embedding", examples.where(IS_TRAIN), examples.where(rows))
-    return predicted.drop("embedding")
+    return predicted.drop("embedding", "held_out")
 
 
 def logistic_exit_state(spark: SparkSession, data_dir: str) -> DataFrame:

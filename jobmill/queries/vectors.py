@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmill.models.encoders import stand_in_encoder
 from jobmill.models.families import with_clusters
 from jobmill.operators.audits import vector_leaks
-from jobmill.operators.encoding import Encoder, VectorTable, encode, with_text
+from jobmill.operators.encoding import Encoder, VectorTable, encode, with_label_vectors, with_text
 from jobmill.operators.label_maps import apply_maps
 from jobmill.operators.relational import aggregate
 from jobmill.plans.vector_store import VectorStore
@@ -29,9 +29,8 @@ def encode_label_texts(spark: SparkSession, data_dir: str, encoder: Encoder = st
     """Each usable job's vector of its stored labels, which reveals nothing that the labels do not."""
     workspace = Workspace(spark)
     labelled = apply_maps(cleaned(spark, data_dir), read_table(spark, data_dir, "label_map"), TEXT_PARTS)
-    texts = workspace.stage(with_text(labelled).select("adt", "embed_text"))
-    encoded = VectorTable.for_jobs(texts, encoder, workspace).attach_to(texts)
-    return encoded.withColumnsRenamed({"embed_text": "label_text", "embedding": "embedding_anon"})
+    staged = workspace.stage(labelled.select("adt", *TEXT_PARTS))
+    return with_label_vectors(staged, encoder, workspace).drop(*TEXT_PARTS)
 
 
 ENCODE_LABEL_TEXTS_SQL = f"""

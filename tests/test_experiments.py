@@ -53,6 +53,11 @@ def test_relative_error_and_explained_variance_are_null_where_undefined(spark):
     assert rows_of(report) == [("flat", 2, 2.0, 4.0, None, None), ("varied", 2, 1.0, 1.0, 0.25, 0.75)]
 
 
+def test_misspelled_test_month_is_refused(release):
+    with pytest.raises(ValueError, match="unlike 2023-06"):
+        as_examples(release, ["23_05", "2023-06"])
+
+
 def test_baselines_write_a_report_per_encoding_and_task(release, tmp_path):
     scores = run_baselines(release, str(tmp_path), test_months=["21_04", "23_06"]).scores
     assert set(rows_of(scores, "encoding", "train_rows", "test_rows")) == {("int_anon", 8, 16)}
