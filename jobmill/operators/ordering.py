@@ -47,7 +47,8 @@ def accumulate_over_time(
     """
     keys = ", ".join(group)
     folds = {name: "sum" for name in sums} | {name: "max" for name in maxima}
-    chunked = with_columns(ticks, _chunk=period_number(second, _CHUNK_SECONDS))
+    # A nullable chunk would put a filter on one side of the join only, and the two could not share their shuffle.
+    chunked = with_columns(ticks, _chunk=f"coalesce({period_number(second, _CHUNK_SECONDS)}, 0)")
 
     so_far = f"OVER (PARTITION BY {keys}, _chunk ORDER BY {second} ROWS UNBOUNDED PRECEDING)"
     within = with_columns(chunked, **{name: f"{fold}({name}) {so_far}" for name, fold in folds.items()})

@@ -9,22 +9,22 @@ from jobmill.operators.features import FEATURES
 from jobmill.plans.labels import seed_numbered_maps
 from jobmill.plans.vector_store import VectorStore
 from jobmill.queries import sql_fragments as sql
-from jobmill.queries.tables import EXAMPLE_SALT, archive, export_folder, read_table
+from jobmill.queries.tables import EXAMPLE_SALT, archive, export_folder, read_table, table_path
 from jobmill.schema import IDENTIFIERS
 from jobmill.storage.batch_table import BatchTable
 from jobmill.storage.workspace import Workspace
 from jobmill.streaming.corrections import ExportLag, LabelledRecords, LatestJobs
-from jobmill.streaming.feeds import Replay, arriving_csv_paths
 from jobmill.streaming.intake import CsvIntake, PublishedJobs, RunningCounts, encode_arriving_texts
+from jobmill.streaming.replay import Replay
 from jobmill.streaming.scoring import Scoreboard
 
 
 def stream_publish_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, derive and pseudonymize the dump as it arrives, with a restart on the way, into a dataset by month."""
     workspace = Workspace(spark)
-    replay, raw = Replay.of_table(read_table(spark, data_dir, "job_dump"), workspace)
-    dataset = PublishedJobs(raw, workspace / "published", EXAMPLE_SALT)
-    replay.run(dataset.start, restart=True)
+    replay = Replay.of_table(table_path(data_dir, "job_dump"), workspace)
+    dataset = PublishedJobs(spark, workspace / "published")
+    replay.run(lambda raw: dataset.start(raw, EXAMPLE_SALT), restart=True)
     return dataset.read().select(*IDENTIFIERS, "adt", "ym", *FEATURES)
 
 
@@ -36,10 +36,8 @@ STREAM_PUBLISH_JOBS_SQL = f"""
 def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the CSV exports as they land, with a restart on the way, and return the ledger of their records."""
     workspace = Workspace(spark)
-    export_folder(data_dir, workspace)
-    replay = Replay(workspace, "exports")
     intake = CsvIntake(spark, workspace / "intake")
-    replay.run(lambda: intake.start(arriving_csv_paths(spark, replay.inbox, replay.files_per_batch)), restart=True)
+    Replay.of_csv_files(spark, export_folder(data_dir, workspace)).run(intake.start, restart=True)
     return intake.ledger()
 
 
@@ -54,9 +52,9 @@ STREAM_CSV_INTAKE_SQL = f"""
 def stream_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten workload distributions of the dump, kept current batch by batch."""
     workspace = Workspace(spark)
-    replay, raw = Replay.of_table(read_table(spark, data_dir, "job_dump"), workspace)
+    replay = Replay.of_table(table_path(data_dir, "job_dump"), workspace)
     counts = RunningCounts(spark, workspace / "report")
-    replay.run(lambda: counts.start(raw))
+    replay.run(counts.start)
     return counts.read()
 
 
@@ -66,9 +64,9 @@ STREAM_REPORT_COUNTS_SQL = sql.workload_counts(sql.with_features(sql.KEPT_DUMP))
 def stream_latest_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest usable version of each job of the export, maintained from its records in any order."""
     workspace = Workspace(spark)
-    replay, records = Replay.of_table(read_table(spark, data_dir, "job_delta"), workspace)
+    replay = Replay.of_table(table_path(data_dir, "job_delta"), workspace)
     latest = LatestJobs(spark, workspace / "latest")
-    replay.run(lambda: latest.start(records, EXAMPLE_SALT))
+    replay.run(lambda records: latest.start(records, EXAMPLE_SALT))
     return latest.table.read().select("jid", "usr", "rec_no", "adt", "edt", "ec", "econ", "versions")
 
 
@@ -81,21 +79,21 @@ STREAM_LATEST_JOBS_SQL = f"""
 def stream_sequential_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that the stored numbered maps gain while the export's records stream in and are labelled."""
     workspace = Workspace(spark)
-    replay, records = Replay.of_table(read_table(spark, data_dir, "job_delta"), workspace)
+    replay = Replay.of_table(table_path(data_dir, "job_delta"), workspace)
     maps = BatchTable(spark, workspace / "maps")
     seed_numbered_maps(maps, read_table(spark, data_dir, "label_map"))
     labelled = LabelledRecords(maps, workspace / "labelled")
-    replay.run(lambda: labelled.start(records))
+    replay.run(labelled.start)
     return labelled.new_entries()
 
 
 def stream_encode_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors that the store gains while the dump streams in; a text is encoded only when first seen."""
     workspace = Workspace(spark)
-    replay, raw = Replay.of_table(read_table(spark, data_dir, "job_dump"), workspace)
+    replay = Replay.of_table(table_path(data_dir, "job_dump"), workspace)
     earlier = read_table(spark, data_dir, "text_vectors")
     store = VectorStore(spark, workspace / "vectors").create(earlier)
-    replay.run(lambda: encode_arriving_texts(raw, store, stand_in_encoder))
+    replay.run(lambda raw: encode_arriving_texts(raw, store, stand_in_encoder))
     return store.read().join(earlier, "embed_text", "left_anti")
 
 
@@ -107,7 +105,7 @@ STREAM_ENCODE_NEW_TEXTS_SQL = f"""
 def stream_export_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the export feed, the distinct records received and how far they lag behind their jobs' ends."""
     workspace = Workspace(spark)
-    replay, records = Replay.of_table(read_table(spark, data_dir, "job_delta"), workspace)
+    replay = Replay.of_table(table_path(data_dir, "job_delta"), workspace)
     lag = ExportLag(spark, workspace / "lag")
     replay.run(lambda: lag.start(records))
     return lag.read()
@@ -126,11 +124,10 @@ STREAM_EXPORT_LAG_SQL = f"""
 def stream_score_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly scores of the label-number predictor, fitted once, on held-out jobs that stream in."""
     workspace = Workspace(spark)
-    jobs = archive(spark, data_dir).drop("embedding", "embedding_anon")
-    replay, arriving = Replay.of_table(jobs, workspace)
-    index = NeighbourIndex(as_examples(jobs).where(IS_TRAIN), ENCODINGS["int_anon"])
+    replay = Replay.of_table(table_path(data_dir, "job_archive"), workspace, without=["embedding", "embedding_anon"])
+    index = NeighbourIndex(as_examples(archive(spark, data_dir)).where(IS_TRAIN), ENCODINGS["int_anon"])
     scoreboard = Scoreboard(spark, index, workspace / "scores")
-    replay.run(lambda: scoreboard.start(as_examples(arriving).where(IS_TEST)))
+    replay.run(lambda arriving: scoreboard.start(as_examples(arriving).where(IS_TEST)))
     return scoreboard.read()
 
 

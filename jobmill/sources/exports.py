@@ -19,12 +19,11 @@ _EXPORT_MONTH = "substring(file_name, 8, 5)"
 
 # The fields of the line in `value`. Unlike `from_csv`, this tells how many there are, and takes lines of any width and
 # with any character. Only a line with a quote needs the pattern.
-_FIELDS = """if(
-    contains(value, '"'),
-    transform(
-        regexp_extract_all(value || ',', '((?:"[^"]*")++|[^,]*),'),
-        field -> if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)),
-    split(value, ','))"""
+_FIELDS = """transform(
+    if(contains(value, '"'), regexp_extract_all(value || ',', '((?:"[^"]*")++|[^,]*),'), split(value, ',')),
+    field -> CASE WHEN field IN ('', '""') THEN NULL
+                  WHEN field LIKE '"%"' THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+                  ELSE field END)"""
 
 
 def read_export_lines(folder: str, workspace: Workspace, job_columns: Sequence[str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from jobmill.operators.relational import with_columns
 from jobmill.sources.csv_files import volume_name
 from jobmill.storage.files import Entry, Files
-from jobmill.storage.sinks import parquet_writer
+from jobmill.storage.sinks import gathered_by, parquet_writer
 from jobmill.storage.workspace import Workspace
 
 # About 100 MB of job records.
@@ -36,7 +36,7 @@ def unpack_text_files(lines: DataFrame, workspace: Workspace, name: str, volume_
 def unpack_parquet_files(rows: DataFrame, workspace: Workspace, name: str) -> str:
     """Write one Parquet table per `file_name`, under that name, in a new folder of the workspace."""
     folder = workspace / name
-    parquet_writer(rows.hint("rebalance", "file_name")).partitionBy("file_name").save(folder)
+    parquet_writer(gathered_by(rows, "file_name")).partitionBy("file_name").save(folder)
     files = Files(workspace.spark)
     for file_name, partition in _partitions(files, folder):
         files.rename(partition.path, f"{folder}/{file_name}")

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobmill.storage.files import REPLACED, Files, name_of
-from jobmill.storage.sinks import parquet_writer, write_table
+from jobmill.storage.sinks import gathered_by, parquet_writer, write_table
 
 # The folder name that Spark gives an empty partition value.
 _EMPTY_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def by_month(rows: DataFrame) -> DataFrame:
-    """Gather rows by `ym` before a write. Adaptive execution splits a large month among many tasks."""
-    return rows.hint("rebalance", "ym")
+    """Gather rows by `ym` before a write."""
+    return gathered_by(rows, "ym")
 
 
-def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_months(spark: SparkSession, path: str, schema_file: str) -> DataFrame:
     """A table partitioned by `ym`, with its columns in the schema's order and `ym` exactly as it was written."""
+    schema = StructType.fromJson(json.loads(Files(spark).read_text(schema_file)))
     stored = spark.read.schema(schema).parquet(path)
     return stored.withColumn("ym", F.expr("coalesce(ym, '')")).select(*schema.names)
 
@@ -50,8 +51,7 @@ class MonthlyTable:
     def read(self) -> DataFrame:
         if self._pending_journals():
             raise RuntimeError(f"A change to {self.path} is unfinished; run its job again or call recover()")
-        schema = StructType.fromJson(json.loads(self._files.read_text(self._schema_file)))
-        return read_months(self.spark, self.path, schema)
+        return read_months(self.spark, self.path, self._schema_file)
 
     def create(self, rows: DataFrame, gathered: bool = False) -> "MonthlyTable":
         """Make the rows the table's whole content. Rows that `by_month` has `gathered` are not shuffled again."""

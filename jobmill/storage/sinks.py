@@ -10,6 +10,18 @@ from jobmill.storage.workspace import Workspace
 # Zstd, and row groups small enough for readers to skip by their statistics.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "64000"}
 
+_SALTS = 8
+
+
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows for a write that is partitioned by `column`, so that it leaves neither tiny files nor a huge task.
+
+    A value is salted by the task that its rows come from, which spreads a hot one but not a small input. Adaptive
+    execution splits further whatever is still too large.
+    """
+    salted = rows.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
+    return salted.hint("rebalance", column, "_salt").drop("_salt")
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer with the settings that all stored tables share. It only ever adds files."""

@@ -1,67 +1,35 @@
 """Streams of arriving files, and how queries over them are started."""
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from jobmill.storage.files import Files
-from jobmill.storage.workspace import Workspace
-
 FILES_PER_BATCH = 1000
 
-_FEWEST_ROWS_PER_TASK = 5000
+_CSV_NAMES = "*.[cC][sS][vV]"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def arriving_parquet(
-    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH, names: str = "*"
 ) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, under a fixed schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    """The rows of the Parquet files that land in a folder and match the glob `names`, under a fixed schema."""
+    return _reader(spark, files_per_batch, names).schema(schema).parquet(inbox)
 
 
-def arriving_csv_paths(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_csv_paths(
+    spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH, names: str = _CSV_NAMES
+) -> DataFrame:
     """The `path` of each .csv file that lands in a folder. The files are not opened."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    listing = reader.options(pathGlobFilter="*.[cC][sS][vV]", maxFilesPerTrigger=files_per_batch).load(inbox)
-    return listing.select("path")
+    return _reader(spark, files_per_batch, names).load(inbox, "binaryFile", _FILE_LISTING).select("path")
+
+
+def _reader(spark: SparkSession, files_per_batch: int, names: str) -> DataStreamReader:
+    # By default Spark silently ignores a file that is dated a week before the newest one it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, pathGlobFilter=names, maxFileAge="36500d")
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
     """Start a query with its checkpoint in `folder`."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", f"{folder}/_checkpoint").start()
-
-
-class Replay:
-    """Feeds stored files through a streaming job in several batches, to backfill it or to rehearse it.
-
-    The files lie in a folder of the workspace, from which they move to `inbox`.
-    """
-
-    def __init__(self, workspace: Workspace, name: str, batches: int = 3):
-        self.inbox = workspace / f"{name}-inbox"
-        self._files = Files(workspace.spark)
-        self._files.make_folder(self.inbox)
-        self._waiting = [entry for entry in self._files.entries(workspace / name) if not entry.is_hidden]
-        self.files_per_batch = max(1, math.ceil(len(self._waiting) / batches))
-
-    @classmethod
-    def of_table(cls, table: DataFrame, workspace: Workspace, batches: int = 3) -> tuple["Replay", DataFrame]:
-        """A replay of all of a table's rows, cut into files without a shuffle, and the stream on which they arrive."""
-        spark, rows = workspace.spark, table.count()
-        files = batches * min(spark.sparkContext.defaultParallelism, 1 + rows // (batches * _FEWEST_ROWS_PER_TASK))
-        table.write.option("maxRecordsPerFile", math.ceil(rows / files)).parquet(workspace / "replayed")
-        replay = cls(workspace, "replayed", batches)
-        return replay, arriving_parquet(spark, replay.inbox, table.schema, replay.files_per_batch)
-
-    def run(self, start_job: Callable[[], StreamingQuery], restart: bool = False) -> None:
-        """Deliver all files to the job; with `restart`, it stops after the first batch and is started anew."""
-        for deliveries in ([self.files_per_batch] if restart else []) + [len(self._waiting)]:
-            due, self._waiting = self._waiting[:deliveries], self._waiting[deliveries:]
-            for entry in due:
-                self._files.rename(entry.path, f"{self.inbox}/{entry.name}")
-            start_job().awaitTermination()

@@ -17,6 +17,7 @@ from jobmill.schema import TEXT_PARTS
 from jobmill.session import run_together
 from jobmill.sources.dumps import conform, read_csv_records
 from jobmill.storage.batch_table import BatchTable
+from jobmill.storage.files import Files
 from jobmill.storage.monthly_table import read_months
 from jobmill.storage.sinks import PARQUET_OPTIONS
 from jobmill.storage.workspace import Workspace
@@ -29,16 +30,19 @@ class PublishedJobs:
     Spark's file sink logs the files of each finished batch, and Spark readers see only those.
     """
 
-    def __init__(self, raw: DataFrame, folder: str, salt: str):
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
-        self._jobs = in_stored_form_by_month(clean(conform(raw)), salt)
+        self._schema_file = f"{folder}/_schema.json"
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self._jobs.writeStream.format("parquet").options(**PARQUET_OPTIONS).partitionBy("ym")
+    def start(self, raw: DataFrame, salt: str, every: str | None = None) -> StreamingQuery:
+        jobs = in_stored_form_by_month(clean(conform(raw)), salt)
+        Files(self.spark).write_text(self._schema_file, jobs.schema.json())
+        writer = jobs.writeStream.format("parquet").options(**PARQUET_OPTIONS).partitionBy("ym")
         return start(writer.option("path", f"{self.folder}/jobs"), self.folder, every)
 
     def read(self) -> DataFrame:
-        return read_months(self._jobs.sparkSession, f"{self.folder}/jobs", self._jobs.schema)
+        return read_months(self.spark, f"{self.folder}/jobs", self._schema_file)
 
 
 class CsvIntake:

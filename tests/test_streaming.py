@@ -1,5 +1,6 @@
 """Streaming jobs resume without losing or doubling anything, even if a finished batch is delivered again."""
 
+import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -11,8 +12,9 @@ from jobmill.models.neighbours import NeighbourIndex
 from jobmill.plans.vector_store import VectorStore
 from jobmill.storage.batch_table import BatchTable
 from jobmill.streaming.corrections import ExportLag, LabelledRecords, LatestJobs
-from jobmill.streaming.feeds import Replay, arriving_csv_paths, arriving_parquet
+from jobmill.streaming.feeds import arriving_csv_paths, arriving_parquet, start
 from jobmill.streaming.intake import CsvIntake, PublishedJobs, RunningCounts, encode_arriving_texts
+from jobmill.streaming.replay import Replay
 from jobmill.streaming.scoring import Scoreboard
 from tests.comparison import rows_of, values_of
 from tests.samples import (
@@ -21,6 +23,7 @@ from tests.samples import (
     EncoderLog,
     all_text,
     csv_line,
+    data_files,
     export_records,
     raw_jobs,
     released_jobs,
@@ -44,13 +47,13 @@ def output(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path, output):
-    """Feeds a job two files, with such a crash between them."""
+    """Feeds a job two files, with such a crash between them. The second is dated years before the first."""
 
     def in_two_sittings(start_job, first: pa.Table, second: pa.Table) -> None:
         schema = spark.read.parquet(write_parquet(tmp_path / "inbox" / "first.parquet", first)).schema
         start_job(arriving_parquet(spark, str(tmp_path / "inbox"), schema)).awaitTermination()
         forget_commits(output)
-        write_parquet(tmp_path / "inbox" / "second.parquet", second)
+        os.utime(write_parquet(tmp_path / "inbox" / "second.parquet", second), (10**9, 10**9))
         start_job(arriving_parquet(spark, str(tmp_path / "inbox"), schema)).awaitTermination()
 
     return in_two_sittings
@@ -59,8 +62,8 @@ def deliver(spark, tmp_path, output):
 def test_published_jobs_keep_repeats_and_late_rows(spark, deliver, output):
     early, late = {"usr": "annabel", "adt": APRIL}, {"usr": "annabel"}
     first, second = raw_jobs(early, early), raw_jobs(late, {"edt": ""})
-    deliver(lambda raw: PublishedJobs(raw, output, SALT).start(), first, second)
-    assert values_of(spark.read.parquet(f"{output}/jobs"), "ym") == ["21_03", "21_04", "21_04"]
+    deliver(lambda raw: PublishedJobs(spark, output).start(raw, SALT), first, second)
+    assert values_of(PublishedJobs(spark, output).read(), "ym") == ["21_03", "21_04", "21_04"]
     assert "annabel" not in all_text(output)
 
 
@@ -140,9 +143,14 @@ def test_each_arriving_job_is_scored_once(spark, deliver, output):
     assert rows_of(Scoreboard(spark, index, output).read()) == [("21_03", 2, 0.5, 1.0, 5.0, 0.0)]
 
 
-def test_replay_delivers_every_row_in_several_batches(spark, workspace, output):
-    replay, rows = Replay.of_table(spark.range(30, numPartitions=1), workspace)
+@pytest.mark.parametrize("files", [1, 5])
+def test_replay_delivers_every_row_in_several_batches(spark, workspace, tmp_path, output, files):
+    spark.range(30, numPartitions=files).write.parquet(str(tmp_path / "table"))
     batches = []
-    writer = rows.writeStream.foreachBatch(lambda batch, _: batches.append(values_of(batch, "id")))
-    replay.run(lambda: writer.trigger(availableNow=True).option("checkpointLocation", output).start(), restart=True)
+
+    def start_job(rows):
+        return start(rows.writeStream.foreachBatch(lambda batch, _: batches.append(values_of(batch, "id"))), output)
+
+    Replay.of_table(str(tmp_path / "table"), workspace).run(start_job, restart=True)
     assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(30))
+    assert bool(data_files(workspace.path)) == (files == 1)
