@@ -115,20 +115,27 @@ def neighbour_votes(point: str, visible: str = "known.split = 'train'") -> str:
         for target in ("exit_state", "pclass", "watts", "minutes")
     )
     return f"""(
-        WITH examples AS MATERIALIZED (
-            SELECT row_id, split, file_month, exit_state, pclass, watts, minutes, {point}::DOUBLE[] AS point,
-                min(row_id) OVER (PARTITION BY point, file_month) AS first_alike
+        WITH placed AS MATERIALIZED (
+            SELECT row_id, split, file_month, exit_state, pclass, watts, minutes, {point} AS point,
+                min(row_id) OVER (PARTITION BY point) AS point_id
             FROM {EXAMPLES}),
+        examples AS (SELECT * EXCLUDE (point) FROM placed),
+        points AS (SELECT point_id, point::DOUBLE[] AS point FROM placed WHERE row_id = point_id),
+        distances AS MATERIALIZED (
+            SELECT here.point_id AS asked_id, there.point_id AS known_id,
+                list_distance(here.point, there.point) AS distance
+            FROM points AS here, points AS there
+            WHERE here.point_id IN (SELECT point_id FROM examples WHERE split = 'test')),
         nearest AS (
-            SELECT asked.first_alike, list_distance(asked.point, known.point) AS distance,
-                known.row_id, known.exit_state, known.pclass, known.watts, known.minutes
-            FROM (FROM examples WHERE split = 'test' AND row_id = first_alike) AS asked
-            JOIN examples AS known ON {visible}
-            QUALIFY row_number() OVER (PARTITION BY asked.row_id ORDER BY distance, known.row_id) <= 5)
+            SELECT asked.*, distance, known.row_id, known.exit_state, known.pclass, known.watts, known.minutes
+            FROM (SELECT DISTINCT point_id, file_month FROM examples WHERE split = 'test') AS asked
+            JOIN distances ON asked_id = asked.point_id
+            JOIN examples AS known ON known_id = known.point_id AND {visible}
+            QUALIFY row_number() OVER (PARTITION BY asked_id, asked.file_month ORDER BY distance, known.row_id) <= 5)
         FROM examples JOIN (
-            SELECT first_alike, first(row_id ORDER BY distance, row_id) AS nearest_id, max(distance) AS last_distance,
-                {votes}, avg(watts) AS mean_watts, avg(minutes) AS mean_minutes
-            FROM nearest GROUP BY first_alike) USING (first_alike))"""
+            SELECT point_id, file_month, first(row_id ORDER BY distance, row_id) AS nearest_id,
+                max(distance) AS last_distance, {votes}, avg(watts) AS mean_watts, avg(minutes) AS mean_minutes
+            FROM nearest GROUP BY point_id, file_month) USING (point_id, file_month))"""
 
 
 def class_report(outcomes: str, group: str) -> str:

@@ -93,5 +93,5 @@ def _parse(spark: SparkSession, layout: Layout, job_columns: Sequence[str] | Non
                  WHEN size(fields) < {len(layout.header)} THEN 'short'
                  WHEN size(fields) > {len(layout.header)} THEN 'long'
                  ELSE 'whole' END AS line_kind""",
-        *(f"nullif(get(fields, {place}), '') AS {quoted(name)}" for name, place in layout.places(job_columns).items()),
+        *(f"get(fields, {place}) AS {quoted(name)}" for name, place in layout.places(job_columns).items()),
     )

@@ -12,7 +12,7 @@ TABLES = ("job_dump", "job_delta", "csv_lines", "job_archive", "label_map", "tex
 
 
 def run_sql(statement: str, data_dir: str | Path, **extra_tables: pa.Table) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         for name, table in extra_tables.items():
