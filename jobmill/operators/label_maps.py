@@ -7,8 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from jobmill.functions.identifiers import label_number
-from jobmill.operators.relational import aggregate, lookup, with_columns
+from jobmill.operators.relational import lookup, with_columns
 from jobmill.schema import IDENTIFIERS
 
 MAP_KEY = ("feature", "clear_value")
@@ -43,16 +42,9 @@ def translate(
     return translated.select(*columns)
 
 
-def apply_maps(
-    jobs: DataFrame, maps: DataFrame, features: Sequence[str] = IDENTIFIERS, label_nulls: bool = False
-) -> DataFrame:
+def apply_maps(jobs: DataFrame, maps: DataFrame, features: Sequence[str] = IDENTIFIERS) -> DataFrame:
     """Label jobs from stored maps, keeping the clear values in the `original` columns.
 
-    Unknown values get no label. Null stays null unless `label_nulls` is set; it then takes the lowest-numbered label
-    that the map has for null.
+    Unknown values get no label, and null stays null even if the maps have a label for it.
     """
-    entries = maps.where("clear_value IS NOT NULL").select("feature", "clear_value", "label")
-    if label_nulls:
-        lowest = f"min_by(label, {label_number('label', 'decimal(38)')})"
-        entries = entries.union(aggregate(maps.where("clear_value IS NULL"), ["feature", "clear_value"], label=lowest))
-    return translate(jobs, entries, "clear_value", "label", features)
+    return translate(jobs, maps.where("clear_value IS NOT NULL"), "clear_value", "label", features)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from jobmill.functions.numbers import floor_log2, is_finite, is_finite_positive
-from jobmill.functions.times import epoch_seconds
+from jobmill.functions.times import HOUR, epoch_seconds
 from jobmill.functions.workload import has_plausible_power, node_bucket, node_hours, per_node
 from jobmill.operators.features import with_features
-from jobmill.operators.relational import aggregate, with_columns, with_columns_once
+from jobmill.operators.relational import aggregate, lookup, with_columns, with_columns_once
 
 
 def user_profiles(jobs: DataFrame) -> DataFrame:
@@ -41,25 +41,35 @@ def user_profiles(jobs: DataFrame) -> DataFrame:
 def queue_waits(jobs: DataFrame) -> DataFrame:
     """Per `ym` and size bucket, the seconds from arrival to start: mean, exact median and 90th percentile, maximum.
 
-    The percentiles come from a running count over the distinct waits, so no task sees a month's jobs.
+    A running count over whole hours of waiting finds the hour in which each percentile lies, and a second one over
+    that hour's seconds finds the percentile. So no task sees a month's jobs, or even its distinct waits.
     """
     timed = with_columns_once(
         jobs.selectExpr("ym", f"{node_bucket()} AS bucket", "adt", "sdt").where("bucket IS NOT NULL"),
         wait=f"{epoch_seconds('sdt')} - {epoch_seconds('adt')}",
     )
-    waits = with_columns(
-        aggregate(timed.where("wait >= 0"), ["ym", "bucket", "wait"], waiting="count(*)"),
-        at_most="sum(waiting) OVER (PARTITION BY ym, bucket ORDER BY wait)",
-        total="sum(waiting) OVER (PARTITION BY ym, bucket)",
+    seconds = aggregate(timed.where("wait >= 0"), ["ym", "bucket", "wait"], waiting="count(*)")
+    seconds, hour = with_columns(seconds, hour=f"wait DIV {HOUR}"), ["ym", "bucket", "hour"]
+    hours = with_columns(
+        aggregate(seconds, hour, in_hour="sum(waiting)", waited="sum(double(wait) * waiting)", longest="max(wait)"),
+        before="sum(in_hour) OVER (PARTITION BY ym, bucket ORDER BY hour) - in_hour",
+        jobs="sum(in_hour) OVER (PARTITION BY ym, bucket)",
+        waited="sum(waited) OVER (PARTITION BY ym, bucket)",
+        longest="max(longest) OVER (PARTITION BY ym, bucket)",
+    )
+    levels = {"median_wait": 50, "p90_wait": 90}
+    holds_one = " OR ".join(f"{level} * jobs - 100 * before BETWEEN 1 AND 100 * in_hour" for level in levels.values())
+    candidates = with_columns(
+        lookup(seconds, hours.where(holds_one), hour, "inner"),
+        at_most="before + sum(waiting) OVER (PARTITION BY ym, bucket, hour ORDER BY wait)",
     )
     return aggregate(
-        waits,
+        candidates,
         ["ym", "bucket"],
-        jobs="sum(waiting)",
-        mean_wait="sum(double(wait) * waiting) / sum(waiting)",
-        median_wait="min(wait) FILTER (WHERE 100 * at_most >= 50 * total)",
-        p90_wait="min(wait) FILTER (WHERE 100 * at_most >= 90 * total)",
-        max_wait="max(wait)",
+        jobs="max(jobs)",
+        mean_wait="max(waited / jobs)",
+        **{name: f"min(wait) FILTER (WHERE 100 * at_most >= {level} * jobs)" for name, level in levels.items()},
+        max_wait="max(longest)",
     )
 
 

@@ -8,9 +8,9 @@ from jobmill.operators.keyed_labels import (
     require_no_collision,
     with_keyed_label,
 )
-from jobmill.operators.label_maps import original, translate
+from jobmill.operators.label_maps import MAP_KEY, ORIGINALS, identifier_values, original, translate
 from jobmill.operators.numbered_labels import number_values
-from jobmill.operators.relational import with_columns
+from jobmill.operators.relational import aggregate, needed_by, with_columns
 from jobmill.schema import IDENTIFIERS
 from jobmill.session import run_together
 from jobmill.sources.releases import FILE_MONTH
@@ -45,6 +45,17 @@ def extend_numbered_maps(store: BatchTable, records: DataFrame) -> DataFrame:
         return store.write(max(batches, default=-1) + 1, entries.withColumnRenamed("rec_no", "first_rec_no"))
 
 
+def label_records(store: BatchTable, records: DataFrame, workspace: Workspace) -> DataFrame:
+    """Records under the store's numbered labels, null included, and without their clear identifiers.
+
+    The entries that they need are picked out in one scan, so that the four joins do not each go over the whole store.
+    Older maps may have several labels for null, of which the first in byte order is used.
+    """
+    needed = needed_by(identifier_values(records), store.read(), MAP_KEY)
+    entries = workspace.stage(aggregate(needed, MAP_KEY, label="min(label)"))
+    return translate(records, entries, "clear_value", "label").drop(*ORIGINALS)
+
+
 def migrate_release(release: DataFrame, numbered_maps: DataFrame, salt: str, output: str) -> MonthlyTable:
     """Store a release that has numbered labels anew with salted ones, by the month of its `file_name`."""
     migrated = with_columns(from_numbered_labels(release, numbered_maps, salt), ym=FILE_MONTH)

@@ -3,14 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.models import yardsticks
-from jobmill.models.examples import ENCODINGS, IS_TEST, IS_TRAIN, TARGETS, as_examples, target_drift, unseen_values
+from jobmill.models.examples import (
+    ENCODINGS,
+    IS_TEST,
+    IS_TRAIN,
+    TARGETS,
+    as_examples,
+    target_drift,
+    unseen_values,
+    with_label_numbers,
+)
 from jobmill.models.learners import Boosted, Forest, Learner, Logistic, Ridge, SupportVectors, fit_and_predict
 from jobmill.models.metrics import class_report, error_report
 from jobmill.models.neighbours import PREDICTIONS, Approximation, NeighbourIndex, mean, retraining_backtest
 from jobmill.plans.experiments import run_baselines
+from jobmill.plans.labels import extend_numbered_maps, label_records, seed_numbered_maps
 from jobmill.plans.model_selection import select_models
 from jobmill.queries import sql_fragments as sql
-from jobmill.queries.tables import archive
+from jobmill.queries.labels import EXTEND_LABEL_MAPS_SQL
+from jobmill.queries.tables import archive, read_table
+from jobmill.schema import IDENTIFIERS
+from jobmill.sources.dumps import conform
+from jobmill.storage.batch_table import BatchTable
 from jobmill.storage.workspace import Workspace
 
 
@@ -112,6 +126,36 @@ def knn_label_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 KNN_LABEL_NUMBERS_SQL = f"SELECT row_id, COLUMNS('^pred_') FROM {sql.neighbour_votes(sql.LABEL_NUMBERS)}"
 
 
+def predict_new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes to expect of the later export's records, by the vote of their nearest jobs in the whole archive.
+
+    Only what is known at submission counts, so records are not cleaned. The stored maps are extended to label them.
+    """
+    workspace = Workspace(spark)
+    records = conform(read_table(spark, data_dir, "job_delta"), keep=["rec_no"]).select("rec_no", *IDENTIFIERS)
+    maps = BatchTable(spark, workspace / "maps")
+    seed_numbered_maps(maps, read_table(spark, data_dir, "label_map"))
+    extend_numbered_maps(maps, records)
+    submitted = workspace.stage(with_label_numbers(label_records(maps, records, workspace)).distinct())
+    index = NeighbourIndex(_examples(spark, data_dir), ENCODINGS["int_anon"])
+    return index.predict(submitted).select("rec_no", "jid", *PREDICTIONS)
+
+
+_EXTENDED_MAPS = f"(FROM label_map UNION ALL BY NAME FROM ({EXTEND_LABEL_MAPS_SQL}))"
+_OLD_AND_NEW_JOBS = f"""(
+    SELECT * REPLACE ('train' AS split) FROM {sql.EXAMPLES}
+    UNION ALL BY NAME
+    SELECT rec_no AS row_id, 'test' AS split, 'new' AS file_month, string_split(jnam, '_')[-1]::BIGINT AS jnam_no,
+        string_split(usr, '_')[-1]::BIGINT AS usr_no, string_split(jobenv_req, '_')[-1]::BIGINT AS env_no
+    FROM submitted)"""
+
+PREDICT_NEW_JOBS_SQL = f"""
+    WITH maps AS MATERIALIZED {_EXTENDED_MAPS},
+        submitted AS MATERIALIZED (SELECT DISTINCT * FROM {sql.mapped(sql.DELTA, "maps", "IS NOT DISTINCT FROM")})
+    SELECT rec_no, jid, COLUMNS('^pred_')
+    FROM submitted JOIN {sql.neighbour_votes(sql.LABEL_NUMBERS, examples=_OLD_AND_NEW_JOBS)} ON row_id = rec_no"""
+
+
 def knn_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of each held-out job from its five nearest training jobs by text vector, voted and averaged."""
     examples = _examples(spark, data_dir)

@@ -108,7 +108,7 @@ def workload_counts(jobs: str) -> str:
         WHERE bucket IS NOT NULL GROUP BY ALL"""
 
 
-def neighbour_votes(point: str, visible: str = "known.split = 'train'") -> str:
+def neighbour_votes(point: str, visible: str = "known.split = 'train'", examples: str | None = None) -> str:
     """The test examples with what their five nearest visible examples say, by comparing with all of those."""
     votes = ", ".join(
         f"list_min([(-e.value::BIGINT, e.key) FOR e IN map_entries(histogram({target}))])[2] AS pred_{target}"
@@ -117,10 +117,10 @@ def neighbour_votes(point: str, visible: str = "known.split = 'train'") -> str:
     return f"""(
         WITH placed AS MATERIALIZED (
             SELECT row_id, split, file_month, exit_state, pclass, watts, minutes, {point} AS point,
-                min(row_id) OVER (PARTITION BY point) AS point_id
-            FROM {EXAMPLES}),
+                dense_rank() OVER (ORDER BY point) AS point_id
+            FROM {examples or EXAMPLES}),
         examples AS (SELECT * EXCLUDE (point) FROM placed),
-        points AS (SELECT point_id, point::DOUBLE[] AS point FROM placed WHERE row_id = point_id),
+        points AS (SELECT point_id, any_value(point)::DOUBLE[] AS point FROM placed GROUP BY point_id),
         distances AS MATERIALIZED (
             SELECT here.point_id AS asked_id, there.point_id AS known_id,
                 list_distance(here.point, there.point) AS distance

@@ -107,7 +107,7 @@ def stream_export_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     replay = Replay.of_table(table_path(data_dir, "job_delta"), workspace)
     lag = ExportLag(spark, workspace / "lag")
-    replay.run(lambda: lag.start(records))
+    replay.run(lag.start)
     return lag.read()
 
 

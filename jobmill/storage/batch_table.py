@@ -1,6 +1,8 @@
 """A Parquet table written in numbered batches, each of which counts once however often it is delivered."""
 
 import re
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +28,7 @@ class BatchTable:
 
     def numbers(self) -> list[int]:
         """The complete batches, in order."""
-        names = (re.fullmatch(r"batch=(\d+)", entry.name) for entry in self._files.entries(self.path))
-        return sorted(number for name in names if name and self.has(number := int(name[1])))
+        return sorted(self._newest_first())
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is already complete, and return what it holds."""
@@ -43,7 +44,11 @@ class BatchTable:
         return reader.parquet(*folders)
 
     def read_latest(self) -> DataFrame:
-        return self.read(*self.numbers()[-1:])
+        return self.read(*islice(self._newest_first(), 1))
+
+    def _newest_first(self) -> Iterator[int]:
+        names = (re.fullmatch(r"batch=(\d+)", entry.name) for entry in self._files.entries(self.path))
+        return filter(self.has, sorted((int(name[1]) for name in names if name), reverse=True))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"

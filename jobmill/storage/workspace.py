@@ -13,16 +13,21 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a local session may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
-            raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="jobmill-")
+    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or _new_local_folder(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
+def _new_local_folder(spark: SparkSession) -> str:
+    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
+        raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    folder = tempfile.mkdtemp(prefix="jobmill-")
+    system, location = Files(spark).locate(folder)
+    system.deleteOnExit(location)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Rows with clear identifiers belong in a `Workspace` instead."""
     shared_folder(rows.sparkSession)

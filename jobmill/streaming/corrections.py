@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from jobmill.functions.times import DAY, epoch_seconds, is_placeholder, period_number
 from jobmill.operators.changes import newest_versions
 from jobmill.operators.cleaning import HAS_JOB_ID, clean
-from jobmill.operators.label_maps import MAP_KEY, ORIGINALS, apply_maps, identifier_values
+from jobmill.operators.label_maps import identifier_values
 from jobmill.operators.relational import aggregate, needed_by, with_columns
-from jobmill.plans.labels import extend_numbered_maps
+from jobmill.plans.labels import extend_numbered_maps, label_records
 from jobmill.plans.updates import in_stored_form
 from jobmill.sources.dumps import conform
 from jobmill.storage.batch_table import BatchTable
@@ -63,8 +63,7 @@ class LabelledRecords:
         """The maps are stored first, so a batch that is delivered again finds its labels there."""
         extend_numbered_maps(self.maps, records)
         with Workspace(self.maps.spark) as workspace:
-            entries = workspace.stage(needed_by(identifier_values(records), self.maps.read(), MAP_KEY))
-            self.records.write(batch, apply_maps(records, entries, label_nulls=True).drop(*ORIGINALS))
+            self.records.write(batch, label_records(self.maps, records, workspace))
 
     def new_entries(self) -> DataFrame:
         """The map entries that records brought, each with the lowest `rec_no` that has held its value so far."""

@@ -95,11 +95,17 @@ def test_extension_continues_after_gaps_and_adds_nothing_twice(spark, tmp_path):
     assert store.read().count() == 7
 
 
-@pytest.mark.parametrize(("label_nulls", "of_null"), [(False, None), (True, "usr_1")])
-def test_stored_maps_label_only_what_they_know(spark, jobs, label_nulls, of_null):
-    maps = numbered_maps(spark, {"usr_0": "ann", "usr_1": None, "jnam_0": "Ann"})
-    labelled = apply_maps(jobs, maps, ["usr"], label_nulls)
-    assert dict(rows_of(labelled, "usr_or", "usr")) == dict.fromkeys(USERS) | {"ann": "usr_0", None: of_null}
+def test_stored_maps_label_only_what_they_know(spark, jobs):
+    labelled = apply_maps(jobs, numbered_maps(spark, {"usr_0": "ann", "usr_1": None, "jnam_0": "Ann"}), ["usr"])
+    assert dict(rows_of(labelled, "usr_or", "usr")) == dict.fromkeys([*USERS, None]) | {"ann": "usr_0"}
+
+
+def test_records_get_one_label_for_null(spark, jobs, workspace):
+    store = BatchTable(spark, workspace / "maps")
+    labels.seed_numbered_maps(store, numbered_maps(spark, {"usr_0": "ann", "usr_1": None, "usr_2": None}))
+    labelled = labels.label_records(store, jobs, workspace)
+    assert labelled.columns == jobs.columns
+    assert values_of(labelled, "usr") == [None] * 7 + ["usr_0", "usr_1"]
 
 
 def test_migration_tells_a_missing_label_from_the_label_of_null(spark, tmp_path):

@@ -10,13 +10,15 @@ import pytest
 from jobmill.models.examples import ENCODINGS, as_examples
 from jobmill.models.neighbours import NeighbourIndex
 from jobmill.plans.vector_store import VectorStore
+from jobmill.queries.labels import EXTEND_LABEL_MAPS_SQL
+from jobmill.queries.streams import stream_sequential_labels
 from jobmill.storage.batch_table import BatchTable
 from jobmill.streaming.corrections import ExportLag, LabelledRecords, LatestJobs
 from jobmill.streaming.feeds import arriving_csv_paths, arriving_parquet, start
 from jobmill.streaming.intake import CsvIntake, PublishedJobs, RunningCounts, encode_arriving_texts
 from jobmill.streaming.replay import Replay
 from jobmill.streaming.scoring import Scoreboard
-from tests.comparison import rows_of, values_of
+from tests.comparison import assert_same_rows, rows_of, run_sql, values_of
 from tests.samples import (
     HEADER,
     SALT,
@@ -125,6 +127,12 @@ def test_label_once_given_never_changes(spark, deliver, tmp_path, output):
     assert "zoe" not in all_text(output)
 
 
+def test_stream_numbers_the_same_values_as_one_batch_does(spark, data_dir):
+    streamed, at_once = stream_sequential_labels(spark, data_dir).toArrow(), run_sql(EXTEND_LABEL_MAPS_SQL, data_dir)
+    for columns in (["feature", "clear_value", "first_rec_no"], ["feature", "label"]):
+        assert_same_rows(streamed.select(columns), at_once.select(columns))
+
+
 def test_record_sent_twice_lags_once(spark, deliver, output):
     def record(number: int, ended: str) -> dict:
         return {"rec_no": number, "edt": ended, "exported_at": datetime(2021, 3, 3, 0, 0, 1, 500_000, tzinfo=UTC)}

@@ -4,6 +4,8 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from jobmill.operators import timeline, usage
 from jobmill.operators.distributions import with_arrival_month
 from tests.comparison import rows_of
@@ -81,10 +83,11 @@ def test_history_equals_looking_at_every_earlier_job(spark):
     assert rows_of(found.drop("prev_duration")) == [*expected, (200, 0, 0, None, None)]
 
 
-def test_wait_percentiles_are_waits_that_occurred(spark):
-    waits = [0, 0, 0, 0, 10, 20, 20, 30, 40, 1000, -1]
+@pytest.mark.parametrize("unit", [1, 100, HOUR])
+def test_wait_percentiles_are_waits_that_occurred(spark, unit):
+    waits = [unit * wait for wait in (0, 0, 0, 0, 10, 20, 20, 30, 40, 1000, -1)]
     jobs = with_arrival_month(release(spark, *({"adt": at(1), "sdt": at(1 + wait)} for wait in waits)))
-    assert rows_of(usage.queue_waits(jobs)) == [("21_03", "[1, 10)", 10, 112.0, 10, 40, 1000)]
+    assert rows_of(usage.queue_waits(jobs)) == [("21_03", "[1, 10)", 10, 112 * unit, 10 * unit, 40 * unit, 1000 * unit)]
 
 
 def test_profile_skips_odd_durations_and_breaks_ties_in_byte_order(spark):
