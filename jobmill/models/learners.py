@@ -1,12 +1,14 @@
 """Linear, forest and boosted predictors, fitted with MLlib on the distinct points of the training rows."""
 
 import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from jobmill.storage.workspace import checkpoint
 
 SEED = 20210301
 
+_TREE_SETTINGS = {"maxBins": 16, "seed": SEED, "weightCol": "weight"}
+
 # Few points are spread over few tasks, and many points over tasks of bounded size.
 _FEWEST_POINTS_PER_TASK, _MOST_POINTS_PER_TASK, _TASKS_BETWEEN = 512, 32_768, 16
 
@@ -37,7 +41,7 @@ class TrainingSet:
 
     Squared, logistic and hinge loss over these weighted points have the same minimum as over the rows, and every pass
     of an optimizer gets cheaper by the number of rows per point. A class target is totalled as its positive rows.
-    The order and the partitions depend on the data alone, so a seeded fit is the same on any cluster.
+    The order and the partitions depend on the data alone, so a seeded fit draws the same samples on any cluster.
     """
 
     def __init__(self, rows: DataFrame, point: str, targets: tuple[str, ...] = ()):
@@ -67,12 +71,6 @@ class TrainingSet:
             return self.points.selectExpr("features", each_class).where("weight > 0")
         return self.points.selectExpr("features", f"{target} / weight AS label", "weight")
 
-    def label_deviation(self, target: str) -> float:
-        """The weighted standard deviation of the labels."""
-        centre = self._totals[target] / self.rows
-        squares = aggregate(self.labelled(target), [], total=f"sum(weight * pow(label - {centre!r}D, 2))").first().total
-        return math.sqrt(squares / self.rows)
-
 
 @dataclass(frozen=True)
 class Predictor:
@@ -94,23 +92,26 @@ class Predictor:
 
         The score is a probability, or a signed margin if the model has no probabilities.
         """
+        predicted = self.model.transform(rows)
         if self.target not in CLASS_TARGETS:
-            return self.model.transform(rows).withColumnRenamed("prediction", name)
+            return predicted.withColumnRenamed("prediction", name)
+        if self.model.hasParam("probabilityCol"):
+            score, neutral = vector_to_array(F.col("probability"))[1], 0.5
+        else:
+            score, neutral = F.col("prediction"), 0
+        scored = predicted.withColumn("score", score).drop("rawPrediction", "probability", "prediction")
         negative, positive = CLASS_TARGETS[self.target]
-        scores, neutral = ("probability", 0.5) if self.model.hasParam("probabilityCol") else ("rawPrediction", 0)
-        scored = self.model.transform(rows).withColumn("score", vector_to_array(F.col(scores))[1])
-        scored = scored.drop("rawPrediction", "probability", "prediction")
         return with_columns(scored, **{name: f"if(score > {neutral}, '{positive}', '{negative}')"})
 
 
-class Learner:
-    """A family of models with its settings. It fits a classifier or a regressor, as the target demands."""
+class Learner(ABC):
+    """A family of models with its settings. Trees fit a classifier or a regressor, as the target demands."""
 
     def fit(self, training: TrainingSet, target: str) -> Predictor:
-        return Predictor(target, self.estimator(training, target).setWeightCol("weight").fit(training.labelled(target)))
+        return Predictor(target, self._model(training, target))
 
-    def estimator(self, training: TrainingSet, target: str) -> Estimator:
-        raise NotImplementedError
+    @abstractmethod
+    def _model(self, training: TrainingSet, target: str) -> Model: ...
 
 
 @dataclass(frozen=True)
@@ -120,33 +121,63 @@ class Logistic(Learner):
     penalty: float = 1.0
     tolerance: float = 1e-8
 
-    def estimator(self, training: TrainingSet, target: str) -> Estimator:
-        return LogisticRegression(
-            regParam=self.penalty / training.rows, standardization=False, tol=self.tolerance, maxIter=2000
+    def _model(self, training: TrainingSet, target: str) -> Model:
+        regression = LogisticRegression(
+            regParam=self.penalty / training.rows,
+            standardization=False,
+            tol=self.tolerance,
+            maxIter=2000,
+            weightCol="weight",
         )
+        return regression.fit(training.labelled(target))
 
 
 @dataclass(frozen=True)
 class Ridge(Learner):
-    """Minimizes the mean squared error plus `penalty` times the squared length of the weights, in one pass."""
+    """Minimizes the mean squared error plus `penalty` times the squared length of the weights."""
 
     penalty: float = 1e-4
 
-    def estimator(self, training: TrainingSet, target: str) -> Estimator:
-        # MLlib divides the penalty by the deviation of the labels.
-        scaled = self.penalty * training.label_deviation(target)
-        return LinearRegression(regParam=scaled, standardization=False, solver="normal", tol=1e-12, maxIter=2000)
+    def _model(self, training: TrainingSet, target: str) -> Model:
+        return _least_squares(training.labelled(target), self.penalty * training.rows)
 
 
 @dataclass(frozen=True)
 class SupportVectors(Learner):
-    """A linear classifier that minimizes the mean hinge loss, with a `penalty` on the standardized weights."""
+    """Minimizes the mean squared hinge loss plus `penalty` times the squared length of the weights.
 
-    penalty: float = 0.01
-    steps: int = 20
+    Each Newton step is a ridge fit to the points inside the margin, and a handful reach the optimum (Chapelle,
+    "Training a Support Vector Machine in the Primal", 2007). MLlib's `LinearSVC` takes hundreds of passes if one point
+    has a large share of the weight.
+    """
 
-    def estimator(self, training: TrainingSet, target: str) -> Estimator:
-        return LinearSVC(regParam=self.penalty, maxIter=self.steps)
+    penalty: float = 1e-3
+    tolerance: float = 1e-2
+    most_steps: int = 20
+
+    def _model(self, training: TrainingSet, target: str) -> Model:
+        signed = with_columns(training.labelled(target), label="2 * label - 1")
+        inside, weights = signed, 0.0
+        for _ in range(self.most_steps):
+            model = _least_squares(inside, self.penalty * training.rows)
+            previous, weights = weights, np.append(model.coefficients.toArray(), model.intercept)
+            if np.linalg.norm(weights - previous) <= self.tolerance * np.linalg.norm(weights):
+                break
+            inside = model.transform(signed).where("label * prediction < 1").drop("prediction")
+        return model
+
+
+def _least_squares(labelled: DataFrame, penalty: float) -> LinearRegressionModel:
+    """Minimize the summed squared error plus `penalty` times the squared length of the weights, in two passes."""
+    weight, total, squares = aggregate(
+        labelled, [], weight="sum(weight)", total="sum(weight * label)", squares="sum(weight * label * label)"
+    ).first()
+    deviation = math.sqrt(max(squares / weight - (total / weight) ** 2, 0))
+    # MLlib averages the error, and divides the penalty by the deviation of the labels.
+    scaled = penalty / weight * deviation
+    return LinearRegression(
+        regParam=scaled, standardization=False, solver="normal", tol=1e-12, maxIter=2000, weightCol="weight"
+    ).fit(labelled)
 
 
 @dataclass(frozen=True)
@@ -156,17 +187,11 @@ class Forest(Learner):
     trees: int = 40
     depth: int = 6
 
-    def estimator(self, training: TrainingSet, target: str) -> Estimator:
-        forest = RandomForestClassifier if target in CLASS_TARGETS else RandomForestRegressor
+    def _model(self, training: TrainingSet, target: str) -> Model:
+        family = RandomForestClassifier if target in CLASS_TARGETS else RandomForestRegressor
+        forest = family(numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy="sqrt", **_TREE_SETTINGS)
         # Each tree draws whole points. From a handful it might draw none, so then all trees get them all.
-        return forest(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            maxBins=16,
-            featureSubsetStrategy="sqrt",
-            bootstrap=training.size >= 16,
-            seed=SEED,
-        )
+        return forest.setBootstrap(training.size >= 16).fit(training.labelled(target))
 
 
 @dataclass(frozen=True)
@@ -177,9 +202,10 @@ class Boosted(Learner):
     depth: int = 4
     step: float = 0.3
 
-    def estimator(self, training: TrainingSet, target: str) -> Estimator:
-        boosted = GBTClassifier if target in CLASS_TARGETS else GBTRegressor
-        return boosted(maxIter=self.trees, maxDepth=self.depth, stepSize=self.step, maxBins=16, seed=SEED)
+    def _model(self, training: TrainingSet, target: str) -> Model:
+        family = GBTClassifier if target in CLASS_TARGETS else GBTRegressor
+        boosted = family(maxIter=self.trees, maxDepth=self.depth, stepSize=self.step, **_TREE_SETTINGS)
+        return boosted.fit(training.labelled(target))
 
 
 def fit_and_predict(learner: Learner, target: str, point: str, train: DataFrame, rows: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from jobmill.models.learners import SupportVectors, TrainingSet
 from jobmill.queries import prediction
 from jobmill.queries import sql_fragments as sql
 from jobmill.queries.vectors import cluster_job_vectors
@@ -56,6 +58,19 @@ def test_logistic_model_reaches_the_optimum_of_newtons_method(spark, data_dir, e
     np.testing.assert_allclose(predicted.fail_probability, 1 / (1 + np.exp(-design(test) @ weights)), rtol=0.01)
 
 
+def test_support_vector_model_has_no_slope_left_even_beside_a_heavy_point(spark):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(300, 3))
+    points[::3] = points[0]
+    signs = np.sign(points[:, 0] + random.normal(scale=0.5, size=300))
+    rows = pa.table({"at": list(points), "pclass": np.where(signs > 0, "compute-bound", "memory-bound")})
+    training = TrainingSet(spark.createDataFrame(rows), "at", ("pclass",))
+    model = SupportVectors(penalty=0.01, tolerance=1e-9).fit(training, "pclass").model
+    weights = model.coefficients.toArray()
+    pulls = signs * np.maximum(1 - signs * (points @ weights + model.intercept), 0)
+    np.testing.assert_allclose([*(pulls @ points / 300), pulls.mean()], [*(0.01 * weights), 0], atol=1e-9)
+
+
 @pytest.mark.parametrize(
     ("query", "target", "positive", "neutral", "least_area"),
     [
