@@ -96,7 +96,7 @@ class MonthlyRelease:
         with Workspace(self.spark) as workspace:
             vectors = VectorTable.for_jobs(jobs, encoder, workspace, batch_size)
             final = with_features(vectors.attach_to(jobs, arranged=by_month))
-            self.months.replace_months(final.select(*_PROVENANCE, *RELEASE_COLUMNS), gathered=True)
+            self.months.replace_months(final.select(*_PROVENANCE, *RELEASE_COLUMNS))
 
     def document(self) -> DataFrame:
         """Write the dictionary of the stored months."""

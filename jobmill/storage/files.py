@@ -83,6 +83,14 @@ class Files:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def merge_folder(self, source: str, target: str) -> None:
+        """Move a folder's content into another, which need not exist."""
+        if not self.exists(target):
+            self.rename(source, target)
+            return
+        for entry in self.entries(source):
+            self.rename(entry.path, f"{target}/{entry.name}")
+
     def set_aside(self, path: str, shelf: str | None = None) -> None:
         """Free a path. What lies there moves to the `shelf`, by default `_replaced` beside it, under a time stamp."""
         if self.exists(path):
@@ -117,6 +125,11 @@ class Files:
         finally:
             stream.close()
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a new file that is either absent or whole."""
+        self.write_text(f"{path}.part", text)
+        self.rename(f"{path}.part", path)
+
     def require_apart(self, *paths: str) -> None:
         """Refuse paths of which one is, or lies inside, another."""
         folders = sorted(self.qualified(path).rstrip("/") + "/" for path in paths)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from jobmill.operators import relational
 from jobmill.session import run_together, small_frame
 from jobmill.storage.batch_table import BatchTable
 from jobmill.storage.files import REPLACED, Files
@@ -80,8 +81,10 @@ def test_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert values_of(table.read_latest(), "jid") == ["mended"]
 
 
-def test_odd_months_come_back_as_written_and_can_be_emptied(spark, tmp_path):
-    rows = [(f"job {number}", month) for number, month in enumerate(["", "00001", "21/03", "a:b%20", "21_03"])]
+@pytest.mark.parametrize("broadcast_limit", [2**26, 0])
+def test_odd_months_come_back_as_written_and_can_be_emptied(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_limit)
+    rows = [(f"job {number}", month) for number, month in enumerate(["", "00001", "21/03", "a:b%20", "é +*}"])]
     table = MonthlyTable(spark, str(tmp_path / "jobs")).create(jobs(spark, *rows))
     assert rows_of(table.read()) == rows
     moved = [(jid, "21_04") for jid, _ in rows]
@@ -89,9 +92,19 @@ def test_odd_months_come_back_as_written_and_can_be_emptied(spark, tmp_path):
     assert rows_of(table.read()) == moved
 
 
+def test_upsert_rewrites_only_the_files_that_hold_a_replaced_row(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path / "jobs")).create(jobs(spark, ("old", "21_03")))
+    first_files = data_files(table.path)
+    for _ in range(2):
+        table.upsert(jobs(spark, ("new", "21_03")), "jid")
+    assert values_of(table.read(), "jid") == ["new", "old"]
+    assert set(first_files) < set(data_files(table.path))
+
+
 @pytest.mark.parametrize("renames_before_stop", range(6))
 def test_upsert_loses_no_row_wherever_it_stops(spark, tmp_path, monkeypatch, renames_before_stop):
-    stored = jobs(spark, ("moves", "21_03"), ("moves", "21_03"), (None, "21_04"), ("stays", "21_05"))
+    bystanders = [(None, "21_04"), ("in another file", "21_05"), ("in the same file", "21_03")]
+    stored = jobs(spark, ("moves", "21_03"), ("moves", "21_03"), *bystanders).coalesce(1)
     table = MonthlyTable(spark, str(tmp_path / "jobs")).create(stored)
     untouched = data_files(tmp_path / "jobs" / "ym=21_05")
     changes = jobs(spark, ("moves", "21_04"), ("new", "21_06"))
@@ -108,5 +121,5 @@ def test_upsert_loses_no_row_wherever_it_stops(spark, tmp_path, monkeypatch, ren
     else:
         assert rows_of(table.read()) == rows_of(stored)
         table.upsert(changes, "jid")
-    assert rows_of(table.read()) == [(None, "21_04"), ("moves", "21_04"), ("new", "21_06"), ("stays", "21_05")]
+    assert rows_of(table.read()) == [*bystanders, ("moves", "21_04"), ("new", "21_06")]
     assert data_files(tmp_path / "jobs" / "ym=21_05") == untouched
