@@ -23,6 +23,8 @@ from jobmill.sources.dumps import read_dump
 from jobmill.sources.releases import read_monthly_release, read_release
 from jobmill.storage.monthly_table import MonthlyTable
 from jobmill.storage.sinks import write_table
+from jobmill.streaming.feeds import arriving_csv_paths
+from jobmill.streaming.intake import CsvIntake
 
 _SHOWN_ROWS = 120
 
@@ -56,6 +58,13 @@ def quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return rejected.groupBy("column_name", "reason").count().orderBy("count", ascending=False)
 
 
+def take_in(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Clean the CSV exports that have landed in a folder since the last run, and keep a ledger of them."""
+    job = CsvIntake(spark, options.folder)
+    job.start(arriving_csv_paths(spark, options.inbox), options.every).awaitTermination()
+    return job.ledger().orderBy("file_name", ascending=False)
+
+
 def store(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a pseudonymized job table, stored by month, from a raw dump."""
     dump = read_dump(spark, options.dump, options.format, options.multiline)
@@ -162,6 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     publishing.add_argument("--staging", help="shared folder for intermediate rows; default: spark.checkpoint.dir")
     add(combine, ["output"]).add_argument("datasets", nargs="+")
     add(quarantine, ["dump", "kept", "rejected"])
+    add(take_in, ["inbox", "folder"]).add_argument("--every", help="keep running at an interval such as '5 minutes'")
     add(store, ["dump", "table"], _dump_options, _salt_options)
     add(merge, ["export", "table", "unmatched"], _salt_options)
     add(monthly_release, ["exports", "folder", "private_folder"], _encoder_options)
@@ -171,7 +181,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(baselines, ["release", "folder"], _holdout_options)
     add(select, ["release", "folder"], _holdout_options)
     add(predict, ["jobs", "folder", "output"])
-    add(query, ["name", "data_dir"]).add_argument("--output", help="store the whole result as Parquet")
+    querying = add(query, ["name", "data_dir"])
+    querying.add_argument("--output", help="store the whole result as Parquet")
+    querying.formatter_class = argparse.RawDescriptionHelpFormatter
+    querying.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
     return parser
 
 

@@ -10,16 +10,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 RECOMMENDED_SETTINGS = {
+    # Adaptive execution splits the hot keys of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints take little room, and go once nothing refers to them.
     "spark.checkpoint.compress": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state lies on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Less work per query: no call-site tracing, one class loader, and no Spark job to list ten years of months.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 

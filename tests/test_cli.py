@@ -7,6 +7,7 @@ import pytest
 
 from jobmill.cli import main
 from jobmill.plans.publish import SALT_VARIABLE
+from jobmill.queries.catalogue import all_queries
 from tests.samples import HEADER, SALT, csv_line, export_records, raw_jobs, write_lines, write_parquet
 
 
@@ -54,6 +55,17 @@ def test_monthly_release_then_report_and_baselines(jobmill, tmp_path):
     assert "accuracy" in jobmill("baselines", months, tmp_path / "results", "--test-months", "21_04")
 
 
+def test_take_in_shows_its_ledger(jobmill, tmp_path):
+    write_lines(tmp_path / "inbox" / "march.csv", [HEADER, csv_line()])
+    assert "march.csv" in jobmill("take-in", tmp_path / "inbox", tmp_path / "intake")
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert set(all_queries()) <= set(capsys.readouterr().out.splitlines())
+
+
 def test_query_by_name(jobmill, data_dir, tmp_path):
     assert "[100K, 1M)" in jobmill("query", "jobs_by_node_bucket", data_dir, "--output", tmp_path / "result")
     assert pq.read_table(tmp_path / "result").num_rows == 6
