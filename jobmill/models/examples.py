@@ -16,6 +16,7 @@ TEST_MONTHS = ("23_06", "23_07", "23_08", "23_09", "23_10", "23_11", "23_12", "2
 
 # The columns that hold the numbers of a job's labels.
 LABEL_NUMBERS = {"jnam_no": "jnam", "usr_no": "usr", "env_no": "jobenv_req"}
+HAS_NUMBERS = " AND ".join(f"{name} IS NOT NULL" for name in LABEL_NUMBERS)
 
 # The ways to present a job to a model, each an SQL expression for an array of numbers.
 ENCODINGS = {"int_anon": "array(jnam_no, usr_no, env_no)", "sb": "embedding", "sb_anon": "embedding_anon"}
@@ -59,7 +60,7 @@ def as_examples(release: DataFrame, test_months: Sequence[str] = TEST_MONTHS) ->
         watts=truncate(per_node("avgpcon")),
         minutes=whole_minutes(),
     )
-    return examples.where(" AND ".join(f"{name} IS NOT NULL" for name in (*LABEL_NUMBERS, *NUMBER_TARGETS)))
+    return examples.where(f"{HAS_NUMBERS} AND watts IS NOT NULL AND minutes IS NOT NULL")
 
 
 def target_drift(examples: DataFrame) -> DataFrame:

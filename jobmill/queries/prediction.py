@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmill.models import yardsticks
 from jobmill.models.examples import (
     ENCODINGS,
+    HAS_NUMBERS,
     IS_TEST,
     IS_TRAIN,
     TARGETS,
@@ -130,6 +131,7 @@ def predict_new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes to expect of the later export's records, by the vote of their nearest jobs in the whole archive.
 
     Only what is known at submission counts, so records are not cleaned. The stored maps are extended to label them.
+    A record whose label numbers are too large for a bigint gets null predictions.
     """
     workspace = Workspace(spark)
     records = conform(read_table(spark, data_dir, "job_delta"), keep=["rec_no"]).select("rec_no", *IDENTIFIERS)
@@ -138,22 +140,22 @@ def predict_new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     extend_numbered_maps(maps, records)
     submitted = workspace.stage(with_label_numbers(label_records(maps, records, workspace)).distinct())
     index = NeighbourIndex(_examples(spark, data_dir), ENCODINGS["int_anon"])
-    return index.predict(submitted).select("rec_no", "jid", *PREDICTIONS)
+    predicted, unplaced = index.predict(submitted.where(HAS_NUMBERS)), submitted.where(f"NOT ({HAS_NUMBERS})")
+    return predicted.unionByName(unplaced, allowMissingColumns=True).select("rec_no", "jid", *PREDICTIONS)
 
 
 _EXTENDED_MAPS = f"(FROM label_map UNION ALL BY NAME FROM ({EXTEND_LABEL_MAPS_SQL}))"
 _OLD_AND_NEW_JOBS = f"""(
     SELECT * REPLACE ('train' AS split) FROM {sql.EXAMPLES}
     UNION ALL BY NAME
-    SELECT rec_no AS row_id, 'test' AS split, 'new' AS file_month, string_split(jnam, '_')[-1]::BIGINT AS jnam_no,
-        string_split(usr, '_')[-1]::BIGINT AS usr_no, string_split(jobenv_req, '_')[-1]::BIGINT AS env_no
-    FROM submitted)"""
+    SELECT rec_no AS row_id, 'test' AS split, 'new' AS file_month, {sql.NUMBERS_OF_LABELS}
+    FROM submitted WHERE list_count({sql.LABEL_NUMBERS}) = 3)"""
 
 PREDICT_NEW_JOBS_SQL = f"""
     WITH maps AS MATERIALIZED {_EXTENDED_MAPS},
         submitted AS MATERIALIZED (SELECT DISTINCT * FROM {sql.mapped(sql.DELTA, "maps", "IS NOT DISTINCT FROM")})
     SELECT rec_no, jid, COLUMNS('^pred_')
-    FROM submitted JOIN {sql.neighbour_votes(sql.LABEL_NUMBERS, examples=_OLD_AND_NEW_JOBS)} ON row_id = rec_no"""
+    FROM submitted LEFT JOIN {sql.neighbour_votes(sql.LABEL_NUMBERS, examples=_OLD_AND_NEW_JOBS)} ON row_id = rec_no"""
 
 
 def knn_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

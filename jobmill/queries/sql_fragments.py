@@ -66,7 +66,7 @@ def labelled(jobs: str) -> str:
 def mapped(jobs: str, maps: str, equals: str) -> str:
     """Jobs under the labels of a map table, with their clear values in `_or` columns."""
     labels = ", ".join(
-        f"(SELECT label FROM {maps} WHERE feature = '{name}' AND clear_value {equals} clear.{name}) AS {name}"
+        f"(SELECT min(label) FROM {maps} WHERE feature = '{name}' AND clear_value {equals} clear.{name}) AS {name}"
         for name in IDENTIFIERS
     )
     originals = ", ".join(f"clear.{name} AS {name}_or" for name in IDENTIFIERS)
@@ -189,14 +189,16 @@ CSV_FIELDS = """(
 DUMP_RECORDS = csv_records("''")
 EXPORT_RECORDS = f"(SELECT * EXCLUDE (width) FROM {csv_records('NULL')} WHERE width <= 43)"
 
+NUMBERS_OF_LABELS = """
+    try_cast(string_split(jnam, '_')[-1] AS BIGINT) AS jnam_no,
+    try_cast(string_split(usr, '_')[-1] AS BIGINT) AS usr_no,
+    try_cast(string_split(jobenv_req, '_')[-1] AS BIGINT) AS env_no"""
 EXAMPLES = f"""(
     FROM (
         SELECT *,
             file_name[1:5] AS file_month,
             if(file_month SIMILAR TO '23_0[6-9]|23_1[0-2]|24_0[1-4]', 'test', 'train') AS split,
-            try_cast(string_split(jnam, '_')[-1] AS BIGINT) AS jnam_no,
-            try_cast(string_split(usr, '_')[-1] AS BIGINT) AS usr_no,
-            try_cast(string_split(jobenv_req, '_')[-1] AS BIGINT) AS env_no,
+            {NUMBERS_OF_LABELS},
             try_cast(trunc(avgpcon / nnuma) AS BIGINT) AS watts,
             {MINUTES} AS minutes
         FROM job_archive)
