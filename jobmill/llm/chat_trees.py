@@ -96,7 +96,7 @@ def format_conversations(
         tokens="sum(tokens) FILTER (WHERE owner <=> conv_id)",
     )
     # Backtracking meets the deepest fork first.
-    forks = "transform(route, leg -> struct(-leg.depth AS height, leg.owner AS owner)) AS forks"
+    forks = "transform(route, leg -> struct(-leg.depth, leg.owner IS NULL, leg.owner)) AS forks"
     branches = routes.where("tokens > 0").selectExpr("route[0].owner AS tree_id", "conv_id AS owner", forks, "tokens")
     branches = running_totals(workspace.stage(branches), ["tree_id"], ["forks"], "tokens", workspace)
 
