@@ -2,10 +2,11 @@
 
 A multinomial logistic regression on the word unigrams and bigrams of a paragraph gives each licence family, and the
 class "unknown", a probability. Temperature and a bias for "unknown" are calibrated on held-out examples. A predicted
-family is confirmed only if the paragraph also holds most bigrams of one of that family's standard notices. Scanning
-is a broadcast join of the n-grams with the model, so a paragraph without any of its n-grams is never shuffled.
+family is confirmed only if the paragraph also holds the telling bigrams of one of that family's standard notices.
+Scanning is a broadcast join of the n-grams with the model, so a paragraph without any of its n-grams is never shuffled.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -52,13 +53,13 @@ class LicenceModel:
     """A calibrated classifier, whose size is set by the notices and lookalikes alone.
 
     `weights` gives each n-gram a weight for each of the `classes`, of which "unknown" is the first. `templates` holds
-    the family and the bigrams of each standard notice.
+    the family of each standard notice, and the share that each of its bigrams has in it.
     """
 
     classes: list[str]
     intercepts: list[float]
     weights: dict[str, list[float]]
-    templates: list[tuple[str, list[str]]]
+    templates: list[tuple[str, dict[str, float]]]
 
 
 def fit_licence_model(documents: DataFrame, workspace: Workspace, training: Training = Training()) -> LicenceModel:
@@ -88,7 +89,7 @@ def fit_licence_model(documents: DataFrame, workspace: Workspace, training: Trai
     intercepts = fitted.interceptVector.toArray() / temperature
     intercepts[0] += bias
     weights = dict(zip(vocabulary, (fitted.coefficientMatrix.toArray().T / temperature).tolist()))
-    templates = [(classes[label], [gram for gram in grams if " " in gram] or grams) for label, grams in seed_grams if label]
+    templates = _templates([(classes[label], grams) for label, grams in seed_grams if label])
     return LicenceModel(classes, intercepts.tolist(), weights, templates)
 
 
@@ -98,7 +99,7 @@ def classify_paragraphs(
     """The paragraphs whose likeliest class is a family with at least `min_probability`; all others are "unknown".
 
     Columns: `doc_id`, `text_key`, `paragraph_no` (from 0), `family`, `probability`, `similarity`, the greatest share
-    of the bigrams of one of the family's notices that the paragraph holds, and whether that has `confirmed` it.
+    of one of the family's notices that the paragraph holds, and whether that has `confirmed` it.
     """
     spark = documents.sparkSession
     numbers = {gram: number for number, gram in enumerate(model.weights)}
@@ -110,11 +111,14 @@ def classify_paragraphs(
     present = grams.join(F.broadcast(features), "gram").select(*key, "feature").distinct()
     paragraphs = aggregate(present, key, features="sort_array(collect_list(feature))")
 
-    notices = [[[numbers[g] for g in grams] for own, grams in model.templates if own == name] for name in model.classes]
+    notices = {family: [] for family in model.classes}
+    for family, shares in model.templates:
+        notices[family].append([{"feature": numbers[gram], "share": share} for gram, share in shares.items()])
     parameters = literal_rows(
         spark,
-        [(model.classes, model.intercepts, list(model.weights.values()), notices)],
-        "classes array<string>, intercepts array<double>, weights array<array<double>>, notices array<array<array<int>>>",
+        [(model.classes, model.intercepts, list(model.weights.values()), list(notices.values()))],
+        """classes array<string>, intercepts array<double>, weights array<array<double>>,
+           notices array<array<array<struct<feature int, share double>>>>""",
     )
     paragraphs = paragraphs.withColumn("model", parameters.select(F.struct("*")).scalar())
     margins = "aggregate(features, model.intercepts, (sums, f) -> zip_with(sums, model.weights[f], (a, b) -> a + b))"
@@ -125,9 +129,10 @@ def classify_paragraphs(
         "model.classes[best] AS family",
         "1 / aggregate(margins, 0D, (total, margin) -> total + exp(margin - top)) AS probability",
     )
-    shares = "transform(model.notices[best], notice -> size(array_intersect(notice, features)) / size(notice))"
+    held = "aggregate(notice, 0D, (total, gram) -> total + if(array_contains(features, gram.feature), gram.share, 0))"
+    similarity = f"round(array_max(transform(model.notices[best], notice -> {held})), 9) AS similarity"
     predicted = scored.where((F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability))
-    compared = predicted.selectExpr(*key, "family", "probability", f"array_max({shares}) AS similarity")
+    compared = predicted.selectExpr(*key, "family", "probability", similarity)
     return compared.withColumn("confirmed", F.col("similarity") >= min_similarity)
 
 
@@ -174,6 +179,17 @@ def _is_feature(gram: str) -> bool:
     return not set(gram.split()).issubset(FUNCTION_WORDS)
 
 
+def _templates(notices: list[tuple[str, list[str]]]) -> list[tuple[str, dict[str, float]]]:
+    """Weigh a notice's bigrams by how few families use them. Version numbers do not tell families apart."""
+    families_using = Counter(gram for _, gram in {(family, gram) for family, grams in notices for gram in grams})
+    templates = []
+    for family, grams in notices:
+        telling = [gram for gram in grams if " " in gram and not any(map(str.isdigit, gram.split()))] or grams
+        total = sum(1 / families_using[gram] for gram in telling)
+        templates.append((family, {gram: 1 / families_using[gram] / total for gram in telling}))
+    return templates
+
+
 def _ordinary_paragraphs(documents: DataFrame, count: int) -> DataFrame:
     """At most `count` paragraphs, out of about as many documents, with their `words` and a random `lot`."""
     documents = documents.select("doc_id", "text")
