@@ -17,6 +17,8 @@ LABEL_DIGITS = 64
 _BLOCK_BYTES = 64
 _INNER_PAD, _OUTER_PAD = 0x36, 0x5C
 
+_SALT_CHECK_ITERATIONS = 20_000
+
 
 class LabelCollisionError(RuntimeError):
     """Two different identifiers would share a label."""
@@ -32,6 +34,12 @@ def require_salt(salt: str) -> None:
         raise ValueError("The salt must not be empty")
 
 
+def salt_check(salt: str) -> str:
+    """A value to store with labelled data. It tells whether a salt is the same, and no more about it than a label."""
+    require_salt(salt)
+    return hashlib.pbkdf2_hmac("sha256", salt.encode(), b"salt check", _SALT_CHECK_ITERATIONS).hex()
+
+
 def _padded_keys(spark: SparkSession, salt: str) -> DataFrame:
     require_salt(salt)
     key = salt.encode()

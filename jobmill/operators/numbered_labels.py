@@ -1,39 +1,41 @@
 """Numbered pseudonyms (`usr_0`, `usr_1`, ...) in order of first appearance. Null is a value like any other."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobmill.functions.identifiers import label_number
 from jobmill.operators.label_maps import MAP_KEY, identifier_values
 from jobmill.operators.ordering import number_in_order
-from jobmill.operators.relational import absent_from, aggregate, with_columns
+from jobmill.operators.relational import aggregate, lookup
 from jobmill.schema import IDENTIFIERS
 from jobmill.storage.workspace import Workspace
 
 
 def number_values(
-    jobs: DataFrame, order: Sequence[str], workspace: Workspace, stored: DataFrame | None = None
+    jobs: DataFrame,
+    order: Sequence[str],
+    workspace: Workspace,
+    known: DataFrame | None = None,
+    first_numbers: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Map entries (`label`, `feature`, `clear_value`) for the identifiers of `jobs`, with their first `order`.
 
-    `order` names the columns that identify and order the records. Given `stored` maps, only the values that they lack
-    get an entry, numbered on from each feature's highest stored number.
+    `order` names the columns that identify and order the records. Values among the `known` entries are left out. Each
+    feature is numbered from its entry in `first_numbers`, or else from 0.
     """
     values = identifier_values(jobs, keep=order)
     firsts = aggregate(values, MAP_KEY, first=f"min(struct({', '.join(order)}))")
     firsts = firsts.select(*MAP_KEY, "first.*")
-    if stored is not None:
-        firsts = absent_from(stored, firsts, MAP_KEY)
+    if known is not None:
+        firsts = lookup(firsts, known.select(*MAP_KEY), MAP_KEY, "left_anti")
     numbered = number_in_order(firsts, ["feature"], order, "number", workspace)
-    if stored is not None:
-        numbered = numbered.join(F.broadcast(_next_numbers(stored)), "feature", "left")
-        numbered = with_columns(numbered, number="number + coalesce(next_number, 0)")
-    return numbered.selectExpr("concat(feature, '_', number) AS label", *MAP_KEY, *order)
+    starts = ", ".join(f"'{feature}', {(first_numbers or {}).get(feature, 0)}BD" for feature in IDENTIFIERS)
+    return numbered.selectExpr(f"concat(feature, '_', number + map({starts})[feature]) AS label", *MAP_KEY, *order)
 
 
-def _next_numbers(maps: DataFrame) -> DataFrame:
-    """At most one row per identifier, so it can always be broadcast."""
+def next_numbers(maps: DataFrame) -> dict[str, int]:
+    """One above the highest number of each identifier that has any."""
     highest = f"max({label_number('label', 'decimal(36)')})"
-    return aggregate(maps.where(f"feature IN {IDENTIFIERS}"), ["feature"], next_number=f"{highest} + 1")
+    numbers = aggregate(maps.where(f"feature IN {IDENTIFIERS}"), ["feature"], highest=highest)
+    return {feature: int(number) + 1 for feature, number in numbers.dropna().collect()}

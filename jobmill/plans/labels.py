@@ -6,15 +6,14 @@ from jobmill.operators.keyed_labels import (
     from_numbered_labels,
     keyed_maps,
     require_no_collision,
+    salt_check,
     with_keyed_label,
 )
-from jobmill.operators.label_maps import MAP_KEY, ORIGINALS, identifier_values, original, translate
-from jobmill.operators.numbered_labels import number_values
-from jobmill.operators.relational import aggregate, needed_by, with_columns
+from jobmill.operators.label_maps import original, translate
+from jobmill.operators.relational import with_columns
 from jobmill.schema import IDENTIFIERS
 from jobmill.session import run_together
 from jobmill.sources.releases import FILE_MONTH
-from jobmill.storage.batch_table import BatchTable
 from jobmill.storage.files import Files
 from jobmill.storage.monthly_table import MonthlyTable
 from jobmill.storage.sinks import write_table
@@ -29,37 +28,10 @@ def store_keyed_maps(jobs: DataFrame, salt: str, path: str) -> DataFrame:
         return write_table(maps, path)
 
 
-def seed_numbered_maps(store: BatchTable, maps: DataFrame) -> None:
-    """Start a store of numbered maps, as its batch 0, from existing entries."""
-    store.write(0, maps.selectExpr("label", "feature", "clear_value", "bigint(NULL) AS first_rec_no"))
-
-
-def extend_numbered_maps(store: BatchTable, records: DataFrame) -> DataFrame:
-    """Give the next free numbers, in `rec_no` order, to identifiers that the store lacks, and return those entries.
-
-    They become one more batch of the store, which is visible whole or not at all, so a stop leaves no gap.
-    """
-    batches = store.numbers()
-    with Workspace(store.spark) as workspace:
-        entries = number_values(records, ["rec_no"], workspace, store.read(*batches) if batches else None)
-        return store.write(max(batches, default=-1) + 1, entries.withColumnRenamed("rec_no", "first_rec_no"))
-
-
-def label_records(store: BatchTable, records: DataFrame, workspace: Workspace) -> DataFrame:
-    """Records under the store's numbered labels, null included, and without their clear identifiers.
-
-    The entries that they need are picked out in one scan, so that the four joins do not each go over the whole store.
-    Older maps may have several labels for null, of which the first in byte order is used.
-    """
-    needed = needed_by(identifier_values(records), store.read(), MAP_KEY)
-    entries = workspace.stage(aggregate(needed, MAP_KEY, label="min(label)"))
-    return translate(records, entries, "clear_value", "label").drop(*ORIGINALS)
-
-
 def migrate_release(release: DataFrame, numbered_maps: DataFrame, salt: str, output: str) -> MonthlyTable:
     """Store a release that has numbered labels anew with salted ones, by the month of its `file_name`."""
     migrated = with_columns(from_numbered_labels(release, numbered_maps, salt), ym=FILE_MONTH)
-    return MonthlyTable(release.sparkSession, output).create(migrated)
+    return MonthlyTable(release.sparkSession, output).create(migrated, salt_check=salt_check(salt))
 
 
 def rotate_salt(
@@ -79,7 +51,8 @@ def rotate_salt(
             raise ValueError("The new salt is the one that the maps already have")
         require_no_collision(both)
         pairs = both.selectExpr("feature", "old_label", "label AS new_label")
-        rotated = MonthlyTable(spark, output).create(_relabelled(dataset.read(), pairs))
+        relabelled = _relabelled(dataset.read(), pairs)
+        rotated = MonthlyTable(spark, output).create(relabelled, salt_check=salt_check(new_salt))
         old_to_new, _ = run_together(
             spark,
             lambda: write_table(pairs, f"{private_folder}/old_to_new"),

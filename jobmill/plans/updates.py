@@ -12,12 +12,13 @@ from jobmill.operators.changes import (
 from jobmill.operators.cleaning import HAS_JOB_ID, clean
 from jobmill.operators.distributions import with_arrival_month
 from jobmill.operators.features import with_features
-from jobmill.operators.keyed_labels import pseudonymize
+from jobmill.operators.keyed_labels import pseudonymize, salt_check
 from jobmill.operators.relational import absent_from, aggregate, with_columns
 from jobmill.session import run_together
 from jobmill.sources.dumps import conform
 from jobmill.storage.batch_table import BatchTable
 from jobmill.storage.files import Files
+from jobmill.storage.journalled_table import JournalledTable
 from jobmill.storage.monthly_table import MonthlyTable, by_month
 from jobmill.storage.sinks import write_table
 from jobmill.storage.workspace import Workspace, checkpoint
@@ -40,7 +41,13 @@ def first_versions(dump: DataFrame) -> DataFrame:
 
 def store_dump(table: MonthlyTable, dump: DataFrame, salt: str) -> MonthlyTable:
     """Start a job table from a raw dump."""
-    return table.create(in_stored_form_by_month(first_versions(dump), salt), gathered=True)
+    return table.create(in_stored_form_by_month(first_versions(dump), salt), gathered=True, salt_check=salt_check(salt))
+
+
+def require_same_salt(table: JournalledTable, salt: str) -> None:
+    """Refuse a salt other than the table's, under which no job id would match and every job would seem new."""
+    if table.properties().get("salt_check") not in (None, salt_check(salt)):
+        raise ValueError(f"{table.path} was labelled under another salt")
 
 
 def changes_of(export: DataFrame, salt: str) -> DataFrame:
@@ -55,7 +62,7 @@ def merge_export(table: MonthlyTable, export: DataFrame, salt: str, unmatched_pa
     also after a stop, completes the merge and changes nothing more.
     """
     Files(table.spark).require_apart(table.path, unmatched_path)
-    table.recover()
+    require_same_salt(table, salt)
     unmatched = clean(conform(export, keep=["rec_no"])).where(f"NOT {HAS_JOB_ID}")
     with Workspace(table.spark) as workspace:
         changes, _ = run_together(
@@ -71,7 +78,7 @@ def append_new_jobs(table: MonthlyTable, export: DataFrame, salt: str) -> DataFr
 
     Stored files stay as they are. What is new is decided from what is stored, so a rerun adds no job twice.
     """
-    table.recover()
+    require_same_salt(table, salt)
     stored = table.read()
     with Workspace(table.spark) as workspace:
         added = workspace.stage(absent_from(stored, changes_of(export, salt), ["jid"]).select(*stored.columns))

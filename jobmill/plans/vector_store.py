@@ -1,35 +1,45 @@
 """A store of text vectors that spares later runs the encoder."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators.encoding import DEFAULT_BATCH_SIZE, Encoder, encode, with_text
 from jobmill.operators.relational import absent_from
-from jobmill.storage.files import Files
-from jobmill.storage.sinks import parquet_writer, write_table
+from jobmill.schema import OVERALL
+from jobmill.session import small_frame
+from jobmill.storage.journalled_table import JournalledTable
+from jobmill.storage.workspace import Workspace
 
 _SCHEMA = "embed_text string, embedding array<float>"
 
 
 class VectorStore:
-    """A Parquet table with one `embedding` per `embed_text`. Its texts are clear identifiers, so keep it private."""
+    """A `table` with one `embedding` per `embed_text`. Its texts are clear identifiers, so keep it private."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, shelf: str | None = None):
         self.spark = spark
         self.path = path
-        Files(spark).make_folder(path)
+        self.table = JournalledTable(spark, path, "section", shelf)
 
-    def create(self, vectors: DataFrame) -> "VectorStore":
+    def create(self, vectors: DataFrame) -> Self:
         """Make the given vectors the store's whole content."""
-        write_table(vectors.select("embed_text", "embedding"), self.path)
+        self.table.create(_in_one_section(vectors), gathered=True)
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(self.path)
+        return self.table.read().drop("section") if self.table.exists() else small_frame(self.spark, [], _SCHEMA)
 
     def add_missing(self, jobs: DataFrame, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
         """Encode and append the texts of cleaned jobs that the store lacks.
 
-        What is missing is decided from the stored texts, so a rerun after a stop stores none twice.
+        They are added all or none, and what is missing is decided from the store, so a rerun stores none twice.
         """
+        self.table.recover()
         missing = absent_from(self.read(), with_text(jobs).select("embed_text").distinct(), ["embed_text"])
-        parquet_writer(encode(missing, encoder, batch_size)).save(self.path)
+        with Workspace(self.spark) as workspace:
+            self.table.append(_in_one_section(encode(missing, encoder, workspace, batch_size)), gathered=True)
+
+
+def _in_one_section(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("embed_text", "embedding", f"'{OVERALL}' AS section")

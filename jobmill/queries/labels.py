@@ -7,14 +7,13 @@ from jobmill.operators.keyed_labels import collision_report, keyed_maps, pseudon
 from jobmill.operators.label_maps import ORIGINALS, apply_maps, identifier_values
 from jobmill.operators.relational import aggregate
 from jobmill.plans import labels
-from jobmill.plans.monthly_release import store_export_maps
+from jobmill.plans.label_store import BY_FILE_AND_LINE, LabelStore
 from jobmill.queries import sql_fragments as sql
 from jobmill.queries.tables import EXAMPLE_SALT, NEXT_EXAMPLE_SALT, archive, cleaned, export_folder, read_table
 from jobmill.schema import IDENTIFIERS
 from jobmill.session import run_together
 from jobmill.sources.dumps import conform
 from jobmill.sources.exports import accepted_records, read_export_lines
-from jobmill.storage.batch_table import BatchTable
 from jobmill.storage.monthly_table import MonthlyTable, by_month
 from jobmill.storage.workspace import Workspace
 
@@ -55,7 +54,9 @@ def sequential_label_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the identifiers of the CSV exports by first appearance, and store the maps."""
     workspace = Workspace(spark)
     lines = read_export_lines(export_folder(data_dir, workspace), workspace, IDENTIFIERS)
-    return store_export_maps(accepted_records(lines), workspace / "maps", workspace)
+    store = LabelStore(spark, workspace / "maps")
+    store.extend(accepted_records(lines), workspace, BY_FILE_AND_LINE)
+    return store.read()
 
 
 SEQUENTIAL_LABEL_MAPS_SQL = f"""
@@ -67,9 +68,9 @@ SEQUENTIAL_LABEL_MAPS_SQL = f"""
 
 def extend_label_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that the later export adds to the stored numbered maps."""
-    store = BatchTable(spark, Workspace(spark) / "maps")
-    labels.seed_numbered_maps(store, read_table(spark, data_dir, "label_map"))
-    return labels.extend_numbered_maps(store, conform(read_table(spark, data_dir, "job_delta"), keep=["rec_no"]))
+    workspace = Workspace(spark)
+    store = LabelStore(spark, workspace / "maps").create(read_table(spark, data_dir, "label_map"))
+    return store.extend(conform(read_table(spark, data_dir, "job_delta"), keep=["rec_no"]), workspace).added
 
 
 EXTEND_LABEL_MAPS_SQL = f"""

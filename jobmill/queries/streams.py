@@ -6,12 +6,11 @@ from jobmill.models.encoders import stand_in_encoder
 from jobmill.models.examples import ENCODINGS, IS_TEST, IS_TRAIN, as_examples
 from jobmill.models.neighbours import NeighbourIndex
 from jobmill.operators.features import FEATURES
-from jobmill.plans.labels import seed_numbered_maps
+from jobmill.plans.label_store import LabelStore
 from jobmill.plans.vector_store import VectorStore
 from jobmill.queries import sql_fragments as sql
 from jobmill.queries.tables import EXAMPLE_SALT, archive, export_folder, read_table, table_path
 from jobmill.schema import IDENTIFIERS
-from jobmill.storage.batch_table import BatchTable
 from jobmill.storage.workspace import Workspace
 from jobmill.streaming.corrections import ExportLag, LabelledRecords, LatestJobs
 from jobmill.streaming.intake import CsvIntake, PublishedJobs, RunningCounts, encode_arriving_texts
@@ -24,7 +23,7 @@ def stream_publish_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     replay = Replay.of_table(table_path(data_dir, "job_dump"), workspace)
     dataset = PublishedJobs(spark, workspace / "published")
-    replay.run(lambda raw: dataset.start(raw, EXAMPLE_SALT), restart=True)
+    replay.run(lambda raw: dataset.start(raw, EXAMPLE_SALT), stop_after=1)
     return dataset.read().select(*IDENTIFIERS, "adt", "ym", *FEATURES)
 
 
@@ -37,7 +36,7 @@ def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the CSV exports as they land, with a restart on the way, and return the ledger of their records."""
     workspace = Workspace(spark)
     intake = CsvIntake(spark, workspace / "intake")
-    Replay.of_csv_files(spark, export_folder(data_dir, workspace)).run(intake.start, restart=True)
+    Replay.of_csv_files(spark, export_folder(data_dir, workspace)).run(intake.start, stop_after=1)
     return intake.ledger()
 
 
@@ -80,8 +79,7 @@ def stream_sequential_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that the stored numbered maps gain while the export's records stream in and are labelled."""
     workspace = Workspace(spark)
     replay = Replay.of_table(table_path(data_dir, "job_delta"), workspace)
-    maps = BatchTable(spark, workspace / "maps")
-    seed_numbered_maps(maps, read_table(spark, data_dir, "label_map"))
+    maps = LabelStore(spark, workspace / "maps").create(read_table(spark, data_dir, "label_map"))
     labelled = LabelledRecords(maps, workspace / "labelled")
     replay.run(labelled.start)
     return labelled.new_entries()

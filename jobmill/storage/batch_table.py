@@ -28,7 +28,8 @@ class BatchTable:
 
     def numbers(self) -> list[int]:
         """The complete batches, in order."""
-        return sorted(self._newest_first())
+        markers = self._files.matching(self.path, "batch=*/_SUCCESS")
+        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker.path)[1]) for marker in markers)
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is already complete, and return what it holds."""

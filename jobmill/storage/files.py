@@ -1,6 +1,8 @@
 """Names, markers and header lines on the cluster's file system. Job data never passes through here."""
 
 import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -9,6 +11,14 @@ from pyspark.sql import SparkSession
 # What a job replaces is never deleted but moved to a folder of this name, which Spark readers skip.
 REPLACED = "_replaced"
 
+_CALLS_AT_ONCE = 16
+
+
+def in_parallel[Item, Result](action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply a file system call to many items side by side, since each one mostly waits for the storage."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(action, items))
+
 
 def name_of(path: str) -> str:
     """The last part of a path."""
@@ -21,6 +31,7 @@ class Entry:
 
     path: str
     is_folder: bool
+    bytes: int
 
     @property
     def name(self) -> str:
@@ -68,10 +79,12 @@ class Files:
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in a folder, in name order; nothing if the folder is absent."""
         system, location = self.locate(folder)
-        if not system.exists(location):
-            return []
-        found = [Entry(status.getPath().toString(), status.isDirectory()) for status in system.listStatus(location)]
-        return sorted(found, key=lambda entry: entry.name)
+        return _entries(system.listStatus(location)) if system.exists(location) else []
+
+    def matching(self, folder: str, pattern: str) -> list[Entry]:
+        """What matches a glob pattern under a folder, in name order."""
+        system, location = self.locate(f"{literal_path(folder)}/{pattern}")
+        return _entries(system.globStatus(location) or ())
 
     def make_folder(self, path: str) -> None:
         system, location = self.locate(path)
@@ -88,8 +101,7 @@ class Files:
         if not self.exists(target):
             self.rename(source, target)
             return
-        for entry in self.entries(source):
-            self.rename(entry.path, f"{target}/{entry.name}")
+        in_parallel(lambda entry: self.rename(entry.path, f"{target}/{entry.name}"), self.entries(source))
 
     def set_aside(self, path: str, shelf: str | None = None) -> None:
         """Free a path. What lies there moves to the `shelf`, by default `_replaced` beside it, under a time stamp."""
@@ -110,18 +122,24 @@ class Files:
         return line and line.removeprefix("\ufeff")
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         system, location = self.locate(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, location = self.locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -141,3 +159,8 @@ class Files:
         """Refuse paths between which nothing can be renamed."""
         if len({self.locate(path)[0].getUri().toString() for path in paths}) > 1:
             raise ValueError(f"{' and '.join(paths)} must lie on one file system")
+
+
+def _entries(statuses: Iterable) -> list[Entry]:
+    found = [Entry(status.getPath().toString(), status.isDirectory(), status.getLen()) for status in statuses]
+    return sorted(found, key=lambda entry: entry.name)

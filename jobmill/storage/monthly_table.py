@@ -1,20 +1,9 @@
-"""A Parquet table with one folder per month, which can be changed without risking a row."""
-
-import json
-import uuid
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+"""Jobs stored by month."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from jobmill.operators.relational import can_broadcast, sized_for_join
-from jobmill.storage.files import REPLACED, Files, literal_path, name_of
-from jobmill.storage.sinks import gathered_by, parquet_writer, write_table
 
-# What a salted label takes in a join's hash table.
-_KEY_BYTES = 256
+from jobmill.storage.journalled_table import JournalledTable
+from jobmill.storage.sinks import gathered_by
 
 
 def by_month(rows: DataFrame) -> DataFrame:
@@ -22,110 +11,8 @@ def by_month(rows: DataFrame) -> DataFrame:
     return gathered_by(rows, "ym")
 
 
-def read_months(spark: SparkSession, path: str, schema_file: str, parts: Sequence[str] = ()) -> DataFrame:
-    """A table partitioned by `ym`, or only the files `parts` under it, with `ym` exactly as it was written."""
-    schema = StructType.fromJson(json.loads(Files(spark).read_text(schema_file)))
-    paths = [literal_path(f"{path}/{part}") for part in parts] or [path]
-    stored = spark.read.schema(schema).option("basePath", path).parquet(*paths)
-    return stored.withColumn("ym", F.expr("coalesce(ym, '')")).select(*schema.names)
-
-
-class MonthlyTable:
-    """Plain Parquet under `<path>/ym=<month>`, for one writer at a time.
-
-    Spark overwrites a partition by deleting it and then moving the new files in, so a stop in between would lose the
-    month. Replacements are therefore written under `<path>/_journal` and renamed into place once all are complete.
-    `recover`, with which every change starts, finishes the renaming if a stop interrupted it. What is replaced moves to
-    the `shelf`, by default under `_replaced` beside the table.
-    """
+class MonthlyTable(JournalledTable):
+    """A journalled table under `<path>/ym=<month>`."""
 
     def __init__(self, spark: SparkSession, path: str, shelf: str | None = None):
-        self.spark = spark
-        self.path = path
-        self._files = Files(spark)
-        self._shelf = shelf or f"{self._files.parent(path)}/{REPLACED}/{name_of(path)}"
-        self._schema_file = f"{path}/_schema.json"
-        self._journals = f"{path}/_journal"
-
-    def exists(self) -> bool:
-        return self._files.exists(self._schema_file)
-
-    def read(self) -> DataFrame:
-        if self._pending_journals():
-            raise RuntimeError(f"A change to {self.path} is unfinished; run its job again or call recover()")
-        return read_months(self.spark, self.path, self._schema_file)
-
-    def create(self, rows: DataFrame, gathered: bool = False) -> "MonthlyTable":
-        """Make the rows the table's whole content. Rows that `by_month` has `gathered` are not shuffled again."""
-        write_table(rows if gathered else by_month(rows), self.path, ["ym"], self._shelf)
-        self._files.publish_text(self._schema_file, rows.schema.json())
-        return self
-
-    def append(self, rows: DataFrame) -> None:
-        """Add files to the months of the rows. No stored file changes."""
-        self.recover()
-        parquet_writer(by_month(rows)).partitionBy("ym").save(self.path)
-
-    def replace_months(self, gathered: DataFrame) -> None:
-        """Replace every month that occurs among rows gathered `by_month`. Their columns become the table's."""
-        self.recover()
-        self._commit(gathered, whole_months=True)
-
-    def upsert(self, changes: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Put `changes` in place of all stored rows with their keys, rewriting only the files that hold such a row.
-
-        Given `resolve`, what it makes of the changes and those stored rows together is stored instead. `changes` is
-        read several times, so it should be staged.
-        """
-        self.recover()
-        if not self.exists():
-            self.create(changes)
-            return
-        stored, key_bytes = self.read(), changes.count() * _KEY_BYTES
-        changes, keys = changes.select(*stored.columns), sized_for_join(changes.select(key), key_bytes)
-        hits = stored.select(key, "_metadata.file_path").join(keys, key, "left_semi")
-        names = hits.selectExpr("substring_index(file_path, '/', -2) AS part").distinct()
-        parts = [unquote(row.part) for row in names.collect()]
-        if not parts:
-            self.append(changes)
-            return
-        rewritten = read_months(self.spark, self.path, self._schema_file, parts)
-        if resolve:
-            changes = resolve(rewritten.join(keys, key, "left_semi").unionByName(changes))
-        staying = rewritten.join(keys, key, "left_anti").select(*stored.columns)
-        # Broadcast keys leave the staying rows grouped as their files had them, so these need no shuffle at all.
-        if can_broadcast(key_bytes):
-            self._commit(staying.unionByName(by_month(changes)), retired=parts)
-        else:
-            self._commit(by_month(staying.unionByName(changes)), retired=parts)
-
-    def recover(self) -> None:
-        """Finish a change whose files were all written but not all moved into place."""
-        for journal in self._pending_journals():
-            self._swap_in(journal)
-
-    def _commit(self, gathered: DataFrame, retired: Sequence[str] = (), whole_months: bool = False) -> None:
-        journal = f"{self._journals}/{uuid.uuid4().hex}"
-        parquet_writer(gathered).partitionBy("ym").save(f"{journal}/months")
-        plan = {"schema": gathered.schema.json(), "retired": retired, "whole_months": whole_months}
-        self._files.publish_text(f"{journal}/pending.json", json.dumps(plan))
-        self._swap_in(journal)
-        system, location = self._files.locate(journal)
-        system.delete(location, True)
-
-    def _pending_journals(self) -> list[str]:
-        journals = (entry.path for entry in self._files.entries(self._journals))
-        return [journal for journal in journals if self._files.exists(f"{journal}/pending.json")]
-
-    def _swap_in(self, journal: str) -> None:
-        """Every step can be repeated: what still lies in the journal has not yet taken its place."""
-        files = self._files
-        plan = json.loads(files.read_text(f"{journal}/pending.json"))
-        for month in (entry for entry in files.entries(f"{journal}/months") if not entry.is_hidden):
-            if plan["whole_months"]:
-                files.set_aside(f"{self.path}/{month.name}", self._shelf)
-            files.merge_folder(month.path, f"{self.path}/{month.name}")
-        for part in plan["retired"]:
-            files.set_aside(f"{self.path}/{part}", f"{self._shelf}/{part.partition('/')[0]}")
-        files.write_text(self._schema_file, plan["schema"])
-        files.rename(f"{journal}/pending.json", f"{journal}/applied.json")
+        super().__init__(spark, path, "ym", shelf)

@@ -43,7 +43,9 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
-        self.path = f"{parent or shared_folder(spark)}/_jobmill-{uuid.uuid4().hex}"
+        self._parent = parent or shared_folder(spark)
+        self._prefix = f"_jobmill-{spark.sparkContext.applicationId}-"
+        self.path = f"{self._parent}/{self._prefix}{uuid.uuid4().hex}"
         self._system, self._location = Files(spark).locate(self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
@@ -58,6 +60,11 @@ class Workspace:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def foreign_folders(self) -> list[str]:
+        """The workspaces beside this one of other applications, which are either still running or were killed."""
+        beside = Files(self.spark).matching(self._parent, "_jobmill-*")
+        return [entry.path for entry in beside if not entry.name.startswith(self._prefix)]
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows once as Parquet and read them back, so that later passes scan only the columns they need."""
         path = self / f"staged-{uuid.uuid4().hex}"

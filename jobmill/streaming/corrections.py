@@ -1,17 +1,22 @@
 """A feed of export records, which may come late, out of order or twice. Their `rec_no` identifies and orders them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobmill.functions.times import DAY, epoch_seconds, is_placeholder, period_number
 from jobmill.operators.changes import newest_versions
 from jobmill.operators.cleaning import HAS_JOB_ID, clean
-from jobmill.operators.label_maps import identifier_values
+from jobmill.operators.keyed_labels import salt_check
+from jobmill.operators.label_maps import ORIGINALS, identifier_values
 from jobmill.operators.relational import aggregate, needed_by, with_columns
-from jobmill.plans.labels import extend_numbered_maps, label_records
-from jobmill.plans.updates import in_stored_form
+from jobmill.plans.label_store import LabelStore
+from jobmill.plans.updates import in_stored_form, require_same_salt
+from jobmill.schema import OVERALL
 from jobmill.sources.dumps import conform
 from jobmill.storage.batch_table import BatchTable
+from jobmill.storage.journalled_table import JournalledTable
 from jobmill.storage.monthly_table import MonthlyTable
 from jobmill.storage.workspace import Workspace
 from jobmill.streaming.feeds import start
@@ -30,16 +35,19 @@ class LatestJobs:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.table = MonthlyTable(spark, f"{folder}/jobs")
-        self._log = BatchTable(spark, f"{folder}/record_numbers")
+        self.log = JournalledTable(spark, f"{folder}/record_numbers", "section")
 
     def start(self, records: DataFrame, salt: str, every: str | None = None) -> StreamingQuery:
+        require_same_salt(self.log, salt)
         jobs = in_stored_form(clean(conform(records, keep=["rec_no"])).where(HAS_JOB_ID), salt)
-        return start(jobs.writeStream.foreachBatch(self.take), self.folder, every)
+        return start(jobs.writeStream.foreachBatch(partial(self.take, check=salt_check(salt))), self.folder, every)
 
-    def take(self, jobs: DataFrame, batch: int) -> None:
-        arrived = self._log.write(batch, jobs.select("jid", "rec_no"))
-        counts = aggregate(needed_by(arrived, self._log.read(), ["jid"]), ["jid"], versions="count(DISTINCT rec_no)")
+    def take(self, jobs: DataFrame, batch: int, check: str) -> None:
         with Workspace(self.table.spark) as workspace:
+            jobs = workspace.stage(jobs)
+            arrived = jobs.selectExpr("jid", "rec_no", f"'{OVERALL}' AS section")
+            self.log.append_batch(arrived, batch, gathered=True, salt_check=check)
+            counts = aggregate(needed_by(arrived, self.log.read(), ["jid"]), ["jid"], versions="count(DISTINCT rec_no)")
             changes = workspace.stage(newest_versions(jobs).join(counts, "jid"))
             self.table.upsert(changes, "jid", resolve=_newer_with_higher_count)
 
@@ -51,7 +59,7 @@ def _newer_with_higher_count(stored_and_arrived: DataFrame) -> DataFrame:
 class LabelledRecords:
     """Arriving `records` under numbered labels, with a store of maps that grows as new identifiers appear."""
 
-    def __init__(self, maps: BatchTable, folder: str):
+    def __init__(self, maps: LabelStore, folder: str):
         self.folder = folder
         self.maps = maps
         self.records = BatchTable(maps.spark, f"{folder}/records")
@@ -61,9 +69,8 @@ class LabelledRecords:
 
     def take(self, records: DataFrame, batch: int) -> None:
         """The maps are stored first, so a batch that is delivered again finds its labels there."""
-        extend_numbered_maps(self.maps, records)
         with Workspace(self.maps.spark) as workspace:
-            self.records.write(batch, label_records(self.maps, records, workspace))
+            self.records.write(batch, self.maps.extend(records, workspace).labelled.drop(*ORIGINALS))
 
     def new_entries(self) -> DataFrame:
         """The map entries that records brought, each with the lowest `rec_no` that has held its value so far."""

@@ -10,16 +10,15 @@ from jobmill.operators.cleaning import clean, is_usable, rejects
 from jobmill.operators.distributions import COUNT_KEYS, with_arrival_month, workload_counts
 from jobmill.operators.encoding import DEFAULT_BATCH_SIZE, Encoder
 from jobmill.operators.features import with_features
+from jobmill.operators.keyed_labels import salt_check
 from jobmill.operators.relational import aggregate, with_columns
-from jobmill.plans.updates import in_stored_form_by_month
+from jobmill.plans.updates import in_stored_form_by_month, require_same_salt
 from jobmill.plans.vector_store import VectorStore
 from jobmill.schema import TEXT_PARTS
 from jobmill.session import run_together
 from jobmill.sources.dumps import conform, read_csv_records
 from jobmill.storage.batch_table import BatchTable
-from jobmill.storage.files import Files
-from jobmill.storage.monthly_table import read_months
-from jobmill.storage.sinks import PARQUET_OPTIONS
+from jobmill.storage.monthly_table import MonthlyTable
 from jobmill.storage.workspace import Workspace
 from jobmill.streaming.feeds import start
 
@@ -27,22 +26,24 @@ from jobmill.streaming.feeds import start
 class PublishedJobs:
     """A dataset by month of arrival, to which raw jobs are appended cleaned, with features and salted labels.
 
-    Spark's file sink logs the files of each finished batch, and Spark readers see only those.
+    The `table` notes each batch in the commit that adds its rows, so it may be compacted whenever the stream rests.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.folder = folder
-        self._schema_file = f"{folder}/_schema.json"
+        self.table = MonthlyTable(spark, f"{folder}/jobs")
 
     def start(self, raw: DataFrame, salt: str, every: str | None = None) -> StreamingQuery:
-        jobs = in_stored_form_by_month(clean(conform(raw)), salt)
-        Files(self.spark).write_text(self._schema_file, jobs.schema.json())
-        writer = jobs.writeStream.format("parquet").options(**PARQUET_OPTIONS).partitionBy("ym")
-        return start(writer.option("path", f"{self.folder}/jobs"), self.folder, every)
+        require_same_salt(self.table, salt)
+
+        def take(cleaned: DataFrame, batch: int) -> None:
+            jobs = in_stored_form_by_month(cleaned, salt)
+            self.table.append_batch(jobs, batch, gathered=True, salt_check=salt_check(salt))
+
+        return start(clean(conform(raw)).writeStream.foreachBatch(take), self.folder, every)
 
     def read(self) -> DataFrame:
-        return read_months(self.spark, f"{self.folder}/jobs", self._schema_file)
+        return self.table.read()
 
 
 class CsvIntake:
@@ -86,10 +87,7 @@ class CsvIntake:
             )
 
     def ledger(self) -> DataFrame:
-        """The volumes of a large file may have come in different batches, so the batches' entries are added up."""
-        counts = {name: f"sum({name})" for name in ("records", "kept", "rejected")}
-        arrivals = {"first_adt": "min(first_adt)", "last_adt": "max(last_adt)"}
-        return aggregate(self._ledger.read(), ["file_name"], **counts, **arrivals)
+        return self._ledger.read()
 
 
 class RunningCounts:

@@ -25,6 +25,7 @@ class Replay:
 
     files: Sequence[str]
     open_stream: Callable[..., DataFrame]
+    batches: int = BATCHES
 
     @classmethod
     def of_csv_files(cls, spark: SparkSession, folder: str) -> "Replay":
@@ -32,22 +33,28 @@ class Replay:
         return cls(names, partial(arriving_csv_paths, spark, folder))
 
     @classmethod
-    def of_table(cls, path: str, workspace: Workspace, without: Sequence[str] = ()) -> "Replay":
+    def of_table(cls, path: str, workspace: Workspace, without: Sequence[str] = (), batches: int = BATCHES) -> "Replay":
         """All rows of a Parquet table. It is streamed where it lies, unless it has too few files and must be cut up."""
         spark = workspace.spark
         table = spark.read.parquet(path).drop(*without)
-        if len(files := table.inputFiles()) < BATCHES:
-            rows, path = table.count(), workspace / "replayed"
-            tasks = min(spark.sparkContext.defaultParallelism, 1 + rows // (BATCHES * _FEWEST_ROWS_PER_TASK))
-            table.write.option("maxRecordsPerFile", math.ceil(rows / (BATCHES * tasks))).parquet(path)
+        if len(files := table.inputFiles()) < batches:
+            rows, path = table.count(), workspace / f"replayed-{name_of(path)}"
+            tasks = min(spark.sparkContext.defaultParallelism, 1 + rows // (batches * _FEWEST_ROWS_PER_TASK))
+            table.write.option("maxRecordsPerFile", math.ceil(rows / (batches * tasks))).parquet(path)
             files = spark.read.schema(table.schema).parquet(path).inputFiles()
         names = sorted(unquote(name_of(file)) for file in files)
-        return cls(names, partial(arriving_parquet, spark, path, table.schema))
-
-    def run(self, start_job: Callable[[DataFrame], StreamingQuery], restart: bool = False) -> None:
-        """Let a job take all files. With `restart`, it stops after the first file and is started anew."""
-        files, batches = len(self.files), BATCHES
-        if restart and files:
-            start_job(self.open_stream(names=literal_path(self.files[0]))).awaitTermination()
-            files, batches = files - 1, batches - 1
-        start_job(self.open_stream(files_per_batch=max(1, math.ceil(files / batches)))).awaitTermination()
+        return cls(names, partial(arriving_parquet, spark, path, table.schema), batches)
+
+    def run(
+        self,
+        start_job: Callable[[DataFrame], StreamingQuery],
+        stop_after: int = 0,
+        meanwhile: Callable[[], object] = lambda: None,
+    ) -> None:
+        """Let a job take all files. It may `stop_after` some batches of one file, and start anew after `meanwhile`."""
+        if first := self.files[:stop_after]:
+            names = "{" + ",".join(literal_path(name).replace(",", r"\,") for name in first) + "}"
+            start_job(self.open_stream(files_per_batch=1, names=names)).awaitTermination()
+            meanwhile()
+        files_per_batch = math.ceil((len(self.files) - len(first)) / (self.batches - len(first)))
+        start_job(self.open_stream(files_per_batch=max(1, files_per_batch))).awaitTermination()

@@ -11,9 +11,9 @@ from jobmill.operators.keyed_labels import LabelCollisionError, collision_report
 from jobmill.operators.label_maps import apply_maps
 from jobmill.operators.numbered_labels import number_values
 from jobmill.plans import labels
+from jobmill.plans.label_store import LabelStore
 from jobmill.schema import IDENTIFIERS
 from jobmill.session import small_frame
-from jobmill.storage.batch_table import BatchTable
 from jobmill.storage.monthly_table import MonthlyTable
 from tests.comparison import assert_same_rows, rows_of, values_of
 from tests.samples import SALT, all_text, export_records, raw_jobs, released_jobs
@@ -84,14 +84,13 @@ def test_numbers_follow_first_appearance_across_many_tasks(spark, workspace, con
     }
 
 
-def test_extension_continues_after_gaps_and_adds_nothing_twice(spark, tmp_path):
-    store = BatchTable(spark, str(tmp_path / "maps"))
-    labels.seed_numbered_maps(store, numbered_maps(spark, {"usr_9": "ann", "usr_10": None}))
+def test_extension_continues_after_gaps_and_adds_nothing_twice(spark, workspace):
+    store = LabelStore(spark, workspace / "maps").create(numbered_maps(spark, {"usr_9": "ann", "usr_10": None}))
     arrivals = [(5, "bob"), (2, ""), (1, None), (3, "ann"), (4, "bob"), (4, "bob")]
     records = spark.createDataFrame(export_records(*({"rec_no": number, "usr": user} for number, user in arrivals)))
-    added = labels.extend_numbered_maps(store, records).where("feature IN ('jid', 'usr')")
+    added = store.extend(records, workspace).added.where("feature IN ('jid', 'usr')")
     assert rows_of(added) == [("jid_0", "jid", "1", 1), ("usr_11", "usr", "", 2), ("usr_12", "usr", "bob", 4)]
-    assert labels.extend_numbered_maps(store, records).isEmpty()
+    assert store.extend(records, workspace).added.isEmpty()
     assert store.read().count() == 7
 
 
@@ -101,11 +100,10 @@ def test_stored_maps_label_only_what_they_know(spark, jobs):
 
 
 def test_records_get_one_label_for_null(spark, jobs, workspace):
-    store = BatchTable(spark, workspace / "maps")
-    labels.seed_numbered_maps(store, numbered_maps(spark, {"usr_0": "ann", "usr_1": None, "usr_2": None}))
-    labelled = labels.label_records(store, jobs, workspace)
-    assert labelled.columns == jobs.columns
-    assert values_of(labelled, "usr") == [None] * 7 + ["usr_0", "usr_1"]
+    maps = numbered_maps(spark, {"usr_0": "ann", "usr_1": None, "usr_2": None})
+    records = spark.createDataFrame(export_records({"rec_no": 1, "usr": None}, {"rec_no": 2}, {"rec_no": 3, "usr": "Ann"}))
+    labelled = LabelStore(spark, workspace / "maps").create(maps).extend(records, workspace).labelled
+    assert rows_of(labelled, "usr", "usr_or") == [("usr_0", "ann"), ("usr_1", None), ("usr_3", "Ann")]
 
 
 def test_migration_tells_a_missing_label_from_the_label_of_null(spark, tmp_path):

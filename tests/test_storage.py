@@ -1,5 +1,6 @@
 """Stored tables survive stops, and nothing that a caller owns is ever deleted."""
 
+from itertools import chain, repeat
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -52,6 +53,13 @@ def test_workspace_removes_only_itself(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
 
 
+def test_workspaces_of_other_applications_are_named_and_left_alone(spark, tmp_path):
+    (tmp_path / "_jobmill-killed-1").mkdir()
+    with Workspace(spark, str(tmp_path)) as workspace:
+        assert [Path(folder).name for folder in workspace.foreign_folders()] == ["_jobmill-killed-1"]
+    assert (tmp_path / "_jobmill-killed-1").exists()
+
+
 def test_intermediate_data_goes_where_the_cluster_says(spark, workspace):
     assert Path(workspace.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
@@ -109,7 +117,7 @@ def test_upsert_loses_no_row_wherever_it_stops(spark, tmp_path, monkeypatch, ren
     untouched = data_files(tmp_path / "jobs" / "ym=21_05")
     changes = jobs(spark, ("moves", "21_04"), ("new", "21_06"))
 
-    steps = iter([*[Files.rename] * renames_before_stop, stop])
+    steps = chain(repeat(Files.rename, renames_before_stop), repeat(stop))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Files, "rename", lambda *arguments: next(steps)(*arguments))
         table.upsert(changes, "jid")

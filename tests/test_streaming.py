@@ -9,10 +9,10 @@ import pytest
 
 from jobmill.models.examples import ENCODINGS, as_examples
 from jobmill.models.neighbours import NeighbourIndex
+from jobmill.plans.label_store import LabelStore
 from jobmill.plans.vector_store import VectorStore
 from jobmill.queries.labels import EXTEND_LABEL_MAPS_SQL
 from jobmill.queries.streams import stream_sequential_labels
-from jobmill.storage.batch_table import BatchTable
 from jobmill.streaming.corrections import ExportLag, LabelledRecords, LatestJobs
 from jobmill.streaming.feeds import arriving_csv_paths, arriving_parquet, start
 from jobmill.streaming.intake import CsvIntake, PublishedJobs, RunningCounts, encode_arriving_texts
@@ -85,15 +85,16 @@ def test_each_export_is_taken_in_once(spark, tmp_path, output):
     write_lines(tmp_path / "in box" / "a.txt", [HEADER, csv_line()])
     sitting()
     forget_commits(output)
-    write_lines(tmp_path / "in box" / "a.vol000001.csv", [csv_line(adt=APRIL)])
+    write_lines(tmp_path / "in box" / "A.csv", [HEADER, csv_line(adt=APRIL)])
     write_lines(tmp_path / "in box" / "b.CSV", [HEADER, csv_line(ec="x")])
     write_lines(tmp_path / "in box" / "empty.csv", [])
     intake = sitting()
     assert rows_of(intake.ledger()) == [
-        ("a.csv", 3, 2, 1, "2021-03-01 10:00:00", APRIL),
+        ("A.csv", 1, 1, 0, APRIL, APRIL),
+        ("a.csv", 2, 1, 1, "2021-03-01 10:00:00", "2021-03-01 10:00:00"),
         ("b.CSV", 1, 0, 1, None, None),
     ]
-    assert values_of(intake.kept.read(), "file_name") == ["a.csv", "a.csv"]
+    assert values_of(intake.kept.read(), "file_name") == ["A.csv", "a.csv"]
     assert rows_of(intake.rejected.read(), "file_name", "reason") == [("a.csv", "missing"), ("b.CSV", "not_a_number")]
 
 
@@ -116,7 +117,7 @@ def test_newest_version_wins_in_any_order_of_arrival(spark, deliver, output):
 
 def test_label_once_given_never_changes(spark, deliver, tmp_path, output):
     def job() -> LabelledRecords:
-        return LabelledRecords(BatchTable(spark, str(tmp_path / "maps")), output)
+        return LabelledRecords(LabelStore(spark, str(tmp_path / "maps")), output)
 
     first = export_records({"rec_no": 7, "usr": "zoe"}, {"rec_no": 8, "usr": None})
     second = export_records({"rec_no": 1, "usr": "abe"}, {"rec_no": 2, "usr": "zoe"})
@@ -159,6 +160,6 @@ def test_replay_delivers_every_row_in_several_batches(spark, workspace, tmp_path
     def start_job(rows):
         return start(rows.writeStream.foreachBatch(lambda batch, _: batches.append(values_of(batch, "id"))), output)
 
-    Replay.of_table(str(tmp_path / "table"), workspace).run(start_job, restart=True)
+    Replay.of_table(str(tmp_path / "table"), workspace).run(start_job, stop_after=1)
     assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(30))
     assert bool(data_files(workspace.path)) == (files == 1)
