@@ -1,36 +1,28 @@
-"""Finding the CSV files of a job log, and reading their headers.
-
-A very large file may come in volumes: `name.csv` has the header, and `name.vol000001.csv` and so on continue its lines.
-Readers treat them as the one file `name.csv`.
-"""
+"""Finding the CSV files of a job log, reading their headers and splitting their lines."""
 
 import csv
-import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from jobmill.schema import find_columns
-from jobmill.storage.files import Files, literal_path
-
-_VOLUME_MARK = r"\.vol(\d{6})(?=\.\w+$)"
-_HEADER_READERS = 16
-
-# SQL for the file that a scanned line belongs to, and for a text by which its volumes sort.
-FILE_NAME = f"regexp_replace(_metadata.file_name, r'{_VOLUME_MARK}', '')"
-VOLUME = f"regexp_extract(_metadata.file_name, r'{_VOLUME_MARK}')"
+from jobmill.storage.files import Files, in_parallel, literal_path
 
 
-def volume_name(file_name: str, volume: int) -> str:
-    stem, _, extension = file_name.rpartition(".")
-    return f"{stem}.vol{volume:06}.{extension}" if volume else file_name
+def line_fields(quoted_empty: str) -> str:
+    """SQL for the fields of the line in `value`. A bare empty field is null, and a quoted one is `quoted_empty`.
 
-
-def first_volume(path: str) -> str:
-    return re.sub(_VOLUME_MARK, "", path)
+    Unlike `from_csv`, this tells how many fields there are, and takes lines of any width and with any character. Only
+    a line with a quote needs the pattern.
+    """
+    return f"""transform(
+        if(contains(value, '"'), regexp_extract_all(value || ',', '((?:"[^"]*")++|[^,]*),'), split(value, ',')),
+        field -> CASE WHEN field = '' THEN NULL
+                      WHEN field NOT LIKE '"%"' THEN field
+                      WHEN field = '""' THEN {quoted_empty}
+                      ELSE replace(substring(field, 2, length(field) - 2), '""', '"') END)"""
 
 
 @dataclass(frozen=True)
@@ -49,15 +41,14 @@ class Layout:
 
 
 def list_csv_files(spark: SparkSession, path: str) -> list[str]:
-    """The .csv files directly in a folder, or the volumes of a single file."""
+    """The .csv files directly in a folder, without empty ones; or else the single file that `path` names."""
     files = Files(spark)
     if not files.exists(path):
         raise FileNotFoundError(f"{path} does not exist")
     if not files.is_folder(path):
-        wanted = files.qualified(path)
-        return [entry.path for entry in files.entries(files.parent(path)) if first_volume(entry.path) == wanted]
+        return [files.qualified(path)]
     visible = [entry for entry in files.entries(path) if not entry.is_folder and not entry.is_hidden]
-    return [entry.path for entry in visible if entry.name.lower().endswith(".csv")]
+    return [entry.path for entry in visible if entry.bytes and entry.name.lower().endswith(".csv")]
 
 
 def group_by_header(spark: SparkSession, paths: Sequence[str]) -> list[Layout]:
@@ -66,12 +57,9 @@ def group_by_header(spark: SparkSession, paths: Sequence[str]) -> list[Layout]:
     Spark applies one schema by position to all files of a scan, which would silently mix up columns when an export
     changes their order. Each layout therefore gets a scan of its own. Files without any line are left out.
     """
-    beginnings = sorted({first_volume(path) for path in paths})
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        headers = dict(zip(beginnings, pool.map(Files(spark).first_line, beginnings)))
     sharing = defaultdict(list)
-    for path in paths:
-        if (header := headers[first_volume(path)]) is not None:
+    for path, header in zip(paths, in_parallel(Files(spark).first_line, paths)):
+        if header is not None:
             sharing[header].append(literal_path(path))
     if not sharing:
         raise FileNotFoundError("Found no CSV file with a header")

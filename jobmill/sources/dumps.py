@@ -1,23 +1,27 @@
 """Raw job dumps, CSV or Parquet, under the one set of job columns."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.functions.identifiers import quoted
-from jobmill.functions.numbers import matches
 from jobmill.functions.times import timestamp_text
+from jobmill.operators.relational import with_columns_once
 from jobmill.schema import JOB_COLUMNS, NUMERIC_COLUMNS, find_columns
-from jobmill.sources.csv_files import FILE_NAME, Layout, first_volume, group_by_header, list_csv_files
+from jobmill.session import small_frame
+from jobmill.sources.csv_files import Layout, group_by_header, line_fields, list_csv_files
 
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 
 # Types that convert to the same double as their decimal text does, so cleaning can skip the text.
 _EXACT_NUMBER_TYPES = {"tinyint", "smallint", "int", "bigint", "double"}
 
-_CSV_OPTIONS = {
+# `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
+_IDS_PER_TASK = 2**33
+
+_MULTILINE_OPTIONS = {
     # Quotes are doubled inside a quoted field, and a backslash is an ordinary character.
     "escape": '"',
     # Spark reads a quoted empty field as null unless some other text stands for null. No field holds this one.
@@ -52,22 +56,41 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], multiline: bool
 
     Over-long records are cut and short ones padded. A bare empty field is null and a quoted one is empty text.
     """
-    scans = [scan for layout in group_by_header(spark, paths) for scan in _scans(spark, layout, multiline)]
-    return reduce(DataFrame.unionByName, scans)
+    parse = _parse_multiline if multiline else _parse_lines
+    return reduce(DataFrame.unionByName, (parse(spark, layout) for layout in group_by_header(spark, paths)))
+
+
+def _parse_lines(spark: SparkSession, layout: Layout) -> DataFrame:
+    """One text scan. Spark's CSV reader would discard lines of white space, and fail on very wide ones."""
+    lines = _one_split_per_task(spark, layout.paths).selectExpr(
+        "*", f"split_start = 0 AND monotonically_increasing_id() % {_IDS_PER_TASK} = 0 AS is_header"
+    )
+    records = with_columns_once(lines.where("NOT is_header AND value <> ''"), fields=line_fields(quoted_empty="''"))
+    columns = (f"get(fields, {place}) AS {name}" for name, place in layout.places(JOB_COLUMNS).items())
+    return records.selectExpr("file_name", *columns)
+
+
+def _one_split_per_task(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Lines with their `file_name` and `split_start`, scanned so that a file's first line is also its task's first.
+
+    Spark packs small files into one task unless opening a file costs as much as a whole task. A scan keeps the
+    settings of the session that opened it, so that cost is set in a copy of the session.
+    """
+    copy = spark._jsparkSession.cloneSession()
+    copy.conf().set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    copy.conf().unset("spark.sql.files.maxPartitionNum")
+    reader = spark.read
+    reader._jreader = copy.read()
+    lines = reader.text(paths).selectExpr("value", "_metadata.file_name", "_metadata.file_block_start AS split_start")
+    # A union belongs to the session of its first part, whose settings then govern the rest of the query.
+    return small_frame(spark, [], "value string, file_name string, split_start bigint").union(lines)
 
 
-def _scans(spark: SparkSession, layout: Layout, multiline: bool) -> Iterator[DataFrame]:
-    places, file_name = layout.places(JOB_COLUMNS).items(), f"{FILE_NAME} AS file_name"
+def _parse_multiline(spark: SparkSession, layout: Layout) -> DataFrame:
     schema = ", ".join(f"field_{place} string" for place in range(len(layout.header)))
-    for has_header in (True, False):
-        if paths := [path for path in layout.paths if (path == first_volume(path)) == has_header]:
-            records = spark.read.options(**_CSV_OPTIONS).csv(paths, schema, header=has_header, multiLine=multiline)
-            yield records.selectExpr(file_name, *(f"field_{place} AS {name}" for name, place in places))
-    if not multiline:
-        # The CSV reader discards lines of white space, which are records of one field. Under a filter that such a
-        # record cannot pass, as in cleaning, the optimizer removes this extra scan.
-        spaces = spark.read.text(layout.paths).where(matches("value", r"[\x00-\x20]+"))
-        yield spaces.selectExpr(file_name, *(f"{'NULL' if place else 'value'} AS {name}" for name, place in places))
+    records = spark.read.options(**_MULTILINE_OPTIONS).csv(layout.paths, schema, header=True, multiLine=True)
+    columns = (f"field_{place} AS {name}" for name, place in layout.places(JOB_COLUMNS).items())
+    return records.selectExpr("_metadata.file_name", *columns)
 
 
 def conform(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

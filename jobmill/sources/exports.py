@@ -9,7 +9,7 @@ from jobmill.functions.identifiers import quoted
 from jobmill.functions.numbers import is_bigint_text, is_number
 from jobmill.operators.ordering import number_across_chunks
 from jobmill.operators.relational import aggregate, with_columns
-from jobmill.sources.csv_files import FILE_NAME, VOLUME, Layout, group_by_header, list_csv_files
+from jobmill.sources.csv_files import Layout, group_by_header, line_fields, list_csv_files
 from jobmill.storage.workspace import Workspace
 
 IS_RECORD = "line_kind IN ('whole', 'short')"
@@ -17,24 +17,21 @@ IS_RECORD = "line_kind IN ('whole', 'short')"
 # Exports are named data_YYYY_MM_NN.csv.
 _EXPORT_MONTH = "substring(file_name, 8, 5)"
 
-# The fields of the line in `value`. Unlike `from_csv`, this tells how many there are, and takes lines of any width and
-# with any character. Only a line with a quote needs the pattern.
-_FIELDS = """transform(
-    if(contains(value, '"'), regexp_extract_all(value || ',', '((?:"[^"]*")++|[^,]*),'), split(value, ',')),
-    field -> CASE WHEN field IN ('', '""') THEN NULL
-                  WHEN field LIKE '"%"' THEN replace(substring(field, 2, length(field) - 2), '""', '"')
-                  ELSE field END)"""
-
 
 def read_export_lines(folder: str, workspace: Workspace, job_columns: Sequence[str] | None = None) -> DataFrame:
-    """Every line of the folder's .csv files, with its `file_name`, `ym`, `line_no`, `line_kind` and fields as text.
+    """The lines of all .csv files in a folder, as `read_export_files` gives them."""
+    return read_export_files(list_csv_files(workspace.spark, folder), workspace, job_columns)
+
+
+def read_export_files(paths: Sequence[str], workspace: Workspace, job_columns: Sequence[str] | None) -> DataFrame:
+    """Every line of the CSV files, with its `file_name`, `ym`, `line_no`, `line_kind` and fields as text.
 
     A line is the `header`, `blank`, `short` (padded with nulls), `whole` or `long`; only short and whole ones count
     as records. Empty fields are null even when quoted. The fields are the given job columns, or else all that the
     headers name. Files are split among tasks and parsed once, into the workspace.
     """
     spark = workspace.spark
-    layouts = group_by_header(spark, list_csv_files(spark, folder))
+    layouts = group_by_header(spark, paths)
     scans = [_parse(spark, layout, job_columns) for layout in layouts]
     parsed = workspace.stage(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans))
     lines = number_across_chunks(parsed, ["file_name"], "line_no", start=1)
@@ -79,10 +76,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 def _parse(spark: SparkSession, layout: Layout, job_columns: Sequence[str] | None) -> DataFrame:
     lines = spark.read.text(layout.paths).selectExpr(
-        f"{FILE_NAME} AS file_name",
-        f"struct({VOLUME} AS volume, _metadata.file_block_start) AS _chunk",
+        "_metadata.file_name",
+        "_metadata.file_block_start AS _chunk",
         "monotonically_increasing_id() AS _position",
-        f"{_FIELDS} AS fields",
+        f"{line_fields(quoted_empty='NULL')} AS fields",
         "value = '' AS is_blank",
     )
     return lines.selectExpr(

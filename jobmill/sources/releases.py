@@ -6,15 +6,19 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators.ordering import number_across_chunks
-from jobmill.operators.relational import with_columns
+from jobmill.operators.relational import lookup, with_columns
 from jobmill.schema import JOB_COLUMNS, PUBLISHED_SPELLINGS
 from jobmill.storage.files import Files, literal_path
 from jobmill.storage.sinks import write_table
+from jobmill.storage.workspace import checkpoint
 
 # The monthly files of a release are named YY_MM.parquet.
 _MONTHLY_FILE = re.compile(r"\d\d_\d\d\.parquet")
 FILE_MONTH = "left(file_name, 5)"
 
+# More lines than any file can hold.
+_LINES_PER_EXPORT = 2**40
+
 
 def with_plain_names(published: DataFrame) -> DataFrame:
     """Published rows under the column names that the library works with."""
@@ -43,10 +47,16 @@ def read_monthly_release(spark: SparkSession, path: str) -> DataFrame:
     """A monthly release with the `file_name` and `row_id` that experiments go by.
 
     It may be a folder of YY_MM.parquet entries, a table partitioned by `ym` or a table with a `file_name` column.
-    Without row numbers of its own it gets a hash of each job, so that ties fall alike in every run.
+    Without row numbers of its own it is numbered by export and line, or failing those by a hash of each job, so that
+    ties fall alike in every run.
     """
     has_monthly_files = any(_MONTHLY_FILE.fullmatch(entry.name) for entry in Files(spark).entries(path))
     release = (read_monthly_files if has_monthly_files else read_release)(spark, path)
+    if "row_id" not in release.columns and {"file_name", "line_no"} <= set(release.columns) and not has_monthly_files:
+        exports = release.select("file_name").distinct()
+        places = with_columns(exports, _place="row_number() OVER (PARTITION BY 0 ORDER BY file_name)")
+        placed = lookup(release, checkpoint(places), ["file_name"])
+        release = with_columns(placed, row_id=f"_place * {_LINES_PER_EXPORT}L + line_no").drop("_place")
     if "ym" in release.columns and not has_monthly_files:
         release = with_columns(release, file_name="concat(ym, '.parquet')")
     if "row_id" not in release.columns:

@@ -1,35 +1,44 @@
 """Restore the original files from a table that archives them together under a `file_name` column."""
 
-from urllib.parse import unquote
+import shutil
+from collections import defaultdict
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from jobmill.operators.relational import with_columns
-from jobmill.sources.csv_files import volume_name
-from jobmill.storage.files import Entry, Files
+from jobmill.session import small_frame
+from jobmill.storage.files import Entry, Files, in_parallel
 from jobmill.storage.sinks import gathered_by, parquet_writer
 from jobmill.storage.workspace import Workspace
 
 # About 100 MB of job records.
-VOLUME_LINES = 250_000
+PIECE_LINES = 250_000
 
 
-def unpack_text_files(lines: DataFrame, workspace: Workspace, name: str, volume_lines: int = VOLUME_LINES) -> str:
+def unpack_text_files(lines: DataFrame, workspace: Workspace, name: str, piece_lines: int = PIECE_LINES) -> str:
     """Write `line_text` in `line_no` order to one file per `file_name`, in a new folder of the workspace.
 
-    A text file has a single writer, so a very long one is cut into volumes that are written in parallel.
+    Lines are sorted and written in pieces, in parallel. Executors then string together the pieces of each long file.
     """
-    folder, parts = workspace / name, workspace / f"{name}-parts"
-    writers = workspace.spark.sparkContext.defaultParallelism
-    volumes = with_columns(lines, volume=f"concat(file_name, '.', (line_no - 1) DIV {volume_lines})")
-    ordered = volumes.repartition(writers, "volume").sortWithinPartitions("volume", "line_no")
-    ordered.select("volume", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("volume").text(parts)
-    files = Files(workspace.spark)
+    spark, files = workspace.spark, Files(workspace.spark)
+    folder, drafts = workspace / name, workspace / f"{name}-pieces"
+    cut = with_columns(lines, piece=f"format_string('%s.%012d', file_name, (line_no - 1) DIV {piece_lines})")
+    ordered = cut.repartition("piece").sortWithinPartitions("piece", "line_no")
+    ordered.select("piece", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("piece").text(drafts)
+
     files.make_folder(folder)
-    for volume, partition in _partitions(files, parts):
-        file_name, _, number = volume.rpartition(".")
-        (part,) = (entry for entry in files.entries(partition.path) if not entry.is_hidden)
-        files.rename(part.path, f"{folder}/{volume_name(file_name, int(number))}")
+    partitions, pieces = _partitions(files, drafts), defaultdict(list)
+    written = in_parallel(lambda partition: files.matching(partition[1].path, "part-*"), partitions)
+    for (piece, _), (part,) in zip(partitions, written):
+        pieces[f"{folder}/{piece.rpartition('.')[0]}"].append(part.path)
+    in_parallel(lambda move: files.rename(*move), [(own[0], path) for path, own in pieces.items() if len(own) == 1])
+    if long_files := [(files.qualified(path), own) for path, own in pieces.items() if len(own) > 1]:
+        tasks = small_frame(spark, long_files, "path string, pieces array<string>").repartition(len(long_files))
+        tasks.mapInArrow(_concatenate, tasks.schema).write.format("noop").mode("append").save()
     return folder
 
 
@@ -38,11 +47,27 @@ def unpack_parquet_files(rows: DataFrame, workspace: Workspace, name: str) -> st
     folder = workspace / name
     parquet_writer(gathered_by(rows, "file_name")).partitionBy("file_name").save(folder)
     files = Files(workspace.spark)
-    for file_name, partition in _partitions(files, folder):
-        files.rename(partition.path, f"{folder}/{file_name}")
+    moves = [(partition.path, f"{folder}/{file_name}") for file_name, partition in _partitions(files, folder)]
+    in_parallel(lambda move: files.rename(*move), moves)
     return folder
 
 
+def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each row's `pieces` into its `path`. A repeated task writes the same bytes again."""
+
+    def locate(path: str) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(quote(path, safe=":/@"))
+
+    for batch in batches:
+        for file in batch.to_pylist():
+            system, target = locate(file["path"])
+            with system.open_output_stream(target, compression=None) as whole:
+                for piece in file["pieces"]:
+                    with system.open_input_stream(locate(piece)[1], compression=None) as part:
+                        shutil.copyfileobj(part, whole)
+        yield batch
+
+
 def _partitions(files: Files, folder: str) -> list[tuple[str, Entry]]:
     """The partitions of a table with their values, which must be fit to name a file."""
     partitions = [entry for entry in files.entries(folder) if not entry.is_hidden]

@@ -89,6 +89,19 @@ def test_csv_dump_keeps_every_record_as_written(spark, tmp_path, ending):
     ]
 
 
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"})
+    for number in range(20):
+        write_lines(tmp_path / f"{number}.csv", [HEADER, csv_line(), HEADER])
+    assert values_of(read_dump(spark, str(tmp_path), "csv"), "jid") == ["1"] * 20 + ["jid"] * 20
+
+
+def test_a_record_may_have_any_number_of_extra_fields(spark, tmp_path):
+    path = write_lines(tmp_path / "dump.csv", [HEADER, csv_line() + "," * 2**21])
+    assert values_of(read_dump(spark, path), "usr") == ["ann"]
+
+
 def test_line_breaks_in_fields_are_read_on_request(spark, tmp_path):
     path = write_lines(tmp_path / "dump.csv", [HEADER, csv_line(jnam='"two\nlines"')])
     assert values_of(read_dump(spark, path, multiline=True), "jnam") == ["two\nlines"]
@@ -142,11 +155,11 @@ def test_one_odd_value_widens_a_column(workspace, tmp_path):
     }
 
 
-def test_long_file_is_unpacked_in_volumes_and_read_as_one(spark, workspace):
+def test_long_file_is_unpacked_in_pieces_into_one(spark, workspace):
     texts = [HEADER, *(csv_line(jid=str(line)) for line in range(2, 25)), HEADER]
     lines = pa.table({"file_name": ["data_2021_03_01.csv"] * 25, "line_no": range(1, 26), "line_text": texts})
-    folder = unpack_text_files(spark.createDataFrame(lines).repartition(3), workspace, "exports", volume_lines=2)
-    assert len(list(Path(folder).glob("*.csv"))) == 13
+    folder = unpack_text_files(spark.createDataFrame(lines).repartition(3), workspace, "exports", piece_lines=2)
+    assert [path.read_text().splitlines() for path in Path(folder).glob("*.csv")] == [texts]
 
     job_ids = [text.split(",")[0] for text in texts[1:]]
     records = accepted_records(read_export_lines(folder, workspace, ["jid"]))
