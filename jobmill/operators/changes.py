@@ -14,14 +14,20 @@ OUTCOME_KEYS = ("ym", "exit_state", "pclass")
 
 
 def append_by_name(tables: Mapping[str, DataFrame], source_column: str) -> DataFrame:
-    """Append tables with equal columns and types, in any order, and name each row's table in `source_column`."""
+    """Append tables with equal columns and types, in any order, and name each row's table in `source_column`.
+
+    A table that already has that column keeps its values.
+    """
+    tables = {
+        name: table if source_column in table.columns else table.select(F.lit(name).alias(source_column), "*")
+        for name, table in tables.items()
+    }
     (first_name, first), *others = tables.items()
     for name, table in others:
         differing = {column for column, _ in set(table.dtypes) ^ set(first.dtypes)}
         if differing:
             raise ValueError(f"{name} and {first_name} differ in the columns {', '.join(sorted(differing))}")
-    named = (table.select(F.lit(name).alias(source_column), "*") for name, table in tables.items())
-    return reduce(DataFrame.unionByName, named)
+    return reduce(DataFrame.unionByName, tables.values())
 
 
 def newest_versions(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Text vectors for jobs. Many jobs share a text, so each distinct text is encoded once and joined back."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from jobmill.functions.identifiers import job_text
-from jobmill.operators.relational import aggregate, can_broadcast, lookup, sized_for_join, with_columns
+from jobmill.operators.relational import aggregate, can_broadcast, lookup, sized_for_join, with_columns, with_columns_once
 from jobmill.schema import TEXT_PARTS, VECTOR_SIZE
 from jobmill.storage.workspace import Workspace
 
@@ -18,6 +19,9 @@ Encoder = Callable[[list[str]], ArrayLike]
 
 DEFAULT_BATCH_SIZE = 8192
 
+# A task is worth starting for so many texts, and a lost one repeats the work of at most so many.
+FEWEST_TEXTS_PER_TASK, MOST_TEXTS_PER_TASK = 1024, 65_536
+
 
 def with_text(jobs: DataFrame, parts: Sequence[str] = TEXT_PARTS) -> DataFrame:
     """Add `embed_text`, the text that stands for a job."""
@@ -29,8 +33,11 @@ def require_batch_size(batch_size: int) -> None:
         raise ValueError(f"The batch size must be positive, not {batch_size}")
 
 
-def encode(texts: DataFrame, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Add the `embedding` of each row's `embed_text`, handing the encoder up to `batch_size` texts at a time."""
+def encode(texts: DataFrame, encoder: Encoder, workspace: Workspace, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Add the `embedding` of each row's `embed_text`, handing the encoder up to `batch_size` texts at a time.
+
+    Texts are few bytes but much work, and adaptive execution would size tasks by bytes. So they are staged and counted.
+    """
     require_batch_size(batch_size)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,8 +45,9 @@ def encode(texts: DataFrame, encoder: Encoder, batch_size: int = DEFAULT_BATCH_S
             vectors = encoder(batch.column("embed_text").to_pylist())
             yield batch.append_column("embedding", _vector_column(vectors, batch.num_rows))
 
-    # Texts are few bytes but much work, so the task count follows the cores; adaptive execution would go by bytes.
-    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    texts = workspace.stage(texts)
+    count, cores = texts.count(), workspace.spark.sparkContext.defaultParallelism
+    spread = texts.repartition(max(1, min(cores, count // FEWEST_TEXTS_PER_TASK), math.ceil(count / MOST_TEXTS_PER_TASK)))
     encoded = StructType([*texts.schema, StructField("embedding", ArrayType(FloatType()))])
     return spread.mapInArrow(encode_batches, encoded)
 
@@ -79,7 +87,7 @@ class VectorTable:
         cls, jobs: DataFrame, encoder: Encoder, workspace: Workspace, batch_size: int = DEFAULT_BATCH_SIZE
     ) -> "VectorTable":
         """Encode the jobs' distinct texts into the workspace, where no later failure makes them be encoded again."""
-        return cls(workspace.stage(encode(jobs.select("embed_text").distinct(), encoder, batch_size)))
+        return cls(workspace.stage(encode(jobs.select("embed_text").distinct(), encoder, workspace, batch_size)))
 
     def attach_to(self, jobs: DataFrame, arranged: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """Add each job's `embedding`, or null if its `embed_text` has none, and shuffle the result as `arranged` does.
@@ -91,10 +99,33 @@ class VectorTable:
             return lookup(arranged(jobs), vectors, ["embed_text"])
         return arranged(lookup(jobs, vectors, ["embed_text"]))
 
+    def attach_in_order(self, jobs: DataFrame, order: Sequence[str], workspace: Workspace) -> DataFrame:
+        """Jobs with the `embedding` of their text, in partitions that follow each other in the unique `order`.
 
-def with_label_vectors(labelled: DataFrame, encoder: Encoder, workspace: Workspace) -> DataFrame:
+        No shuffle carries a vector per job. Few vectors are broadcast to the sorted jobs. Of many, each is sent once
+        to every range of the order that needs it.
+        """
+        ranged, vectors = jobs.repartitionByRange(*order), sized_for_join(self._vectors, self.bytes)
+        if can_broadcast(self.bytes):
+            # The optimizer drops a sort that feeds a join, but does not look through `with_columns_once`.
+            ordered = with_columns_once(ranged.sortWithinPartitions(*order), embed_text=job_text())
+            return lookup(ordered, vectors, ["embed_text"])
+        placed = workspace.stage(with_columns(with_text(ranged), _range="spark_partition_id()"))
+        ranges = placed.selectExpr("coalesce(max(_range), 0) + 1").first()[0]
+        needed = lookup(placed.select("_range", "embed_text").distinct(), vectors, ["embed_text"])
+        placed, needed = (side.repartitionById(ranges, "_range") for side in (placed, needed))
+        return placed.join(needed.hint("merge"), ["_range", "embed_text"], "left").sortWithinPartitions(*order)
+
+
+def with_label_vectors(
+    labelled: DataFrame,
+    encoder: Encoder,
+    workspace: Workspace,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    arranged: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Add `label_text` and its `embedding_anon` to pseudonymized jobs: vectors that tell no more than the labels."""
     texts = with_text(labelled).withColumnRenamed("embedding", "_clear_embedding")
-    encoded = VectorTable.for_jobs(texts, encoder, workspace).attach_to(texts)
+    encoded = VectorTable.for_jobs(texts, encoder, workspace, batch_size).attach_to(texts, arranged)
     renamed = encoded.withColumnsRenamed({"embed_text": "label_text", "embedding": "embedding_anon"})
     return renamed.withColumnRenamed("_clear_embedding", "embedding")

@@ -47,7 +47,7 @@ class _Search:
     below: int = 0
     cut: Cut | None = None
 
-    def narrow(self, buckets: list[Row], total: int, tolerance: float) -> None:
+    def narrow(self, arrivals: DataFrame, buckets: list[Row], total: int, tolerance: float) -> None:
         for bucket in (bucket for bucket in buckets if bucket.prefix.startswith(self.prefix)):
             through = self.below + bucket.jobs
             if through >= self.rank:
@@ -57,7 +57,8 @@ class _Search:
         if bucket.longest == len(bucket.prefix):
             self.cut = Cut(self.rank, bucket.prefix, through, total)
         elif tolerance and through - self.rank <= tolerance * total:
-            self.cut = Cut(self.rank, bucket.latest, through, total)
+            latest = arrivals.where(F.startswith("adt", F.lit(bucket.prefix))).orderBy(F.desc("adt")).first()
+            self.cut = Cut(self.rank, latest.adt, through, total)
 
 
 def require_ratio(ratio: float) -> None:
@@ -71,12 +72,12 @@ def find_cuts(jobs: DataFrame, ratios: Sequence[float], tolerance: float = 0.0)
     Nothing is sorted. Arrivals are counted by date, then by a longer stretch of their text within the one bucket that
     holds rank k, until that bucket is a single value. This usually takes two scans of one column, the second with a
     pushed-down filter. With a `tolerance`, as a share of all rows, the search settles for the last arrival of a bucket
-    that ends so close after rank k, which usually saves the second scan.
+    that ends so close after rank k, which saves counting its single values. `jobs` should be stored.
     """
     for ratio in ratios:
         require_ratio(ratio)
     arrivals = jobs.select("adt").where("adt IS NOT NULL")
-    width, buckets = _count_buckets(arrivals, 0, _DATE_CHARACTERS, tolerance)
+    width, buckets = _count_buckets(arrivals, 0, _DATE_CHARACTERS)
     total = sum(bucket.jobs for bucket in buckets)
     if not total:
         raise NoJobsError("There is no usable job to split: the input is empty, or cleaning dropped every row")
@@ -84,23 +85,23 @@ def find_cuts(jobs: DataFrame, ratios: Sequence[float], tolerance: float = 0.0)
     unsettled = searches
     while True:
         for search in unsettled:
-            search.narrow(buckets, total, tolerance)
+            search.narrow(arrivals, buckets, total, tolerance)
         unsettled = [search for search in searches if search.cut is None]
         if not unsettled:
             return [search.cut for search in searches]
         in_question = reduce(or_, (F.startswith("adt", F.lit(search.prefix)) for search in unsettled))
-        width, buckets = _count_buckets(arrivals.where(in_question), width, max(width, _FURTHER_CHARACTERS), tolerance)
+        width, buckets = _count_buckets(arrivals.where(in_question), width, max(width, _FURTHER_CHARACTERS))
 
 
-def _count_buckets(arrivals: DataFrame, width: int, step: int, tolerance: float) -> tuple[int, list[Row]]:
+def _count_buckets(arrivals: DataFrame, width: int, step: int) -> tuple[int, list[Row]]:
     """Count arrivals by `step` more characters, or by fewer if that gives too many buckets to collect."""
-    measures = {"jobs": "count(*)", "longest": "max(length(adt))"} | ({"latest": "max(adt)"} if tolerance else {})
+    measures = {"jobs": "count(*)", "longest": "max(length(adt))"}
     counts = aggregate(arrivals.selectExpr("adt", f"left(adt, {width + step}) AS prefix"), ["prefix"], **measures)
     if step == 1:
         return width + 1, sorted(counts.collect())
     buckets = counts.orderBy("prefix").take(_MOST_BUCKETS + 1)
     if len(buckets) > _MOST_BUCKETS:
-        return _count_buckets(arrivals, width, step // 2, tolerance)
+        return _count_buckets(arrivals, width, step // 2)
     return width + step, buckets
 
 

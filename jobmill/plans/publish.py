@@ -71,6 +71,8 @@ def publish_dataset(
 
     with Workspace(spark, staging) as workspace:
         Files(spark).require_apart(source, output, workspace.path)
+        for folder in workspace.foreign_folders():
+            log.warning("%s may hold clear identifiers; destroy it if its application has ended", folder)
         log.info("Cleaning %s", source)
         cleaned = workspace.stage(with_columns(clean(raw), _row="monotonically_increasing_id()"))
         log.info("Finding the split, checking the labels and encoding the texts")
@@ -81,7 +83,7 @@ def publish_dataset(
             lambda: VectorTable.for_jobs(with_text(cleaned), encoder, workspace, batch_size),
         )
         log.info("Writing %d jobs in arrival order", cut.total_rows)
-        dataset = write_table(published_rows(cleaned, vectors, salt, cut.threshold), output)
+        dataset = write_table(published_rows(cleaned, vectors, salt, cut.threshold, workspace), output)
 
     publication = Publication(
         cut.total_rows, cut.train_rows, cut.threshold, identifiers, vectors.texts, with_plain_names(dataset), salt
@@ -90,20 +92,24 @@ def publish_dataset(
     return publication
 
 
-def published_rows(cleaned: DataFrame, vectors: VectorTable, salt: str, threshold: str) -> DataFrame:
+def published_rows(
+    cleaned: DataFrame, vectors: VectorTable, salt: str, threshold: str, workspace: Workspace
+) -> DataFrame:
     """The published form of cleaned jobs, in arrival order.
 
     Their unique `_row` lets the sort split any number of jobs that arrived in the same second. Labels and features
     double a row's size, so they are added after its shuffle.
     """
-    ranged = vectors.attach_to(with_text(cleaned), arranged=lambda rows: rows.repartitionByRange("adt", "_row"))
-    labelled = pseudonymize(with_features(ranged.sortWithinPartitions("adt")), salt)
+    labelled = pseudonymize(with_features(vectors.attach_in_order(cleaned, ["adt", "_row"], workspace)), salt)
     split = labelled.withColumn("split", side_of(threshold))
     return split.select(*RELEASE_COLUMNS, "split").withColumnsRenamed(PUBLISHED_SPELLINGS)
 
 
 def combine_datasets(spark: SparkSession, runs: Mapping[str, str], output: str) -> DataFrame:
-    """Append the datasets of separate runs that shared a salt, naming each row's `run`. Nothing is deduplicated."""
+    """Append the datasets of separate runs that shared a salt, naming each row's `run`. Nothing is deduplicated.
+
+    The rows of a dataset that is itself combined keep the names of their runs.
+    """
     Files(spark).require_apart(*runs.values(), output)
     datasets = {run: spark.read.parquet(path) for run, path in runs.items()}
     return with_plain_names(write_table(append_by_name(datasets, "run"), output))

@@ -17,7 +17,8 @@ from jobmill.storage.workspace import Workspace
 
 def encode_distinct_texts(spark: SparkSession, data_dir: str, encoder: Encoder = stand_in_encoder) -> DataFrame:
     """Each distinct text of the usable jobs, with its number of jobs and its vector."""
-    return encode(aggregate(with_text(cleaned(spark, data_dir)), ["embed_text"], jobs="count(*)"), encoder)
+    texts = aggregate(with_text(cleaned(spark, data_dir)), ["embed_text"], jobs="count(*)")
+    return encode(texts, encoder, Workspace(spark))
 
 
 ENCODE_DISTINCT_TEXTS_SQL = f"""
