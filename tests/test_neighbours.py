@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from jobmill.models.neighbours import Approximation, NeighbourIndex, vote
+from jobmill.models.neighbours import NEARBY, NeighbourIndex, median, vote
+from jobmill.queries import sql_fragments as sql
 from jobmill.queries.prediction import approx_nearest_jobs
-from tests.comparison import rows_of
+from tests.comparison import rows_of, run_sql
 from tests.samples import padded, released_jobs, write_parquet
 
 ONE_BLOCK, MANY_CELLS = 10_000, 64
@@ -65,7 +66,7 @@ def test_query_sees_no_later_era(spark, block_points):
 
 def test_approximate_neighbours_are_nearly_all_nearly_as_close(spark):
     train, test = clustered(4000, 48, seed=1), clustered(4000, 48, seed=2)
-    index = NeighbourIndex(frame(spark, train), "at", carry=(), approximation=Approximation(), block_points=1024)
+    index = NeighbourIndex(frame(spark, train), "at", carry=(), reach=NEARBY, block_points=1024)
     found = index.attach(frame(spark, test), nearest="neighbours").select("row_id", "nearest").collect()
     close_enough = []
     for row_id, nearest in found:
@@ -77,6 +78,16 @@ def test_approximate_neighbours_are_nearly_all_nearly_as_close(spark):
     assert len(found) == len(test) and np.mean(close_enough) >= 0.9
 
 
+def test_approximate_query_stays_close_to_brute_force(spark, data_dir):
+    train, test = (run_sql(f"SELECT row_id, embedding FROM {side}", data_dir).to_pandas() for side in (sql.TRAIN, sql.TEST))
+    known, places = np.stack(train.embedding), dict(zip(train.row_id, train.index))
+    exact = {row_id: distances(known, vector) for row_id, vector in zip(test.row_id, test.embedding)}
+    pairs = rows_of(approx_nearest_jobs(spark, data_dir))
+    assert [pair[:2] for pair in pairs] == [(row_id, place) for row_id in sorted(exact) for place in range(1, 6)]
+    np.testing.assert_allclose([pair[3] for pair in pairs], [exact[row][places[other]] for row, _, other, _ in pairs])
+    assert np.mean([distance <= 1.1 * np.sort(exact[row])[4] for row, _, _, distance in pairs]) >= 0.9
+
+
 def test_fewer_training_rows_than_neighbours(spark, tmp_path):
     held_out = {"file_name": "23_06.parquet", "embedding": padded()}
     unusable = {"nnuma": 0, "embedding": padded()}
@@ -93,3 +104,7 @@ def test_no_training_rows_give_no_answers(spark):
 def test_vote_ties_to_the_smallest_value(spark):
     ballots = ["array(9, 2, 9, 2, 1)", "array('b', 'b', 'a')", "array(30, 4, 100)"]
     assert rows_of(spark.range(1).selectExpr(*map(vote, ballots))) == [(2, "b", 4)]
+
+
+def test_median_of_odd_and_even_arrays(spark):
+    assert rows_of(spark.range(1).selectExpr(median("array(9, 1, 2)"), median("array(9, 1, 2, 5)"))) == [(2.0, 3.5)]
