@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.identifiers import fingerprint
-from jobmill.models.learners import SEED, TrainingSet
+from jobmill.models.learners import SEED, TrainingSet, require_converged
 from jobmill.operators.relational import aggregate, lookup, with_columns
 
+_MOST_ITERATIONS = 1000
+
 
 def with_clusters(jobs: DataFrame, point: str = "embedding", clusters: int = 16) -> DataFrame:
     """Add each job's `cluster_no` and its `sq_distance` to the mean of that cluster. Every job weighs the same."""
@@ -19,8 +21,10 @@ def with_clusters(jobs: DataFrame, point: str = "embedding", clusters: int = 16)
 
 
 def _by_k_means(points: DataFrame, clusters: int) -> DataFrame:
-    k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=100, seed=SEED)
-    assigned = k_means.fit(points).transform(points)
+    k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=_MOST_ITERATIONS, seed=SEED)
+    model = k_means.fit(points)
+    require_converged("K-means", model.summary.numIter, _MOST_ITERATIONS)
+    assigned = model.transform(points)
 
     # The model's centres are the means of the step before the last assignment, so the means are taken anew.
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight")))

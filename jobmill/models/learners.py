@@ -19,11 +19,24 @@ from jobmill.storage.workspace import checkpoint
 
 SEED = 20210301
 
-_TREE_SETTINGS = {"maxBins": 16, "seed": SEED, "weightCol": "weight"}
+_TREE_SETTINGS = {"maxBins": 32, "seed": SEED, "weightCol": "weight"}
 
 # Few points are spread over few tasks, and many points over tasks of bounded size.
 _FEWEST_POINTS_PER_TASK, _MOST_POINTS_PER_TASK, _TASKS_BETWEEN = 512, 32_768, 16
 
+_MOST_ITERATIONS = 2000
+_STEP_LENGTHS = tuple(0.5**halvings for halvings in range(10))
+_PRIOR_ROWS, _PRIOR_WEIGHT = 32, 1e-3
+
+
+class ConvergenceError(RuntimeError):
+    """A fit used up its iterations before it converged."""
+
+
+def require_converged(what: str, iterations: int, most: int) -> None:
+    if iterations >= most:
+        raise ConvergenceError(f"{what} did not converge in {most} iterations")
+
 
 def with_feature_vector(rows: DataFrame, point: str) -> DataFrame:
     """Add `features`, the MLlib vector of an SQL expression for an array."""
@@ -71,6 +84,17 @@ class TrainingSet:
             return self.points.selectExpr("features", each_class).where("weight > 0")
         return self.points.selectExpr("features", f"{target} / weight AS label", "weight")
 
+    def with_prior(self, target: str) -> DataFrame:
+        """The labelled points, and on one of them some nearly weightless rows with the overall mean or class shares.
+
+        Any bootstrap sample then holds something to predict from, however few the points are.
+        """
+        mean = self._totals[target] / self.rows
+        shares = f"stack(2, 0D, 1 - {mean}D, 1D, {mean}D)" if target in CLASS_TARGETS else f"stack(1, {mean}D, 1D)"
+        copies = self.points.orderBy("key").limit(1).selectExpr("features", f"explode(sequence(1, {_PRIOR_ROWS}))")
+        prior = copies.selectExpr("features", f"{shares} AS (label, weight)")
+        return self.labelled(target).union(with_columns(prior, weight=f"weight * {_PRIOR_WEIGHT}D"))
+
 
 @dataclass(frozen=True)
 class Predictor:
@@ -126,10 +150,12 @@ class Logistic(Learner):
             regParam=self.penalty / training.rows,
             standardization=False,
             tol=self.tolerance,
-            maxIter=2000,
+            maxIter=_MOST_ITERATIONS,
             weightCol="weight",
         )
-        return regression.fit(training.labelled(target))
+        model = regression.fit(training.labelled(target))
+        require_converged("The logistic model", model.summary.totalIterations, _MOST_ITERATIONS)
+        return model
 
 
 @dataclass(frozen=True)
@@ -146,25 +172,35 @@ class Ridge(Learner):
 class SupportVectors(Learner):
     """Minimizes the mean squared hinge loss plus `penalty` times the squared length of the weights.
 
-    Each Newton step is a ridge fit to the points inside the margin, and a handful reach the optimum (Chapelle,
-    "Training a Support Vector Machine in the Primal", 2007). MLlib's `LinearSVC` takes hundreds of passes if one point
-    has a large share of the weight.
+    Each Newton step is a ridge fit to the points inside the margin, followed by a line search, and a handful reach
+    the optimum (Chapelle, "Training a Support Vector Machine in the Primal", 2007). MLlib's `LinearSVC` takes hundreds
+    of passes if one point has a large share of the weight.
     """
 
     penalty: float = 1e-3
     tolerance: float = 1e-2
-    most_steps: int = 20
+    most_steps: int = 50
 
     def _model(self, training: TrainingSet, target: str) -> Model:
-        signed = with_columns(training.labelled(target), label="2 * label - 1")
-        inside, weights = signed, 0.0
+        penalty = self.penalty * training.rows
+        signed, weights = with_columns(training.labelled(target), label="2 * label - 1", output="0D"), 0.0
         for _ in range(self.most_steps):
-            model = _least_squares(inside, self.penalty * training.rows)
-            previous, weights = weights, np.append(model.coefficients.toArray(), model.intercept)
-            if np.linalg.norm(weights - previous) <= self.tolerance * np.linalg.norm(weights):
-                break
-            inside = model.transform(signed).where("label * prediction < 1").drop("prediction")
-        return model
+            model = _least_squares(signed.where("label * output < 1"), penalty)
+            step = np.append(model.coefficients.toArray(), model.intercept) - weights
+            if np.linalg.norm(step) <= self.tolerance * np.linalg.norm(weights + step):
+                return model
+            stepped = model.transform(signed)
+            outputs = {length: f"output + {length}D * (prediction - output)" for length in _STEP_LENGTHS}
+            hinges = (f"sum(weight * pow(greatest(1 - label * ({output}), 0), 2))" for output in outputs.values())
+            # The optimum has points inside the margin, and the next fit needs some.
+            _, length = min(
+                (loss + penalty * np.sum((weights + length * step)[:-1] ** 2), length)
+                for length, loss in zip(outputs, stepped.selectExpr(*hinges).first())
+                if loss > 0
+            )
+            weights = weights + length * step
+            signed = checkpoint(with_columns(stepped, output=outputs[length]).drop("prediction"))
+        raise ConvergenceError(f"The support vector model did not converge in {self.most_steps} steps")
 
 
 def _least_squares(labelled: DataFrame, penalty: float) -> LinearRegressionModel:
@@ -176,13 +212,13 @@ def _least_squares(labelled: DataFrame, penalty: float) -> LinearRegressionModel
     # MLlib averages the error, and divides the penalty by the deviation of the labels.
     scaled = penalty / weight * deviation
     return LinearRegression(
-        regParam=scaled, standardization=False, solver="normal", tol=1e-12, maxIter=2000, weightCol="weight"
+        regParam=scaled, standardization=False, solver="normal", tol=1e-12, maxIter=_MOST_ITERATIONS, weightCol="weight"
     ).fit(labelled)
 
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """A random forest."""
+    """A random forest, each of whose trees draws a bootstrap sample of the points."""
 
     trees: int = 40
     depth: int = 6
@@ -190,8 +226,7 @@ class Forest(Learner):
     def _model(self, training: TrainingSet, target: str) -> Model:
         family = RandomForestClassifier if target in CLASS_TARGETS else RandomForestRegressor
         forest = family(numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy="sqrt", **_TREE_SETTINGS)
-        # Each tree draws whole points. From a handful it might draw none, so then all trees get them all.
-        return forest.setBootstrap(training.size >= 16).fit(training.labelled(target))
+        return forest.fit(training.with_prior(target))
 
 
 @dataclass(frozen=True)
@@ -202,10 +237,19 @@ class Boosted(Learner):
     depth: int = 4
     step: float = 0.3
 
+    def fit_until_no_gain(self, training: TrainingSet, validation: TrainingSet, target: str) -> Predictor:
+        """Add up to `trees` trees, for as long as each lowers the loss on `validation` by a hundredth."""
+        both = with_columns(training.labelled(target), validates="false").union(
+            with_columns(validation.labelled(target), validates="true")
+        )
+        return Predictor(target, self._estimator(target).setValidationIndicatorCol("validates").fit(both))
+
     def _model(self, training: TrainingSet, target: str) -> Model:
+        return self._estimator(target).fit(training.labelled(target))
+
+    def _estimator(self, target: str) -> GBTClassifier | GBTRegressor:
         family = GBTClassifier if target in CLASS_TARGETS else GBTRegressor
-        boosted = family(maxIter=self.trees, maxDepth=self.depth, stepSize=self.step, **_TREE_SETTINGS)
-        return boosted.fit(training.labelled(target))
+        return family(maxIter=self.trees, maxDepth=self.depth, stepSize=self.step, **_TREE_SETTINGS)
 
 
 def fit_and_predict(learner: Learner, target: str, point: str, train: DataFrame, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from jobmill.models.learners import SupportVectors, TrainingSet
+from jobmill.models.learners import ConvergenceError, SupportVectors, TrainingSet
+from jobmill.models.support_regression import SupportRegression
 from jobmill.queries import prediction
 from jobmill.queries import sql_fragments as sql
 from jobmill.queries.vectors import cluster_job_vectors
@@ -69,6 +70,49 @@ def test_support_vector_model_has_no_slope_left_even_beside_a_heavy_point(spark)
     weights = model.coefficients.toArray()
     pulls = signs * np.maximum(1 - signs * (points @ weights + model.intercept), 0)
     np.testing.assert_allclose([*(pulls @ points / 300), pulls.mean()], [*(0.01 * weights), 0], atol=1e-9)
+    with pytest.raises(ConvergenceError):
+        SupportVectors(most_steps=1).fit(training, "pclass")
+
+
+def test_support_regression_is_as_cheap_as_the_best_line_on_a_grid(spark):
+    random = np.random.default_rng(5)
+    inputs = random.integers(12, size=90) / 10
+    minutes = (20 * inputs + random.exponential(9, size=90)).astype(int)
+    inputs[::3], minutes[::3] = 0.5, 17
+    rows = spark.createDataFrame(pa.table({"at": inputs[:, None].tolist(), "minutes": minutes}))
+
+    def cost(slope, intercept):
+        errors = abs(minutes - np.multiply.outer(slope, inputs) - np.expand_dims(intercept, -1))
+        return np.maximum(errors - 0.1, 0).sum(axis=-1) + slope**2 / 2
+
+    model = SupportRegression().fit(rows, "at", "minutes")
+    assert cost(model.weights[0], model.intercept) <= 1.01 * cost(*np.mgrid[0:25:0.1, 0:25:0.1]).min()
+    with pytest.raises(ConvergenceError, match="did not converge in 1 steps"):
+        SupportRegression(most_steps=1).fit(rows, "at", "minutes")
+
+
+def test_support_regression_query_is_near_the_least_cost(spark, data_dir, examples):
+    is_train = (examples.split == "train").to_numpy()
+    vectors, point = np.unique(design(examples[is_train]), axis=0, return_inverse=True)
+    minutes = examples.minutes[is_train].to_numpy()
+
+    def cost(weights):
+        return np.maximum(abs(minutes - (vectors @ weights)[point]) - 0.1, 0).sum() + weights @ penalty(0.5) @ weights
+
+    # The alternating direction method, which shares nothing with the library's.
+    solver = np.linalg.inv((vectors.T * np.bincount(point)) @ vectors + penalty(20)) @ vectors.T
+    errors = multipliers = np.zeros(len(minutes))
+    for _ in range(2000):
+        best = solver @ np.bincount(point, minutes - errors + multipliers)
+        wanted = minutes - (vectors @ best)[point] + multipliers
+        multipliers = np.sign(wanted) * np.clip(abs(wanted) - 0.1, 0, 20)
+        errors = wanted - multipliers
+
+    predicted = result(prediction.svr_duration, spark, data_dir)
+    assert predicted.row_id.tolist() == examples.row_id.tolist()
+    inputs = design(examples)[:, :-1]
+    slopes = np.linalg.lstsq(inputs - inputs[0], predicted.prediction - predicted.prediction[0], rcond=1e-9)[0]
+    assert cost(np.append(slopes, predicted.prediction[0] - inputs[0] @ slopes)) <= 1.01 * cost(best)
 
 
 @pytest.mark.parametrize(
@@ -125,6 +169,8 @@ def test_nothing_is_predicted_from_one_class_or_no_rows(spark, tmp_path):
     one_class = archive_of(tmp_path / "a", {"embedding": padded(1)}, held_out)
     assert prediction.logistic_exit_state(spark, one_class).isEmpty()
     assert prediction.boosted_duration(spark, archive_of(tmp_path / "b", held_out)).isEmpty()
+    assert prediction.svr_duration(spark, str(tmp_path / "b")).isEmpty()
+    assert rows_of(prediction.svr_duration(spark, one_class), "prediction") == [(10,), (10,)]
 
 
 def test_clusters_have_converged_and_state_their_distances(spark, data_dir):
