@@ -1,20 +1,23 @@
 """The monthly release: from a folder of CSV exports to documented Parquet months with numbered pseudonyms."""
 
+import json
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators.cleaning import clean, is_usable
-from jobmill.operators.encoding import DEFAULT_BATCH_SIZE, Encoder, VectorTable, with_text
+from jobmill.operators.encoding import DEFAULT_BATCH_SIZE, Encoder, VectorTable, with_label_vectors, with_text
 from jobmill.operators.features import with_features
-from jobmill.operators.label_maps import ORIGINALS, original, translate
-from jobmill.operators.numbered_labels import number_values
+from jobmill.operators.label_maps import ORIGINALS, original
 from jobmill.operators.relational import aggregate, also_overall, sum_by_month
+from jobmill.plans.label_store import BY_FILE_AND_LINE, LabelStore
 from jobmill.plans.reports import write_dictionary
 from jobmill.schema import JOB_COLUMNS, RELEASE_COLUMNS, TEXT_PARTS
-from jobmill.session import run_together
-from jobmill.sources.exports import IS_RECORD, accepted_records, read_export_lines
-from jobmill.storage.files import REPLACED, Files
+from jobmill.session import run_together, small_frame
+from jobmill.sources.csv_files import list_csv_files
+from jobmill.sources.exports import IS_RECORD, accepted_records, read_export_files
+from jobmill.storage.files import REPLACED, Files, name_of
 from jobmill.storage.monthly_table import MonthlyTable, by_month
 from jobmill.storage.sinks import write_table
 from jobmill.storage.workspace import Workspace
@@ -22,89 +25,74 @@ from jobmill.storage.workspace import Workspace
 STAGES = ("clean", "derive", "document")
 
 _PROVENANCE = ("file_name", "line_no", "ym")
+_INTAKE = "file_name string, ym string, records bigint, kept bigint"
 
 log = logging.getLogger(__name__)
 
 
-def store_export_maps(records: DataFrame, path: str, workspace: Workspace) -> DataFrame:
-    """Number the identifiers of export records by first appearance, in file and line order, and store the maps."""
-    maps = number_values(records, ["file_name", "line_no"], workspace)
-    return write_table(maps.withColumnsRenamed({"file_name": "first_file", "line_no": "first_line"}), path)
-
-
 class MonthlyRelease:
     """A release folder with `months`, the `intake` counts per export and `dictionary.md`.
 
-    Whatever holds clear identifiers ends up apart, in `private_folder`: the pseudonym `maps`, and under `_replaced`
-    the months of the first stage once the second has taken their place.
+    The months remember which exports they hold, in the same commit that adds their rows. An export is known by its
+    name, so it must be complete when it appears. Whatever holds clear identifiers lies apart, in `private_folder`: the
+    pseudonym `maps`, and under `_replaced` the months of a first stage that was run on its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, private_folder: str):
         self.spark = spark
         self.folder = folder
-        self.maps_path = f"{private_folder}/maps"
+        self.maps = LabelStore(spark, f"{private_folder}/maps")
         self.months = MonthlyTable(spark, f"{folder}/months", shelf=f"{private_folder}/{REPLACED}/months")
         self._files = Files(spark)
         self._files.require_apart(folder, private_folder)
         self._files.require_one_file_system(folder, private_folder)
 
     def run(
-        self, exports: str, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE, last_stage: str = STAGES[-1]
+        self,
+        exports: str,
+        encoder: Encoder,
+        batch_size: int = DEFAULT_BATCH_SIZE,
+        last_stage: str = STAGES[-1],
+        label_vectors: bool = False,
     ) -> list[str]:
-        """Run the stages up to `last_stage` that no earlier run has finished, and return their names."""
-        steps = {
-            "clean": lambda: self.clean_and_label(exports),
-            "derive": lambda: self.derive_features(encoder, batch_size),
-            "document": self.document,
-        }
-        due = [stage for stage in STAGES[: STAGES.index(last_stage) + 1] if not self._files.exists(self._marker(stage))]
-        for stage in due:
-            steps[stage]()
-            self._files.write_text(self._marker(stage), "")
-        return due
-
-    def clean_and_label(self, exports: str) -> DataFrame:
-        """Store the maps, and each month's usable jobs with labels and, for now, their clear identifiers.
-
-        Identifiers are numbered before cleaning. Returns the `records` and `kept` jobs of each export.
-        """
-        with Workspace(self.spark) as workspace:
-            lines = read_export_lines(exports, workspace, JOB_COLUMNS)
-            records = accepted_records(lines)
-            counts = aggregate(
-                lines,
-                ["file_name", "ym"],
-                records=f"count_if({IS_RECORD})",
-                kept=f"count_if({IS_RECORD} AND {is_usable(lines)})",
-            )
-            maps, intake = run_together(
-                self.spark,
-                lambda: store_export_maps(records, self.maps_path, workspace),
-                lambda: self._store_intake(counts),
-            )
-            labelled = translate(clean(records), maps, "clear_value", "label")
-            self.months.create(labelled.select(*_PROVENANCE, *JOB_COLUMNS, *ORIGINALS))
-        return intake
+        """Release the folder's exports that are not yet released, and return the stages that had work to do.
 
-    def derive_features(self, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
-        """Replace every month by its final form, with features and vectors and without clear identifiers."""
+        New values are numbered on from the stored maps, and no released file changes. Unless the run is to end after
+        cleaning, both stages share one write, so that no clear identifier is ever stored with the jobs. With
+        `label_vectors` the release gains `embedding_anon`, which later runs then keep up.
+        """
+        wanted, done = STAGES[: STAGES.index(last_stage) + 1], set()
+        released = {name for name, *_ in self._intake()}
+        if "derive" in wanted and "usr_or" in self._columns():
+            self._derive_stored(encoder, batch_size)
+            done.add("derive")
+        paths = [path for path in list_csv_files(self.spark, exports) if name_of(path) not in released]
+        if paths or not released:
+            self._take_in(paths, encoder if "derive" in wanted else None, batch_size)
+            done.update(wanted[:2])
+        if "derive" in wanted and label_vectors and self.add_label_vectors(encoder, batch_size):
+            done.add("derive")
+        if "document" in wanted and self._document():
+            done.add("document")
+        return [stage for stage in STAGES if stage in done]
+
+    def add_label_vectors(self, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE) -> bool:
+        """Add `embedding_anon`, the vector of a job's labels, to every month. Returns False if it is already there."""
         self.months.recover()
-        stored = self.months.read()
-        if "embedding" in stored.columns:
-            return
-        jobs = with_text(stored, [original(part) for part in TEXT_PARTS])
+        if "embedding_anon" in self._columns():
+            return False
         with Workspace(self.spark) as workspace:
-            vectors = VectorTable.for_jobs(jobs, encoder, workspace, batch_size)
-            final = with_features(vectors.attach_to(jobs, arranged=by_month))
-            self.months.replace_months(final.select(*_PROVENANCE, *RELEASE_COLUMNS))
+            encoded = with_label_vectors(self.months.read(), encoder, workspace, batch_size, arranged=by_month)
+            self.months.replace_sections(encoded.drop("label_text"))
+        return True
 
-    def document(self) -> DataFrame:
-        """Write the dictionary of the stored months."""
-        return write_dictionary(self.months.read(), f"{self.folder}/dictionary.md")
+    def intake(self) -> DataFrame:
+        """Each released export's `file_name`, `ym`, accepted `records` and `kept` jobs."""
+        return small_frame(self.spark, self._intake(), _INTAKE).coalesce(1)
 
     def manifest(self) -> DataFrame:
         """Per month and overall: the exports and records taken in, and the jobs, users and outcomes released."""
-        intake = self.spark.read.parquet(f"{self.folder}/intake").selectExpr("ym", "1 AS files", "records")
+        intake = self.intake().selectExpr("ym", "1 AS files", "records")
         users = aggregate(
             also_overall(self.months.read()),
             ["ym", "usr"],
@@ -115,11 +103,65 @@ class MonthlyRelease:
         )
         return sum_by_month(also_overall(intake).unionByName(users.drop("usr"), allowMissingColumns=True))
 
-    def _store_intake(self, counts: DataFrame) -> DataFrame:
-        intake = write_table(counts, f"{self.folder}/intake")
-        total = aggregate(intake, [], kept="sum(kept)", records="sum(records)", files="count(*)").first()
-        log.info("Kept %d of %d records from %d exports", *total)
-        return intake
+    def _take_in(self, paths: Sequence[str], encoder: Encoder | None, batch_size: int) -> None:
+        """Number the exports' identifiers, then clean and append their jobs; without an encoder, in first-stage form."""
+        columns = self._columns()
+        if encoder is None and "embedding" in columns:
+            raise ValueError(f"The months of {self.folder} are finished, so new exports cannot stop after cleaning")
+        with Workspace(self.spark) as workspace:
+            lines = read_export_files(paths, workspace, JOB_COLUMNS)
+            counts = aggregate(
+                lines,
+                ["file_name", "ym"],
+                records=f"count_if({IS_RECORD})",
+                kept=f"count_if({IS_RECORD} AND {is_usable(lines)})",
+            )
+            extension, intake = run_together(
+                self.spark,
+                lambda: self.maps.extend(accepted_records(lines), workspace, BY_FILE_AND_LINE),
+                counts.collect,
+            )
+            jobs = clean(extension.labelled).select(*_PROVENANCE, *JOB_COLUMNS, *ORIGINALS)
+            if "embedding_anon" in columns:
+                jobs = with_label_vectors(workspace.stage(jobs), encoder, workspace, batch_size)
+            if encoder:
+                texts = with_text(clean(accepted_records(lines)))
+                jobs = _in_final_form(jobs, VectorTable.for_jobs(texts, encoder, workspace, batch_size))
+            self.months.append(jobs, gathered=bool(encoder), intake=self._intake() + sorted(intake))
+        kept, records = (sum(export[name] for export in intake) for name in ("kept", "records"))
+        log.info("Kept %d of %d records from %d exports", kept, records, len(intake))
+
+    def _derive_stored(self, encoder: Encoder, batch_size: int) -> None:
+        stored = self.months.read()
+        with Workspace(self.spark) as workspace:
+            vectors = VectorTable.for_jobs(_with_clear_text(stored), encoder, workspace, batch_size)
+            self.months.replace_sections(_in_final_form(stored, vectors))
+
+    def _document(self) -> bool:
+        """Write the intake counts and the dictionary, unless they describe the months as they are."""
+        marker, state = f"{self.folder}/_documented", json.dumps([len(self._intake()), self._columns()])
+        if self._files.exists(marker) and self._files.read_text(marker) == state:
+            return False
+        run_together(
+            self.spark,
+            lambda: write_table(self.intake(), f"{self.folder}/intake"),
+            lambda: write_dictionary(self.months.read(), f"{self.folder}/dictionary.md"),
+        )
+        self._files.write_text(marker, state)
+        return True
+
+    def _intake(self) -> list[Sequence]:
+        return self.months.properties().get("intake", [])
+
+    def _columns(self) -> list[str]:
+        return self.months.read().columns if self.months.exists() else []
+
+
+def _with_clear_text(jobs: DataFrame) -> DataFrame:
+    return with_text(jobs, [original(part) for part in TEXT_PARTS])
+
 
-    def _marker(self, stage: str) -> str:
-        return f"{self.folder}/_finished/{stage}"
+def _in_final_form(jobs: DataFrame, vectors: VectorTable) -> DataFrame:
+    """First-stage jobs, gathered by month, with features and vectors and without their clear identifiers."""
+    final = with_features(vectors.attach_to(_with_clear_text(jobs), arranged=by_month))
+    return final.select(*_PROVENANCE, *RELEASE_COLUMNS, *{"embedding_anon"}.intersection(jobs.columns))

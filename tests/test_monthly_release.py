@@ -8,7 +8,7 @@ from jobmill.plans.monthly_release import MonthlyRelease
 from jobmill.sources.releases import read_monthly_release
 from jobmill.storage.files import Files
 from tests.comparison import rows_of
-from tests.samples import HEADER, Stop, all_text, csv_line, write_lines
+from tests.samples import HEADER, Stop, all_text, csv_line, data_files, stop, write_lines
 
 EXPORTS = {
     "data_2021_03_01.csv": [csv_line(usr="person-gone", sdt=""), csv_line(usr="person-a"), csv_line(usr="")],
@@ -31,11 +31,12 @@ def test_release_resumes_after_a_stop_between_two_months(spark, tmp_path, monkey
     def sitting() -> MonthlyRelease:
         return MonthlyRelease(spark, str(tmp_path / "release"), str(tmp_path / "private"))
 
+    assert sitting().run(str(tmp_path / "exports"), stand_in_encoder, last_stage="clean") == ["clean"]
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Files, "rename", stop_before_april)
         sitting().run(str(tmp_path / "exports"), stand_in_encoder)
     release = sitting()
-    assert release.run(str(tmp_path / "exports"), stand_in_encoder) == ["derive", "document"]
+    assert release.run(str(tmp_path / "exports"), stand_in_encoder) == ["document"]
     assert release.run(str(tmp_path / "exports"), stand_in_encoder) == []
 
     assert rows_of(release.months.read().selectExpr("ym", "line_no", "usr", "embedding[0]")) == [
@@ -58,6 +59,30 @@ def test_release_resumes_after_a_stop_between_two_months(spark, tmp_path, monkey
     assert rows_of(examples.where("split = 'test'"), "file_month", "usr_no", "watts") == [("21_04", 3, 100)]
 
 
+def test_later_exports_join_a_finished_release(spark, tmp_path, monkeypatch):
+    exports = tmp_path / "exports"
+    release = MonthlyRelease(spark, str(tmp_path / "release"), str(tmp_path / "private"))
+    for name in ("data_2021_03_01.csv", "data_2021_04_01.csv"):
+        write_lines(exports / name, [HEADER, *EXPORTS[name]])
+    release.run(str(exports), stand_in_encoder, label_vectors=True)
+    released = data_files(release.months.path)
+
+    late = [csv_line(usr="person-new"), csv_line(usr="person-gone"), csv_line(usr="")]
+    write_lines(exports / "data_2021_03_02.csv", [HEADER, *late])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(release.months, "append", stop)
+        release.run(str(exports), stand_in_encoder)
+    assert release.run(str(exports), stand_in_encoder) == ["clean", "derive", "document"]
+
+    assert [path.parent.name for path in set(data_files(release.months.path)) ^ set(released)] == ["ym=21_03"]
+    months = read_monthly_release(spark, release.months.path)
+    assert [user for _, user in rows_of(months, "row_id", "usr")] == [f"usr_{number}" for number in (1, 2, 4, 0, 2, 3)]
+    assert rows_of(months.selectExpr("embedding_anon[0]")) == [(len("usr_0,jnam_0,jobenv_req_0"),)] * 6
+    assert rows_of(release.manifest(), "ym", "files", "records", "jobs")[-1] == ("all", 3, 7, 6)
+    assert "6 jobs." in (tmp_path / "release" / "dictionary.md").read_text()
+    assert "person-" not in all_text(tmp_path / "release") + all_text(tmp_path / "private" / "_replaced")
+
+
 def test_private_folder_must_lie_outside_the_release(spark, tmp_path):
     with pytest.raises(ValueError, match="must lie outside"):
         MonthlyRelease(spark, str(tmp_path), str(tmp_path / "private"))
