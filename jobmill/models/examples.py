@@ -1,5 +1,6 @@
-"""Prediction examples from a release with numbered labels: what a model may see, and what it should foresee."""
+"""Prediction examples from a release: what a model may see, and what it should foresee."""
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -25,13 +26,34 @@ ENCODINGS = {"int_anon": "array(jnam_no, usr_no, env_no)", "sb": "embedding", "s
 CLASS_TARGETS = {"exit_state": ("completed", "failed"), "pclass": ("memory-bound", "compute-bound")}
 NUMBER_TARGETS = ("watts", "minutes")
 TARGETS = (*CLASS_TARGETS, *NUMBER_TARGETS)
+HAS_TARGETS = "watts IS NOT NULL AND minutes IS NOT NULL"
 
 IS_TRAIN, IS_TEST = "NOT held_out", "held_out"
 
+log = logging.getLogger(__name__)
 
-def available_encodings(release: DataFrame) -> list[str]:
-    """The encodings that a release allows: its label numbers, and those vectors that it has."""
-    return [name for name, point in ENCODINGS.items() if name == "int_anon" or point in release.columns]
+
+def require_encodings(jobs: DataFrame, encodings: Sequence[str]) -> None:
+    """Refuse an encoding that is unknown, or whose columns the jobs lack."""
+    for name in encodings:
+        if name not in ENCODINGS:
+            raise ValueError(f"Unknown encoding {name!r}; choose among {', '.join(ENCODINGS)}")
+        needed = LABEL_NUMBERS.values() if name == "int_anon" else [ENCODINGS[name]]
+        if lacking := [column for column in needed if column not in jobs.columns]:
+            raise ValueError(f"The encoding {name} needs the column {', '.join(lacking)}")
+
+
+def choose_encodings(release: DataFrame, requested: Sequence[str] | None = None) -> list[str]:
+    """The requested encodings, all of which the release must allow; or else those that it does allow."""
+    require_encodings(release, requested or ())
+    allowed = [name for name, point in ENCODINGS.items() if point in release.columns]
+    if not with_label_numbers(release).where(HAS_NUMBERS).isEmpty() or release.isEmpty():
+        allowed.insert(0, "int_anon")
+    elif "int_anon" in (requested or ()) or not allowed:
+        raise ValueError("The encoding int_anon needs numbered labels")
+    if not requested and len(allowed) < len(ENCODINGS):
+        log.warning("The release does not allow the encodings %s", ", ".join(sorted(ENCODINGS.keys() - allowed)))
+    return list(requested or allowed)
 
 
 def is_filed_in(months: Sequence[str]) -> str:
@@ -46,21 +68,26 @@ def with_label_numbers(jobs: DataFrame) -> DataFrame:
     return with_columns(jobs, **{name: label_number(feature) for name, feature in LABEL_NUMBERS.items()})
 
 
-def as_examples(release: DataFrame, test_months: Sequence[str] = TEST_MONTHS) -> DataFrame:
-    """The release's rows with label numbers, whole `watts` per node, whole `minutes` and `file_month`.
+def with_targets(jobs: DataFrame) -> DataFrame:
+    """Add whole `watts` per node and whole `minutes`; null where they do not exist, as for a job without nodes."""
+    return with_columns(jobs, watts=truncate(per_node("avgpcon")), minutes=whole_minutes())
+
+
+def as_examples(
+    release: DataFrame, test_months: Sequence[str] = TEST_MONTHS, encodings: Sequence[str] = tuple(ENCODINGS)
+) -> DataFrame:
+    """The release's rows with label numbers, targets and `file_month`.
 
-    Rows of the test months are `held_out`, which `split` also says in words. Rows for which one of the numbers does
-    not exist, such as jobs without nodes, are left out.
+    Rows of the test months are `held_out`, which `split` also says in words. Rows that lack a target are left out, and
+    so are those that lack a label number if one of the `encodings` needs it.
     """
     examples = with_columns(
-        with_label_numbers(release),
+        with_targets(with_label_numbers(release)),
         file_month=FILE_MONTH,
         held_out=is_filed_in(test_months),
         split=f"if({is_filed_in(test_months)}, 'test', 'train')",
-        watts=truncate(per_node("avgpcon")),
-        minutes=whole_minutes(),
     )
-    return examples.where(f"{HAS_NUMBERS} AND watts IS NOT NULL AND minutes IS NOT NULL")
+    return examples.where(f"{HAS_NUMBERS} AND {HAS_TARGETS}" if "int_anon" in encodings else HAS_TARGETS)
 
 
 def target_drift(examples: DataFrame) -> DataFrame:

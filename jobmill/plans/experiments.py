@@ -1,27 +1,34 @@
 """The nearest-neighbour baseline, for every input encoding and job outcome."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from jobmill.functions.identifiers import fingerprint
 from jobmill.models.examples import (
     CLASS_TARGETS,
     ENCODINGS,
+    HAS_TARGETS,
     IS_TEST,
     IS_TRAIN,
     NUMBER_TARGETS,
     TARGETS,
     TEST_MONTHS,
     as_examples,
-    available_encodings,
+    choose_encodings,
+    require_encodings,
+    with_targets,
 )
 from jobmill.models.metrics import class_report, error_report
-from jobmill.models.neighbours import PREDICTIONS, NeighbourIndex
+from jobmill.models.neighbours import DEFAULT_NEIGHBOURS, PREDICTIONS, NeighbourIndex
+from jobmill.operators.ordering import number_in_order
+from jobmill.operators.relational import with_columns
 from jobmill.session import run_together
 from jobmill.storage.sinks import write_table
-from jobmill.storage.workspace import checkpoint
+from jobmill.storage.workspace import Workspace, checkpoint
 
 # Reports name each task after the log column from which its target derives.
 TASKS = {"exit_state": "ec", "pclass": "pclass", "watts": "avgpcon", "minutes": "duration"}
@@ -38,18 +45,48 @@ class Baselines:
     scores: DataFrame
 
 
-def run_baselines(release: DataFrame, folder: str, test_months: Sequence[str] = TEST_MONTHS) -> Baselines:
+def run_baselines(
+    release: DataFrame, folder: str, test_months: Sequence[str] = TEST_MONTHS, encodings: Sequence[str] | None = None
+) -> Baselines:
     """Predict the held-out months from the others, and write a report per encoding and task under `folder`.
 
-    One neighbour search per encoding serves all four tasks.
+    An encoding that the release does not allow is refused if it is among `encodings`, and by default skipped with a
+    warning. One neighbour search per encoding serves all four tasks.
     """
-    spark = release.sparkSession
-    examples = as_examples(release, test_months)
+    encodings = choose_encodings(release, encodings)
+    examples = as_examples(release, test_months, encodings)
+    train, test = examples.where(IS_TRAIN), examples.where(IS_TEST)
     train_rows, *searches = run_together(
-        spark,
-        examples.where(IS_TRAIN).count,
-        *(partial(_predictions, examples, encoding) for encoding in available_encodings(release)),
+        release.sparkSession, train.count, *(partial(_predictions, train, test, encoding) for encoding in encodings)
     )
+    return _report(searches, train_rows, folder)
+
+
+def score_dataset(dataset: DataFrame, folder: str) -> Baselines:
+    """Predict a published dataset's test side from its train side by `embedding`, and write a report per task.
+
+    Labels play no part, so neither salt nor maps are needed. Neighbours at equal distance rank by arrival and then by
+    their outcomes. The scores also count the `skipped_rows`, which lack a target.
+    """
+    if "split" not in dataset.columns:
+        raise ValueError("The dataset has no split column")
+    require_encodings(dataset, ["sb"])
+    jobs = with_targets(dataset)
+    is_train, is_test = (f"split = '{side}' AND {HAS_TARGETS}" for side in ("train", "test"))
+    rows, train_rows, test_rows = jobs.selectExpr("count(*)", f"count_if({is_train})", f"count_if({is_test})").first()
+
+    order = ("adt", *TARGETS)
+    place = f"row_number() OVER (PARTITION BY {fingerprint('embedding')} ORDER BY {', '.join(order)})"
+    contenders = with_columns(jobs.where(is_train).select(*order, "embedding"), place=place)
+    with Workspace(dataset.sparkSession) as workspace:
+        contenders = workspace.stage(contenders.where(f"place <= {DEFAULT_NEIGHBOURS}").withColumn("side", F.lit(0)))
+        train = number_in_order(contenders, ["side"], order, "row_id", workspace)
+        results = _report([_predictions(train, jobs.where(is_test), "sb")], train_rows, folder)
+    return replace(results, scores=with_columns(results.scores, skipped_rows=f"{rows - train_rows - test_rows}L"))
+
+
+def _report(searches: Sequence[DataFrame], train_rows: int, folder: str) -> Baselines:
+    spark = searches[0].sparkSession
     predictions = reduce(DataFrame.union, searches)
     reports = {
         "classes": class_report(_outcomes(predictions, CLASS_TARGETS), _EXPERIMENT),
@@ -67,8 +104,8 @@ def run_baselines(release: DataFrame, folder: str, test_months: Sequence[str] =
     return Baselines(classes, errors, accuracies.union(headline(errors, "mae", "mae", "test_rows")))
 
 
-def _predictions(examples: DataFrame, encoding: str) -> DataFrame:
-    predicted = NeighbourIndex(examples.where(IS_TRAIN), ENCODINGS[encoding]).predict(examples.where(IS_TEST))
+def _predictions(train: DataFrame, test: DataFrame, encoding: str) -> DataFrame:
+    predicted = NeighbourIndex(train, ENCODINGS[encoding]).predict(test)
     return checkpoint(predicted.selectExpr(f"'{encoding}' AS encoding", *TARGETS, *PREDICTIONS))
 
 
