@@ -9,18 +9,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.models.encoders import BACKEND_VARIABLE, BACKENDS, MODEL_DIR_VARIABLE, STAND_IN, choose_encoder
-from jobmill.models.examples import TEST_MONTHS
+from jobmill.models.examples import ENCODINGS, TEST_MONTHS
+from jobmill.models.learners import ConvergenceError
 from jobmill.operators.encoding import DEFAULT_BATCH_SIZE
-from jobmill.operators.keyed_labels import LabelCollisionError, new_salt
-from jobmill.plans import intake, reports, updates
-from jobmill.plans.experiments import run_baselines
+from jobmill.operators.keyed_labels import LabelCollisionError, from_numbered_labels, new_salt
+from jobmill.plans import intake, reports, updates, upkeep
+from jobmill.plans.experiments import run_baselines, score_dataset
+from jobmill.plans.label_store import LabelStore
 from jobmill.plans.model_selection import predict_with_selected, select_models
 from jobmill.plans.monthly_release import MonthlyRelease
 from jobmill.plans.publish import RATIO_VARIABLE, SALT_VARIABLE, combine_datasets, publish_dataset
+from jobmill.plans.vector_store import VectorStore
 from jobmill.queries.catalogue import all_queries
-from jobmill.session import build_session
+from jobmill.session import current_session
 from jobmill.sources.dumps import read_dump
 from jobmill.sources.releases import read_monthly_release, read_release
+from jobmill.storage.journalled_table import DEFAULT_FILE_BYTES, JournalledTable
 from jobmill.storage.monthly_table import MonthlyTable
 from jobmill.storage.sinks import write_table
 from jobmill.streaming.feeds import arriving_csv_paths
@@ -35,7 +39,7 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
         spark,
         options.dump,
         options.output,
-        choose_encoder(options.encoder, options.model_dir),
+        choose_encoder(spark, options.encoder, options.model_dir),
         source_format=options.format,
         multiline=options.multiline,
         train_ratio=options.train_ratio,
@@ -78,12 +82,36 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def monthly_release(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Turn a folder of CSV exports into documented Parquet months, resuming after a stop."""
+    """Add a folder's new CSV exports to documented Parquet months, resuming after a stop."""
     release = MonthlyRelease(spark, options.folder, options.private_folder)
-    release.run(options.exports, choose_encoder(options.encoder, options.model_dir), options.batch_size)
+    encoder = choose_encoder(spark, options.encoder, options.model_dir)
+    release.run(options.exports, encoder, options.batch_size, label_vectors=options.label_vectors)
     return release.manifest().orderBy("ym")
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files of a job table, label store or vector store."""
+    return upkeep.compact_store(JournalledTable.at(spark, options.store), options.file_bytes).orderBy("section")
+
+
+def withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take the users that a local file lists out of the stores. Their files move to a folder for you to destroy."""
+    stores = (
+        JournalledTable.at(spark, options.jobs, f"{options.disposal}/jobs"),
+        LabelStore(spark, options.labels, f"{options.disposal}/labels"),
+        VectorStore(spark, options.vectors, f"{options.disposal}/vectors"),
+    )
+    users = Path(options.users_file).read_text(encoding="utf-8").split("\n")
+    return upkeep.withdraw_users(*stores, users=list(filter(None, users))).orderBy("store", "section")
+
+
+def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the jobs on which a monthly release and a published dataset of the same exports differ."""
+    release = MonthlyRelease(spark, options.release, options.private_folder)
+    monthly = from_numbered_labels(release.months.read(), release.maps.read(), _salt(options.salt_file))
+    print(upkeep.reconcile(monthly.drop("unresolved"), read_release(spark, options.dataset), options.folder).totals)
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the workload report of a published dataset."""
     write = reports.report_on_monthly_files if options.monthly_files else reports.report_on_dataset
@@ -97,19 +125,27 @@ def dictionary(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def baselines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score the nearest-neighbour baseline on a monthly release."""
-    results = run_baselines(read_monthly_release(spark, options.release), options.folder, options.test_months)
+    release = read_monthly_release(spark, options.release)
+    results = run_baselines(release, options.folder, options.test_months, options.encodings)
     return results.scores.orderBy("task", "encoding")
 
 
+def score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score the nearest-neighbour baseline on a published dataset's own split."""
+    return score_dataset(read_release(spark, options.dataset), options.folder).scores.orderBy("task")
+
+
 def select(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare outcome models on a monthly release and keep the best."""
-    leaderboard = select_models(read_monthly_release(spark, options.release), options.folder, options.test_months)
+    release = read_monthly_release(spark, options.release)
+    leaderboard = select_models(release, options.folder, options.test_months, options.encodings)
     return leaderboard.where("is_best").orderBy("target", "encoding")
 
 
 def predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Predict the outcomes of labelled jobs with the models that `select` kept."""
-    write_table(predict_with_selected(read_release(spark, options.jobs), options.folder), options.output)
+    jobs = read_release(spark, options.jobs)
+    write_table(predict_with_selected(jobs, options.folder, options.encodings), options.output)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -153,6 +189,10 @@ def _holdout_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--test-months", nargs="+", metavar="YY_MM", default=TEST_MONTHS, help="months to hold out")
 
 
+def _encoding_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--encodings", nargs="+", choices=list(ENCODINGS), help="default: all that are at hand")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jobmill", description="Datasets, reports and predictors from job logs.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -174,13 +214,18 @@ def build_parser() -> argparse.ArgumentParser:
     add(take_in, ["inbox", "folder"]).add_argument("--every", help="keep running at an interval such as '5 minutes'")
     add(store, ["dump", "table"], _dump_options, _salt_options)
     add(merge, ["export", "table", "unmatched"], _salt_options)
-    add(monthly_release, ["exports", "folder", "private_folder"], _encoder_options)
+    releasing = add(monthly_release, ["exports", "folder", "private_folder"], _encoder_options)
+    releasing.add_argument("--label-vectors", action="store_true", help="also store embedding_anon")
+    add(compact, ["store"]).add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="size to aim for")
+    add(withdraw, ["users_file", "jobs", "labels", "vectors", "disposal"])
+    add(reconcile, ["release", "private_folder", "dataset", "folder"], _salt_options)
     reporting = add(report, ["dataset", "folder"])
     reporting.add_argument("--monthly-files", action="store_true", help="take months from the names of YY_MM.parquet")
     add(dictionary, ["dataset", "file"])
-    add(baselines, ["release", "folder"], _holdout_options)
-    add(select, ["release", "folder"], _holdout_options)
-    add(predict, ["jobs", "folder", "output"])
+    add(baselines, ["release", "folder"], _holdout_options, _encoding_options)
+    add(score, ["dataset", "folder"])
+    add(select, ["release", "folder"], _holdout_options, _encoding_options)
+    add(predict, ["jobs", "folder", "output"], _encoding_options)
     querying = add(query, ["name", "data_dir"])
     querying.add_argument("--output", help="store the whole result as Parquet")
     querying.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -194,8 +239,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("jobmill").setLevel(logging.INFO)
     try:
-        summary = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (ValueError, OSError, LabelCollisionError) as error:
+        summary = options.run(current_session(), options)
+    except (ValueError, OSError, LabelCollisionError, ConvergenceError) as error:
         raise SystemExit(f"jobmill: {error}") from error
     if summary is not None:
         summary.show(_SHOWN_ROWS, truncate=40)

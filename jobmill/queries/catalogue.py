@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmill.queries import intake, labels, prediction, publishing, reports, streams, updates, usage, vectors
+from jobmill.queries import intake, labels, prediction, publishing, reports, streams, updates, upkeep, usage, vectors
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (intake, publishing, updates, labels, vectors, reports, usage, prediction, streams)
+TOPICS = (intake, publishing, updates, labels, vectors, reports, usage, prediction, streams, upkeep)
 
 
 def all_queries() -> dict[str, Query]:

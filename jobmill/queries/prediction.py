@@ -9,23 +9,28 @@ from jobmill.models.examples import (
     IS_TEST,
     IS_TRAIN,
     TARGETS,
+    TEST_MONTHS,
     as_examples,
+    is_filed_in,
     target_drift,
     unseen_values,
     with_label_numbers,
 )
 from jobmill.models.learners import Boosted, Forest, Learner, Logistic, Ridge, SupportVectors, fit_and_predict
 from jobmill.models.metrics import class_report, error_report
-from jobmill.models.neighbours import PREDICTIONS, Approximation, NeighbourIndex, mean, retraining_backtest
+from jobmill.models.neighbours import NEARBY, PREDICTIONS, NeighbourIndex, mean, retraining_backtest
+from jobmill.models.support_regression import SupportRegression
+from jobmill.operators.label_maps import ORIGINALS
 from jobmill.plans.experiments import run_baselines
-from jobmill.plans.labels import extend_numbered_maps, label_records, seed_numbered_maps
-from jobmill.plans.model_selection import select_models
+from jobmill.plans.label_store import LabelStore
+from jobmill.plans.model_selection import predict_with_selected, select_models
 from jobmill.queries import sql_fragments as sql
 from jobmill.queries.labels import EXTEND_LABEL_MAPS_SQL
 from jobmill.queries.tables import archive, read_table
 from jobmill.schema import IDENTIFIERS
+from jobmill.session import small_frame
 from jobmill.sources.dumps import conform
-from jobmill.storage.batch_table import BatchTable
+from jobmill.storage.sinks import write_table
 from jobmill.storage.workspace import Workspace
 
 
@@ -135,10 +140,9 @@ def predict_new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark)
     records = conform(read_table(spark, data_dir, "job_delta"), keep=["rec_no"]).select("rec_no", *IDENTIFIERS)
-    maps = BatchTable(spark, workspace / "maps")
-    seed_numbered_maps(maps, read_table(spark, data_dir, "label_map"))
-    extend_numbered_maps(maps, records)
-    submitted = workspace.stage(with_label_numbers(label_records(maps, records, workspace)).distinct())
+    maps = LabelStore(spark, workspace / "maps").create(read_table(spark, data_dir, "label_map"))
+    labelled = maps.extend(records, workspace).labelled.drop(*ORIGINALS)
+    submitted = workspace.stage(with_label_numbers(labelled).distinct())
     index = NeighbourIndex(_examples(spark, data_dir), ENCODINGS["int_anon"])
     predicted, unplaced = index.predict(submitted.where(HAS_NUMBERS)), submitted.where(f"NOT ({HAS_NUMBERS})")
     return predicted.unionByName(unplaced, allowMissingColumns=True).select("rec_no", "jid", *PREDICTIONS)
@@ -177,9 +181,9 @@ KNN_EMBEDDINGS_SQL = f"""
 
 
 def approx_nearest_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five similar training jobs for each held-out job, without visiting all of a large training set."""
+    """Five similar training jobs for each held-out job, from only the cells of training vectors close to it."""
     examples = _examples(spark, data_dir)
-    index = NeighbourIndex(examples.where(IS_TRAIN), "embedding", carry=(), approximation=Approximation())
+    index = NeighbourIndex(examples.where(IS_TRAIN), "embedding", carry=(), reach=NEARBY)
     answered = index.attach(examples.where(IS_TEST), found="neighbours")
     return answered.selectExpr("row_id", "posexplode(found) AS (rank, job)").selectExpr(
         "row_id", "rank + 1 AS place", "job.row_id AS neighbour_id", "sqrt(job.sq_distance) AS distance"
@@ -202,15 +206,7 @@ def baseline_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_baselines(archive(spark, data_dir), Workspace(spark) / "results").scores
 
 
-BASELINE_EXPERIMENTS_SQL = f"""
-    SELECT encoding, task, if(task IN ('ec', 'pclass'), 'accuracy', 'mae') AS metric, score,
-        (SELECT count(*) FROM {sql.TRAIN}) AS train_rows, test_rows
-    FROM (
-        SELECT 'int_anon' AS encoding, {sql.VOTE_SCORES} FROM {sql.neighbour_votes(sql.LABEL_NUMBERS)}
-        UNION ALL SELECT 'sb', {sql.VOTE_SCORES} FROM {sql.neighbour_votes("embedding")}
-        UNION ALL SELECT 'sb_anon', {sql.VOTE_SCORES} FROM {sql.neighbour_votes("embedding_anon")})
-    UNPIVOT (score FOR task IN
-        (exit_accuracy AS ec, pclass_accuracy AS pclass, watts_mae AS avgpcon, minutes_mae AS duration))"""
+BASELINE_EXPERIMENTS_SQL = sql.baseline_scores(sql.EXAMPLES, sql.POINTS)
 
 
 def baseline_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +218,7 @@ def baseline_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 _CLASS_VOTES = " UNION ALL ".join(
     f"""SELECT '{encoding}' AS encoding, unnest(['ec', 'pclass']) AS task, unnest([exit_state, pclass]) AS truth,
         unnest([pred_exit_state, pred_pclass]) AS predicted FROM {sql.neighbour_votes(point)}"""
-    for encoding, point in (("int_anon", sql.LABEL_NUMBERS), ("sb", "embedding"), ("sb_anon", "embedding_anon"))
+    for encoding, point in sql.POINTS.items()
 )
 
 BASELINE_CLASS_REPORTS_SQL = sql.class_report(f"({_CLASS_VOTES})", "encoding, task")
@@ -273,6 +269,27 @@ def boosted_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fitted_on_vectors(spark, data_dir, Boosted(), "minutes")
 
 
+def svr_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's typical minutes, by linear support vector regression on its text vector."""
+    examples = _examples(spark, data_dir)
+    model = SupportRegression().fit(examples.where(IS_TRAIN), "embedding", "minutes")
+    if model is None:
+        return small_frame(spark, [], "row_id bigint, split string, minutes bigint, prediction double")
+    return examples.select("row_id", "split", "minutes", model.prediction("embedding").alias("prediction"))
+
+
 def select_outcome_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare neighbour, linear, forest and boosted models per encoding and outcome, and keep each winner."""
+    """Compare yardsticks and neighbour, linear and tree models per encoding and outcome, and keep each winner."""
     return select_models(archive(spark, data_dir), Workspace(spark) / "selection")
+
+
+def predict_with_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes of the held-out months' jobs as if newly submitted, from the saved winner of each encoding."""
+    workspace, jobs = Workspace(spark), archive(spark, data_dir)
+    if select_models(jobs, workspace / "selection").isEmpty():
+        outcomes = "pred_exit_state string, pred_pclass string, pred_watts double, pred_minutes double"
+        return small_frame(spark, [], f"row_id bigint, encoding string, {outcomes}")
+    submitted = with_label_numbers(jobs).where(is_filed_in(TEST_MONTHS)).where(HAS_NUMBERS)
+    features = submitted.select("row_id", "usr", "jnam", "jobenv_req", "embedding", "embedding_anon")
+    predictions = write_table(predict_with_selected(features, workspace / "selection"), workspace / "predictions")
+    return predictions.select("row_id", "encoding", *PREDICTIONS)

@@ -1,10 +1,16 @@
 """Publishing a dataset from one dump, or month by month from CSV exports, and splitting it by time."""
 
+from bisect import bisect_right
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.models.encoders import stand_in_encoder
+from jobmill.models.examples import ENCODINGS
 from jobmill.operators.changes import users_across_runs
+from jobmill.operators.relational import with_columns
 from jobmill.operators.splits import DEFAULT_TRAIN_RATIO, NoJobsError, find_cuts, with_temporal_split
+from jobmill.plans.experiments import run_baselines, score_dataset
 from jobmill.plans.monthly_release import MonthlyRelease
 from jobmill.plans.publish import combine_datasets, publish_dataset
 from jobmill.plans.reports import report_on_dataset
@@ -12,7 +18,8 @@ from jobmill.queries import sql_fragments as sql
 from jobmill.queries.labels import SEQUENTIAL_LABEL_MAPS_SQL
 from jobmill.queries.tables import EXAMPLE_SALT, archive, cleaned, export_folder, table_path
 from jobmill.session import run_together, small_frame
-from jobmill.sources.releases import with_written_order, write_in_arrival_order
+from jobmill.sources.releases import read_monthly_release, with_written_order, write_in_arrival_order
+from jobmill.storage.files import Files, in_parallel
 from jobmill.storage.workspace import Workspace
 
 
@@ -21,19 +28,12 @@ def _publish(spark: SparkSession, source: str, output: str, train_ratio: float,
     return publish_dataset(spark, source, output, stand_in_encoder, **options).dataset
 
 
-def _published_sql(kept: str, ratio: float) -> str:
-    return f"""
-        WITH jobs AS (SELECT *, {sql.stand_in_vector(sql.text())} AS embedding FROM {sql.with_features(kept)})
-        SELECT {sql.RELEASE_LIST}, if(adt <= {sql.threshold("jobs", ratio)}, 'train', 'test') AS split
-        FROM {sql.labelled("jobs")}"""
-
-
 def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dump: cleaned, with features, salted labels, text vectors and an 80% split, in arrival order."""
     return _publish(spark, table_path(data_dir, "job_dump"), Workspace(spark) / "dataset", 0.8)
 
 
-GENERATE_DATASET_SQL = _published_sql(sql.KEPT_DUMP, 0.8)
+GENERATE_DATASET_SQL = sql.published(sql.KEPT_DUMP, 0.8)
 
 
 def generate_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def generate_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, export_folder(data_dir, workspace), workspace / "dataset", 0.8, source_format="csv")
 
 
-GENERATE_DATASET_CSV_SQL = _published_sql(sql.kept(sql.DUMP_RECORDS), 0.8)
+GENERATE_DATASET_CSV_SQL = sql.published(sql.kept(sql.DUMP_RECORDS), 0.8)
 
 
 def generate_dataset_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def generate_dataset_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, table_path(data_dir, "job_delta"), Workspace(spark) / "dataset", 0.9)
 
 
-GENERATE_DATASET_TYPED_SQL = _published_sql(sql.KEPT_DELTA, 0.9)
+GENERATE_DATASET_TYPED_SQL = sql.published(sql.KEPT_DELTA, 0.9)
 
 
 def publish_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def monthly_clean_anonymize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months after the release's first stage: cleaned, with numbered labels beside the clear identifiers."""
     workspace = Workspace(spark)
     release = _monthly_release(workspace)
-    release.clean_and_label(export_folder(data_dir, workspace))
+    release.run(export_folder(data_dir, workspace), stand_in_encoder, last_stage="clean")
     return release.months.read()
 
 
@@ -106,8 +106,9 @@ MONTHLY_CLEAN_ANONYMIZE_SQL = f"""
 def monthly_derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months after the release's second stage: with features and vectors, and without clear identifiers."""
     workspace = Workspace(spark)
-    release = _monthly_release(workspace)
-    release.run(export_folder(data_dir, workspace), stand_in_encoder, last_stage="derive")
+    release, exports = _monthly_release(workspace), export_folder(data_dir, workspace)
+    for stage in ("clean", "derive"):
+        release.run(exports, stand_in_encoder, last_stage=stage)
     return release.months.read()
 
 
@@ -139,6 +140,61 @@ MONTHLY_RELEASE_SQL = f"""
     GROUP BY ym"""
 
 
+# The exports before each of these names come in an earlier delivery than the others.
+_DELIVERY_ENDS = ("data_2023_06", "data_2024_04")
+_DELIVERY = " + ".join(["1", *(f"(file_name >= '{end}')::INTEGER" for end in _DELIVERY_ENDS)])
+
+
+def extend_monthly_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly release after its exports came in three deliveries, each released before the next arrived."""
+    workspace, files = Workspace(spark), Files(spark)
+    release, inbox = _monthly_release(workspace), workspace / "inbox"
+    files.make_folder(inbox)
+    exports = files.entries(export_folder(data_dir, workspace))
+    for _, delivery in groupby(exports, key=lambda export: bisect_right(_DELIVERY_ENDS, export.name)):
+        in_parallel(lambda export: files.rename(export.path, f"{inbox}/{export.name}"), delivery)
+        release.run(inbox, stand_in_encoder)
+    return with_columns(release.months.read(), delivery=_DELIVERY)
+
+
+EXTEND_MONTHLY_RELEASE_SQL = f"SELECT *, {_DELIVERY} AS delivery FROM ({MONTHLY_DERIVE_FEATURES_SQL})"
+
+
+def monthly_release_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the monthly release with vectors of its labels too, and score the baseline on it in all three encodings."""
+    workspace = Workspace(spark)
+    release = _monthly_release(workspace)
+    release.run(export_folder(data_dir, workspace), stand_in_encoder, label_vectors=True)
+    months = read_monthly_release(spark, release.months.path)
+    return run_baselines(months, workspace / "results", encodings=list(ENCODINGS)).scores
+
+
+MONTHLY_RELEASE_BASELINES_SQL = f"""
+    WITH months AS (
+        SELECT * REPLACE (ym AS file_name), row_number() OVER (ORDER BY derived.file_name, line_no) AS row_id,
+            {sql.stand_in_vector(sql.text())} AS embedding_anon
+        FROM ({MONTHLY_DERIVE_FEATURES_SQL}) AS derived),
+    usable AS MATERIALIZED {sql.examples("months")}
+    {sql.baseline_scores("usable", sql.POINTS)}"""
+
+
+def score_published_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dump, and score the nearest-neighbour baseline on the published files' own split."""
+    workspace = Workspace(spark)
+    dataset = _publish(spark, table_path(data_dir, "job_dump"), workspace / "dataset", 0.8)
+    return score_dataset(dataset, workspace / "results").scores.drop("encoding")
+
+
+SCORE_PUBLISHED_SPLIT_SQL = f"""
+    WITH dataset AS MATERIALIZED (
+        SELECT *, split AS file_month, {sql.WATTS} AS watts, {sql.MINUTES} AS minutes FROM ({GENERATE_DATASET_SQL})),
+    usable AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY adt, exit_state, pclass, watts, minutes) AS row_id
+        FROM dataset WHERE watts IS NOT NULL AND minutes IS NOT NULL)
+    SELECT * EXCLUDE (encoding), (SELECT count(*) FROM dataset) - train_rows - test_rows AS skipped_rows
+    FROM ({sql.baseline_scores("usable", {"sb": "embedding"})})"""
+
+
 def sort_release_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive in arrival order, so that readers can skip by time, and give each row's written place."""
     stored = write_in_arrival_order(archive(spark, data_dir), Workspace(spark) / "release")
@@ -172,11 +228,13 @@ SPLIT_THRESHOLDS_SQL = f"""
 
 
 def approx_split_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An arrival within a thousandth of the 80% cut, with its exact train rows, usually from a single scan."""
-    try:
-        cuts = find_cuts(cleaned(spark, data_dir), [DEFAULT_TRAIN_RATIO], tolerance=0.001)
-    except NoJobsError:
-        cuts = []
+    """An arrival within a thousandth of the 80% cut, with its exact train rows. The dump is cleaned once."""
+    with Workspace(spark) as workspace:
+        arrivals = workspace.stage(cleaned(spark, data_dir).select("adt"))
+        try:
+            cuts = find_cuts(arrivals, [DEFAULT_TRAIN_RATIO], tolerance=0.001)
+        except NoJobsError:
+            cuts = []
     rows = [(cut.threshold, cut.train_rows, cut.total_rows) for cut in cuts]
     return small_frame(spark, rows, "threshold string, train_rows bigint, total_rows bigint")
 

@@ -8,6 +8,7 @@ JOB_LIST = ", ".join(JOB_COLUMNS)
 RELEASE_LIST = ", ".join(RELEASE_COLUMNS)
 MONTH = "regexp_replace(adt[3:7], '-', '_')"
 PLAUSIBLE = " AND ".join(f"{power} / nnuma > 10 AND {power} / nnuma < 300" for power in POWER_SERIES)
+WATTS = "try_cast(trunc(avgpcon / nnuma) AS BIGINT)"
 MINUTES = "try_cast(trunc(duration / 60) AS BIGINT)"
 NODE_BUCKETS = """(VALUES (1, '[1, 10)', 0, 10), (2, '[10, 100)', 10, 100), (3, '[100, 1K)', 100, 1000),
     (4, '[1k, 10K)', 1000, 10000), (5, '[10K, 100K)', 10000, 100000), (6, '[100K, 1M)', 100000, 200000)
@@ -90,6 +91,13 @@ def threshold(jobs: str, ratio: float) -> str:
         QUALIFY row_number() OVER (ORDER BY adt) = ceil(count(*) OVER () * {ratio}::DOUBLE))"""
 
 
+def published(kept_jobs: str, ratio: float) -> str:
+    return f"""
+        WITH jobs AS (SELECT *, {stand_in_vector(text())} AS embedding FROM {with_features(kept_jobs)})
+        SELECT {RELEASE_LIST}, if(adt <= {threshold("jobs", ratio)}, 'train', 'test') AS split
+        FROM {labelled("jobs")}"""
+
+
 def workload_counts(jobs: str) -> str:
     return f"""
         WITH every AS MATERIALIZED (SELECT *, {MONTH} AS ym, {MINUTES} AS minutes FROM {jobs}),
@@ -108,6 +116,33 @@ def workload_counts(jobs: str) -> str:
         WHERE bucket IS NOT NULL GROUP BY ALL"""
 
 
+def examples(release: str) -> str:
+    return f"""(
+        FROM (
+            SELECT *,
+                file_name[1:5] AS file_month,
+                if(file_month SIMILAR TO '23_0[6-9]|23_1[0-2]|24_0[1-4]', 'test', 'train') AS split,
+                {NUMBERS_OF_LABELS},
+                {WATTS} AS watts,
+                {MINUTES} AS minutes
+            FROM {release})
+        WHERE COLUMNS(['jnam_no', 'usr_no', 'env_no', 'watts', 'minutes']) IS NOT NULL)"""
+
+
+def baseline_scores(examples: str, points: dict[str, str]) -> str:
+    """The headline score of the neighbours' vote for each task, and for each encoding among `points`."""
+    votes = " UNION ALL ".join(
+        f"SELECT '{encoding}' AS encoding, {VOTE_SCORES} FROM {neighbour_votes(point, examples=examples)}"
+        for encoding, point in points.items()
+    )
+    return f"""
+        SELECT encoding, task, if(task IN ('ec', 'pclass'), 'accuracy', 'mae') AS metric, score,
+            (SELECT count(*) FROM {examples} WHERE split = 'train') AS train_rows, test_rows
+        FROM ({votes})
+        UNPIVOT (score FOR task IN
+            (exit_accuracy AS ec, pclass_accuracy AS pclass, watts_mae AS avgpcon, minutes_mae AS duration))"""
+
+
 def neighbour_votes(point: str, visible: str = "known.split = 'train'", examples: str | None = None) -> str:
     """The test examples with what their five nearest visible examples say, by comparing with all of those."""
     votes = ", ".join(
@@ -193,19 +228,11 @@ NUMBERS_OF_LABELS = """
     try_cast(string_split(jnam, '_')[-1] AS BIGINT) AS jnam_no,
     try_cast(string_split(usr, '_')[-1] AS BIGINT) AS usr_no,
     try_cast(string_split(jobenv_req, '_')[-1] AS BIGINT) AS env_no"""
-EXAMPLES = f"""(
-    FROM (
-        SELECT *,
-            file_name[1:5] AS file_month,
-            if(file_month SIMILAR TO '23_0[6-9]|23_1[0-2]|24_0[1-4]', 'test', 'train') AS split,
-            {NUMBERS_OF_LABELS},
-            try_cast(trunc(avgpcon / nnuma) AS BIGINT) AS watts,
-            {MINUTES} AS minutes
-        FROM job_archive)
-    WHERE COLUMNS(['jnam_no', 'usr_no', 'env_no', 'watts', 'minutes']) IS NOT NULL)"""
+EXAMPLES = examples("job_archive")
 TRAIN = f"(FROM {EXAMPLES} WHERE split = 'train')"
 TEST = f"(FROM {EXAMPLES} WHERE split = 'test')"
 LABEL_NUMBERS = "[jnam_no, usr_no, env_no]"
+POINTS = {"int_anon": LABEL_NUMBERS, "sb": "embedding", "sb_anon": "embedding_anon"}
 VOTE_SCORES = """count(*) AS test_rows,
     avg((exit_state = pred_exit_state)::INTEGER) AS exit_accuracy,
     avg((pclass = pred_pclass)::INTEGER) AS pclass_accuracy,

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-RECOMMENDED_SETTINGS = {
-    # Adaptive execution splits the hot keys of joins.
+# Adaptive execution splits the hot keys of joins, and the hot months of writes.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+RECOMMENDED_SETTINGS = SKEW_SETTINGS | {
     # Checkpoints take little room, and go once nothing refers to them.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -36,6 +39,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def current_session() -> SparkSession:
+    """The active session with the settings against skew, or else a new one with all recommended settings."""
+    if SparkSession.getActiveSession() is None:
+        return build_session()
+    return SparkSession.builder.config(map=SKEW_SETTINGS).getOrCreate()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int = 8) -> list:
     """Submit independent Spark actions side by side and return their results in order.
 
