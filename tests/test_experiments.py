@@ -3,16 +3,17 @@
 import numpy as np
 import pytest
 
-from jobmill.models.examples import TARGETS, as_examples
+from jobmill.models.candidates import Neighbours
+from jobmill.models.examples import CLASS_TARGETS, TARGETS, as_examples
 from jobmill.models.learners import Boosted, Forest, Logistic, Ridge
 from jobmill.models.metrics import class_report, error_report
-from jobmill.plans.experiments import run_baselines
-from jobmill.plans.model_selection import Neighbours, predict_with_selected, select_models
+from jobmill.plans.experiments import run_baselines, score_dataset
+from jobmill.plans.model_selection import predict_with_selected, select_models
+from jobmill.queries import prediction
 from jobmill.queries import sql_fragments as sql
-from jobmill.queries.prediction import select_outcome_models
 from jobmill.session import small_frame
-from tests.comparison import rows_of, run_sql, values_of
-from tests.samples import released_jobs
+from tests.comparison import rows_of, run_sql
+from tests.samples import padded, released_jobs
 
 
 def job_of(user: int, month: str) -> dict:
@@ -69,6 +70,18 @@ def test_baselines_write_a_report_per_encoding_and_task(release, tmp_path):
     }
 
 
+def test_encodings_follow_what_a_release_holds(spark, release, tmp_path):
+    with pytest.raises(ValueError, match="sb_anon needs the column embedding_anon"):
+        run_baselines(release, str(tmp_path), encodings=["sb_anon"])
+    salted = {"usr": "usr_9f3a", "embedding": padded(1)}
+    migrated = spark.createDataFrame(released_jobs(salted, salted | {"file_name": "23_06.parquet"}))
+    assert set(rows_of(run_baselines(migrated, str(tmp_path)).scores, "encoding", "test_rows")) == {("sb", 1)}
+    with pytest.raises(ValueError, match="needs numbered labels"):
+        run_baselines(migrated, str(tmp_path), encodings=["int_anon"])
+    with pytest.raises(ValueError, match="no split column"):
+        score_dataset(migrated, str(tmp_path))
+
+
 def test_fitting_family_wins_and_predicts_from_its_saved_form(release, tmp_path):
     leaderboard = select_models(
         release,
@@ -91,22 +104,42 @@ def test_fitting_family_wins_and_predicts_from_its_saved_form(release, tmp_path)
     assert guesses == [pytest.approx(truth, abs=1e-3) for truth in truths]
     with pytest.raises(Exception, match="lacks the values of encoding int_anon"):
         predict_with_selected(submitted.replace("usr_2", "usr_9f3a"), str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="needs the column jnam"):
+        predict_with_selected(submitted.drop("jnam"), str(tmp_path))
     with pytest.raises(FileExistsError):
         select_models(release, str(tmp_path))
+    (tmp_path / "models" / "int_anon" / "watts").rename(tmp_path / "mislaid")
+    for folder in (tmp_path, tmp_path / "absent"):
+        with pytest.raises(FileNotFoundError):
+            predict_with_selected(submitted, str(folder))
 
 
-def test_one_training_month_allows_no_comparison(release, tmp_path):
-    assert values_of(select_models(release.where("file_name <> '21_03.parquet'"), str(tmp_path)), "target") == []
+def test_one_training_month_leaves_the_constant_unopposed(release, tmp_path):
+    leaderboard = select_models(release.where("file_name <> '21_03.parquet'"), str(tmp_path))
+    assert rows_of(leaderboard, "family", "is_best") == [("constant", True)] * 4
+    predicted = predict_with_selected(release.limit(1), str(tmp_path))
+    assert rows_of(predicted, "pred_exit_state", "pred_minutes", "model_minutes") == [("completed", 36, "constant()")]
 
 
-def test_selected_models_beat_a_constant_on_held_out_months(spark, data_dir):
-    board = select_outcome_models(spark, data_dir).toArrow().to_pandas()
-    assert (board.groupby(["encoding", "target"]).is_best.sum() == 1).all() and board.is_best.sum() == 12
-    assert (board.groupby(["encoding", "target"]).family.nunique() == 4).all()
-    assert (board.test_score.notna() == board.is_best).all()
-
+def test_selected_models_hold_up_against_the_yardsticks(spark, data_dir, monkeypatch):
+    boards = []
+    monkeypatch.setattr(prediction, "select_models", lambda *given: boards.append(select_models(*given)) or boards[0])
+    predicted = prediction.predict_with_selected_models(spark, data_dir).toArrow().to_pandas()
     train, test = (run_sql(f"FROM {side}", data_dir).to_pandas() for side in (sql.TRAIN, sql.TEST))
-    scores = board[board.is_best & (board.encoding == "sb")].set_index("target").test_score
-    assert scores["pclass"] > np.mean(test.pclass == train.pclass.mode()[0])
-    for target in ("watts", "minutes"):
-        assert scores[target] < np.mean(abs(test[target] - train[target].mean()))
+
+    ratios = {}
+    for (encoding, target), lines in boards[0].toArrow().to_pandas().groupby(["encoding", "target"]):
+        (winner,) = lines[lines.is_best].itertuples()
+        assert lines.family.nunique() == 6 and lines.test_score.count() == 1
+        rivals = lines[lines.family.isin(["constant", "peruser"] if encoding == "int_anon" else ["constant"])]
+        jobs = test.merge(predicted[predicted.encoding == encoding], on="row_id")
+        truth, guess = jobs[target], jobs[f"pred_{target}"]
+        if target in CLASS_TARGETS:
+            assert winner.validation_score >= rivals.validation_score.max()
+            assert winner.test_score == pytest.approx(np.mean(truth == guess))
+            ratios[encoding, target] = np.mean(truth != guess) / np.mean(truth != train[target].mode()[0])
+        else:
+            assert winner.validation_score <= rivals.validation_score.min()
+            assert winner.test_score == pytest.approx(np.mean(abs(truth - guess)))
+            ratios[encoding, target] = winner.test_score / np.mean(abs(truth - train[target].median()))
+    assert len(ratios) == 12 and np.mean(list(ratios.values())) <= 0.95 and max(ratios.values()) <= 1.02
