@@ -64,4 +64,5 @@ class ChatTemplate:
     @cached_property
     def _marker_starts(self) -> re.Pattern:
         """The first character of a marker, with any backslashes that part it from the rest."""
-        return re.compile("|".join(rf"{re.escape(marker[0])}\\*+(?={re.escape(marker[1:])})" for marker in self.markers))
+        starts = (rf"{re.escape(marker[0])}\\*+(?={re.escape(marker[1:])})" for marker in self.markers)
+        return re.compile("|".join(starts))

@@ -29,7 +29,9 @@ from jobmill.operators.relational import aggregate, lookup, with_columns
 from jobmill.storage.workspace import Workspace
 
 _TURNS_AT_ONCE = 512
-_DECODED = pa.struct({"role": pa.string(), "text": pa.string(), "loss_text": pa.string(), "formatted_chars": pa.int64()})
+_DECODED = pa.struct(
+    {"role": pa.string(), "text": pa.string(), "loss_text": pa.string(), "formatted_chars": pa.int64()}
+)
 _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),

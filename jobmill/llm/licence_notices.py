@@ -121,6 +121,6 @@ LOOKALIKES = (
 )
 
 # An n-gram made only of these words is no feature.
-FUNCTION_WORDS = tuple(
-    "a an and any are as at be by can for from in into is it may more no of on one or that the this to was with you".split()
-)
+FUNCTION_WORDS = (
+    "a an and any are as at be by can for from in into is it may more no of on one or that the this to was with you"
+).split()

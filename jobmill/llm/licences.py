@@ -65,7 +65,8 @@ class LicenceModel:
 def fit_licence_model(documents: DataFrame, workspace: Workspace, training: Training = Training()) -> LicenceModel:
     """Train on the notices, against the ordinary prose of documents `(doc_id, text)`, of which there may be none."""
     classes = [UNKNOWN, *training.notices]
-    texts = [(label, text) for label, own in enumerate([training.lookalikes, *training.notices.values()]) for text in own]
+    texts_by_class = [training.lookalikes, *training.notices.values()]
+    texts = [(label, text) for label, own in enumerate(texts_by_class) for text in own]
     seeds = _with_words(literal_rows(documents.sparkSession, texts, "label int, paragraph string"))
     seed_grams = _with_grams(seeds).select("label", "grams").collect()
     seed_grams = [(label, [gram for gram in grams if _is_feature(gram)]) for label, grams in seed_grams]
@@ -79,7 +80,9 @@ def fit_licence_model(documents: DataFrame, workspace: Workspace, training: Trai
     vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     examples = vectoriser.transform(workspace.stage(_with_grams(examples).drop("words").repartition(1)))
 
-    learner = LogisticRegression(family="multinomial", regParam=training.regularisation, standardization=False, tol=1e-4)
+    learner = LogisticRegression(
+        family="multinomial", regParam=training.regularisation, standardization=False, tol=1e-4, maxIter=1000
+    )
     fitted = learner.fit(examples.where("NOT calibrates"))
     if fitted.summary.totalIterations >= learner.getMaxIter():
         raise RuntimeError("The licence classifier did not converge; raise its regularisation")
@@ -194,15 +197,16 @@ def _ordinary_paragraphs(documents: DataFrame, count: int) -> DataFrame:
     """At most `count` paragraphs, out of about as many documents, with their `words` and a random `lot`."""
     documents = documents.select("doc_id", "text")
     paragraphs = _paragraphs(documents.where(uniform("doc_id") * documents.count() < count))
-    ordinary = paragraphs.withColumn("lot", F.xxhash64("doc_id", "text_key", "paragraph_no")).orderBy("lot").limit(count)
-    return _with_words(ordinary.where(~F.col("paragraph").rlike(_LEGAL_WORDING)))
+    drawn = paragraphs.withColumn("lot", F.xxhash64("doc_id", "text_key", "paragraph_no")).orderBy("lot").limit(count)
+    return _with_words(drawn.where(~F.col("paragraph").rlike(_LEGAL_WORDING)))
 
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:
     """The temperature, and the bias towards "unknown", with the least log loss on rows `(label, margins)`."""
     grid = held_out.withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
     grid = grid.withColumn("bias", F.explode(F.lit(list(_UNKNOWN_BIASES))))
-    grid = with_columns(grid, margins="transform(margins, (margin, class) -> margin / temperature + if(class = 0, bias, 0))")
+    adjusted = "transform(margins, (margin, class) -> margin / temperature + if(class = 0, bias, 0))"
+    grid = with_columns(grid, margins=adjusted)
     loss = "sum(ln(aggregate(margins, 0D, (total, margin) -> total + exp(margin))) - margins[label])"
     best = aggregate(grid, ["temperature", "bias"], loss=loss).orderBy("loss", "temperature", "bias").first()
     return best.temperature, best.bias

@@ -6,6 +6,8 @@
 3. A binary tree over the shards splits the quotas: each left half draws its blocks without replacement from its
    parent's. Shards so get equally many blocks, mixed as a full shuffle of all blocks would mix them.
 4. Each shard takes a range of its own from each source's permuted blocks, and shuffles what it got.
+
+A source may hold any share of the rows. The list of sources, like their weights, must fit one task.
 """
 
 from collections.abc import Sequence
@@ -62,7 +64,10 @@ class Mix:
         return with_columns(rows, taken="coalesce(taken, 0)", shards="coalesce(shards, array())")
 
     def apply(self, documents: DataFrame) -> DataFrame:
-        """`shard`, `shuffle_key` and the whole `document` as a struct, for each draw from the planned documents."""
+        """`shard`, `shuffle_key` and the whole `document` as a struct, for each draw from the planned documents.
+
+        Where rows repeat an id, text and source, any one of them stands for all.
+        """
         keys = ["doc_id", "text_key", "source"]
         repeats = aggregate(self.sizes, keys, rows="count(*)").where("rows > 1").select("doc_id", "text_key")
         rows = documents.select("doc_id", "text", "source", F.struct("*").alias("whole"))

@@ -122,7 +122,7 @@ class _Search:
         self._compare(leaves, passive="node != ball")
 
     def refine(self) -> bool:
-        """One neighbours-of-neighbours join around the balls whose edges changed. Says whether another is worthwhile."""
+        """One neighbours-of-neighbours join around the balls whose edges changed. Says whether to run another."""
         ends = "inline(array((node, other_ball AS bucket), (other AS node, ball AS bucket)))"
         invitations = self.graph.selectExpr("round", ends)
         changed = invitations.where(F.col("round") == self.round).select("bucket").distinct()

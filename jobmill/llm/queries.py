@@ -41,7 +41,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, its group, and the recall that the audit measured."""
     found = find_near_duplicates(read_table(spark, data_dir, "embeddings"), Workspace(spark))
-    return found.vectors.select("vec_id", "n_links", "component_id", "kept", F.lit(found.recall).alias("audited_recall"))
+    return found.vectors.drop("node", "ball").withColumn("audited_recall", F.lit(found.recall))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, under the law that shards hold near-equal bytes."""
     placed = assign_shards(read_table(spark, data_dir, "documents"), SHARDS, Workspace(spark))
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,10 +101,11 @@ def sanitise(documents: DataFrame, workspace: Workspace, policy: Policy = Policy
 
 def _disclosures(texts: DataFrame, contexts: DataFrame, workspace: Workspace, policy: Policy) -> DataFrame:
     """`(entity, term, pmi, ic)` for the terms and generalisations above the threshold."""
-    entities = aggregate(contexts, ["entity"], with_entity="count(*)", texts="count(DISTINCT text_key)")
+    different_texts = "count(DISTINCT text_key)"
+    entities = aggregate(contexts, ["entity"], with_entity="count(*)", texts=different_texts)
     recurring = lookup(contexts, entities.where(F.col("texts") >= policy.min_texts).drop("texts"), ["entity"], "inner")
     together = with_columns(recurring, term="explode(array_union(nearby.term, nearby.broader))")
-    pairs = aggregate(together, ["entity", "with_entity", "term"], with_both="count(*)", texts="count(DISTINCT text_key)")
+    pairs = aggregate(together, ["entity", "with_entity", "term"], with_both="count(*)", texts=different_texts)
     pairs = workspace.stage(pairs.where(F.col("texts") >= policy.min_texts))
 
     wanted_bytes = pairs.selectExpr(f"sum(octet_length(term) + {NARROW_ROW_BYTES})").first()[0] or 0

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmill.functions.identifiers import quoted
 from jobmill.llm.support.frames import literal_rows, running_totals
 from jobmill.operators.relational import aggregate
 from jobmill.storage.sinks import write_table
@@ -42,7 +43,7 @@ def assign_shards(documents: DataFrame, shards: int, workspace: Workspace, page_
 def with_shards(documents: DataFrame, shards: int, workspace: Workspace) -> DataFrame:
     """All rows and columns, with `shard` and `slot` as in `assign_shards` in place of any columns of those names."""
     documents = documents.drop("shard", "slot")
-    others = F.to_json(F.struct(*(documents[f"`{name}`"] for name in documents.columns if name != "text")))
+    others = F.to_json(F.struct(*(quoted(name) for name in documents.columns if name != "text")))
     tag = F.struct(F.xxhash64("text").alias("text"), F.xxhash64(others).alias("others")).alias("tag")
     placed = _placed(documents.select("doc_id", "text", tag), shards, workspace, PAGE_ROWS)
     versions = documents.select(tag, F.struct("*").alias("row")).dropDuplicates(["tag"])

@@ -46,5 +46,6 @@ def _sliced(rows: DataFrame, key: str, slice_rows: int, workspace: Workspace, pa
 
 
 def _gathered(paired: DataFrame, columns: list[str], key: str) -> DataFrame:
-    tiled = paired.selectExpr(*columns, "least(_slice, _partner) AS low_slice", "greatest(_slice, _partner) AS high_slice")
+    tiled = with_columns(paired, low_slice="least(_slice, _partner)", high_slice="greatest(_slice, _partner)")
+    tiled = tiled.select(*columns, "low_slice", "high_slice")
     return tiled.repartition(*TILE).sortWithinPartitions(*TILE, key)

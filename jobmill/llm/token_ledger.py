@@ -38,7 +38,8 @@ def count_tokens(documents: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataF
             keys = {name: batch[name] for name in ("doc_id", "source", "lang")}
             for tokenizer, tokens in zip(shared.value, token_counts(batch["text"], shared.value)):
                 version = pa.repeat(tokenizer.version, len(batch))
-                yield pa.record_batch(keys | {"tokenizer": version, "documents": np.ones_like(tokens), "tokens": tokens})
+                counts = {"tokenizer": version, "documents": np.ones_like(tokens), "tokens": tokens}
+                yield pa.record_batch(keys | counts)
 
     texts = documents.select(F.col("doc_id").cast("long"), "source", "lang", text_or_empty().alias("text"))
     return texts.mapInArrow(count, ENTRIES)

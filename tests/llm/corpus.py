@@ -10,7 +10,7 @@ from jobmill.session import small_frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for columns of their own.
-CLASHING = ("text_key", "size", "row", "score", "fingerprint", "shard", "tag", "term", "node", "tokens", "whole", "fact")
+CLASHING = "text_key size row score fingerprint shard tag term node tokens whole fact document source_key".split()
 
 _SYLLABLES = ("ka", "lo", "mi", "nu", "pe", "ra", "si", "tö", "vu", "ze", "bré", "dan", "fel", "gor", "hin", "jus")
 VOCABULARY = ["".join(parts) for length in (1, 2, 3) for parts in product(_SYLLABLES, repeat=length)]

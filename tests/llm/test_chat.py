@@ -72,7 +72,8 @@ def test_segments_equal_a_recursive_walk(trees, tokenizer):
         token_ids, loss_mask = TEMPLATE.encode(tokenizer, *turn)
         start = lengths[tree_id]
         lengths[tree_id] += len(token_ids)
-        expected[tree_id, start] = token_ids, [len(visible) + place for place in range(len(token_ids))], loss_mask, visible
+        position_ids = [len(visible) + place for place in range(len(token_ids))]
+        expected[tree_id, start] = token_ids, position_ids, loss_mask, visible
         for child, (_, grandchildren) in children.items():
             walk(tree_id, child, grandchildren, [*visible, *range(start, start + len(token_ids))])
 

@@ -27,7 +27,8 @@ UNSEEN = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(number, prose(number, 20)) for number in range(300)] + [(None, "a"), (300, None), (301, "All rights reserved.")]
+    rows = [(number, prose(number, 20)) for number in range(300)]
+    rows += [(None, "a"), (300, None), (301, "All rights reserved.")]
     with Workspace(spark) as workspace:
         return fit_licence_model(documents(spark, rows), workspace)
 
@@ -52,13 +53,14 @@ def test_odd_documents_get_a_row_each(spark, model):
     rows = [(1, None), (2, ""), (3, f"{prose(2, 60_000)} {wrapped}"), (4, both), (4, both), (None, NOTICES["BSD"][0])]
     scanned = scan_licences(documents(spark, rows), model)
     assert not runs_python(scanned)
-    families = [(None, ["BSD"]), (1, []), (2, []), (3, ["LGPL"]), (4, ["MIT", "proprietary"]), (4, ["MIT", "proprietary"])]
+    families = [(None, ["BSD"]), (1, []), (2, []), (3, ["LGPL"]), *[(4, ["MIT", "proprietary"])] * 2]
     assert rows_of(scanned, "doc_id", "families") == families
 
 
 def test_a_prediction_without_the_wording_is_not_confirmed(spark, model):
     scrambled = documents(spark, [(1, "Intro.\n" + " ".join(reversed(" ".join(NOTICES["Apache"]).split())))])
-    assert rows_of(classify_paragraphs(scrambled, model), "paragraph_no", "family", "confirmed") == [(1, "Apache", False)]
+    paragraphs = classify_paragraphs(scrambled, model)
+    assert rows_of(paragraphs, "paragraph_no", "family", "confirmed") == [(1, "Apache", False)]
     assert rows_of(scan_licences(scrambled, model), "licence", "unconfirmed") == [("unknown", 1)]
 
 
@@ -66,4 +68,5 @@ def test_own_notices_can_be_learnt_without_documents(spark, workspace):
     training = Training(notices={"house": ["Shared under the house rules of the example club."]}, variants=8)
     own = fit_licence_model(documents(spark, []), workspace, training)
     assert scan_licences(documents(spark, []), own).isEmpty()
-    assert list(licences_of(spark, own, ["shared under the house rules of the example club", "a house"]).values()) == ["house", "unknown"]
+    expected = {"shared under the house rules of the example club": "house", "a house": "unknown"}
+    assert licences_of(spark, own, expected) == expected

@@ -46,7 +46,8 @@ def test_draws_follow_the_hypergeometric_law(spark, population, marked, draws):
     seen = Counter(values_of(spark.range(4000).select(hypergeometric(*arguments, F.col("id")).alias("k")), "k"))
     gap = 0
     for count in range(draws + 1):
-        gap += seen[count] / 4000 - comb(marked, count) * comb(population - marked, draws - count) / comb(population, draws)
+        ways = comb(marked, count) * comb(population - marked, draws - count)
+        gap += seen[count] / 4000 - ways / comb(population, draws)
         assert abs(gap) < 0.03
 
 

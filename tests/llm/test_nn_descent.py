@@ -31,7 +31,8 @@ def test_crowded_groups_equal_brute_force(spark, workspace):
 
     links = true_links(vectors)
     smallest = components(range(len(vectors)), np.argwhere(links).tolist())
-    assert rows_of(found.vectors, *RESULT) == [(row, links[row].sum(), root, row == root) for row, root in smallest.items()]
+    expected = [(row, links[row].sum(), root, row == root) for row, root in smallest.items()]
+    assert rows_of(found.vectors, *RESULT) == expected
     assert found.links.count() < 90 * 89
 
 

@@ -27,7 +27,8 @@ def classifier(spark):
     rows += [(500, None), (501, ""), (None, junk(1)), (502, junk(2)), (503, junk(3)), rows[1]]
     labels += [(500, 1), (501, 1), (None, 1), (502, None), (503, 0), (503, 1), (1, 1), (999, 0)]
     with Workspace(spark) as workspace:
-        return fit_classifier(documents(spark, rows), table(spark, labels, LABELS), workspace, Training(max_examples=300))
+        labels = table(spark, labels, LABELS)
+        return fit_classifier(documents(spark, rows), labels, workspace, Training(max_examples=300))
 
 
 def test_unseen_texts_are_told_apart_at_any_length(spark, classifier):

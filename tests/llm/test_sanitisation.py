@@ -64,10 +64,12 @@ def test_revealing_terms_are_generalised_or_removed(spark, workspace):
     assert texts[70] == texts[None] == "quixotic [IP]"
     assert texts.items() >= {*others, (80, ""), (81, "")}
     spans = next(row.spans for row in found if row.doc_id == 0)
-    assert [span[:3] for span in spans] == [("removed", 0, 11), ("generalised", 29, 34), ("generalised", 39, 43), ("email", 44, 59)]
+    assert [span.kind for span in spans] == ["removed", "generalised", "generalised", "email"]
+    assert [(span.start, span.end) for span in spans] == [(0, 11), (29, 34), (39, 43), (44, 59)]
 
     bits = pytest.approx(math.log2(len(rows) / 4))
-    assert rows_of(result.disclosures, "term", "pmi", "ic") == [(term, bits, bits) for term in ("90210", "gout", "xyl*", "xylophonist")]
+    risky = ("90210", "gout", "xyl*", "xylophonist")
+    assert rows_of(result.disclosures, "term", "pmi", "ic") == [(term, bits, bits) for term in risky]
 
 
 def test_no_documents_give_no_rows(spark, workspace):
@@ -75,4 +77,5 @@ def test_no_documents_give_no_rows(spark, workspace):
 
 
 def test_texts_without_words_pass_through(spark, workspace):
-    assert rows_of(sanitise(documents(spark, [(1, None), (2, "?")]), workspace).documents) == [(1, [], ""), (2, [], "?")]
+    result = sanitise(documents(spark, [(1, None), (2, "?")]), workspace)
+    assert rows_of(result.documents) == [(1, [], ""), (2, [], "?")]

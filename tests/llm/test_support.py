@@ -42,7 +42,8 @@ def test_slices_keep_every_row_whole():
 
 def test_runs_are_joined_across_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1], [], [1, 2, 3], [3])]
-    runs = [batch["key"][a:b].to_pylist() for batch, bounds in whole_runs(batches, ["key"]) for a, b in pairwise(bounds)]
+    recut = whole_runs(batches, ["key"])
+    runs = [batch["key"][start:stop].to_pylist() for batch, bounds in recut for start, stop in pairwise(bounds)]
     assert runs == [[1, 1, 1], [2], [3, 3]]
 
 

@@ -42,7 +42,8 @@ def test_deltas_lead_to_the_totals_of_a_recount(spark, workspace, tokenizers):
     def counted(rows):
         return count_tokens(documents(spark, rows), tokenizers)
 
-    staying = [(1, prose(1, 20_000), "en", "web"), (2, None, None, None), (3, "", "en", "web"), (None, "<|endoftext|>", "en", None)]
+    staying = [(1, prose(1, 20_000), "en", "web"), (2, None, None, None), (3, "", "en", "web")]
+    staying.append((None, "<|endoftext|>", "en", None))
     leaving = [(4, "gone", "de", "books"), (4, "gone", "de", "books")]
     drafts, finals = [(5, "a draft", "fr", "web")], [(5, "the final wording", "en", "news")]
     ledger = TokenLedger(spark, workspace / "ledger")
