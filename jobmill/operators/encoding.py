@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from jobmill.functions.identifiers import job_text
-from jobmill.operators.relational import aggregate, can_broadcast, lookup, sized_for_join, with_columns, with_columns_once
+from jobmill.operators.relational import (
+    aggregate,
+    can_broadcast,
+    lookup,
+    sized_for_join,
+    with_columns,
+    with_columns_once,
+)
 from jobmill.schema import TEXT_PARTS, VECTOR_SIZE
 from jobmill.storage.workspace import Workspace
 
@@ -47,9 +54,9 @@ def encode(texts: DataFrame, encoder: Encoder, workspace: Workspace, batch_size:
 
     texts = workspace.stage(texts)
     count, cores = texts.count(), workspace.spark.sparkContext.defaultParallelism
-    spread = texts.repartition(max(1, min(cores, count // FEWEST_TEXTS_PER_TASK), math.ceil(count / MOST_TEXTS_PER_TASK)))
+    tasks = max(1, min(cores, count // FEWEST_TEXTS_PER_TASK), math.ceil(count / MOST_TEXTS_PER_TASK))
     encoded = StructType([*texts.schema, StructField("embedding", ArrayType(FloatType()))])
-    return spread.mapInArrow(encode_batches, encoded)
+    return texts.repartition(tasks).mapInArrow(encode_batches, encoded)
 
 
 def _in_batches_of(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,11 @@ from jobmill.operators.relational import aggregate, lookup, with_columns
 from jobmill.storage.workspace import Workspace
 
 _JOB = ("jid", "adt")
-_COUNTS = {"monthly_rows": "sum(_monthly)", "single_rows": "sum(_single)", "matched_rows": "sum(least(_monthly, _single))"}
+_COUNTS = {
+    "monthly_rows": "sum(_monthly)",
+    "single_rows": "sum(_single)",
+    "matched_rows": "sum(least(_monthly, _single))",
+}
 
 
 @dataclass(frozen=True)
@@ -36,13 +40,14 @@ def compare_releases(monthly: DataFrame, single: DataFrame, workspace: Workspace
     sides = {"_monthly": "count_if(_is_monthly)", "_single": "count_if(NOT _is_monthly)"}
     versions = workspace.stage(aggregate(rows, list(map(quoted, shared)), **sides))
 
-    jobs = workspace.stage(aggregate(versions, _JOB, **_COUNTS).where("matched_rows < greatest(monthly_rows, single_rows)"))
+    jobs = aggregate(versions, _JOB, **_COUNTS)
+    jobs = workspace.stage(jobs.where("matched_rows < greatest(monthly_rows, single_rows)"))
     on_both_sides = lookup(versions, jobs.where("least(monthly_rows, single_rows) > 0"), _JOB, "left_semi")
     texts = ", ".join(f"string({quoted(name)})" for name in shared)
     cells = on_both_sides.selectExpr(*_JOB, *sides, f"posexplode(array({texts})) AS (place, value)")
-    one_sided = aggregate(cells, [*_JOB, "place", "value"], fewer="least(sum(_monthly), sum(_single))").where("fewer = 0")
+    cells = aggregate(cells, [*_JOB, "place", "value"], one_sided="least(sum(_monthly), sum(_single)) = 0")
     names = f"transform(sort_array(collect_set(place)), n -> array({', '.join(map(text_literal, shared))})[n])"
-    changed = aggregate(one_sided, _JOB, changed_columns=f"array_join({names}, ',')")
+    changed = aggregate(cells.where("one_sided"), _JOB, changed_columns=f"array_join({names}, ',')")
 
     monthly_rows, single_rows, matched = aggregate(versions, [], **_COUNTS).fillna(0).first()
     extra_columns = ([name for name in side.columns if name not in shared] for side in (monthly, single))

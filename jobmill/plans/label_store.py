@@ -45,7 +45,9 @@ class LabelStore:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def extend(self, records: DataFrame, workspace: Workspace, order: Mapping[str, str] = BY_RECORD_NUMBER) -> Extension:
+    def extend(
+        self, records: DataFrame, workspace: Workspace, order: Mapping[str, str] = BY_RECORD_NUMBER
+    ) -> Extension:
         """Give the next free numbers, by first appearance, to the identifiers that the store lacks, null included.
 
         The store is scanned once, for the entries that the records need. Older maps may have several labels for null,

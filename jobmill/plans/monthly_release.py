@@ -104,7 +104,7 @@ class MonthlyRelease:
         return sum_by_month(also_overall(intake).unionByName(users.drop("usr"), allowMissingColumns=True))
 
     def _take_in(self, paths: Sequence[str], encoder: Encoder | None, batch_size: int) -> None:
-        """Number the exports' identifiers, then clean and append their jobs; without an encoder, in first-stage form."""
+        """Number the exports' identifiers, and append their usable jobs; without an encoder, in first-stage form."""
         columns = self._columns()
         if encoder is None and "embedding" in columns:
             raise ValueError(f"The months of {self.folder} are finished, so new exports cannot stop after cleaning")

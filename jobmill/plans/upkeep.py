@@ -71,7 +71,7 @@ def withdraw_users(jobs: JournalledTable, labels: LabelStore, vectors: VectorSto
 
     log.warning("Destroy %s to finish the withdrawal", ", ".join(table.shelf for table in stores.values()))
     counts = before.join(row_counts("rows_after"), ["store", "section"], "left").fillna(0)
-    return counts.selectExpr("store", "section", "rows_before", "rows_before - rows_after AS rows_removed", "rows_after")
+    return counts.selectExpr(*before.columns, "rows_before - rows_after AS rows_removed", "rows_after")
 
 
 @dataclass(frozen=True)

@@ -116,7 +116,7 @@ class JournalledTable:
             self._commit(self._gathered(staying.unionByName(changes)), retired=parts)
 
     def remove(self, keys: DataFrame) -> None:
-        """Take out the rows that equal a staged row of `keys` in its columns, rewriting only the files that hold one."""
+        """Take out the rows that match a staged row of `keys` in its columns, rewriting only their files."""
         self.recover()
         keys = sized_for_join(keys, keys.count() * _KEY_BYTES)
         if parts := self._parts_holding(keys):

@@ -53,7 +53,7 @@ def test_new_jobs_are_stored_once(spark, tmp_path, killed_then_rerun, merges):
 
 def test_a_streamed_version_is_stored_once(spark, tmp_path, killed_then_rerun):
     schema = spark.read.parquet(write_parquet(tmp_path / "inbox" / "a.parquet", export_records({"rec_no": 7}))).schema
-    latest, records = LatestJobs(spark, str(tmp_path / "latest")), arriving_parquet(spark, str(tmp_path / "inbox"), schema)
+    latest, records = LatestJobs(spark, f"{tmp_path}/latest"), arriving_parquet(spark, f"{tmp_path}/inbox", schema)
     killed_then_rerun(lambda: latest.start(records, SALT).awaitTermination(), latest.table.path)
     assert rows_of(latest.table.read(), "rec_no", "versions") == [(7, 1)]
 
@@ -61,7 +61,7 @@ def test_a_streamed_version_is_stored_once(spark, tmp_path, killed_then_rerun):
 @pytest.mark.parametrize("streams", [False, True])
 def test_a_text_is_stored_once(spark, tmp_path, killed_then_rerun, streams):
     jobs = spark.read.parquet(write_parquet(tmp_path / "inbox" / "a.parquet", raw_jobs({})))
-    store, raw = VectorStore(spark, str(tmp_path / "store")), arriving_parquet(spark, str(tmp_path / "inbox"), jobs.schema)
+    store, raw = VectorStore(spark, f"{tmp_path}/store"), arriving_parquet(spark, f"{tmp_path}/inbox", jobs.schema)
     if streams:
         killed_then_rerun(lambda: encode_arriving_texts(raw, store, stand_in_encoder).awaitTermination(), store.path)
     else:

@@ -101,7 +101,8 @@ def test_stored_maps_label_only_what_they_know(spark, jobs):
 
 def test_records_get_one_label_for_null(spark, jobs, workspace):
     maps = numbered_maps(spark, {"usr_0": "ann", "usr_1": None, "usr_2": None})
-    records = spark.createDataFrame(export_records({"rec_no": 1, "usr": None}, {"rec_no": 2}, {"rec_no": 3, "usr": "Ann"}))
+    arrivals = ({"rec_no": number, "usr": user} for number, user in enumerate([None, "ann", "Ann"]))
+    records = spark.createDataFrame(export_records(*arrivals))
     labelled = LabelStore(spark, workspace / "maps").create(maps).extend(records, workspace).labelled
     assert rows_of(labelled, "usr", "usr_or") == [("usr_0", "ann"), ("usr_1", None), ("usr_3", "Ann")]
 

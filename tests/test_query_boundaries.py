@@ -76,13 +76,15 @@ def test_time_limit_use(run):
 
 
 def test_roofline_grid(run):
-    counted = [{"perf2": 4800.0, "pclass": "compute-bound"}, {"perf2": 9599.0, "usr": "usr_1"}, {"perf2": 599.0, "nnuma": 4}]
+    counted = [{"perf2": 4800.0, "pclass": "compute-bound"}, {"perf2": 9599.0, "usr": "usr_1"}]
+    counted.append({"perf2": 599.0, "nnuma": 4})
     left_out = [{"perf2": 0.0}, {"perf4": 0.0}, {"nnuma": 0}, {"idle_time_ave": 700.0}]
     assert run(usage.roofline_grid, *counted, *left_out) == [(-1, -3, 1, 0, 1), (3, 3, 2, 1, 2)]
 
 
 def test_power_filter_losses(run):
-    jobs = [{"nnuma": 0, "avgpcon": math.nan}, {"maxpcon": math.inf, "minpcon": 0.0}, {"minpcon": 10.0, "maxpcon": 300.0}]
+    jobs = [{"nnuma": 0, "avgpcon": math.nan}, {"maxpcon": math.inf, "minpcon": 0.0}]
+    jobs += [{"minpcon": 10.0, "maxpcon": 300.0}]
     jobs += [{"maxpcon": 300.0, "exit_state": "failed"}, {"minpcon": 10.01, "adt": APRIL}]
     assert run(reports.power_filter_losses, *jobs) == [
         ("21_03", "no_nodes", 1, 0, 0.25),
@@ -102,7 +104,8 @@ def test_power_distribution(run):
 
 
 def test_short_jobs_of_monthly_files(run):
-    jobs = [{"duration": 3599.9}, {"duration": 3600.0, "ec": 2}, {"duration": math.nan}, {"duration": -1.0}, {"nnuma": 0}]
+    jobs = [{"duration": seconds} for seconds in (3599.9, math.nan, -1.0)]
+    jobs += [{"duration": 3600.0, "ec": 2}, {"nnuma": 0}]
     assert run(reports.monthly_files_report, *jobs) == [(month, 5, 4, 2, 3, 1, 0, 4) for month in ("21/03", "all")]
 
 

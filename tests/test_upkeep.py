@@ -69,7 +69,8 @@ def test_streams_carry_on_across_compactions(spark, data_dir):
             SELECT 'jobs' AS store, {sql.MONTH} AS section, jid AS value FROM {sql.KEPT_DUMP}
             UNION ALL SELECT 'labels', feature, clear_value FROM label_map
             UNION ALL SELECT 'labels', feature, clear_value FROM ({EXTEND_LABEL_MAPS_SQL})
-            UNION ALL SELECT 'vectors', 'all', embed_text FROM (FROM text_vectors UNION ALL {STREAM_ENCODE_NEW_TEXTS_SQL}))
+            UNION ALL SELECT 'vectors', 'all', embed_text FROM text_vectors
+            UNION ALL SELECT 'vectors', 'all', embed_text FROM ({STREAM_ENCODE_NEW_TEXTS_SQL}))
         GROUP BY ALL"""
     assert_same_rows(found.drop_columns(["files_before", "files_after"]), run_sql(expected, data_dir))
     totals = found.to_pandas().groupby("store").sum()
@@ -83,10 +84,12 @@ def test_withdrawal_takes_what_only_the_user_needed(spark, workspace, tmp_path,
     values = {"usr_0": "Leaver,x", "usr_1": "leaver,x", "jid_1": "leaver-7", "jnam_0": "common", "jnam_1": "leaver-job"}
     entries = [(label, label.split("_")[0], value) for label, value in (values | {"jnam_2": "unused"}).items()]
     texts = ["leaver,x", "leaver,x,common", "leaver,xy", "Leaver,x,common"]
+    maps = small_frame(spark, entries, "label string, feature string, clear_value string")
+    encoded = spark.createDataFrame(pa.table({"embed_text": texts, "embedding": [padded()] * 4}))
     stores = jobs, labels, vectors = (
         JournalledTable(spark, f"{tmp_path}/jobs", "file_name").create(spark.createDataFrame(release)),
-        LabelStore(spark, f"{tmp_path}/maps").create(small_frame(spark, entries, "label string, feature string, clear_value string")),
-        VectorStore(spark, f"{tmp_path}/vectors").create(spark.createDataFrame(pa.table({"embed_text": texts, "embedding": [padded()] * 4}))),
+        LabelStore(spark, f"{tmp_path}/maps").create(maps),
+        VectorStore(spark, f"{tmp_path}/vectors").create(encoded),
     )
     untouched = data_files(f"{jobs.path}/file_name=21_04.parquet")
 
