@@ -44,7 +44,7 @@ class Policy:
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     window_words: int = 20
     prefix_characters: int = 3
     taxonomy: Mapping[str, str] = field(default_factory=dict)
