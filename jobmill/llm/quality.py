@@ -35,9 +35,9 @@ _NEWTON_STEPS = 100
 class Training:
     """Bounds on what is learnt from, and so on what reaches the driver.
 
-    At most `max_examples` labelled rows are used, chosen by a hash of their id. Half of them give the dictionaries up
-    to `pieces_per_example` pieces each, and the other half calibrate the score. Small dictionaries learn a style
-    rather than particular passages.
+    At most `max_examples` labelled rows are used, chosen by a hash of their id. Half of each class give its
+    dictionary up to `pieces_per_example` pieces each, and the others calibrate the score. Small dictionaries learn a
+    style rather than particular passages.
     """
 
     max_examples: int = 20_000
@@ -94,7 +94,8 @@ def fit_classifier(
     chosen = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     texts = documents.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
     examples = workspace.stage(texts.select(text_key().alias("key"), F.col("good").cast("boolean"), "text"))
-    calibrates = F.pmod("key", 2) == 1
+    middles = dict(aggregate(examples, ["good"], middle="percentile_approx(key, 0.5)").collect())
+    calibrates = F.col("key") > F.when(F.col("good"), middles.get(True, 0)).otherwise(middles.get(False, 0))
 
     @F.arrow_udf("array<binary>")
     def some_pieces(batch: pa.Array) -> pa.Array:
