@@ -11,7 +11,7 @@ from jobmill.operators.relational import lookup, sized_for_join
 from jobmill.storage.workspace import Workspace
 
 # What a row of a few numbers takes in a broadcast hash table.
-NARROW_ROW_BYTES = 96
+NARROW_ROW_BYTES = 160
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
