@@ -29,6 +29,7 @@ PRIOR_BYTES = 100
 _LEVEL = 3
 _SEGMENT_BYTES, _MATCH_BYTES = 32, 6
 _NEWTON_STEPS = 100
+_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -120,20 +121,22 @@ def fit_classifier(
 
 
 def platt_scaling(values: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of the likeliest logistic curve. Platt's softened targets keep both finite."""
-    targets = np.where(positive, 1 - 1 / (positive.sum() + 2), 1 / ((~positive).sum() + 2))
+    """Slope and intercept of the likeliest logistic curve. A weak penalty keeps both finite.
+
+    Softened targets would do that too, but let blatant junk, far from the boundary, flatten the curve.
+    """
     centre, scale = values.mean(), max(values.std(), 1e-6)
     design = np.column_stack([(values - centre) / scale, np.ones(len(values))])
     weights = np.zeros(2)
 
     def loss(candidate: np.ndarray) -> float:
         margins = design @ candidate
-        return np.sum(np.logaddexp(0, margins) - targets * margins)
+        return np.sum(np.logaddexp(0, margins) - positive * margins) + _PENALTY * candidate @ candidate / 2
 
     for _ in range(_NEWTON_STEPS):
         chances = np.exp(-np.logaddexp(0, -design @ weights))
-        gradient = design.T @ (chances - targets)
-        step = np.linalg.solve((design.T * chances * (1 - chances)) @ design + 1e-6 * np.eye(2), gradient)
+        gradient = design.T @ (chances - positive) + _PENALTY * weights
+        step = np.linalg.solve((design.T * chances * (1 - chances)) @ design + _PENALTY * np.eye(2), gradient)
         if gradient @ step < 1e-9:
             return float(weights[0] / scale), float(weights[1] - weights[0] * centre / scale)
         while loss(weights - step) > loss(weights):
