@@ -6,7 +6,10 @@ from functools import cached_property
 from itertools import compress
 from typing import NamedTuple
 
-from jobmill.llm.support.tokenizer import Tokenizer
+import numpy as np
+import pyarrow as pa
+
+from jobmill.llm.support.tokenizer import Tokenizer, token_counts
 
 
 class DecodedTurn(NamedTuple):
@@ -54,6 +57,11 @@ class ChatTemplate:
         trained = role in self.trained_roles
         return [*head, *body, turn_end], [False] * len(head) + [trained] * len(body) + [trained and self.train_on_end]
 
+    def lengths(self, tokenizer: Tokenizer, roles: pa.Array, texts: pa.Array) -> np.ndarray:
+        """How many tokens `encode` gives each of many turns."""
+        escaped = (pa.array(map(self.escape, column.to_pylist()), pa.string()) for column in (roles, texts))
+        return len(self.markers) + sum(token_counts(column, [tokenizer])[0] for column in escaped)
+
     def decode(self, tokenizer: Tokenizer, token_ids: list[int], loss_mask: list[bool]) -> DecodedTurn:
         """Read a turn back from its formatted text, as any reader without the token ids would."""
         formatted = tokenizer.encoding.decode(token_ids)

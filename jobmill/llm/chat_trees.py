@@ -6,7 +6,8 @@ that its ancestors take up, and their position ids are those that they have in e
 
 No tree is ever gathered in one place, since a system prompt may head most of a corpus. Instead each node belongs to
 the smallest conversation through it. The nodes of one owner form a branch, an unbroken stretch of the sequence, and
-sorting the branches by where they fork off gives the depth-first order.
+sorting the branches by where they fork off gives the depth-first order. All this works on digests and token counts;
+the texts join in only at the end.
 """
 
 import hashlib
@@ -15,20 +16,24 @@ from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
 from jobmill.llm.chat_template import ChatTemplate
-from jobmill.llm.support.batches import broadcast_model, text_slices
+from jobmill.llm.support.batches import SLICE_BYTES, broadcast_model, text_slices
 from jobmill.llm.support.frames import running_totals
 from jobmill.llm.support.tokenizer import Tokenizer
 from jobmill.operators.relational import aggregate, lookup, with_columns
 from jobmill.storage.workspace import Workspace
 
 _TURNS_AT_ONCE = 512
+# Tied turns sort by so much of their text, and beyond that by its digest.
+_TIE_CHARACTERS = 24
 _DECODED = pa.struct(
     {"role": pa.string(), "text": pa.string(), "loss_text": pa.string(), "formatted_chars": pa.int64()}
 )
@@ -49,8 +54,9 @@ _DIGESTS = pa.schema(
 class ChatTrees:
     """Formatted conversations. Intervals are `(start, end)` offsets in a tree's sequence, the end excluded.
 
-    - `segments` has a row per node: `tree_id`, `start`, `branch_start`, `token_ids`, `position_ids`, `loss_mask` and
-      the intervals of its `ancestors`. A tree's sequence is its segments by `start`.
+    - `segments` has a row per node: `tree_id`, `start`, `token_ids`, `position_ids`, `loss_mask`, the intervals of its
+      `ancestors`, its `branch_start` and `owner`, and the number of `conversations` through it, by which its loss may
+      be weighed. A tree's sequence is its segments by `start`.
     - `paths` has a row per conversation: `conv_id`, `tree_id` and the `intervals` that spell it out.
     """
 
@@ -68,10 +74,12 @@ class ChatTrees:
             turns = ([part.values.to_numpy(False).tolist() for part in turn] for turn in zip(token_ids, loss_masks))
             return pa.array([template.decode(tokenizer.value, *turn) for turn in turns], _DECODED)
 
-        turns = self.segments.select("tree_id", "branch_start", "start", decode("token_ids", "loss_mask").alias("turn"))
+        turns = self.segments.withColumn("turn", decode("token_ids", "loss_mask"))
         legs = self.paths.selectExpr("conv_id", "tree_id", "inline(intervals) AS (branch_start, end)")
-        on_path = lookup(legs, turns, ["tree_id", "branch_start"], "inner").where("start < end")
-        return on_path.select("conv_id", "tree_id", "start", "turn.*")
+        borrowed = lookup(legs, turns.where("conversations > 1"), ["tree_id", "branch_start"], "inner")
+        borrowed = borrowed.where("start < end AND NOT owner <=> conv_id")
+        columns = ("tree_id", "start", "turn.*")
+        return borrowed.select("conv_id", *columns).union(turns.select("owner", *columns))
 
 
 def format_conversations(
@@ -84,9 +92,10 @@ def format_conversations(
     Other columns are ignored, and no rows give no trees.
     """
     shared = broadcast_model(conversations.sparkSession, tokenizer)
-    steps = workspace.stage(_with_nodes(conversations))
-    nodes = aggregate(steps, ["node", "depth", "role", "text"], owner="min(conv_id)")
-    nodes = workspace.stage(_tokenised(nodes, template, shared))
+    turns = _as_turns(conversations)
+    steps = workspace.stage(_steps(turns, template, shared))
+    nodes = aggregate(steps, ["node", "depth", "wording", "tokens"], owner="min(conv_id)", conversations="count(*)")
+    nodes = workspace.stage(nodes)
 
     # A leg is the part of a conversation that lies on one branch.
     visits = lookup(steps.select("conv_id", "node"), nodes.select("node", "depth", "owner", "tokens"), ["node"])
@@ -105,7 +114,8 @@ def format_conversations(
     placed = lookup(legs, branches.selectExpr("owner", "tree_id", "sum_before AS start"), ["owner"])
     intervals = "sort_array(collect_list(struct(start, start + tokens AS end)))"
     paths = workspace.stage(aggregate(placed, ["conv_id", "tree_id"], intervals=intervals))
-    return ChatTrees(workspace.stage(_segments(nodes, paths)), paths, template, shared)
+    segments = workspace.stage(_with_tokens(_places(nodes, paths), turns, template, shared))
+    return ChatTrees(_with_position_ids(segments), paths, template, shared)
 
 
 def transcript_digests(trees: ChatTrees) -> DataFrame:
@@ -136,38 +146,58 @@ def transcript_digests(trees: ChatTrees) -> DataFrame:
     return in_order.mapInArrow(digest_all, from_arrow_schema(_DIGESTS))
 
 
-def _with_nodes(conversations: DataFrame) -> DataFrame:
-    """Each turn with its `depth` and its `node`, a 120-bit digest of the conversation up to and including it."""
+def _as_turns(conversations: DataFrame) -> DataFrame:
+    """Rows without null roles or texts, with a 128-bit digest of both as their `wording`."""
     turns = conversations.selectExpr(
         "bigint(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    turns = with_columns(turns, depth="row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)")
-    turns = with_columns(turns, digest="sha2(concat_ws(':', depth, length(role), role, text), 256)")
+    return with_columns(turns, wording="unhex(left(sha2(concat_ws(':', length(role), role, text), 256), 32))")
+
+
+def _steps(turns: DataFrame, template: ChatTemplate, tokenizer: Broadcast) -> DataFrame:
+    """Each turn's `tokens`, its `depth` and its `node`, a 120-bit digest of the conversation up to and including it."""
+
+    @F.arrow_udf("long")
+    def token_count(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"role": roles, "text": texts})], 4 * SLICE_BYTES)
+        return pa.array(np.concatenate([template.lengths(tokenizer.value, *some.columns) for some in slices]))
+
+    counted = turns.withColumns({"tokens": token_count("role", "text"), "text": F.left("text", F.lit(_TIE_CHARACTERS))})
+    order = "PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text, wording"
+    steps = with_columns(counted, depth=f"row_number() OVER ({order})")
+    steps = with_columns(steps, digest="sha2(concat(hex(wording), depth), 256)")
     so_far = "OVER (PARTITION BY conv_id ORDER BY depth ROWS UNBOUNDED PRECEDING)"
     high, low = (f"bit_xor(bigint(conv(substr(digest, {first}, 15), 16, 10))) {so_far}" for first in (1, 16))
-    return turns.selectExpr("conv_id", "depth", "role", "text", f"struct({high} AS high, {low} AS low) AS node")
+    return steps.selectExpr("conv_id", "depth", "wording", "tokens", f"struct({high} AS high, {low} AS low) AS node")
 
 
-def _tokenised(nodes: DataFrame, template: ChatTemplate, tokenizer: Broadcast) -> DataFrame:
+def _places(nodes: DataFrame, paths: DataFrame) -> DataFrame:
+    """Place each node on its owner's path, whose last interval is the node's branch."""
+    owned = lookup(nodes, paths.withColumnRenamed("conv_id", "owner"), ["owner"])
+    before = "transform(intervals, leg -> struct(leg.start AS start, least(leg.end, start) AS end))"
+    placed = with_columns(owned, branch_start="element_at(intervals, -1).start")
+    placed = with_columns(placed, start="branch_start + sum(tokens) OVER (PARTITION BY owner ORDER BY depth) - tokens")
+    placed = with_columns(placed, ancestors=f"filter({before}, leg -> leg.start < leg.end)")
+    return placed.select("tree_id", "start", "ancestors", "branch_start", "owner", "conversations", "wording")
+
+
+def _with_tokens(places: DataFrame, turns: DataFrame, template: ChatTemplate, tokenizer: Broadcast) -> DataFrame:
+    """Encode the text of each placed node. This is the only shuffle of the texts."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            turns = zip(batch["role"].to_pylist(), batch["text"].to_pylist())
-            token_ids, loss_masks = zip(*(template.encode(tokenizer.value, *turn) for turn in turns))
+            spoken = zip(batch["role"].to_pylist(), batch["text"].to_pylist())
+            token_ids, loss_masks = zip(*(template.encode(tokenizer.value, *turn) for turn in spoken))
             encoded = batch.drop_columns(["role", "text"])
             encoded = encoded.append_column("token_ids", pa.array(token_ids, pa.list_(pa.int32())))
             yield encoded.append_column("loss_mask", pa.array(loss_masks, pa.list_(pa.bool_())))
 
-    schema = "node struct<high long, low long>, depth int, owner long, token_ids array<int>, loss_mask array<boolean>"
-    return nodes.mapInArrow(encode, schema).withColumn("tokens", F.size("token_ids"))
+    texts = turns.selectExpr("struct(conv_id AS owner, wording) AS said", "role", "text").dropDuplicates(["said"])
+    worded = with_columns(places, said="struct(owner, wording)").join(texts.hint("merge"), "said")
+    added = StructType.fromDDL("token_ids array<int>, loss_mask array<boolean>")
+    return worded.drop("said", "wording").mapInArrow(encode, StructType([*places.drop("wording").schema, *added]))
 
 
-def _segments(nodes: DataFrame, paths: DataFrame) -> DataFrame:
-    """Place each node on its owner's path, whose last interval is the node's branch."""
-    owned = lookup(nodes, paths.withColumnRenamed("conv_id", "owner"), ["owner"])
-    before = "transform(intervals, leg -> struct(leg.start AS start, least(leg.end, start) AS end))"
-    placed = with_columns(owned, branch_start="element_at(intervals, -1).start")
-    placed = with_columns(placed, start="branch_start + sum(tokens) OVER (PARTITION BY owner ORDER BY depth) - tokens")
-    placed = with_columns(placed, ancestors=f"filter({before}, leg -> leg.start < leg.end)")
-    placed = with_columns(placed, position="int(aggregate(ancestors, 0L, (sum, leg) -> sum + leg.end - leg.start))")
-    placed = with_columns(placed, position_ids="sequence(position, position + tokens - 1)")
-    return placed.select("tree_id", "start", "branch_start", "token_ids", "position_ids", "loss_mask", "ancestors")
+def _with_position_ids(segments: DataFrame) -> DataFrame:
+    first = "int(aggregate(ancestors, 0L, (total, leg) -> total + leg.end - leg.start))"
+    return with_columns(segments, position_ids=f"sequence({first}, {first} + size(token_ids) - 1)")
