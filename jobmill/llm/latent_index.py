@@ -27,7 +27,7 @@ NO_TERM = TERMS
 
 _OVERSAMPLING = 16
 _PASSAGES_AT_ONCE = 256
-_TERMS_PER_STRIPE = 1024
+_TERMS_PER_STRIPE = 16
 
 
 @dataclass(frozen=True)
