@@ -1,14 +1,15 @@
 """Near-duplicate documents by SimHash, with bit-sliced comparison of their fingerprints.
 
-Equal fingerprints are merged first, so copies cost nothing. Two fingerprints within the radius agree in at least one
-of radius + 1 bands, so only those that share a band are compared, and no link is missed. The comparison works on bit
-planes: one machine word holds the same bit of 64 fingerprints, and one operation advances 64 distances.
+Equal fingerprints are merged first, so copies cost nothing. Two fingerprints within the radius agree in at least k
+of radius + k bands (Manku, Jain and Das Sarma, 2007), so only those that share k bands are compared, and no link is
+missed. The comparison works on bit planes: one machine word holds the same bit of 64 fingerprints, and one operation
+advances 64 distances.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +37,25 @@ _ALL_LANES = ~np.uint64(0)
 class SimHash:
     """Fingerprints of `shingle_words`-word shingles link at `radius` differing bits or fewer.
 
-    `slice_rows` sets how finely a crowded band value is split among tasks. It does not affect the result.
+    The other settings do not affect the result. A fingerprint is filed under each choice of `key_bands` of its bands.
+    By default that makes six keys of 32 bits, so that unrelated texts rarely meet until there are billions of them.
+    `slice_rows` sets how finely a crowded key is split among tasks.
     """
 
     shingle_words: int = 3
     radius: int = 2
+    key_bands: int = 2
     slice_rows: int = 16_384
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 <= self.radius < BITS:
-            raise ValueError(f"Need shingles of one word or more and a radius from 0 to {BITS - 1}")
+        if min(self.shingle_words, self.key_bands) < 1 or not 0 <= self.radius <= BITS - self.key_bands:
+            raise ValueError(f"Need a word per shingle, a band per key, and a radius from 0 to {BITS} - key_bands")
+
+    def key_masks(self) -> list[int]:
+        """The bits of each key. Whichever `radius` bits differ, at least one mask has none of them."""
+        bands = self.radius + self.key_bands
+        edges = (1 << BITS * edge // bands for edge in range(bands + 1))
+        return list(map(sum, combinations((high - low for low, high in pairwise(edges)), self.key_bands)))
 
 
 def simhash_groups(documents: DataFrame, workspace: Workspace, settings: SimHash = SimHash()) -> DataFrame:
@@ -142,7 +152,7 @@ def _linked(documents: DataFrame, workspace: Workspace, settings: SimHash) -> Da
     rows = workspace.stage(documents.select("doc_id", text_key().alias("text_key"), printed))
     distinct = workspace.stage(aggregate(rows, ["fingerprint"], first_id="min(doc_id)"))
 
-    tiles = in_tiles(_by_band(distinct, settings.radius), "fingerprint", settings.slice_rows, workspace)
+    tiles = in_tiles(_by_key(distinct, settings.key_masks()), "fingerprint", settings.slice_rows, workspace)
     edges = tiles.mapInArrow(partial(_spanning_edges, radius=settings.radius), "a long, b long")
     roots = connected_components(edges, workspace).withColumnRenamed("node", "fingerprint")
 
@@ -151,14 +161,18 @@ def _linked(documents: DataFrame, workspace: Workspace, settings: SimHash) -> Da
     return lookup(rows, named, ["fingerprint"])
 
 
-def _by_band(distinct: DataFrame, radius: int) -> DataFrame:
-    """Each fingerprint once per band, also `rotated` so that the band, which cannot differ, is compared last."""
-    bands = []
-    for band, (low, high) in enumerate(pairwise(BITS * edge // (radius + 1) for edge in range(radius + 2))):
-        rotated = f"(shiftrightunsigned(fingerprint, {high}) | shiftleft(fingerprint, {BITS - high}))"
-        value = f"shiftrightunsigned({rotated}, {BITS - high + low})"
-        bands.append(f"({value} * {radius + 1} + {band} AS bucket, {rotated} AS rotated)")
-    return distinct.selectExpr("fingerprint", f"inline(array({', '.join(bands)}))")
+def _by_key(distinct: DataFrame, masks: list[int]) -> DataFrame:
+    """Each fingerprint once per key, also `rotated` so that bits which can differ are compared first.
+
+    Keys whose hashes collide share a bucket, which costs comparisons but changes no link.
+    """
+    keys = []
+    for number, mask in enumerate(masks):
+        first_free = (~mask & mask + 1).bit_length() - 1
+        rotated = f"shiftrightunsigned(fingerprint, {first_free}) | shiftleft(fingerprint, {BITS - first_free})"
+        key = f"fingerprint & {np.uint64(mask).astype(np.int64)}L"
+        keys.append(f"(xxhash64({number}, {key}) AS bucket, {rotated} AS rotated)")
+    return distinct.selectExpr("fingerprint", f"inline(array({', '.join(keys)}))")
 
 
 def _spanning_edges(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

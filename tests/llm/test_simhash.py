@@ -40,6 +40,14 @@ def test_bit_sliced_distances_equal_population_counts(radius):
     assert set(zip(probes[matches], 64 * blocks[matches] + lanes)) == expected
 
 
+@pytest.mark.parametrize(("radius", "key_bands"), [(0, 1), (0, 2), (1, 2), (2, 1), (2, 2), (2, 3), (3, 3)])
+def test_some_key_survives_any_bits_within_the_radius(radius, key_bands):
+    masks = SimHash(radius=radius, key_bands=key_bands).key_masks()
+    for flipped in map(sum, combinations([1 << bit for bit in range(64)], radius)):
+        assert not all(mask & flipped for mask in masks)
+    assert min(mask.bit_count() for mask in masks) >= key_bands * (64 // (radius + key_bands))
+
+
 def test_groups_equal_brute_force_when_buckets_are_split(spark, workspace):
     texts = [f"{prose(number % 3, 300)} {prose(number, number % 7)}" for number in range(150)]
     texts += [None, "", " ", "Two words", "two  WORDS", prose(9, 30_000)]
