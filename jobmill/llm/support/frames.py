@@ -53,7 +53,8 @@ def running_totals(
     """Add `rows_before` and `sum_before`: how many rows of the group precede a row in `order`, and their `measure`.
 
     The order is cut into ranges that are summed side by side, so a group may be of any size. Only one summary row
-    per range passes through the group's own window. `rows` is sampled for the ranges, and should be stored.
+    per range passes through the group's own window. A range continues one group at most, so the offsets that are
+    broadcast are no more than the ranges. `rows` is sampled for the ranges, and should be stored.
     """
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     ranged = workspace.stage(ranged)
@@ -66,6 +67,6 @@ def running_totals(
     summaries = ranged.groupBy(*chunk).agg(F.count("*").alias("_rows"), F.sum(measure).alias("_sum"))
     offsets = summaries.withColumns({name: before(name, group, ["_range"]) for name in ("_rows", "_sum")})
     local = {"rows_before": before(F.lit(1), chunk, order), "sum_before": before(measure, chunk, order)}
-    return lookup(ranged.withColumns(local), offsets, chunk).selectExpr(
-        *rows.columns, "rows_before + _rows AS rows_before", "sum_before + _sum AS sum_before"
+    return lookup(ranged.withColumns(local), F.broadcast(offsets.where("_rows > 0")), chunk).selectExpr(
+        *rows.columns, "rows_before + coalesce(_rows, 0) AS rows_before", "sum_before + coalesce(_sum, 0) AS sum_before"
     )
