@@ -113,9 +113,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, workspace: Workspace, rec
     )
 
     quotas = workspace.stage(aggregate(draws, ["source"], blocks="max(block) + 1"))
-    dealt = _deal_blocks(split_quotas(quotas, recipe.shards, recipe.seed), recipe.seed)
     sizes = ordered.drop("sum_before")
-    placed = lookup(draws, dealt, ["source", "block"], "inner").selectExpr(
+    placed = deal_blocks(draws, quotas, recipe.shards, recipe.seed).selectExpr(
         *sizes.columns, "epoch", "block", "shard", f"xxhash64(source, row, epoch, {recipe.seed}) AS shuffle_key"
     )
     return Mix(sizes, sources, workspace.stage(placed))
@@ -147,6 +146,23 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return with_columns(rated, target=target).drop("_cap", "_rate")
 
 
+def deal_blocks(draws: DataFrame, quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Add the `shard` to rows with a `source` and a `block`, given the stored quotas `(source, blocks)`.
+
+    A permutation sends each block to a place, and the shard whose range holds that place gets it. Blocks are never
+    listed: a source's places are cut into as many stretches as there are shards, and a row meets only the ranges that
+    touch its stretch. The joined table so has at most two rows per source and shard, however large the corpus.
+    """
+    width = f"(blocks div {shards} + 1)"
+    touched = f"explode(sequence(first div {width}, (first + count - 1) div {width}))"
+    ranges = with_columns(split_quotas(quotas, shards, seed), stretch=touched).drop("blocks")
+
+    permuted = f"(cast(block AS decimal(18)) * {_PRIME}BD + pmod(xxhash64(source, {seed}), blocks)) % blocks"
+    placed = with_columns(lookup(draws, quotas, ["source"], "inner"), place=f"bigint({permuted})")
+    near = lookup(with_columns(placed, stretch=f"place div {width}"), ranges, ["source", "stretch"], "inner")
+    return near.where("first <= place AND place < first + count").select(*draws.columns, "shard")
+
+
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Split quotas `(source, blocks)` into `(shard, source, blocks, first, count)`.
 
@@ -212,10 +228,3 @@ def _halved(nodes: DataFrame, seed: int) -> DataFrame:
     left = child("low", middle, "left_total", "e.first", "n")
     right = child(middle, "high", "total - left_total", "e.first + n", "e.count - n")
     return drawn.selectExpr(f"inline(array({left}, {right}))").where("total > 0")
-
-
-def _deal_blocks(ranges: DataFrame, seed: int) -> DataFrame:
-    """`(source, block, shard)`: each shard's range of places, sent through a permutation of the source's blocks."""
-    places = ranges.withColumn("place", F.expr("explode(sequence(first, first + count - 1))"))
-    permuted = f"(cast(place AS decimal(18)) * {_PRIME}BD + pmod(xxhash64(source, {seed}), blocks)) % blocks"
-    return places.selectExpr("source", f"bigint({permuted}) AS block", "shard")

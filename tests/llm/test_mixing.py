@@ -4,7 +4,15 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from jobmill.llm.mixing import Recipe, cycled_weights, hypergeometric, plan_mix, source_targets, split_quotas
+from jobmill.llm.mixing import (
+    Recipe,
+    cycled_weights,
+    deal_blocks,
+    hypergeometric,
+    plan_mix,
+    source_targets,
+    split_quotas,
+)
 from jobmill.session import small_frame
 from jobmill.storage.workspace import Workspace
 from tests.comparison import rows_of, values_of
@@ -102,3 +110,20 @@ def test_documents_come_as_often_as_they_are_drawn(spark, mix):
 
 def test_no_documents_give_an_empty_mix(spark):
     assert plan(documents(spark, [])).uses().isEmpty()
+
+
+def test_each_block_goes_to_one_shard_as_the_tree_decided(spark):
+    quotas = small_frame(spark, [("large", 1000), (None, 37), ("fewer than shards", 2)], "source string, blocks long")
+    blocks = quotas.selectExpr("source", "explode(sequence(0, blocks - 1)) AS block")
+    dealt = rows_of(deal_blocks(blocks, quotas, 7, 3))
+    assert [row[:2] for row in dealt] == rows_of(blocks)
+    decided = rows_of(split_quotas(quotas, 7, 3), "source", "shard", "count")
+    assert Counter((source, shard) for source, _, shard in dealt) == {row[:2]: row[2] for row in decided}
+
+
+def test_billions_of_blocks_are_dealt_without_being_listed(spark):
+    quotas = small_frame(spark, [("hot", 10**10), ("small", 5)], "source string, blocks long")
+    blocks = spark.range(0, 10**10, 10**8 + 1).selectExpr("'hot' AS source", "id AS block")
+    shards = values_of(deal_blocks(blocks, quotas, 2, 0), "shard")
+    assert len(shards) == 100
+    assert set(shards) == {0, 1}
