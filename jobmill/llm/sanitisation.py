@@ -31,6 +31,7 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(),
 _SANITISED = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN), "text": pa.string()})
 _NEARBY = pa.list_(pa.struct({"term": pa.string(), "broader": pa.string()}))
 _CONTEXTS = pa.schema({"doc_id": pa.int64(), "text_key": pa.int64(), "entity": pa.binary(), "nearby": _NEARBY})
+_SIEVE_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,8 @@ class Policy:
     A term occurs with an entity if it stands within `window_words` of it. It must have done so in `min_texts`
     different texts for that to be evidence. It is risky if its PMI exceeds `max_disclosure` times the entity's IC.
     The `taxonomy`, a small mapping of lower-case terms, names what a term is generalised to. Any other term is cut to
-    its first `prefix_characters` and an asterisk, as 90210 is to 902*.
+    its first `prefix_characters` and an asterisk, as 90210 is to 902*. A risky term is replaced in the texts where it
+    stands near its entity, or with `everywhere` in all texts, those without personal data included.
     """
 
     max_disclosure: float = 0.9
@@ -48,6 +50,7 @@ class Policy:
     window_words: int = 20
     prefix_characters: int = 3
     taxonomy: Mapping[str, str] = field(default_factory=dict)
+    everywhere: bool = False
 
     def broader(self, terms: pa.Array) -> pa.Array:
         """The generalisation of each term. Brackets and asterisks keep these apart from real terms."""
@@ -74,20 +77,25 @@ class Sanitised:
 def sanitise(documents: DataFrame, workspace: Workspace, policy: Policy = Policy()) -> Sanitised:
     """Mask the personal data in each whole text, and throughout that text the nearby terms that give it away.
 
-    Texts without personal data stay as they are, and null texts become empty. Each row gives one row, repeats and
-    null ids included. Copies count in the probabilities, but once towards `min_texts`. Columns other than `doc_id` and
-    `text` are ignored, and no rows give no rows.
+    Texts without personal data stay as they are, unless the policy applies `everywhere`. Null texts become empty. Each
+    row gives one row, repeats and null ids included. Copies count in the probabilities, but once towards `min_texts`.
+    Columns other than `doc_id` and `text` are ignored, and no rows give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     keyed = texts.withColumn("text_key", text_key())
     contexts = workspace.stage(keyed.mapInArrow(partial(_contexts, policy=policy), from_arrow_schema(_CONTEXTS)))
     disclosures = workspace.stage(_disclosures(texts, contexts, workspace, policy))
 
-    risky = disclosures.select("entity", "term")
-    exposed = lookup(contexts.select("*", F.inline("nearby")), risky, ["entity", "term"], "semi")
-    still_risky = risky.selectExpr("entity", "term AS broader", "true AS remove")
+    if policy.everywhere:
+        scope, risky = [], disclosures.select("term").distinct()
+        mentions = _possible_mentions(keyed, risky, policy)
+    else:
+        scope, risky = ["entity"], disclosures.select("entity", "term")
+        mentions = contexts.select("*", F.inline("nearby"))
+    exposed = lookup(mentions, risky, [*scope, "term"], "semi")
+    still_risky = risky.selectExpr(*scope, "term AS broader", "true AS remove")
     decided = aggregate(
-        lookup(exposed, still_risky, ["entity", "broader"]),
+        lookup(exposed, still_risky, [*scope, "broader"]),
         ["doc_id", "text_key", "term", "broader"],
         remove="count(remove) > 0",
     )
@@ -119,6 +127,37 @@ def _disclosures(texts: DataFrame, contexts: DataFrame, workspace: Workspace, po
     return measured.where(F.col("pmi") > policy.max_disclosure * F.col("ic"))
 
 
+def _possible_mentions(keyed: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """`(doc_id, text_key, term, broader)` for every use of the terms, and of a few others.
+
+    A Bloom filter of 8 MB, however many the terms are, keeps nearly all other words out of the exact join.
+    """
+
+    def places(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        cells, bits = np.divmod(words.hashes() % (64 * _SIEVE_WORDS), 64)
+        return cells.astype(np.int64), 1 << bits.astype(np.int64)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(list(places(Words.of(batch["term"]))), ["cell", "bits"])
+
+    marks = aggregate(terms.mapInArrow(mark, "cell long, bits long"), ["cell"], bits="bit_or(bits)").toArrow()
+    sieve = np.zeros(_SIEVE_WORDS, np.int64)
+    sieve[marks["cell"].to_numpy()] = marks["bits"].to_numpy()
+    shared = keyed.sparkSession.sparkContext.broadcast(sieve)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = Words.of(batch["text"])
+            cells, bits = places(words)
+            passed = np.flatnonzero(shared.value[cells] & bits)
+            found = words.strings().take(passed).cast(pa.string())
+            keys = batch.select(["doc_id", "text_key"]).take(np.searchsorted(words.bounds, passed, "right") - 1)
+            yield keys.append_column("term", found).append_column("broader", policy.broader(found))
+
+    return keyed.mapInArrow(sift, "doc_id long, text_key long, term string, broader string")
+
+
 def _contexts(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
     """One row for each text and entity in it, with the distinct terms near its mentions."""
     for batch in text_slices(batches):
@@ -150,7 +189,9 @@ def _document_counts(batches: Iterator[pa.RecordBatch], policy: Policy) -> Itera
 def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         all_spans, rewritten = [[]] * len(batch), [None] * len(batch)
-        for row, text, spans in _with_personal_data(batch["text"]):
+        masked = {row: spans for row, _, spans in _with_personal_data(batch["text"])}
+        for row in masked.keys() | pc.indices_nonzero(batch["edits"].is_valid()).to_pylist():
+            text, spans = batch["text"][row].as_py(), masked.get(row, [])
             if edits := dict(batch["edits"][row].as_py() or ()):
                 starts, ends, terms = _terms_outside(text, spans)
                 spans += [

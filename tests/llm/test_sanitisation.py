@@ -72,8 +72,18 @@ def test_revealing_terms_are_generalised_or_removed(spark, workspace):
     assert rows_of(result.disclosures, "term", "pmi", "ic") == [(term, bits, bits) for term in risky]
 
 
-def test_no_documents_give_no_rows(spark, workspace):
-    assert sanitise(documents(spark, []), workspace).documents.isEmpty()
+@pytest.mark.parametrize(("everywhere", "alias"), [(False, "Xylophonist"), (True, "[REMOVED]")])
+def test_a_revealing_term_can_be_replaced_where_its_entity_is_not_named(spark, workspace, everywhere, alias):
+    rows = [(number, f"the xylophonist pat@example.com{' the' * number}") for number in range(6)]
+    others = [(number, f"the {prose(number, 9)}") for number in range(20, 90)]
+    given = documents(spark, [*rows, (8, None), (9, ""), (None, "Ask the Xylophonist."), *others])
+    texts = dict(rows_of(sanitise(given, workspace, Policy(everywhere=everywhere)).documents, "doc_id", "text"))
+    assert texts.items() >= {(0, "the [REMOVED] [EMAIL]"), (None, f"Ask the {alias}."), (8, ""), (9, ""), *others}
+
+
+@pytest.mark.parametrize("everywhere", [False, True])
+def test_no_documents_give_no_rows(spark, workspace, everywhere):
+    assert sanitise(documents(spark, []), workspace, Policy(everywhere=everywhere)).documents.isEmpty()
 
 
 def test_texts_without_words_pass_through(spark, workspace):
