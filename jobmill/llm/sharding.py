@@ -2,11 +2,13 @@
 
 Equal texts form an atomic group. The groups are laid end to end in the order of their digests, and that line is cut
 into runs so that the largest is as small as any cutting allows. The capacity is found by binary search, each guess
-being checked by filling the shards greedily.
+being checked by filling the shards greedily. A group that exceeds the capacity fills a shard by itself, so that one
+much-copied text does not raise the capacity of all other shards and leave the last ones empty.
 """
 
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ PAGE_ROWS = 256
 
 @dataclass(frozen=True)
 class Cuts:
-    """The least capacity, and for each shard the number of rows in it and all shards before it."""
+    """The size of the largest shard, and for each shard the number of rows in it and all shards before it."""
 
     capacity: int
     rows_through: list[int]
@@ -33,8 +35,8 @@ def assign_shards(documents: DataFrame, shards: int, workspace: Workspace, page_
 
     A size is the text's UTF-8 bytes plus one, whatever its length. Null texts have size 1 and a null checksum, and
     form a group apart from the empty ones. Repeated rows get a slot each; within a group, slots follow the ids, null
-    first. Shards at the end stay empty if there are too few groups, or if one group far exceeds an even share. Columns
-    other than `doc_id` and `text` are ignored, and no rows give no rows. `page_rows` does not affect the result.
+    first. Shards at the end can stay empty if there are only a few groups per shard. Columns other than `doc_id` and
+    `text` are ignored, and no rows give no rows. `page_rows` does not affect the result.
     """
     placed = _placed(documents.select("doc_id", "text", F.expr("crc32(text) AS tag")), shards, workspace, page_rows)
     return placed.selectExpr("doc_id", "size", "tag AS text_crc32", "shard", "slot")
@@ -59,9 +61,10 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
 def minimax_cuts(groups: DataFrame, shards: int) -> Cuts:
     """Cut stored groups `(page, start, end, rows_through)`, which lie end to end, into `shards` runs.
 
-    The search only ever needs the group ends near its cuts. It treats whatever it has not fetched as divisible at
-    any byte, which can only lower the capacity, fetches the pages in which its cuts fell, and starts again. Once all
-    cuts fall on true group ends, the capacity is both reachable and least. A round fetches one page per shard at most.
+    The search only ever needs the `shards` largest groups, which alone can get a shard to themselves, and the group
+    ends near its cuts. It treats whatever it has not fetched as divisible at any byte, which can only lower the
+    capacity, fetches the pages in which its cuts fell, and starts again. Once all cuts fall on true group ends, the
+    capacity is both reachable and least. A round fetches one page per shard at most.
     """
     total, largest, rows = groups.selectExpr("max(end)", "max(end - start)", "max(rows_through)").first()
     if total is None:
@@ -74,27 +77,30 @@ def minimax_cuts(groups: DataFrame, shards: int) -> Cuts:
         for _ in range(shards):
             reach = min(cuts[-1] + capacity, total)
             index = bisect_right(fetched, (reach, total)) - 1
-            cuts.append(fetched[index][0] if index >= 0 and reach < fetched[index][1] else reach)
-        return cuts[1:]
-
-    even_share = -(-total // shards)
-    capacities = range(max(even_share, largest), even_share + largest + 1)
+            if index >= 0 and reach < fetched[index][1]:
+                start, end = fetched[index]
+                reach = start if start > cuts[-1] else end
+            cuts.append(reach)
+        return cuts
+
+    capacities = range(1, total + 1)
+    wanted = groups.orderBy(F.expr("end - start").desc(), "start").limit(shards)
     while True:
-        capacity = capacities[bisect_left(capacities, total, key=lambda guess: fill_greedily(guess)[-1])]
-        cuts = fill_greedily(capacity)
-        unknown = sorted(set(cuts) - rows_through.keys())
-        if not unknown:
-            return Cuts(capacity, [rows_through[cut] for cut in cuts])
-        for group in _pages_around(groups, unknown, largest).collect():
+        for group in wanted.collect():
             fetched.append((group.start, group.end))
             rows_through |= {group.start: group.rows_before, group.end: group.rows_through}
         fetched.sort()
+        cuts = fill_greedily(capacities[bisect_left(capacities, total, key=lambda guess: fill_greedily(guess)[-1])])
+        unknown = sorted(set(cuts) - rows_through.keys())
+        if not unknown:
+            return Cuts(max(end - start for start, end in pairwise(cuts)), [rows_through[cut] for cut in cuts[1:]])
+        wanted = _pages_around(groups, unknown, -(-total // shards))
 
 
-def _pages_around(groups: DataFrame, positions: list[int], largest: int) -> DataFrame:
-    """All groups of the pages that hold the given byte positions."""
-    wanted = literal_rows(groups.sparkSession, [(at, at // largest) for at in positions], "position long, stretch long")
-    near = groups.withColumn("stretch", F.expr(f"explode(sequence(start div {largest}, (end - 1) div {largest}))"))
+def _pages_around(groups: DataFrame, positions: list[int], width: int) -> DataFrame:
+    """All groups of the pages that hold the given byte positions. The two meet in stretches of `width` bytes."""
+    wanted = literal_rows(groups.sparkSession, [(at, at // width) for at in positions], "position long, stretch long")
+    near = groups.withColumn("stretch", F.expr(f"explode(sequence(start div {width}, (end - 1) div {width}))"))
     hits = near.join(F.broadcast(wanted), "stretch").where("start <= position AND position < end")
     return groups.join(F.broadcast(hits.select("page")), "page", "semi")
 

@@ -22,6 +22,12 @@ def least_capacity(sizes, shards):
     return best(0, shards)
 
 
+def lined_up(spark, sizes):
+    bounds = pairwise(accumulate(sizes, initial=0))
+    rows = [(number // 4, start, end, number, number + 1) for number, (start, end) in enumerate(bounds)]
+    return small_frame(spark, rows, "page long, start long, end long, rows_before long, rows_through long")
+
+
 @pytest.mark.parametrize(
     "sizes",
     [[1] * 20, [7], [3, 3, 900, 3, 3, 3], [random.Random(seed).randrange(1, 9) ** 3 for seed in range(70)]],
@@ -29,14 +35,27 @@ def least_capacity(sizes, shards):
 )
 def test_the_capacity_is_the_least_possible(spark, sizes):
     ends = list(accumulate(sizes, initial=0))
-    rows = [(number // 4, start, end, number, number + 1) for number, (start, end) in enumerate(pairwise(ends))]
-    groups = small_frame(spark, rows, "page long, start long, end long, rows_before long, rows_through long")
-    cuts = minimax_cuts(groups, 5)
+    cuts = minimax_cuts(lined_up(spark, sizes), 5)
     assert cuts.capacity == least_capacity(sizes, 5)
     assert cuts.rows_through[-1] == len(sizes)
     assert max(ends[stop] - ends[start] for start, stop in pairwise([0, *cuts.rows_through])) == cuts.capacity
 
 
+@pytest.mark.parametrize(
+    ("sizes", "shard_sizes"),
+    [
+        ([1] * 20 + [50] + [1] * 60, [20, 50, 20, 20, 20]),
+        ([70, 40] + [2] * 15, [70, 40, 10, 10, 10]),
+        ([5, 900, 1, 1, 7], [5, 900, 1, 1, 7]),
+    ],
+    ids=["one hot group", "two hot groups", "as many groups as shards"],
+)
+def test_hot_groups_leave_the_other_shards_even(spark, sizes, shard_sizes):
+    cuts = minimax_cuts(lined_up(spark, sizes), 5)
+    assert [sum(sizes[start:stop]) for start, stop in pairwise([0, *cuts.rows_through])] == shard_sizes
+    assert cuts.capacity == least_capacity(sizes, 5)
+
+
 def test_equal_texts_stay_together_and_slots_have_no_gaps(spark, workspace, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(number, prose(number, 200)) for number in range(80)] + [(number, "é") for number in range(100, 140)]
