@@ -88,14 +88,17 @@ def fit_classifier(
 ) -> CompressionClassifier:
     """Learn from the texts of documents `(doc_id, text)` that `labels` `(doc_id, quality)` marks 0 or 1.
 
-    Null ids, other or contradictory labels, and null or empty texts teach nothing. Copies of a text count once. With
-    no examples every text scores 0.5, and with one class only, every text gets that class. Other columns are ignored.
+    Null ids, other or contradictory labels, and null or empty texts teach nothing. Copies of a text count once, and an
+    id with several texts gives one of them, chosen by hash. With no examples every text scores 0.5, and with one class
+    only, every text gets that class. Other columns are ignored.
     """
     votes = aggregate(labels.where("quality IN (0, 1)"), ["doc_id"], good="avg(quality)").where("good IN (0, 1)")
     chosen = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     texts = documents.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
-    examples = workspace.stage(texts.select(text_key().alias("key"), F.col("good").cast("boolean"), "text"))
-    middles = dict(aggregate(examples, ["good"], middle="percentile_approx(key, 0.5)").collect())
+    texts = workspace.stage(texts.select("doc_id", text_key().alias("key"), F.col("good").cast("boolean"), "text"))
+    one_per_id = workspace.stage(aggregate(texts, ["doc_id", "good"], key="min(key)"))
+    examples = texts.join(F.broadcast(one_per_id), ["doc_id", "key"], "semi")
+    middles = dict(aggregate(one_per_id, ["good"], middle="percentile_approx(key, 0.5)").collect())
     calibrates = F.col("key") > F.when(F.col("good"), middles.get(True, 0)).otherwise(middles.get(False, 0))
 
     @F.arrow_udf("array<binary>")
@@ -103,14 +106,15 @@ def fit_classifier(
         picked = [nsmallest(training.pieces_per_example, _pieces(text.as_py()), key=crc32) for text in batch]
         return pa.array(picked, pa.list_(pa.binary()))
 
-    pieces = examples.where(~calibrates).select("good", F.explode(some_pieces(F.col("text").cast("binary")))).collect()
+    piece = F.explode(some_pieces(F.col("text").cast("binary")))
+    pieces = examples.where(~calibrates).select("good", piece).distinct().collect()
     classifier = CompressionClassifier(
         _dictionary((bytes(piece) for good, piece in pieces if good), training.dictionary_bytes),
         _dictionary((bytes(piece) for good, piece in pieces if not good), training.dictionary_bytes),
     )
 
     sizes = ("key", "good", classifier.saved_bytes(F.col("text")), F.octet_length("text"))
-    measured = sorted(set(examples.where(calibrates).select(*sizes).collect()))
+    measured = sorted(examples.where(calibrates).select(*sizes).distinct().collect())
     if not measured:
         seen = {good for good, _ in pieces}
         return replace(classifier, intercept=float((True in seen) - (False in seen)))

@@ -52,6 +52,22 @@ def test_too_few_labels_still_give_a_classifier(spark, workspace, qualities, is_
     assert {score >= 0.5 for score in scores_of(fitted, given)} == {is_good}
 
 
+def test_a_hot_id_does_not_enlarge_the_sample(spark, workspace, monkeypatch):
+    rows = [(number, prose(number) if number % 2 else junk(number)) for number in range(8)]
+    given = documents(spark, rows * 50 + [(1, prose(seed)) for seed in range(100, 400)])
+    labels = table(spark, [(number, number % 2) for number in range(8)], LABELS)
+    collect, collected = type(given).collect, []
+
+    def counting(frame):
+        found = collect(frame)
+        collected.append(len(found))
+        return found
+
+    monkeypatch.setattr(type(given), "collect", counting)
+    fit_classifier(given, labels, workspace, Training(max_examples=8, pieces_per_example=1))
+    assert 0 < max(collected) <= 8
+
+
 def test_platt_scaling_recovers_the_true_curve():
     chance = np.random.default_rng(0)
     values = chance.normal(0, 0.1, 20_000)
