@@ -7,11 +7,11 @@ that its ancestors take up, and their position ids are those that they have in e
 No tree is ever gathered in one place, since a system prompt may head most of a corpus. Instead each node belongs to
 the smallest conversation through it. The nodes of one owner form a branch, an unbroken stretch of the sequence, and
 sorting the branches by where they fork off gives the depth-first order. All this works on digests and token counts;
-the texts join in only at the end.
+the texts join in only at the end. Nor is a conversation gathered: a long one is numbered in ranges, side by side.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -26,11 +26,13 @@ from pyspark.sql.types import StructType
 
 from jobmill.llm.chat_template import ChatTemplate
 from jobmill.llm.support.batches import SLICE_BYTES, broadcast_model, text_slices
-from jobmill.llm.support.frames import running_totals
+from jobmill.llm.support.frames import NARROW_ROW_BYTES, running_totals, totals_of_small_groups
 from jobmill.llm.support.tokenizer import Tokenizer
-from jobmill.operators.relational import aggregate, lookup, with_columns
+from jobmill.operators.relational import aggregate, lookup, sized_for_join, with_columns
 from jobmill.storage.workspace import Workspace
 
+TURNS_PER_TASK = 4096
+
 _TURNS_AT_ONCE = 512
 # Tied turns sort by so much of their text, and beyond that by its digest.
 _TIE_CHARACTERS = 24
@@ -83,19 +85,24 @@ class ChatTrees:
 
 
 def format_conversations(
-    conversations: DataFrame, tokenizer: Tokenizer, workspace: Workspace, template: ChatTemplate = ChatTemplate()
+    conversations: DataFrame,
+    tokenizer: Tokenizer,
+    workspace: Workspace,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_task: int = TURNS_PER_TASK,
 ) -> ChatTrees:
     """Merge rows `(conv_id, turn, role, text)` into trees. The tokenizer must know the template's markers.
 
     A conversation's rows follow `turn`, null last, and tied ones their role and text. Every row is a turn, repeated
     ones too, and none is shortened. Null roles and texts are empty. Rows without a `conv_id` form one conversation.
-    Other columns are ignored, and no rows give no trees.
+    Other columns are ignored, and no rows give no trees. A conversation of more than `turns_per_task` turns is split
+    among tasks, which does not affect the result.
     """
     shared = broadcast_model(conversations.sparkSession, tokenizer)
     turns = _as_turns(conversations)
-    steps = workspace.stage(_steps(turns, template, shared))
-    nodes = aggregate(steps, ["node", "depth", "wording", "tokens"], owner="min(conv_id)", conversations="count(*)")
-    nodes = workspace.stage(nodes)
+    steps = workspace.stage(_steps(turns, template, shared, workspace, turns_per_task))
+    node_columns = ["node", "depth", "first_position", "wording", "tokens"]
+    nodes = workspace.stage(aggregate(steps, node_columns, owner="min(conv_id)", conversations="count(*)"))
 
     # A leg is the part of a conversation that lies on one branch.
     visits = lookup(steps.select("conv_id", "node"), nodes.select("node", "depth", "owner", "tokens"), ["node"])
@@ -115,13 +122,15 @@ def format_conversations(
     intervals = "sort_array(collect_list(struct(start, start + tokens AS end)))"
     paths = workspace.stage(aggregate(placed, ["conv_id", "tree_id"], intervals=intervals))
     segments = workspace.stage(_with_tokens(_places(nodes, paths), turns, template, shared))
-    return ChatTrees(_with_position_ids(segments), paths, template, shared)
+    segments = with_columns(segments, position_ids="sequence(first_position, first_position + size(token_ids) - 1)")
+    return ChatTrees(segments.drop("first_position"), paths, template, shared)
 
 
 def transcript_digests(trees: ChatTrees) -> DataFrame:
     """Proof of what the trees hold, to be compared with the source: counts and SHA-256 digests for each conversation.
 
     `turns_sha256` covers role, newline, text and newline of each turn, and `loss_sha256` all text under the loss mask.
+    SHA-256 cannot be computed in parts, so here each conversation streams through one task, a few turns at a time.
     """
 
     def digest(turns: Iterator[dict]) -> dict:
@@ -154,31 +163,59 @@ def _as_turns(conversations: DataFrame) -> DataFrame:
     return with_columns(turns, wording="unhex(left(sha2(concat_ws(':', length(role), role, text), 256), 32))")
 
 
-def _steps(turns: DataFrame, template: ChatTemplate, tokenizer: Broadcast) -> DataFrame:
-    """Each turn's `tokens`, its `depth` and its `node`, a 120-bit digest of the conversation up to and including it."""
+def _steps(
+    turns: DataFrame, template: ChatTemplate, tokenizer: Broadcast, workspace: Workspace, turns_per_task: int
+) -> DataFrame:
+    """Each turn's number of `tokens`, with what `_numbered` adds."""
 
     @F.arrow_udf("long")
     def token_count(roles: pa.Array, texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch({"role": roles, "text": texts})], 4 * SLICE_BYTES)
         return pa.array(np.concatenate([template.lengths(tokenizer.value, *some.columns) for some in slices]))
 
-    counted = turns.withColumns({"tokens": token_count("role", "text"), "text": F.left("text", F.lit(_TIE_CHARACTERS))})
-    order = "PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text, wording"
-    steps = with_columns(counted, depth=f"row_number() OVER ({order})")
-    steps = with_columns(steps, digest="sha2(concat(hex(wording), depth), 256)")
-    so_far = "OVER (PARTITION BY conv_id ORDER BY depth ROWS UNBOUNDED PRECEDING)"
-    high, low = (f"bit_xor(bigint(conv(substr(digest, {first}, 15), 16, 10))) {so_far}" for first in (1, 16))
-    return steps.selectExpr("conv_id", "depth", "wording", "tokens", f"struct({high} AS high, {low} AS low) AS node")
+    def totals_in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str], measure: str) -> DataFrame:
+        return running_totals(workspace.stage(rows), group, order, measure, workspace)
+
+    counted = {"tokens": token_count("role", "text"), "text": F.left("text", F.lit(_TIE_CHARACTERS))}
+    long_ids = workspace.stage(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_task).drop("count"))
+    long_count = long_ids.count()
+    long_ids = sized_for_join(long_ids, long_count * NARROW_ROW_BYTES)
+    short, long = (lookup(turns, long_ids, ["conv_id"], how).withColumns(counted) for how in ("anti", "semi"))
+    steps = _numbered(short, totals_of_small_groups)
+    return steps.union(_numbered(long, totals_in_ranges)) if long_count else steps
+
+
+def _numbered(turns: DataFrame, totals: Callable[..., DataFrame]) -> DataFrame:
+    """The turns (`depth`) and tokens (`first_position`) before each turn, and its `node`.
+
+    A node is a digest of the conversation up to and including the turn. It is the sum of 92-bit digests of each
+    wording at its depth, so that `totals` can compute it like any other running total.
+    """
+    order = ["unnumbered", "turn", "role", "text", "wording"]
+    placed = totals(with_columns(turns, unnumbered="turn IS NULL"), ["conv_id"], order, "tokens")
+    placed = with_columns(placed, digest="sha2(concat(hex(wording), rows_before), 256)")
+    high, low = (f"bigint(conv({part}, 16, 10))" for part in ("left(digest, 15)", "right(digest, 8)"))
+    mark = f"cast({high} * {2**32}BD + {low} AS decimal(28)) AS mark"
+    kept = ("conv_id", "wording", "tokens")
+    marked = placed.selectExpr(*kept, "rows_before AS depth", "sum_before AS first_position", mark)
+    summed = totals(marked, ["conv_id"], ["depth"], "mark")
+    return summed.selectExpr(*kept, "depth", "first_position", "sum_before + mark AS node")
 
 
 def _places(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     """Place each node on its owner's path, whose last interval is the node's branch."""
     owned = lookup(nodes, paths.withColumnRenamed("conv_id", "owner"), ["owner"])
+    path_tokens = "aggregate(intervals, 0L, (total, leg) -> total + leg.end - leg.start)"
+    placed = with_columns(
+        owned,
+        branch_start="element_at(intervals, -1).start",
+        start=f"element_at(intervals, -1).end - ({path_tokens} - first_position)",
+    )
     before = "transform(intervals, leg -> struct(leg.start AS start, least(leg.end, start) AS end))"
-    placed = with_columns(owned, branch_start="element_at(intervals, -1).start")
-    placed = with_columns(placed, start="branch_start + sum(tokens) OVER (PARTITION BY owner ORDER BY depth) - tokens")
     placed = with_columns(placed, ancestors=f"filter({before}, leg -> leg.start < leg.end)")
-    return placed.select("tree_id", "start", "ancestors", "branch_start", "owner", "conversations", "wording")
+    return placed.select(
+        "tree_id", "start", "first_position", "ancestors", "branch_start", "owner", "conversations", "wording"
+    )
 
 
 def _with_tokens(places: DataFrame, turns: DataFrame, template: ChatTemplate, tokenizer: Broadcast) -> DataFrame:
@@ -196,8 +233,3 @@ def _with_tokens(places: DataFrame, turns: DataFrame, template: ChatTemplate, to
     worded = with_columns(places, said="struct(owner, wording)").join(texts.hint("merge"), "said")
     added = StructType.fromDDL("token_ids array<int>, loss_mask array<boolean>")
     return worded.drop("said", "wording").mapInArrow(encode, StructType([*places.drop("wording").schema, *added]))
-
-
-def _with_position_ids(segments: DataFrame) -> DataFrame:
-    first = "int(aggregate(ancestors, 0L, (total, leg) -> total + leg.end - leg.start))"
-    return with_columns(segments, position_ids=f"sequence({first}, {first} + size(token_ids) - 1)")

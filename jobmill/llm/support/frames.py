@@ -59,14 +59,21 @@ def running_totals(
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     ranged = workspace.stage(ranged)
 
-    def before(value: Column | str, keys: Sequence[str], by: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
     chunk = [*group, "_range"]
     summaries = ranged.groupBy(*chunk).agg(F.count("*").alias("_rows"), F.sum(measure).alias("_sum"))
-    offsets = summaries.withColumns({name: before(name, group, ["_range"]) for name in ("_rows", "_sum")})
-    local = {"rows_before": before(F.lit(1), chunk, order), "sum_before": before(measure, chunk, order)}
-    return lookup(ranged.withColumns(local), F.broadcast(offsets.where("_rows > 0")), chunk).selectExpr(
+    offsets = summaries.withColumns({name: _sum_before(name, group, ["_range"]) for name in ("_rows", "_sum")})
+    local = totals_of_small_groups(ranged, chunk, order, measure)
+    return lookup(local, F.broadcast(offsets.where("_rows > 0")), chunk).selectExpr(
         *rows.columns, "rows_before + coalesce(_rows, 0) AS rows_before", "sum_before + coalesce(_sum, 0) AS sum_before"
     )
+
+
+def totals_of_small_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], measure: str) -> DataFrame:
+    """The same as `running_totals` with a single shuffle, for groups that are known to fit one task."""
+    summed = {"rows_before": F.lit(1), "sum_before": measure}
+    return rows.withColumns({name: _sum_before(value, group, order) for name, value in summed.items()})
+
+
+def _sum_before(value: Column | str, group: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*group or [F.lit(0)]).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))

@@ -7,13 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobmill.llm.chat_template import ChatTemplate
-from jobmill.llm.chat_trees import format_conversations, transcript_digests
+from jobmill.llm.chat_trees import TURNS_PER_TASK, format_conversations, transcript_digests
 from jobmill.llm.support.tokenizer import Tokenizer
 from jobmill.storage.workspace import Workspace
 from tests.llm.corpus import prose, table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 # Made-up conversations. Few different turns make many shared beginnings, copies and prefixes of one another.
 _chance = random.Random(0)
@@ -39,10 +40,16 @@ def tokenizer():
     return Tokenizer.load("byte_bpe_50k.tiktoken", control_tokens=TEMPLATE.markers)
 
 
-@pytest.fixture(scope="module")
-def trees(spark, tokenizer):
+@pytest.fixture(scope="module", params=[TURNS_PER_TASK, 1], ids=["whole conversations", "split conversations"])
+def trees(spark, tokenizer, request):
+    turns = table(spark, ROWS[::-1], SCHEMA)
     with Workspace(spark) as workspace:
-        yield format_conversations(table(spark, ROWS[::-1], SCHEMA), tokenizer, workspace)
+        spark.conf.set(COALESCING, "false")
+        try:
+            built = format_conversations(turns, tokenizer, workspace, turns_per_task=request.param)
+        finally:
+            spark.conf.unset(COALESCING)
+        yield built
 
 
 @settings(deadline=None)
@@ -97,5 +104,14 @@ def test_every_conversation_reads_back(trees):
     assert set(map(tuple, transcript_digests(trees).drop("tree_id").collect())) == expected
 
 
+def test_a_split_conversation_shares_its_beginning_with_a_whole_one(spark, workspace, tokenizer, configure):
+    configure({COALESCING: "false"})
+    rows = [(conv_id, turn, "user", "ok") for conv_id, turns in [(1, 5), (2, 300)] for turn in range(turns)]
+    built = format_conversations(table(spark, rows, SCHEMA), tokenizer, workspace, turns_per_task=10)
+    length = len(TEMPLATE.encode(tokenizer, "user", "ok")[0])
+    found = sorted((row.tree_id, row.start, row.position_ids[0], row.conversations) for row in built.segments.collect())
+    assert found == [(1, turn * length, turn * length, 2 if turn < 5 else 1) for turn in range(300)]
+
+
 def test_no_rows_give_no_trees(spark, workspace, tokenizer):
     assert transcript_digests(format_conversations(table(spark, [], SCHEMA), tokenizer, workspace)).isEmpty()
