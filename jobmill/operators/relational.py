@@ -1,8 +1,10 @@
 """Joins, projections and aggregations that several operators share."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.schema import OVERALL
@@ -64,6 +66,18 @@ def absent_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(batch, needed_by(batch, stored.select(*keys), keys).distinct(), keys, "left_anti")
 
 
+def within_ranges_of(batch: DataFrame, column: str, ranges: int = 32) -> Column:
+    """A filter of about so many `ranges` that passes all values of a batch's integer column, and few others.
+
+    Unlike a join it reaches the scan, which then skips by their statistics the pages that the batch cannot concern.
+    """
+    low, high = batch.select(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    stretches = batch.groupBy(F.expr(f"{column} div {(high - low) // ranges + 1}")).agg(F.min(column), F.max(column))
+    return reduce(or_, (F.col(column).between(first, last) for _, first, last in stretches.collect()))
+
+
 def also_overall(rows: DataFrame, month: str = "ym") -> DataFrame:
     """Each row twice, under its own month and under 'all', for one aggregation to compute both."""
     return with_columns(rows, **{month: f"explode(array({month}, '{OVERALL}'))"})

@@ -64,6 +64,10 @@ class JournalledTable:
         is_stored = self._files.exists(self._properties_file)
         return json.loads(self._files.read_text(self._properties_file)) if is_stored else {}
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether a change has set the property `last_batch` to this number or a later one."""
+        return batch <= self.properties().get("last_batch", -1)
+
     def data_files(self) -> DataFrame:
         """The `section`, `part` and `bytes` of each file that holds rows. No column is read for it."""
         scan = self._scan(self.path, extra=[_PART, "_metadata.file_size AS bytes"])
@@ -82,14 +86,20 @@ class JournalledTable:
 
     def append_batch(self, rows: DataFrame, batch: int, gathered: bool = False, **properties: object) -> None:
         """Append one of a stream's batches, whose numbers rise, unless it was stored before."""
-        if batch > self.properties().get("last_batch", -1):
+        if not self.has_batch(batch):
             self.append(rows, gathered, last_batch=batch, **properties)
 
     def replace_sections(self, gathered: DataFrame) -> None:
         """Replace every section that occurs among rows gathered by section. Their columns become the table's."""
         self._commit(gathered, whole_sections=True)
 
-    def upsert(self, changes: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def upsert(
+        self,
+        changes: DataFrame,
+        key: str,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        **properties: object,
+    ) -> None:
         """Put `changes` in place of all stored rows with their keys, rewriting only the files that hold such a row.
 
         Given `resolve`, what it makes of the changes and those stored rows together is stored instead. `changes` is
@@ -99,11 +109,11 @@ class JournalledTable:
         key_bytes = changes.count() * _KEY_BYTES
         keys = sized_for_join(changes.select(key), key_bytes)
         if not self.exists():
-            self.append(changes)
+            self.append(changes, **properties)
             return
         changes, parts = changes.select(*self._schema().names), self._parts_holding(keys)
         if not parts:
-            self.append(changes)
+            self.append(changes, **properties)
             return
         rewritten = self._scan(self.path, parts)
         if resolve:
@@ -111,9 +121,9 @@ class JournalledTable:
         staying = rewritten.join(keys, key, "left_anti").select(*rewritten.columns)
         # Broadcast keys leave the staying rows grouped as their files had them, so these need no shuffle at all.
         if can_broadcast(key_bytes):
-            self._commit(staying.unionByName(self._gathered(changes)), retired=parts)
+            self._commit(staying.unionByName(self._gathered(changes)), retired=parts, properties=properties)
         else:
-            self._commit(self._gathered(staying.unionByName(changes)), retired=parts)
+            self._commit(self._gathered(staying.unionByName(changes)), retired=parts, properties=properties)
 
     def remove(self, keys: DataFrame) -> None:
         """Take out the rows that match a staged row of `keys` in its columns, rewriting only their files."""

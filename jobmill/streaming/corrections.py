@@ -10,7 +10,7 @@ from jobmill.operators.changes import newest_versions
 from jobmill.operators.cleaning import HAS_JOB_ID, clean
 from jobmill.operators.keyed_labels import salt_check
 from jobmill.operators.label_maps import ORIGINALS, identifier_values
-from jobmill.operators.relational import aggregate, needed_by, with_columns
+from jobmill.operators.relational import absent_from, aggregate, with_columns, within_ranges_of
 from jobmill.plans.label_store import LabelStore
 from jobmill.plans.updates import in_stored_form, require_same_salt
 from jobmill.schema import OVERALL
@@ -29,7 +29,8 @@ class LatestJobs:
     """A job `table` with the newest usable version of each job, and its number of `versions`.
 
     A correction may come any time later, so streaming state would have to duplicate the whole table. The table itself
-    is the memory instead, beside a log of each job's record numbers. Both are pseudonymized.
+    is the memory instead, beside a log of the record numbers already counted. A batch reads the log only around its own
+    numbers, and a record that is sent again rewrites no file.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -38,22 +39,29 @@ class LatestJobs:
         self.log = JournalledTable(spark, f"{folder}/record_numbers", "section")
 
     def start(self, records: DataFrame, salt: str, every: str | None = None) -> StreamingQuery:
-        require_same_salt(self.log, salt)
+        require_same_salt(self.table, salt)
         jobs = in_stored_form(clean(conform(records, keep=["rec_no"])).where(HAS_JOB_ID), salt)
         return start(jobs.writeStream.foreachBatch(partial(self.take, check=salt_check(salt))), self.folder, every)
 
     def take(self, jobs: DataFrame, batch: int, check: str) -> None:
+        """The log is written last, so a batch that is delivered again finds the same records new."""
         with Workspace(self.table.spark) as workspace:
             jobs = workspace.stage(jobs)
-            arrived = jobs.selectExpr("jid", "rec_no", f"'{OVERALL}' AS section")
-            self.log.append_batch(arrived, batch, gathered=True, salt_check=check)
-            counts = aggregate(needed_by(arrived, self.log.read(), ["jid"]), ["jid"], versions="count(DISTINCT rec_no)")
-            changes = workspace.stage(newest_versions(jobs).join(counts, "jid"))
-            self.table.upsert(changes, "jid", resolve=_newer_with_higher_count)
-
-
-def _newer_with_higher_count(stored_and_arrived: DataFrame) -> DataFrame:
-    return newest_versions(with_columns(stored_and_arrived, versions="max(versions) OVER (PARTITION BY jid)"))
+            numbers = jobs.select("jid", "rec_no").distinct()
+            self.log.recover()
+            if self.log.exists():
+                numbers = absent_from(self.log.read().where(within_ranges_of(jobs, "rec_no")), numbers, ["rec_no"])
+            numbers = workspace.stage(numbers)
+            if not self.table.has_batch(batch):
+                counts = aggregate(numbers, ["jid"], versions="count(*)")
+                changes = workspace.stage(newest_versions(jobs).join(counts, "jid"))
+                self.table.upsert(changes, "jid", _newer_with_summed_count, last_batch=batch, salt_check=check)
+            entries = numbers.selectExpr("rec_no", f"'{OVERALL}' AS section").sortWithinPartitions("section", "rec_no")
+            self.log.append_batch(entries, batch, gathered=True)
+
+
+def _newer_with_summed_count(stored_and_arrived: DataFrame) -> DataFrame:
+    return newest_versions(with_columns(stored_and_arrived, versions="sum(versions) OVER (PARTITION BY jid)"))
 
 
 class LabelledRecords:

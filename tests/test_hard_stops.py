@@ -58,6 +58,21 @@ def test_a_streamed_version_is_stored_once(spark, tmp_path, killed_then_rerun):
     assert rows_of(latest.table.read(), "rec_no", "versions") == [(7, 1)]
 
 
+def test_a_version_counts_once_if_only_its_table_change_was_stored(spark, tmp_path, killed_then_rerun):
+    first, second = {"rec_no": 7, "jid": "a"}, {"rec_no": 8, "jid": "a"}
+    schema = spark.read.parquet(write_parquet(tmp_path / "inbox" / "a.parquet", export_records(first))).schema
+    latest, records = LatestJobs(spark, f"{tmp_path}/latest"), arriving_parquet(spark, f"{tmp_path}/inbox", schema)
+    latest.start(records, SALT).awaitTermination()
+    write_parquet(tmp_path / "inbox" / "b.parquet", export_records(first, second))
+    killed_then_rerun(lambda: latest.start(records, SALT).awaitTermination(), latest.log.path)
+    files = rows_of(latest.table.data_files())
+
+    write_parquet(tmp_path / "inbox" / "c.parquet", export_records(first, second))
+    latest.start(records, SALT).awaitTermination()
+    assert rows_of(latest.table.read(), "rec_no", "versions") == [(8, 2)]
+    assert rows_of(latest.table.data_files()) == files
+
+
 @pytest.mark.parametrize("streams", [False, True])
 def test_a_text_is_stored_once(spark, tmp_path, killed_then_rerun, streams):
     jobs = spark.read.parquet(write_parquet(tmp_path / "inbox" / "a.parquet", raw_jobs({})))
