@@ -37,6 +37,17 @@ def paired_cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(cosines)
 
 
+def unit_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch, the sum of the unit vectors of each `root`, as one `value` per `place`."""
+    for batch in batches:
+        for length, rows, units in by_length(batch["vector"]):
+            roots, which = np.unique(batch["root"].to_numpy()[rows], return_inverse=True)
+            sums = np.zeros((len(roots), length))
+            np.add.at(sums, which, units)
+            places = np.tile(np.arange(length), len(roots))
+            yield pa.record_batch({"root": np.repeat(roots, length), "place": places, "value": sums.ravel()})
+
+
 def leaf_codes(vectors: pa.Array, centres: dict[int, np.ndarray], trees: int, depth: int, seed: list[int]) -> pa.Array:
     """Each vector's leaf in each random-projection tree: on which side of `depth` planes through the centre it lies."""
     codes = np.empty((len(vectors), trees), np.int64)

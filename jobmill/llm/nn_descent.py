@@ -6,7 +6,7 @@ other. A list that fills up with links is doubled, so that no link is ever pushe
 decides whether the graph is good enough or gets more trees and more rounds. Its edges at the threshold are the links.
 
 Copies would make all this quadratic. Equal vectors are therefore one node, and nodes within half the link angle of a
-common leader form a ball. All members of a ball are linked by the triangle inequality, so their pairs are never listed.
+common centre form a ball. All members of a ball are linked by the triangle inequality, so their pairs are never listed.
 """
 
 import logging
@@ -177,14 +177,23 @@ class _Search:
         self.graph = self.workspace.stage(ranked.where("rank <= room").drop("rank", "room"))
 
     def _with_balls(self, points: DataFrame) -> DataFrame:
+        """Add each node's `ball`, which is named after its leader, the smallest node in it.
+
+        Chains of very close nodes form a clump, and its ball lies around their mean direction. Noisy copies are much
+        nearer to that than to any one of themselves, so it takes in far more of them than a member would.
+        """
         tight = math.cos(math.acos(self.settings.threshold) / 2) + _ROUNDING
-        leaves = self._in_leaves(points.select("node", "vector"), _BALL_TREES, 0)
-        slices = in_slices(leaves, "node", self.settings.leaf_rows, self.workspace)
+        vectors = points.select("node", "vector")
+        slices = in_slices(self._in_leaves(vectors, _BALL_TREES, 0), "node", self.settings.leaf_rows, self.workspace)
         edges = slices.mapInArrow(partial(kernels.tight_edges, min_cosine=tight), "a long, b long")
-        leaders = points.selectExpr("node AS root", "vector AS leader")
-        led = lookup(points, lookup(connected_components(edges, self.workspace), leaders, ["root"]), ["node"])
-        closeness = F.arrow_udf(kernels.paired_cosines, "double")("vector", F.coalesce("leader", "vector"))
-        return led.select(*points.columns, F.coalesce(F.when(closeness >= tight, F.col("root")), "node").alias("ball"))
+        roots = connected_components(edges, self.workspace)
+        clumps = lookup(vectors, roots.union(roots.selectExpr("root AS node", "root").distinct()), ["node"], "inner")
+
+        closeness = F.arrow_udf(kernels.paired_cosines, "double")("vector", "centre")
+        measured = lookup(clumps, _mean_directions(clumps), ["root"], "inner")
+        inside = self.workspace.stage(measured.where(closeness >= tight).select("node", "root"))
+        balls = lookup(inside, aggregate(inside, ["root"], ball="min(node)"), ["root"]).drop("root")
+        return with_columns(lookup(points, balls, ["node"]), ball="coalesce(ball, node)")
 
     def _in_leaves(self, points: DataFrame, trees: int, forest: int) -> DataFrame:
         codes = partial(kernels.leaf_codes, centres=self.centres, trees=trees, depth=self.depth)
@@ -214,6 +223,14 @@ def _nodes(embeddings: DataFrame, workspace: Workspace) -> tuple[DataFrame, Data
             return rows.drop("embedding"), points
 
 
+def _mean_directions(clumps: DataFrame) -> DataFrame:
+    """The `centre` of the vectors of each `root`, unless they cancel out. Only partial sums are shuffled."""
+    partial_sums = clumps.select("root", "vector").mapInArrow(kernels.unit_sums, "root long, place long, value double")
+    sums = aggregate(partial_sums, ["root", "place"], value="sum(value)")
+    centres = aggregate(sums, ["root"], centre="sort_array(collect_list(struct(place, value))).value")
+    return centres.where("exists(centre, x -> x != 0)")
+
+
 def _per_row(rows: DataFrame, points: DataFrame, links: DataFrame, workspace: Workspace) -> DataFrame:
     roots = connected_components(links.selectExpr("ball AS a", "other_ball AS b"), workspace)
     balls = aggregate(points, ["ball"], ball_rows="sum(copies)", first_id="min(first_id)")

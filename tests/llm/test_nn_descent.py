@@ -36,6 +36,15 @@ def test_crowded_groups_equal_brute_force(spark, workspace):
     assert found.links.count() < 90 * 89
 
 
+def test_noisy_copies_are_counted_without_listing_their_pairs(spark, workspace):
+    """Most of these are further from each other than half the link angle, but none is so far from their mean."""
+    vectors = 1 + np.random.default_rng(3).normal(0, 0.17, (400, 128))
+    found = search(spark, workspace, vectors, Descent())
+    assert (true_links(vectors).sum(axis=1) == 399).all()
+    assert rows_of(found.vectors, *RESULT) == [(row, 399, 0, row == 0) for row in range(400)]
+    assert found.links.count() < 400 * 399 / 20
+
+
 def test_descent_finds_what_one_tree_misses(spark, workspace):
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(400, 4)) @ np.linalg.qr(chance.normal(size=(16, 4))).Q.T
