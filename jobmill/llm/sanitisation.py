@@ -38,15 +38,14 @@ _SIEVE_WORDS = 2**20
 class Policy:
     """What counts as giving an entity away.
 
-    A term occurs with an entity if it stands within `window_words` of it. It must have done so in `min_texts`
-    different texts for that to be evidence. It is risky if its PMI exceeds `max_disclosure` times the entity's IC.
+    A term occurs with an entity if it stands within `window_words` of it. It is risky if its PMI exceeds
+    `max_disclosure` times the entity's IC, as does that of a term seen nowhere but in a single text with the entity.
     The `taxonomy`, a small mapping of lower-case terms, names what a term is generalised to. Any other term is cut to
     its first `prefix_characters` and an asterisk, as 90210 is to 902*. A risky term is replaced in the texts where it
     stands near its entity, or with `everywhere` in all texts, those without personal data included.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
     window_words: int = 20
     prefix_characters: int = 3
     taxonomy: Mapping[str, str] = field(default_factory=dict)
@@ -78,7 +77,7 @@ def sanitise(documents: DataFrame, workspace: Workspace, policy: Policy = Policy
     """Mask the personal data in each whole text, and throughout that text the nearby terms that give it away.
 
     Texts without personal data stay as they are, unless the policy applies `everywhere`. Null texts become empty. Each
-    row gives one row, repeats and null ids included. Copies count in the probabilities, but once towards `min_texts`.
+    row gives one row, repeats and null ids included. Every copy of a text counts in the probabilities.
     Columns other than `doc_id` and `text` are ignored, and no rows give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -109,12 +108,9 @@ def sanitise(documents: DataFrame, workspace: Workspace, policy: Policy = Policy
 
 def _disclosures(texts: DataFrame, contexts: DataFrame, workspace: Workspace, policy: Policy) -> DataFrame:
     """`(entity, term, pmi, ic)` for the terms and generalisations above the threshold."""
-    different_texts = "count(DISTINCT text_key)"
-    entities = aggregate(contexts, ["entity"], with_entity="count(*)", texts=different_texts)
-    recurring = lookup(contexts, entities.where(F.col("texts") >= policy.min_texts).drop("texts"), ["entity"], "inner")
-    together = with_columns(recurring, term="explode(array_union(nearby.term, nearby.broader))")
-    pairs = aggregate(together, ["entity", "with_entity", "term"], with_both="count(*)", texts=different_texts)
-    pairs = workspace.stage(pairs.where(F.col("texts") >= policy.min_texts))
+    counted = lookup(contexts, aggregate(contexts, ["entity"], with_entity="count(*)"), ["entity"], "inner")
+    together = with_columns(counted, term="explode(array_union(nearby.term, nearby.broader))")
+    pairs = workspace.stage(aggregate(together, ["entity", "with_entity", "term"], with_both="count(*)"))
 
     counts = texts.select("text").mapInArrow(partial(_document_counts, policy=policy), "term string, documents long")
     measured = with_columns(

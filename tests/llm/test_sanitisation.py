@@ -1,12 +1,14 @@
 import math
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobmill.llm.personal_data import PATTERNS, find_personal_data, replace_spans
+from jobmill.llm.personal_data import PATTERNS, entity_of, find_personal_data, replace_spans
 from jobmill.llm.sanitisation import Policy, sanitise
+from jobmill.llm.support.words import WORD
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose
 
@@ -47,6 +49,28 @@ def test_very_long_words_are_searched_to_their_end():
     assert [span.kind for span in find_personal_data(text)] == ["email"]
 
 
+def plain_disclosures(texts, taxonomy):
+    """The PMI and IC of each risky `(entity, term)`, counted text by text."""
+
+    def terms(words):
+        return {*words, *(f"[{taxonomy[word]}]" if word in taxonomy else f"{word[:3]}*" for word in words)}
+
+    with_term, with_entity, with_both = Counter(), Counter(), Counter()
+    for text in filter(None, texts):
+        spans, pairs = find_personal_data(text), set()
+        for span in spans:
+            before, after = (WORD.findall(part.lower()) for part in (text[: span.start], text[span.end :]))
+            pairs |= {(entity_of(text, span), term) for term in terms(before[-20:] + after[:20])}
+        with_term.update(terms(WORD.findall(text.lower())))
+        with_entity.update({entity_of(text, span) for span in spans})
+        with_both.update(pairs)
+    measured = {}
+    for (entity, term), both in with_both.items():
+        ic = math.log2(len(texts) / with_entity[entity])
+        measured[entity, term] = math.log2(both / with_term[term]) + ic, ic
+    return {pair: (pmi, ic) for pair, (pmi, ic) in measured.items() if pmi > 0.9 * ic}
+
+
 def test_revealing_terms_are_generalised_or_removed(spark, workspace):
     note = "Xylophonist of the clinic in 90210 has Gout"
     telling = [(number, f"{note} Pat@example.com {'ka ' * number}") for number in range(3)]
@@ -54,14 +78,21 @@ def test_revealing_terms_are_generalised_or_removed(spark, workspace):
     others = [(number, f"the clinic in 902{number} of ka has {prose(number, 20)}") for number in range(20, 60)]
     copies = [(70, "quixotic 192.0.2.7"), (70, "quixotic 192.0.2.7"), (None, "quixotic 192.0.2.7")]
     rows = telling + others + copies + [(80, None), (81, ""), (82, "flu"), (83, "flu")]
-    result = sanitise(documents(spark, rows), workspace, Policy(taxonomy={"gout": "illness", "flu": "illness"}))
+    taxonomy = {"gout": "illness", "flu": "illness"}
+    result = sanitise(documents(spark, rows), workspace, Policy(taxonomy=taxonomy))
+    expected = plain_disclosures([text for _, text in rows], taxonomy)
+    of_pat = {term for entity, term in expected if entity == "email:pat@example.com"}
+    filler = " ".join(
+        word if word not in of_pat else "[REMOVED]" if f"{word[:3]}*" in of_pat else f"{word[:3]}*"
+        for word in prose(3, 20_000).split()
+    )
 
     found = result.documents.collect()
     texts = {row.doc_id: row.text for row in found}
     assert len(found) == len(rows)
     assert texts[0] == "[REMOVED] of the clinic in 902* has [illness] [EMAIL] "
-    assert texts[3] == f"[REMOVED] {prose(3, 20_000)} the [REMOVED] [EMAIL]"
-    assert texts[70] == texts[None] == "quixotic [IP]"
+    assert texts[3] == f"[REMOVED] {filler} the [REMOVED] [EMAIL]"
+    assert texts[70] == texts[None] == "[REMOVED] [IP]"
     assert texts.items() >= {*others, (80, ""), (81, "")}
     spans = next(row.spans for row in found if row.doc_id == 0)
     assert [span.kind for span in spans] == ["removed", "generalised", "generalised", "email"]
@@ -69,7 +100,18 @@ def test_revealing_terms_are_generalised_or_removed(spark, workspace):
 
     bits = pytest.approx(math.log2(len(rows) / 4))
     risky = ("90210", "gout", "xyl*", "xylophonist")
-    assert rows_of(result.disclosures, "term", "pmi", "ic") == [(term, bits, bits) for term in risky]
+    disclosed = rows_of(result.disclosures, "term", "pmi", "ic")
+    assert [row for row in disclosed if row[0] in risky] == [(term, bits, bits) for term in risky]
+    plain = sorted((term, *measures) for (_, term), measures in expected.items())
+    assert disclosed == [(term, pytest.approx(pmi), pytest.approx(ic)) for term, pmi, ic in plain]
+
+
+@pytest.mark.parametrize("copies", [1, 30])
+def test_an_entity_of_a_single_text_is_protected(spark, workspace, copies):
+    rows = [(number, "the xylophonist pat@example.com") for number in range(copies)]
+    others = [(number, f"the {prose(number, 9)}") for number in range(100, 170)]
+    found = rows_of(sanitise(documents(spark, rows + others), workspace).documents, "doc_id", "text")
+    assert found == [(number, "the [REMOVED] [EMAIL]") for number in range(copies)] + others
 
 
 @pytest.mark.parametrize(("everywhere", "alias"), [(False, "Xylophonist"), (True, "[REMOVED]")])
