@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation of personal data, after Sánchez and Batet (2016).
 
-Masking an address is not enough if a word beside it occurs almost only with that address. The protected entities are
+Masking an address is not enough if a word of its text occurs almost only with it. The protected entities are
 those that `personal_data` recognises. From the whole corpus this module estimates each entity's information content,
 IC = -log p(entity), and how much of it a term gives away, PMI = log(p(entity | term) / p(entity)). A term that gives
 away too much is generalised, or removed if its generalisation would still give away too much.
@@ -22,15 +22,15 @@ from jobmill.llm.personal_data import TRIGGER, Span, entity_of, find_personal_da
 from jobmill.llm.support.batches import SLICE_BYTES, run_bounds, text_slices
 from jobmill.llm.support.frames import NARROW_ROW_BYTES, join_by_document, text_key, text_or_empty
 from jobmill.llm.support.words import WORD, Words
-from jobmill.operators.relational import aggregate, lookup, with_columns
+from jobmill.operators.relational import aggregate, lookup, sized_for_join, with_columns
 from jobmill.storage.workspace import Workspace
 
 REMOVED = "[REMOVED]"
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _SANITISED = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN), "text": pa.string()})
-_NEARBY = pa.list_(pa.struct({"term": pa.string(), "broader": pa.string()}))
-_CONTEXTS = pa.schema({"doc_id": pa.int64(), "text_key": pa.int64(), "entity": pa.binary(), "nearby": _NEARBY})
+_TERMS = pa.list_(pa.struct({"term": pa.string(), "broader": pa.string()}))
+_HOLDERS = pa.schema({"doc_id": pa.int64(), "text_key": pa.int64(), "entities": pa.list_(pa.binary()), "terms": _TERMS})
 _SIEVE_WORDS = 2**20
 
 
@@ -38,15 +38,14 @@ _SIEVE_WORDS = 2**20
 class Policy:
     """What counts as giving an entity away.
 
-    A term occurs with an entity if it stands within `window_words` of it. It is risky if its PMI exceeds
+    A term occurs with an entity if both stand in one text, however far apart. It is risky if its PMI exceeds
     `max_disclosure` times the entity's IC, as does that of a term seen nowhere but in a single text with the entity.
     The `taxonomy`, a small mapping of lower-case terms, names what a term is generalised to. Any other term is cut to
-    its first `prefix_characters` and an asterisk, as 90210 is to 902*. A risky term is replaced in the texts where it
-    stands near its entity, or with `everywhere` in all texts, those without personal data included.
+    its first `prefix_characters` and an asterisk, as 90210 is to 902*. A risky term is replaced in all texts that hold
+    its entity, or with `everywhere` in all texts, those without personal data included.
     """
 
     max_disclosure: float = 0.9
-    window_words: int = 20
     prefix_characters: int = 3
     taxonomy: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = False
@@ -74,7 +73,7 @@ class Sanitised:
 
 
 def sanitise(documents: DataFrame, workspace: Workspace, policy: Policy = Policy()) -> Sanitised:
-    """Mask the personal data in each whole text, and throughout that text the nearby terms that give it away.
+    """Mask the personal data in each whole text, and throughout that text the terms that give it away.
 
     Texts without personal data stay as they are, unless the policy applies `everywhere`. Null texts become empty. Each
     row gives one row, repeats and null ids included. Every copy of a text counts in the probabilities.
@@ -82,42 +81,58 @@ def sanitise(documents: DataFrame, workspace: Workspace, policy: Policy = Policy
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     keyed = texts.withColumn("text_key", text_key())
-    contexts = workspace.stage(keyed.mapInArrow(partial(_contexts, policy=policy), from_arrow_schema(_CONTEXTS)))
-    disclosures = workspace.stage(_disclosures(texts, contexts, workspace, policy))
+    holders = workspace.stage(keyed.mapInArrow(partial(_holders, policy=policy), from_arrow_schema(_HOLDERS)))
+    entities, contexts = _cohorts(holders, workspace)
+    revealing = workspace.stage(_revealing_terms(texts, contexts, policy))
 
     if policy.everywhere:
-        scope, risky = [], disclosures.select("term").distinct()
+        key, scope, risky = ["doc_id", "text_key"], [], revealing.select("term").distinct()
         mentions = _possible_mentions(keyed, risky, policy)
     else:
-        scope, risky = ["entity"], disclosures.select("entity", "term")
-        mentions = contexts.select("*", F.inline("nearby"))
+        key, scope, risky = ["text_key"], ["cohort"], revealing.select("cohort", "term")
+        mentions = contexts.select("text_key", "cohort", F.inline("terms"))
+    risky = sized_for_join(risky, risky.selectExpr(f"sum(octet_length(term) + {NARROW_ROW_BYTES})").first()[0] or 0)
     exposed = lookup(mentions, risky, [*scope, "term"], "semi")
     still_risky = risky.selectExpr(*scope, "term AS broader", "true AS remove")
     decided = aggregate(
-        lookup(exposed, still_risky, [*scope, "broader"]),
-        ["doc_id", "text_key", "term", "broader"],
-        remove="count(remove) > 0",
+        lookup(exposed, still_risky, [*scope, "broader"]), [*key, "term", "broader"], remove="count(remove) > 0"
     )
     edit = f"struct(term, if(remove, '{REMOVED}', broader))"
-    edits = workspace.stage(aggregate(decided, ["doc_id", "text_key"], edits=f"map_from_entries(collect_list({edit}))"))
+    edits = aggregate(decided, key, edits=f"map_from_entries(collect_list({edit}))")
+    if not policy.everywhere:
+        edits = lookup(holders.select("doc_id", "text_key").distinct(), edits, key, "inner")
+    edits = workspace.stage(edits)
 
     edit_bytes = edits.selectExpr(f"sum(octet_length(string(edits)) + {NARROW_ROW_BYTES} * size(edits))").first()[0]
     with_edits = join_by_document(texts, edits, "left", edit_bytes or 0)
+    disclosures = entities.join(revealing, "cohort").select("entity", "term", "pmi", "ic")
     return Sanitised(with_edits.mapInArrow(_rewrite, from_arrow_schema(_SANITISED)), disclosures)
 
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, workspace: Workspace, policy: Policy) -> DataFrame:
-    """`(entity, term, pmi, ic)` for the terms and generalisations above the threshold."""
-    counted = lookup(contexts, aggregate(contexts, ["entity"], with_entity="count(*)"), ["entity"], "inner")
-    together = with_columns(counted, term="explode(array_union(nearby.term, nearby.broader))")
-    pairs = workspace.stage(aggregate(together, ["entity", "with_entity", "term"], with_both="count(*)"))
+def _cohorts(holders: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each entity's `cohort`, and for each cohort its distinct texts with their `copies` and `terms`.
+
+    Entities that stand in exactly the same texts have the same counts, and are measured together as a cohort. A list
+    of many addresses therefore costs its terms once, and not once for each address.
+    """
+    named = aggregate(with_columns(holders, entity="explode(entities)"), ["entity", "text_key"], copies="count(*)")
+    entities = workspace.stage(aggregate(named, ["entity"], with_entity="sum(copies)", cohort="bit_xor(text_key)"))
+    cohorts = lookup(named, entities, ["entity"], "inner").drop("entity").distinct()
+    terms = holders.select("text_key", "terms").dropDuplicates(["text_key"])
+    return entities, workspace.stage(lookup(cohorts, terms, ["text_key"], "inner"))
+
+
+def _revealing_terms(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
+    """`(cohort, term, pmi, ic)` for the terms and generalisations above the threshold."""
+    together = with_columns(contexts, term="explode(array_union(terms.term, terms.broader))")
+    pairs = aggregate(together, ["cohort", "with_entity", "term"], with_both="sum(copies)")
 
     counts = texts.select("text").mapInArrow(partial(_document_counts, policy=policy), "term string, documents long")
     measured = with_columns(
         lookup(pairs, aggregate(counts, ["term"], with_term="sum(documents)"), ["term"], "inner"),
         ic=f"log2({texts.count()} / with_entity)",
     )
-    measured = measured.selectExpr("entity", "term", "log2(with_both / with_term) + ic AS pmi", "ic")
+    measured = measured.selectExpr("cohort", "term", "log2(with_both / with_term) + ic AS pmi", "ic")
     return measured.where(F.col("pmi") > policy.max_disclosure * F.col("ic"))
 
 
@@ -152,30 +167,28 @@ def _possible_mentions(keyed: DataFrame, terms: DataFrame, policy: Policy) -> Da
     return keyed.mapInArrow(sift, "doc_id long, text_key long, term string, broader string")
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    """One row for each text and entity in it, with the distinct terms near its mentions."""
+def _holders(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    """One row for each text with personal data: its entities, and its terms as `_document_counts` counts them."""
     for batch in text_slices(batches):
-        rows = []
-        for row, text, spans in _with_personal_data(batch["text"]):
-            starts, _, terms = _terms_outside(text, spans)
-            pairs = list(zip(terms.to_pylist(), policy.broader(terms).to_pylist()))
-            nearby = {}
-            for span, at in zip(spans, np.searchsorted(starts, [span.start for span in spans]).tolist()):
-                window = pairs[max(at - policy.window_words, 0) : at + policy.window_words]
-                nearby.setdefault(xxhash.xxh3_128_digest(entity_of(text, span).encode()), set()).update(window)
-            key = {name: batch[name][row].as_py() for name in ("doc_id", "text_key")}
-            rows += [key | {"entity": entity, "nearby": sorted(near)} for entity, near in nearby.items()]
-        yield pa.RecordBatch.from_pylist(rows, _CONTEXTS)
+        entities = {
+            row: sorted({xxhash.xxh3_128_digest(entity_of(text, span).encode()) for span in spans})
+            for row, text, spans in _with_personal_data(batch["text"])
+        }
+        if entities:
+            held = batch.take(list(entities))
+            vocabulary, rows, codes = _distinct_terms(held["text"])
+            pairs = pa.StructArray.from_arrays([vocabulary, policy.broader(vocabulary)], ["term", "broader"])
+            offsets = np.searchsorted(rows, np.arange(len(held) + 1)).astype(np.int32)
+            terms = pa.ListArray.from_arrays(offsets, pairs.take(codes))
+            yield pa.record_batch([held["doc_id"], held["text_key"], list(entities.values()), terms], _HOLDERS)
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
     """In how many texts of a slice each term, and each generalisation, occurs."""
     for batch in text_slices(batches, 2 * SLICE_BYTES):
-        words = Words.of(batch["text"])
-        terms = words.strings().cast(pa.string()).dictionary_encode()
-        classes = policy.broader(terms.dictionary).dictionary_encode()
-        rows, codes = _distinct_pairs(np.repeat(np.arange(len(batch)), np.diff(words.bounds)), terms.indices.to_numpy())
-        yield pa.record_batch({"term": terms.dictionary, "documents": np.bincount(codes)})
+        vocabulary, rows, codes = _distinct_terms(batch["text"])
+        classes = policy.broader(vocabulary).dictionary_encode()
+        yield pa.record_batch({"term": vocabulary, "documents": np.bincount(codes)})
         _, codes = _distinct_pairs(rows, classes.indices.to_numpy()[codes])
         yield pa.record_batch({"term": classes.dictionary, "documents": np.bincount(codes)})
 
@@ -216,6 +229,14 @@ def _terms_outside(text: str, spans: list[Span]) -> tuple[np.ndarray, np.ndarray
     return starts, ends, pc.utf8_lower(pa.array(written, pa.string()))
 
 
+def _distinct_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The vocabulary of the texts, and for each distinct term of each text its row and its place in that vocabulary."""
+    words = Words.of(texts)
+    terms = words.strings().cast(pa.string()).dictionary_encode()
+    rows = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    return terms.dictionary, *_distinct_pairs(rows, terms.indices.to_numpy())
+
+
 def _distinct_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     packed = np.sort(rows << 32 | codes)
     packed = packed[run_bounds(packed)[:-1]]

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -57,13 +58,10 @@ def plain_disclosures(texts, taxonomy):
 
     with_term, with_entity, with_both = Counter(), Counter(), Counter()
     for text in filter(None, texts):
-        spans, pairs = find_personal_data(text), set()
-        for span in spans:
-            before, after = (WORD.findall(part.lower()) for part in (text[: span.start], text[span.end :]))
-            pairs |= {(entity_of(text, span), term) for term in terms(before[-20:] + after[:20])}
-        with_term.update(terms(WORD.findall(text.lower())))
-        with_entity.update({entity_of(text, span) for span in spans})
-        with_both.update(pairs)
+        entities, held = {entity_of(text, span) for span in find_personal_data(text)}, terms(WORD.findall(text.lower()))
+        with_term.update(held)
+        with_entity.update(entities)
+        with_both.update(product(entities, held))
     measured = {}
     for (entity, term), both in with_both.items():
         ic = math.log2(len(texts) / with_entity[entity])
@@ -114,6 +112,23 @@ def test_an_entity_of_a_single_text_is_protected(spark, workspace, copies):
     assert found == [(number, "the [REMOVED] [EMAIL]") for number in range(copies)] + others
 
 
+@pytest.mark.parametrize("near", [0, 3, 9])
+def test_a_term_gives_its_entity_away_at_any_distance(spark, workspace, near):
+    bodies = ["the " * (number if number < near else 500 + number) for number in range(10)]
+    rows = [(number, f"Quillfeather {body}pat@example.com") for number, body in enumerate(bodies)]
+    others = [(number, f"the {prose(number, 9)}") for number in range(100, 170)]
+    found = rows_of(sanitise(documents(spark, rows + others), workspace).documents, "doc_id", "text")
+    assert found == [(number, f"[REMOVED] {body}[EMAIL]") for number, body in enumerate(bodies)] + others
+
+
+def test_entities_that_share_texts_are_each_measured(spark, workspace):
+    listed = " ".join(f"name{number} user{number}@example.com" for number in range(30))
+    texts = [listed, listed, "name3 zither user3@example.com", "zither user4@example.com", *["the name5"] * 40]
+    found = rows_of(sanitise(documents(spark, list(enumerate(texts))), workspace).disclosures, "term", "pmi")
+    plain = sorted((term, pmi) for (_, term), (pmi, _) in plain_disclosures(texts, {}).items())
+    assert found == [(term, pytest.approx(pmi)) for term, pmi in plain]
+
+
 @pytest.mark.parametrize(("everywhere", "alias"), [(False, "Xylophonist"), (True, "[REMOVED]")])
 def test_a_revealing_term_can_be_replaced_where_its_entity_is_not_named(spark, workspace, everywhere, alias):
     rows = [(number, f"the xylophonist pat@example.com{' the' * number}") for number in range(6)]
