@@ -18,7 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.llm import cosine_kernels as kernels
@@ -29,6 +29,7 @@ from jobmill.storage.workspace import Workspace
 
 _USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 _BALL_TREES = 4
+_SHALLOW_DEPTH = 7
 _ROUNDING = 1e-9
 
 _log = logging.getLogger(__name__)
@@ -40,9 +41,11 @@ class Descent:
 
     - A list starts with room for `neighbours`. Those below `floor` lead nowhere and are not kept; -1 keeps them too.
     - A sweep seeds the lists from `trees` trees with leaves of about `leaf_rows`, and refines them until a round
-      finds no link and changes at most the share `tolerance` of the edges.
-    - The audit compares `audit_probes` vectors, chosen by hash, with all others. These are the only vectors that reach
-      the driver, and they also centre the trees. Below `min_recall` another sweep follows, up to `max_sweeps`.
+      finds no link and changes at most the share `tolerance` of the edges. Deep trees are more, see `trees_at`.
+    - The audit compares blocks of about `audit_probes` vectors, chosen by hash, with all others. It goes on until it
+      knows on which side of `min_recall` the graph is, erring with a chance of `audit_risk` at most, or has probed all
+      vectors. The rarer links are, the more blocks that takes. Below `min_recall` another sweep follows, up to
+      `max_sweeps`. Only one block at a time is collected, and a sample of that size centres the trees.
     """
 
     threshold: float = 0.9
@@ -55,11 +58,19 @@ class Descent:
     min_recall: float = 0.99
     max_sweeps: int = 16
     seed: int = 0
+    audit_risk: float = 0.05
 
     def __post_init__(self):
         if not -1 <= self.floor <= self.threshold <= 1:
             raise ValueError("Need -1 <= floor <= threshold <= 1")
 
+    def trees_at(self, depth: int) -> int:
+        """How many trees of a depth let a pair at the threshold meet as surely as `trees` of `_SHALLOW_DEPTH` do."""
+        same_side = 1 - math.acos(self.threshold) / math.pi
+        if depth <= _SHALLOW_DEPTH or same_side in (0, 1):
+            return self.trees
+        return math.ceil(self.trees * math.log1p(-(same_side**_SHALLOW_DEPTH)) / math.log1p(-(same_side**depth)))
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -68,12 +79,13 @@ class NearDuplicates:
     - `vectors`: for each input row `vec_id`, `n_links` (other rows linked directly), `component_id` (the smallest id
       that links reach), `kept` (whether that is its own) and its `node` and `ball`, null if it is unusable.
     - `links`: `node`, `other` and `cosine` for the links between different balls, in both directions.
-    - `recall`: the mean share of an audited vector's true links outside its ball that were found.
+    - `recall`: the mean share of an audited vector's true links outside its ball that were found. It is None if all
+      vectors were audited and none has such a link.
     """
 
     vectors: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
 
 
 def find_near_duplicates(embeddings: DataFrame, workspace: Workspace, settings: Descent = Descent()) -> NearDuplicates:
@@ -91,8 +103,8 @@ def find_near_duplicates(embeddings: DataFrame, workspace: Workspace, settings:
         while search.refine():
             pass
         recall = search.audit(sweep)
-        _log.info("Sweep %d ended after round %d with recall %.4f", sweep, search.round, recall)
-        if recall >= settings.min_recall:
+        _log.info("Sweep %d ended after round %d with recall %s", sweep, search.round, recall)
+        if recall is None or recall >= settings.min_recall:
             vectors = _per_row(rows, search.points, search.links(), workspace)
             return NearDuplicates(vectors, search.links().select("node", "other", "cosine"), recall)
     raise RuntimeError(f"Recall stayed below {settings.min_recall} after {settings.max_sweeps} sweeps; use more trees")
@@ -106,7 +118,8 @@ class _Search:
         self.settings = settings
         self.graph = None
         self.round = 0
-        self.depth = max((points.count() // settings.leaf_rows).bit_length(), 1)
+        self.nodes = points.count()
+        self.depth = max((self.nodes // settings.leaf_rows).bit_length(), 1)
         sample = self._sample(points, "centre")["vector"].combine_chunks()
         self.centres = {length: np.median(units, axis=0) for length, _, units in kernels.by_length(sample)}
         # The median of a few vectors lies between them, and every plane through it would part them.
@@ -118,7 +131,8 @@ class _Search:
 
     def seed(self, sweep: int) -> None:
         """Offer each node the others in its leaves of fresh trees. In a crowded leaf, balls meet by their leaders."""
-        leaves = self._in_leaves(self.points.select("node", "ball", "vector"), self.settings.trees, sweep + 1)
+        trees = self.settings.trees_at(self.depth)
+        leaves = self._in_leaves(self.points.select("node", "ball", "vector"), trees, sweep + 1)
         self._compare(leaves, passive="node != ball")
 
     def refine(self) -> bool:
@@ -141,20 +155,36 @@ class _Search:
         ).first()
         return new_links > 0 or new_edges > self.settings.tolerance * edges
 
-    def audit(self, sweep: int) -> float:
-        """The recall of a fresh sample of nodes; 1 if none of them has a link to find."""
+    def audit(self, sweep: int) -> float | None:
+        """The recall of as many fresh blocks of nodes as it takes to judge it; None if no node has a link to find."""
+        settings = self.settings
+        blocks = math.ceil(self.nodes / settings.audit_probes)
+        lot = F.xxhash64("node", F.lit(settings.seed), F.lit(sweep))
+        linked, found = 0, 0.0
+        for block in range(blocks):
+            more_linked, more_found = self._probe(F.pmod(lot, blocks) == block)
+            linked, found = linked + more_linked, found + more_found
+            # These shares of the risk add up to less than the whole, however often the evidence is looked at.
+            risk = settings.audit_risk / ((block + 1) * (block + 2))
+            if linked and _chance_of_luck(found / linked, linked, settings.min_recall) <= risk:
+                break
+        return found / linked if linked else None
+
+    def _probe(self, chosen: Column) -> tuple[int, float]:
+        """How many chosen nodes have true links outside their ball, and the sum of their recalls."""
         threshold = self.settings.threshold
-        probes = self.points.sparkSession.sparkContext.broadcast(self._sample(self.points, sweep))
+        points = self.points.select("node", "ball", "vector")
+        probes = points.sparkSession.sparkContext.broadcast(points.where(chosen).toArrow())
 
         def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return kernels.true_link_counts(batches, probes.value, threshold)
 
-        true = self.points.select("node", "ball", "vector").mapInArrow(count_links, "node long, links long")
-        both = true.withColumn("found", F.lit(0)).union(self.links().selectExpr("node", "0", "1"))
-        by_probe = aggregate(both, ["node"], recall="try_divide(sum(found), sum(links))")
-        recall = by_probe.selectExpr("coalesce(avg(recall), 1)").first()[0]
+        true = points.mapInArrow(count_links, "node long, links long")
+        both = true.withColumn("found", F.lit(0)).union(self.links().where(chosen).selectExpr("node", "0", "1"))
+        by_probe = aggregate(both, ["node"], found="sum(found)", links="sum(links)").where("links > 0")
+        linked, found = by_probe.selectExpr("count(*)", "coalesce(sum(least(found / links, 1)), 0)").first()
         probes.destroy()
-        return recall
+        return linked, found
 
     def _compare(self, members: DataFrame, passive: str) -> None:
         """Compare the nodes of each `bucket` with each other, and merge what they find into their lists."""
@@ -207,12 +237,17 @@ class _Search:
         in_trees = coded.selectExpr(*points.columns, "posexplode(leaves) AS (tree, leaf)")
         return with_columns(in_trees, bucket=f"xxhash64({forest}, tree, leaf, size(vector))").drop("tree", "leaf")
 
-    def _sample(self, points: DataFrame, purpose: str | int) -> pa.Table:
+    def _sample(self, points: DataFrame, purpose: str) -> pa.Table:
         lot = F.xxhash64("node", F.lit(self.settings.seed), F.lit(purpose))
         chosen = points.select("node").orderBy(lot).limit(self.settings.audit_probes)
         return points.join(F.broadcast(chosen), "node", "semi").toArrow()
 
 
+def _chance_of_luck(seen: float, probes: int, bar: float) -> float:
+    """Chernoff's bound on the chance that probes show the recall `seen` though the true one lies across the `bar`."""
+    return (bar**seen * (1 - bar) ** (1 - seen) / (seen**seen * (1 - seen) ** (1 - seen))) ** probes
+
+
 def _nodes(embeddings: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """Each row's `node`, and the distinct usable vectors. A node is a vector's hash, salted until none is shared."""
     for salt in count():

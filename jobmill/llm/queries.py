@@ -41,7 +41,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, its group, and the recall that the audit measured."""
     found = find_near_duplicates(read_table(spark, data_dir, "embeddings"), Workspace(spark))
-    return found.vectors.drop("node", "ball").withColumn("audited_recall", F.lit(found.recall))
+    return found.vectors.drop("node", "ball").withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from jobmill.llm.cosine_kernels import leaf_codes
 from jobmill.llm.nn_descent import Descent, find_near_duplicates
 from tests.comparison import rows_of
 from tests.llm.corpus import components, table
@@ -62,6 +64,30 @@ def test_a_failed_audit_is_an_error(spark, workspace):
         search(spark, workspace, vectors, Descent(trees=1, leaf_rows=2, max_sweeps=1))
 
 
+def pairs_at(cosine, count):
+    planes = np.linalg.qr(np.random.default_rng(4).normal(size=(count, 64, 2))).Q
+    return planes[:, :, 0], planes @ [cosine, math.sqrt(1 - cosine**2)]
+
+
+def test_the_audit_goes_on_until_it_sees_rare_missed_links(spark, workspace):
+    vectors = np.vstack([*pairs_at(0.901, 4), np.random.default_rng(5).normal(size=(192, 64))])
+    with pytest.raises(RuntimeError, match="Recall"):
+        search(spark, workspace, vectors, Descent(trees=1, leaf_rows=2, audit_probes=10, max_sweeps=1))
+
+
+def test_no_recall_is_claimed_without_links(spark, workspace):
+    found = search(spark, workspace, np.eye(12), Descent(audit_probes=4))
+    assert found.recall is None
+    assert rows_of(found.vectors, *RESULT) == [(row, 0, row, True) for row in range(12)]
+
+
+@pytest.mark.parametrize("depth", [7, 15, 18])
+def test_pairs_at_the_threshold_meet_at_any_depth(depth):
+    trees = Descent().trees_at(depth)
+    own, other = (leaf_codes(pa.array(side.tolist()), {}, trees, depth, [0]) for side in pairs_at(0.9, 3000))
+    assert np.equal(own.to_pylist(), other.to_pylist()).any(axis=1).mean() > 0.995
+
+
 def test_odd_vectors(spark, workspace):
     def at(cosine):
         return [cosine, math.sqrt(1 - cosine**2), 0.0]
