@@ -2,12 +2,13 @@
 
 Latent semantic retrieval proposes passages that resemble an item. The words around each are then checked: how long a
 subsequence they have in common with the item, whether they hold its telling words, and whether they give its answer.
+Where a long item does not pass as a whole, the same checks are made against the passage of it that was retrieved.
 Search and checks run in the task that reads the text, so the corpus is never shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -34,6 +35,7 @@ MATCHES = pa.schema(
         "first_word": pa.int64(),
     }
 )
+_WEAKEST_FIRST = ("excerpt", "paraphrase", "copy")
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,7 @@ def find_contamination(
     """One row, with the columns of `MATCHES`, for each row of documents and item `(item_id, text)` found in it.
 
     `kind` is "copy" if the item's words stand there unchanged, whatever their case and punctuation, else "paraphrase".
+    It is "excerpt" if only a passage of the item passes the checks; `lcs_share` and `first_word` then refer to that.
     Of several places in a text, the best and then the first is reported. Texts are searched to their end. Null texts
     and those without words match nothing, on either side. Null ids are carried along. Repeated documents are reported
     each, repeated items once. Other columns are ignored, and an empty table on either side gives no rows.
@@ -125,15 +128,19 @@ def _search(
         passages = Passages.of(words.bounds, hashes, passage_words)
 
         best, cosines = {}, defaultdict(float)
-        for passage, item, cosine in index.search(passages):
-            row, start = int(passages.text[passage]), int(passages.start[passage])
+        for passage, probe, cosine in index.search(passages):
+            row, start, item = int(passages.text[passage]), int(passages.start[passage]), int(index.owners[probe])
             cosines[row, item] = max(cosines[row, item], min(cosine, 1))
             known = best.get((row, item))
             if known and known["kind"] == "copy":
                 continue
             text = hashes[words.bounds[row] : words.bounds[row + 1]]
             match = _check(items[item], text, start, start + passage_words, index, checks)
-            if match and (not known or match["kind"] == "copy" or match["lcs_share"] > known["lcs_share"]):
+            if not match and len(items[item].words) > passage_words:
+                excerpt = _excerpt(items[item], int(index.starts[probe]), passage_words)
+                if match := _check(excerpt, text, start, start + passage_words, index, checks):
+                    match["kind"] = "excerpt"
+            if match and (not known or _strength(match) > _strength(known)):
                 best[row, item] = match
 
         keys = batch.select(["doc_id", "text_key"]).take(pa.array([row for row, _ in best], pa.int64())).to_pylist()
@@ -141,6 +148,15 @@ def _search(
         yield pa.RecordBatch.from_pylist(rows, MATCHES)
 
 
+def _excerpt(item: Item, start: int, width: int) -> Item:
+    """A passage of an item. A short last one is filled up from before, so that no excerpt passes on fewer words."""
+    return replace(item, words=item.words[: start + width][-width:])
+
+
+def _strength(match: dict) -> tuple[int, float]:
+    return _WEAKEST_FIRST.index(match["kind"]), match["lcs_share"]
+
+
 def _check(item: Item, text: np.ndarray, start: int, stop: int, index: LatentIndex, checks: Checks) -> dict | None:
     """The evidence that an item overlaps the words from `start` to `stop`, or None if it does not suffice."""
     length = int(np.ceil(checks.stretch * len(item.words)))

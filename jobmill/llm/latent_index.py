@@ -93,7 +93,8 @@ class LatentIndex:
     """Items in latent space.
 
     `slots` gives each term its row of `loadings`; the last row is zero, for terms that no item has. Each passage of an
-    item has a row in `probes`, its item's index in `owners` and its least cosine in `bars`.
+    item has a row in `probes`, its item's index in `owners`, the number of its first word in `starts` and its least
+    cosine in `bars`.
     """
 
     weights: TermWeights
@@ -101,17 +102,18 @@ class LatentIndex:
     loadings: np.ndarray
     probes: np.ndarray
     owners: np.ndarray
+    starts: np.ndarray
     bars: np.ndarray
 
     def search(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """The passage's index, the item's index and the cosine of each candidate pair."""
+        """The passage's index, the probe's index and the cosine of each candidate pair."""
         norms = self.weights.norms(passages.terms)
         slots = np.sort(self.slots.take(passages.terms), axis=1)
         for first in range(0, len(slots), _PASSAGES_AT_ONCE):
             block = slice(first, first + _PASSAGES_AT_ONCE)
             cosines = (_sum_of_rows(self.loadings, slots[block]) / norms[block, None]) @ self.probes.T
             rows, probes = np.divmod(np.flatnonzero(cosines >= self.bars), len(self.bars))
-            yield from zip((first + rows).tolist(), self.owners[probes].tolist(), cosines[rows, probes].tolist())
+            yield from zip((first + rows).tolist(), probes.tolist(), cosines[rows, probes].tolist())
 
 
 def count_terms(texts: DataFrame, retrieval: Retrieval) -> TermWeights:
@@ -173,7 +175,7 @@ def fit_index(
     probes = latent / np.maximum(np.einsum("ij,ij->i", latent, latent), 1e-12)[:, None]
     fullness = np.minimum(np.diff(Words.of(items).bounds)[own.text] - own.start, retrieval.passage_words)
     bars = retrieval.min_cosine * np.sqrt(fullness / retrieval.passage_words, dtype=np.float32)
-    return LatentIndex(weights, slots, loadings, probes, own.text, bars)
+    return LatentIndex(weights, slots, loadings, probes, own.text, own.start, bars)
 
 
 def right_singular_vectors(matrix: DataFrame, column_scales: np.ndarray, retrieval: Retrieval) -> np.ndarray:

@@ -78,6 +78,18 @@ def test_copies_and_paraphrases_are_found_in_odd_tables(spark, workspace):
     assert rows_of(drop_contaminated(corpus, matches)) == rows_of(documents(spark, rows))
 
 
+def test_excerpts_of_a_long_item_are_found(spark, workspace):
+    item = prose(903, 200).split()
+    excerpts = [" ".join(item[first : first + 60]) for first in range(0, 141, 7)]
+    leaks = [(100 + number, planted(2 * number, text)) for number, text in enumerate(excerpts)]
+    leaks.append((150, planted(70, reworded(excerpts[10], 5))))
+    clean = [(number, prose(number, 200)) for number in range(40)] + [(50, planted(80, " ".join(item[-10:])))]
+    corpus = documents(spark, [*clean, *leaks, (200, planted(90, reworded(" ".join(item), 100)))])
+    matches = find_contamination(corpus, table(spark, [(1, " ".join(item))], BENCHMARK), workspace)
+    assert rows_of(matches, "doc_id", "kind") == [*((number, "excerpt") for number, _ in leaks), (200, "paraphrase")]
+    assert rows_of(drop_contaminated(corpus, matches), "doc_id", "text") == clean
+
+
 def test_the_answer_decides_on_a_loose_paraphrase(spark, workspace):
     question = [f"q{number}" for number in range(40)]
     turned = " ".join(question[20:] + question[:20])
