@@ -5,6 +5,7 @@ import hashlib
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +15,9 @@ import tiktoken
 
 # How text is split into the pieces within which bytes merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging takes quadratic time, so an unbroken run of more characters than this is encoded in parts of this length.
-LONGEST_PIECE = 8192
+# The long pieces of white space that `SPLIT_PATTERN` gives. Matching a very long one overflows tiktoken's stack.
+_LONG = 8192
+_LONG_BLANK = regex.compile(rf"(?<!\s)(\s{{{_LONG},}})(?!\S)")
 
 
 @dataclass(frozen=True)
@@ -37,15 +39,11 @@ class Tokenizer:
         return cls(version, encoding)
 
     def encode(self, text: str) -> list[int]:
-        """The ids of a text, among which there is never a control token."""
-        if len(text) <= LONGEST_PIECE:
+        """The ids of a text, among which there is never a control token. Pieces of any length are merged whole."""
+        if len(text) <= _LONG:
             return self.encoding.encode_ordinary(text)
-        return [
-            token
-            for piece in regex.findall(SPLIT_PATTERN, text)
-            for start in range(0, len(piece), LONGEST_PIECE)
-            for token in self.encoding.encode_ordinary(piece[start : start + LONGEST_PIECE])
-        ]
+        encoders = cycle([self.encoding.encode_ordinary, self.encoding._encode_single_piece])
+        return [token for encode, part in zip(encoders, _LONG_BLANK.split(text)) for token in encode(part)]
 
 
 def token_counts(texts: pa.Array, tokenizers: Sequence[Tokenizer]) -> list[np.ndarray]:

@@ -38,6 +38,16 @@ def test_long_texts_and_unbroken_runs_are_encoded_whole(tokenizers):
     assert tokenizer.encoding.decode(tokenizer.encode(runs)) == runs
 
 
+def test_no_merge_is_lost_inside_a_long_run(tokenizers):
+    run = prose(2, 20_000).replace(" ", "")
+    blanks = [blank * length for blank in (" ", "\n", " \t\xa0") for length in (8191, 8192, 8193, 20_001)]
+    texts = [run, "the" * 9000, *(f"{blank}a{blank}b.{blank}" for blank in blanks)]
+    for tokenizer, counts in zip(tokenizers, token_counts(pa.array(texts), tokenizers)):
+        expected = [tokenizer.encoding.encode_ordinary(text) for text in texts]
+        assert counts.tolist() == list(map(len, expected))
+        assert list(map(tokenizer.encode, texts)) == expected
+
+
 def test_deltas_lead_to_the_totals_of_a_recount(spark, workspace, tokenizers):
     def counted(rows):
         return count_tokens(documents(spark, rows), tokenizers)
