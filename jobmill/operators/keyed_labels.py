@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmill.operators.label_maps import ORIGINALS, identifier_values, translate
+from jobmill.operators.label_maps import ORIGINALS, identifier_values, translate_in_one_shuffle
 from jobmill.operators.relational import aggregate, with_columns
 from jobmill.schema import IDENTIFIERS
 from jobmill.session import small_frame
@@ -103,13 +103,16 @@ def require_no_collision(maps: DataFrame) -> dict[str, int]:
     return {row.feature: row.value_count for row in report}
 
 
-def from_numbered_labels(release: DataFrame, numbered_maps: DataFrame, salt: str) -> DataFrame:
-    """Turn a release's numbered labels into salted ones, by way of the clear values in its maps.
+def from_numbered_labels(
+    release: DataFrame, numbered_maps: DataFrame, salt: str, gather_by: Sequence[str] = ()
+) -> DataFrame:
+    """Turn a stored release's numbered labels into salted ones, by way of the clear values in its maps.
 
-    A label that the maps lack becomes null and is counted in the row's `unresolved`.
+    A label that the maps lack becomes null and is counted in the row's `unresolved`. The rows are shuffled once, which
+    also gathers them for a write that is partitioned by the columns `gather_by`.
     """
-    keyed = with_keyed_label(numbered_maps, salt, "keyed")
     # The struct tells a label that stands for null from one that the maps lack.
-    found = translate(release, keyed, "label", "struct(keyed)").drop(*ORIGINALS)
+    found = translate_in_one_shuffle(release, numbered_maps, "label", "struct(clear_value)", gather_by)
     unresolved = " + ".join(f"int({feature} IS NULL)" for feature in IDENTIFIERS)
-    return with_columns(found, **{feature: f"{feature}.keyed" for feature in IDENTIFIERS}, unresolved=unresolved)
+    clear = {feature: f"{feature}.clear_value" for feature in IDENTIFIERS}
+    return pseudonymize(with_columns(found.drop(*ORIGINALS), **clear, unresolved=unresolved), salt)

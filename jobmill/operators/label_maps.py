@@ -6,8 +6,10 @@ The job id map has a row per job, so no map is ever collected or forced into a b
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmill.operators.relational import lookup, with_columns
+from jobmill.operators.shares import with_task_span
 from jobmill.schema import IDENTIFIERS
 
 MAP_KEY = ("feature", "clear_value")
@@ -42,6 +44,34 @@ def translate(
     return translated.select(*columns)
 
 
+def translate_in_one_shuffle(
+    jobs: DataFrame, table: DataFrame, source: str, target: str, gather_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `translate`, for rows too wide to move once per feature. `jobs` is read several times and should be stored.
+
+    Only the identifiers meet the table. Each entry then travels to the tasks that need it, and each job straight to
+    its task, which leaves the result ready for a write that is partitioned by the columns `gather_by`.
+    """
+    placed, tasks = with_task_span(jobs, gather_by, IDENTIFIERS)
+    wanted = identifier_values(placed, ["_first_task", "_tasks"], "_value").distinct()
+    entries = table.selectExpr("feature", f"{source} AS _value", f"{target} AS _found")
+    needed = lookup(wanted, entries, ["feature", "_value"], "inner").selectExpr(
+        "explode(sequence(_first_task, _first_task + _tasks - 1)) AS _needed_in",
+        "struct(feature, _value) AS _entry",
+        "_found",
+    )
+    needed = needed.repartitionById(tasks, "_needed_in").hint("shuffle_hash")
+
+    dealt = placed.select(*jobs.columns, F.expr("_first_task + spark_partition_id() % _tasks AS _task"))
+    translated = dealt.repartitionById(tasks, "_task").drop(*ORIGINALS)
+    for feature in IDENTIFIERS:
+        # With the feature inside the key instead of in a filter, all joins share one shuffle of the entries.
+        matching = F.expr(f"_task = _needed_in AND struct('{feature}' AS feature, {feature} AS _value) = _entry")
+        joined = translated.join(needed, matching, "left").drop("_needed_in", "_entry")
+        translated = joined.withColumnRenamed(feature, original(feature)).withColumnRenamed("_found", feature)
+    return translated.select(*dict.fromkeys([*jobs.columns, *ORIGINALS]))
+
+
 def apply_maps(jobs: DataFrame, maps: DataFrame, features: Sequence[str] = IDENTIFIERS) -> DataFrame:
     """Label jobs from stored maps, keeping the clear values in the `original` columns.
 

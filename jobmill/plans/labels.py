@@ -30,8 +30,9 @@ def store_keyed_maps(jobs: DataFrame, salt: str, path: str) -> DataFrame:
 
 def migrate_release(release: DataFrame, numbered_maps: DataFrame, salt: str, output: str) -> MonthlyTable:
     """Store a release that has numbered labels anew with salted ones, by the month of its `file_name`."""
-    migrated = with_columns(from_numbered_labels(release, numbered_maps, salt), ym=FILE_MONTH)
-    return MonthlyTable(release.sparkSession, output).create(migrated, salt_check=salt_check(salt))
+    migrated = from_numbered_labels(with_columns(release, _month=FILE_MONTH), numbered_maps, salt, ["_month"])
+    migrated = with_columns(migrated, ym="_month").drop("_month")
+    return MonthlyTable(release.sparkSession, output).create(migrated, gathered=True, salt_check=salt_check(salt))
 
 
 def rotate_salt(
