@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from jobmill.models.cells import Cells
 from jobmill.models.neighbours import NEARBY, NeighbourIndex, median, vote
 from jobmill.queries import sql_fragments as sql
 from jobmill.queries.prediction import approx_nearest_jobs
@@ -64,6 +65,16 @@ def test_query_sees_no_later_era(spark, block_points):
     assert found == [(row, order[order % 3 < row % 3][:2].tolist()) for row, order in enumerate(orders) if row % 3]
 
 
+def test_answers_that_a_task_holds_do_not_multiply_with_its_cells(spark, monkeypatch):
+    merged, merge = [], Cells._nearest
+    monkeypatch.setattr(Cells, "_nearest", lambda cells, answers: merged.append(answers) or merge(cells, answers))
+    train, test = np.split(np.random.default_rng(3).normal(size=(1000, 64)), [900])
+    index = NeighbourIndex(frame(spark, train), "at", carry=(), block_points=800)
+    index.search(index.queries(frame(spark, test)))
+    # One answer from the home cell, and at most one from each of the two tiles.
+    assert max(count for _, count in merged[-1].groupBy("key").count().collect()) <= 3
+
+
 def test_approximate_neighbours_are_nearly_all_nearly_as_close(spark):
     train, test = clustered(4000, 48, seed=1), clustered(4000, 48, seed=2)
     index = NeighbourIndex(frame(spark, train), "at", carry=(), reach=NEARBY, block_points=1024)
