@@ -29,6 +29,9 @@ DEFAULT_BATCH_SIZE = 8192
 # A task is worth starting for so many texts, and a lost one repeats the work of at most so many.
 FEWEST_TEXTS_PER_TASK, MOST_TEXTS_PER_TASK = 1024, 65_536
 
+# A task sorts about so many jobs at most, and holds their distinct vectors: 200 MB if no two jobs share one.
+MOST_JOBS_PER_RANGE = 128_000
+
 
 def with_text(jobs: DataFrame, parts: Sequence[str] = TEXT_PARTS) -> DataFrame:
     """Add `embed_text`, the text that stands for a job."""
@@ -109,19 +112,24 @@ class VectorTable:
     def attach_in_order(self, jobs: DataFrame, order: Sequence[str], workspace: Workspace) -> DataFrame:
         """Jobs with the `embedding` of their text, in partitions that follow each other in the unique `order`.
 
-        No shuffle carries a vector per job. Few vectors are broadcast to the sorted jobs. Of many, each is sent once
-        to every range of the order that needs it.
+        No shuffle or sort carries a vector per job, and the ranges of the order grow in number instead of in size. Few
+        vectors are broadcast to the sorted jobs. Of many, each is sent once to every range that needs it.
         """
-        ranged, vectors = jobs.repartitionByRange(*order), sized_for_join(self._vectors, self.bytes)
-        if can_broadcast(self.bytes):
+
+        def in_order(rows: DataFrame) -> DataFrame:
             # The optimizer drops a sort that feeds a join, but does not look through `with_columns_once`.
-            ordered = with_columns_once(ranged.sortWithinPartitions(*order), embed_text=job_text())
-            return lookup(ordered, vectors, ["embed_text"])
-        placed = workspace.stage(with_columns(with_text(ranged), _range="spark_partition_id()"))
+            return with_columns_once(rows.sortWithinPartitions(*order), embed_text=job_text())
+
+        ranges, cores = math.ceil(jobs.count() / MOST_JOBS_PER_RANGE), workspace.spark.sparkContext.defaultParallelism
+        ranged = jobs.repartitionByRange(max(ranges, cores), *order) if ranges > 1 else jobs.repartitionByRange(*order)
+        vectors = sized_for_join(self._vectors, self.bytes)
+        if can_broadcast(self.bytes):
+            return lookup(in_order(ranged), vectors, ["embed_text"])
+        placed = workspace.stage(with_columns(ranged, _range="spark_partition_id()"))
         ranges = placed.selectExpr("coalesce(max(_range), 0) + 1").first()[0]
-        needed = lookup(placed.select("_range", "embed_text").distinct(), vectors, ["embed_text"])
+        needed = lookup(with_text(placed).select("_range", "embed_text").distinct(), vectors, ["embed_text"])
         placed, needed = (side.repartitionById(ranges, "_range") for side in (placed, needed))
-        return placed.join(needed.hint("merge"), ["_range", "embed_text"], "left").sortWithinPartitions(*order)
+        return in_order(placed).join(needed.hint("shuffle_hash"), ["_range", "embed_text"], "left")
 
 
 def with_label_vectors(
