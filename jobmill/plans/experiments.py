@@ -7,7 +7,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.functions.identifiers import fingerprint
 from jobmill.models.examples import (
     CLASS_TARGETS,
     ENCODINGS,
@@ -24,6 +23,7 @@ from jobmill.models.examples import (
 )
 from jobmill.models.metrics import class_report, error_report
 from jobmill.models.neighbours import DEFAULT_NEIGHBOURS, PREDICTIONS, NeighbourIndex
+from jobmill.models.points import apart
 from jobmill.operators.ordering import number_in_order
 from jobmill.operators.relational import with_columns
 from jobmill.session import run_together
@@ -76,12 +76,13 @@ def score_dataset(dataset: DataFrame, folder: str) -> Baselines:
     rows, train_rows, test_rows = jobs.selectExpr("count(*)", f"count_if({is_train})", f"count_if({is_test})").first()
 
     order = ("adt", *TARGETS)
-    place = f"row_number() OVER (PARTITION BY {fingerprint('embedding')} ORDER BY {', '.join(order)})"
-    contenders = with_columns(jobs.where(is_train).select(*order, "embedding"), place=place)
+    place = f"row_number() OVER (PARTITION BY key ORDER BY {', '.join(order)})"
+    keyed, points = apart(jobs.where(is_train), "embedding")
+    contenders = with_columns(keyed.select(*order, "key"), place=place)
     with Workspace(dataset.sparkSession) as workspace:
         contenders = workspace.stage(contenders.where(f"place <= {DEFAULT_NEIGHBOURS}").withColumn("side", F.lit(0)))
         train = number_in_order(contenders, ["side"], order, "row_id", workspace)
-        results = _report([_predictions(train, jobs.where(is_test), "sb")], train_rows, folder)
+        results = _report([_predictions(train, jobs.where(is_test), "sb", points)], train_rows, folder)
     return replace(results, scores=with_columns(results.scores, skipped_rows=f"{rows - train_rows - test_rows}L"))
 
 
@@ -104,8 +105,8 @@ def _report(searches: Sequence[DataFrame], train_rows: int, folder: str) -> Base
     return Baselines(classes, errors, accuracies.union(headline(errors, "mae", "mae", "test_rows")))
 
 
-def _predictions(train: DataFrame, test: DataFrame, encoding: str) -> DataFrame:
-    predicted = NeighbourIndex(train, ENCODINGS[encoding]).predict(test)
+def _predictions(train: DataFrame, test: DataFrame, encoding: str, points: DataFrame | None = None) -> DataFrame:
+    predicted = NeighbourIndex(train, ENCODINGS[encoding], points=points).predict(test)
     return checkpoint(predicted.selectExpr(f"'{encoding}' AS encoding", *TARGETS, *PREDICTIONS))
 
 
