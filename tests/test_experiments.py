@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobmill.models.candidates import Neighbours
 from jobmill.models.examples import CLASS_TARGETS, TARGETS, as_examples
@@ -121,6 +122,19 @@ def test_one_training_month_leaves_the_constant_unopposed(release, tmp_path):
     assert rows_of(predicted, "pred_exit_state", "pred_minutes", "model_minutes") == [("completed", 36, "constant()")]
 
 
+def test_more_folds_read_no_more_vectors(spark, release, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    vector = F.udf(lambda watts: reads.add(1) or [watts], "array<float>", useArrow=False)
+    earlier = release.where("file_name = '21_04.parquet'").replace("21_04.parquet", "21_02.parquet")
+    jobs = release.union(earlier).coalesce(1).withColumn("embedding", vector("avgpcon"))
+    counts = []
+    for folds in (1, 2):
+        reads.value = 0
+        select_models(jobs, str(tmp_path / str(folds)), ["23_06"], ["sb"], folds, 1, [Neighbours(1)], [Neighbours(1)])
+        counts.append(reads.value)
+    assert counts[0] == counts[1] > 0
+
+
 def test_selected_models_hold_up_against_the_yardsticks(spark, data_dir, monkeypatch):
     boards = []
     monkeypatch.setattr(prediction, "select_models", lambda *given: boards.append(select_models(*given)) or boards[0])
