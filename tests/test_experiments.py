@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobmill.models.candidates import Neighbours
+from jobmill.models.candidates import Neighbours, with_saved_predictions
 from jobmill.models.examples import CLASS_TARGETS, TARGETS, as_examples
 from jobmill.models.learners import Boosted, Forest, Logistic, Ridge
 from jobmill.models.metrics import class_report, error_report
+from jobmill.models.neighbours import NeighbourIndex
 from jobmill.plans.experiments import run_baselines, score_dataset
 from jobmill.plans.model_selection import predict_with_selected, select_models
 from jobmill.queries import prediction
@@ -135,6 +136,18 @@ def test_more_folds_read_no_more_vectors(spark, release, tmp_path):
     assert counts[0] == counts[1] > 0
 
 
+def test_saved_neighbour_models_share_one_search_and_keep_their_own_k(spark, tmp_path, monkeypatch):
+    outcomes = ["if(id = 0, 'failed', 'completed') AS exit_state", "'memory-bound' AS pclass", "id AS watts"]
+    known = spark.range(5, numPartitions=1).selectExpr("array(id) AS point", "id AS row_id", *outcomes, "id AS minutes")
+    for target, k in zip(TARGETS, (1, 1, 5, 3)):
+        known.withColumn("k", F.lit(k)).write.parquet(str(tmp_path / target))
+    searches, search = [], NeighbourIndex.search
+    monkeypatch.setattr(NeighbourIndex, "search", lambda *given: searches.append(given) or search(*given))
+    job = spark.sql("SELECT array(0L) AS point, 'usr_0' AS usr")
+    predicted = with_saved_predictions(job, dict.fromkeys(TARGETS, "neighbours"), str(tmp_path))
+    assert rows_of(predicted.drop("point", "usr")) == [("failed", "memory-bound", 2, 1)] and len(searches) == 1
+
+
 def test_selected_models_hold_up_against_the_yardsticks(spark, data_dir, monkeypatch):
     boards = []
     monkeypatch.setattr(prediction, "select_models", lambda *given: boards.append(select_models(*given)) or boards[0])
