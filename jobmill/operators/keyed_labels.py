@@ -77,6 +77,16 @@ def keyed_maps(jobs: DataFrame, salt: str) -> DataFrame:
     return with_keyed_label(identifier_values(jobs).where("clear_value IS NOT NULL").distinct(), salt)
 
 
+def packed(entries: DataFrame, *labels: str) -> DataFrame:
+    """Turn columns of salted labels into the bytes of their digits, which take half the room in a shuffle."""
+    return with_columns(entries, **{name: f"unhex(substring_index({name}, '_', -1))" for name in labels})
+
+
+def unpacked(entries: DataFrame, *labels: str) -> DataFrame:
+    """Undo `packed`, by each row's `feature`."""
+    return with_columns(entries, **{name: f"concat(feature, '_', lower(hex({name})))" for name in labels})
+
+
 def collision_report(maps: DataFrame, lengths: Sequence[int] = (LABEL_DIGITS,)) -> DataFrame:
     """Per feature and label length in hex digits: the distinct values and labels, and whether they are as many."""
     each_length = f"explode(array({', '.join(map(str, lengths))})) AS hex_digits"

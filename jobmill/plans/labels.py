@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from jobmill.functions.identifiers import fingerprint
 from jobmill.operators.keyed_labels import (
     from_numbered_labels,
     keyed_maps,
+    pseudonymize,
     require_no_collision,
     salt_check,
     with_keyed_label,
 )
-from jobmill.operators.label_maps import original, translate
+from jobmill.operators.label_maps import original, translate_in_one_shuffle
 from jobmill.operators.relational import with_columns
 from jobmill.schema import IDENTIFIERS
-from jobmill.session import run_together
 from jobmill.sources.releases import FILE_MONTH
 from jobmill.storage.files import Files
 from jobmill.storage.monthly_table import MonthlyTable
@@ -23,7 +24,7 @@ from jobmill.storage.workspace import Workspace
 def store_keyed_maps(jobs: DataFrame, salt: str, path: str) -> DataFrame:
     """Store the maps from clear identifiers to salted labels. Nothing is stored if labels collide."""
     with Workspace(jobs.sparkSession) as workspace:
-        maps = workspace.stage(keyed_maps(jobs, salt))
+        maps = with_keyed_label(workspace.stage(keyed_maps(jobs, salt).drop("label")), salt)
         require_no_collision(maps)
         return write_table(maps, path)
 
@@ -42,31 +43,38 @@ def rotate_salt(
 
     `private_folder` receives the new `maps` and the table `old_to_new`. Returns the new dataset and that table. The
     old dataset and maps stay until their owner withdraws them, so a failed rotation can simply be run again.
+    `maps` is read several times and should be stored.
     """
     spark = dataset.spark
     Files(spark).require_apart(dataset.path, output, private_folder)
     dataset.recover()
-    with Workspace(spark) as workspace:
-        both = workspace.stage(with_keyed_label(maps.withColumnRenamed("label", "old_label"), new_salt))
-        if not both.where("label = old_label").isEmpty():
-            raise ValueError("The new salt is the one that the maps already have")
-        require_no_collision(both)
-        pairs = both.selectExpr("feature", "old_label", "label AS new_label")
-        relabelled = _relabelled(dataset.read(), pairs)
-        rotated = MonthlyTable(spark, output).create(relabelled, salt_check=salt_check(new_salt))
-        old_to_new, _ = run_together(
-            spark,
-            lambda: write_table(pairs, f"{private_folder}/old_to_new"),
-            lambda: write_table(both.drop("old_label"), f"{private_folder}/maps"),
-        )
+    both = with_keyed_label(maps.withColumnRenamed("label", "old_label"), new_salt)
+    if not both.where("label = old_label").isEmpty():
+        raise ValueError("The new salt is the one that the maps already have")
+    require_no_collision(both)
+    relabelled = pseudonymize(_in_clear(dataset.read(), maps), new_salt)
+    rotated = MonthlyTable(spark, output).create(relabelled, gathered=True, salt_check=salt_check(new_salt))
+    pairs = both.selectExpr("feature", "old_label", "label AS new_label")
+    old_to_new = write_table(pairs, f"{private_folder}/old_to_new")
+    # The new maps come last, because they may take the place of the old ones.
+    write_table(both.drop("old_label"), f"{private_folder}/maps")
     return rotated, old_to_new
 
 
-def _relabelled(jobs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Jobs under their new labels. A label that the maps lack fails the job instead of silently becoming null."""
+def _in_clear(jobs: DataFrame, maps: DataFrame) -> DataFrame:
+    """Jobs with their clear identifiers, gathered by month. A label that the maps lack fails the job.
+
+    Salted labels are long and do not compress, so their fingerprints travel in their place.
+    """
+
+    def shortened(rows: DataFrame, *labels: str) -> DataFrame:
+        return with_columns(rows, **{label: f"if({label} IS NULL, NULL, {fingerprint(label)})" for label in labels})
+
     checked = {
         feature: f"""if({feature} IS NULL AND {original(feature)} IS NOT NULL,
                         raise_error('The maps lack a {feature} label of the dataset'), {feature})"""
         for feature in IDENTIFIERS
     }
-    return with_columns(translate(jobs, pairs, "old_label", "new_label"), **checked).select(*jobs.columns)
+    short_jobs, short_maps = shortened(jobs, *IDENTIFIERS), shortened(maps, "label")
+    found = translate_in_one_shuffle(short_jobs, short_maps, "label", "clear_value", ["ym"])
+    return with_columns(found, **checked).select(*jobs.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.operators.distributions import with_arrival_month
-from jobmill.operators.keyed_labels import collision_report, keyed_maps, pseudonymize
+from jobmill.operators.keyed_labels import collision_report, keyed_maps, packed, pseudonymize, unpacked
 from jobmill.operators.label_maps import ORIGINALS, apply_maps, identifier_values
 from jobmill.operators.relational import aggregate
 from jobmill.plans import labels
@@ -122,8 +122,10 @@ def rotate_salt(spark: SparkSession, data_dir: str) -> DataFrame:
     rotated, old_to_new = labels.rotate_salt(
         dataset, maps, NEXT_EXAMPLE_SALT, workspace / "rotated", workspace / "private"
     )
-    uses = aggregate(identifier_values(rotated.read(), value="new_label"), ["new_label"], jobs="count(*)")
-    return old_to_new.join(uses, "new_label").select("feature", "old_label", "new_label", "jobs")
+    used = packed(identifier_values(rotated.read(), value="new_label"), "new_label")
+    uses = aggregate(used, ["feature", "new_label"], jobs="count(*)")
+    counted = packed(old_to_new, "old_label", "new_label").join(uses, ["feature", "new_label"])
+    return unpacked(counted, "old_label", "new_label").select("feature", "old_label", "new_label", "jobs")
 
 
 ROTATE_SALT_SQL = f"""
