@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobmill.models import candidates
 from jobmill.models.candidates import Neighbours, with_saved_predictions
 from jobmill.models.examples import CLASS_TARGETS, TARGETS, as_examples
 from jobmill.models.learners import Boosted, Forest, Logistic, Ridge
@@ -136,6 +137,32 @@ def test_more_folds_read_no_more_vectors(spark, release, tmp_path):
     assert counts[0] == counts[1] > 0
 
 
+def test_selection_reads_each_vector_once(spark, release, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    vector = F.udf(lambda watts: reads.add(1) or [watts], "array<float>", useArrow=False)
+    jobs = release.coalesce(1).withColumn("embedding", vector("avgpcon"))
+    select_models(jobs, str(tmp_path), ["23_06"], ["sb"], 1, 1, [], [])
+    assert reads.value == as_examples(release).count()
+
+
+def test_encodings_share_the_scores_of_the_yardsticks(release, tmp_path, monkeypatch):
+    passes, with_typical = [], candidates._with_typical
+    monkeypatch.setattr(candidates, "_with_typical", lambda *given: passes.append(given) or with_typical(*given))
+    jobs = release.coalesce(1).selectExpr("*", "array(float(avgpcon)) AS embedding")
+    leaderboard = select_models(jobs, str(tmp_path), ["23_06"], ["int_anon", "sb"], 1, 1, [], [])
+    assert rows_of(leaderboard.where("target = 'minutes'"), "validation_score") == [(20.0,)] * 4
+    assert len(passes) == 2
+
+
+def test_neighbour_model_stores_each_point_once(spark, tmp_path):
+    jobs = [job_of(user, month) for month in ("21_03", "21_04", "23_06") for user in (0, 0, 10, 10)]
+    release = spark.createDataFrame(released_jobs(*jobs)).coalesce(1)
+    release = release.withColumns({"usr": F.lit("usr_0"), "embedding": F.array("avgpcon")})
+    select_models(release, str(tmp_path), ["23_06"], ["sb"], 1, 1, [], [Neighbours(2)])
+    saved = spark.read.parquet(str(tmp_path / "models" / "sb" / "watts"))
+    assert rows_of(saved.selectExpr("point[0]", "size(members)")) == [(50, 2), (60, 2)]
+
+
 def test_saved_neighbour_models_share_one_search_and_keep_their_own_k(spark, tmp_path, monkeypatch):
     outcomes = ["if(id = 0, 'failed', 'completed') AS exit_state", "'memory-bound' AS pclass", "id AS watts"]
     known = spark.range(5, numPartitions=1).selectExpr("array(id) AS point", "id AS row_id", *outcomes, "id AS minutes")

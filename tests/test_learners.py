@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from jobmill.models.learners import ConvergenceError, SupportVectors, TrainingSet
+from jobmill.models.learners import ConvergenceError, Logistic, SupportVectors, TrainingSet
 from jobmill.models.support_regression import SupportRegression
 from jobmill.queries import prediction
 from jobmill.queries import sql_fragments as sql
@@ -59,6 +59,13 @@ def test_logistic_model_reaches_the_optimum_of_newtons_method(spark, data_dir, e
     np.testing.assert_allclose(predicted.fail_probability, 1 / (1 + np.exp(-design(test) @ weights)), rtol=0.01)
 
 
+def test_logistic_passes_are_not_cut_into_tiny_tasks(spark):
+    rows = spark.range(4000).selectExpr("array(id / 4e3) AS at", "if(id % 3 = 0, 'failed', 'completed') AS exit_state")
+    training = TrainingSet(rows, "at", ("exit_state",))
+    fitted_on = Logistic().fit(training, "exit_state").model.summary.predictions
+    assert fitted_on.rdd.getNumPartitions() == 1 < training.points.rdd.getNumPartitions()
+
+
 def test_support_vector_model_has_no_slope_left_even_beside_a_heavy_point(spark):
     random = np.random.default_rng(4)
     points = random.normal(size=(300, 3))

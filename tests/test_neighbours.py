@@ -5,10 +5,12 @@ import pyarrow as pa
 import pytest
 
 from jobmill.models.cells import Cells
+from jobmill.models.distances import Block
 from jobmill.models.neighbours import NEARBY, NeighbourIndex, median, vote
+from jobmill.models.points import apart, stored_apart
 from jobmill.queries import sql_fragments as sql
 from jobmill.queries.prediction import approx_nearest_jobs
-from tests.comparison import rows_of, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import padded, released_jobs, write_parquet
 
 ONE_BLOCK, MANY_CELLS = 10_000, 64
@@ -42,6 +44,7 @@ def on_a_grid(rows: int, offset: int, seed: int) -> np.ndarray:
 
 SPACES = {
     "vectors": (clustered(600, 16, seed=1), clustered(200, 16, seed=2)),
+    "long vectors": (clustered(600, 64, seed=1), clustered(200, 64, seed=2)),
     "ties": (on_a_grid(600, 0, seed=1), on_a_grid(200, 0, seed=2)),
     "huge numbers": (on_a_grid(600, 2**60, seed=1), on_a_grid(200, 2**60, seed=2)),
 }
@@ -65,6 +68,38 @@ def test_query_sees_no_later_era(spark, block_points):
     assert found == [(row, order[order % 3 < row % 3][:2].tolist()) for row, order in enumerate(orders) if row % 3]
 
 
+@pytest.mark.parametrize(
+    ("scale", "offset", "needs_doubles"),
+    [(1, 0, False), (1, 3, False), (1, 1e4, True), (1e30, 0, True), (1e-30, 0, True)],
+)
+def test_long_vectors_are_sifted_in_single_precision_where_that_is_safe(monkeypatch, scale, offset, needs_doubles):
+    in_doubles, sift = [], Block._sift_in_double
+    monkeypatch.setattr(Block, "_sift_in_double", lambda *given: in_doubles.append(given) or sift(*given))
+    random = np.random.default_rng(6)
+    train, test = np.split(random.normal(size=(500, 64)), [400])
+    # Twins that single precision cannot tell apart.
+    train[200:] = train[:200] + random.normal(scale=1e-9, size=(200, 64))
+    train, test, eras = train * scale + offset, test * scale + offset, np.arange(400) % 2
+    block = Block(pa.table({"point": list(train), "era": eras, "members": [[{"row_id": row}] for row in range(400)]}))
+    (answers,) = block.search(pa.record_batch({"point": list(test), "era": eras[:100], "sq_radius": [np.inf] * 100}), 5)
+    orders = [np.argsort(distances(train, query), kind="stable") for query in test]
+    found = [[job["row_id"] for job in jobs] for jobs in answers["neighbours"].to_pylist()]
+    assert found == [order[eras[order] <= era][:5].tolist() for order, era in zip(orders, eras)]
+    assert bool(in_doubles) == needs_doubles
+
+
+@pytest.mark.parametrize("remembered", [1000, 2])
+def test_one_pass_sets_rows_apart_from_the_same_points(spark, workspace, monkeypatch, configure, remembered):
+    monkeypatch.setattr("jobmill.models.points._MOST_REMEMBERED_KEYS", remembered)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
+    at = "if(id % 11 = 0, NULL, array(float(nullif(id % 7, 3)), float(id % 2 - 0.5) * 0F)) AS at"
+    rows = spark.range(100, numPartitions=3).selectExpr("nullif(id % 40, 5) AS job", at)
+    keyed, points = stored_apart(rows, "at", ["job"], workspace)
+    plainly_keyed, plain_points = apart(rows, "at")
+    assert_same_rows(keyed.select("key.*", "job"), plainly_keyed.select("key.*", "job"))
+    assert_same_rows(*(side.selectExpr("key.*", "string(point) AS point") for side in (points, plain_points)))
+
+
 def test_answers_that_a_task_holds_do_not_multiply_with_its_cells(spark, monkeypatch):
     merged, merge = [], Cells._nearest
     monkeypatch.setattr(Cells, "_nearest", lambda cells, answers: merged.append(answers) or merge(cells, answers))
