@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 # What a job replaces is never deleted but moved to a folder of this name, which Spark readers skip.
 REPLACED = "_replaced"
 
+# The columns of Spark's `binaryFile` source, which opens a file only if its `content` is selected.
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 _CALLS_AT_ONCE = 16
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobmill.functions.identifiers import quoted
 from jobmill.operators.relational import can_broadcast, sized_for_join
 from jobmill.session import small_frame
-from jobmill.storage.files import REPLACED, Entry, Files, in_parallel, literal_path, name_of
+from jobmill.storage.files import FILE_LISTING, REPLACED, Entry, Files, in_parallel, literal_path, name_of
 from jobmill.storage.sinks import gathered_by, parquet_writer, write_table
 
 DEFAULT_FILE_BYTES = 256 * 2**20
@@ -69,9 +70,16 @@ class JournalledTable:
         return batch <= self.properties().get("last_batch", -1)
 
     def data_files(self) -> DataFrame:
-        """The `section`, `part` and `bytes` of each file that holds rows. No column is read for it."""
-        scan = self._scan(self.path, extra=[_PART, "_metadata.file_size AS bytes"])
-        return scan.select(F.col(self.section).alias("section"), "part", "bytes").distinct()
+        """The `section`, `part` and `bytes` of each file that holds rows.
+
+        A write by section starts a file only when it has a row for it, so a listing is enough and no file is opened.
+        """
+        self._require_finished()
+        schema = StructType.fromDDL(FILE_LISTING).add(self._schema()[self.section])
+        listing = self.spark.read.option("basePath", self.path).load(self.path, "binaryFile", schema)
+        if not listing.inputFiles():
+            return small_frame(self.spark, [], "section string, part string, bytes bigint")
+        return listing.selectExpr(f"coalesce({quoted(self.section)}, '') AS section", _PART, "length AS bytes")
 
     def create(self, rows: DataFrame, gathered: bool = False, **properties: object) -> Self:
         """Make the rows the table's whole content. Rows already `gathered` by section are not shuffled again."""
@@ -170,10 +178,13 @@ class JournalledTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._files.read_text(self._schema_file)))
 
-    def _scan(self, folder: str, parts: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
-        """All files under a folder, or only its `parts`, with the section exactly as it was written."""
+    def _require_finished(self) -> None:
         if any(map(self._is_pending, self._files.entries(self._journals))):
             raise RuntimeError(f"A change to {self.path} is unfinished; run its job again or call recover()")
+
+    def _scan(self, folder: str, parts: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+        """All files under a folder, or only its `parts`, with the section exactly as it was written."""
+        self._require_finished()
         schema = self._schema()
         paths = [literal_path(f"{folder}/{part}") for part in parts] or [folder]
         stored = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)

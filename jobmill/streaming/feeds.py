@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from jobmill.storage.files import FILE_LISTING
+
 FILES_PER_BATCH = 1000
 
 _CSV_NAMES = "*.[cC][sS][vV]"
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def arriving_parquet(
@@ -21,7 +22,7 @@ def arriving_csv_paths(
     spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH, names: str = _CSV_NAMES
 ) -> DataFrame:
     """The `path` of each .csv file that lands in a folder. The files are not opened."""
-    return _reader(spark, files_per_batch, names).load(inbox, "binaryFile", _FILE_LISTING).select("path")
+    return _reader(spark, files_per_batch, names).load(inbox, "binaryFile", FILE_LISTING).select("path")
 
 
 def _reader(spark: SparkSession, files_per_batch: int, names: str) -> DataStreamReader:

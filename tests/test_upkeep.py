@@ -43,6 +43,36 @@ def test_compaction_changes_no_row_and_a_replayed_batch_adds_none(spark, fragmen
     assert rows_of(fragmented.read()) == rows and data_files(f"{fragmented.path}/ym=single") == single
 
 
+def test_compaction_opens_no_file_of_a_compact_section(fragmented):
+    (single,) = data_files(f"{fragmented.path}/ym=single")
+    # Made up for the test: content on which any attempt to read the file as Parquet fails.
+    single.write_bytes(b"unreadable")
+    assert rows_of(upkeep.compact_store(fragmented)) == [("", 2, 1), ("a%b", 2, 1), ("single", 1, 1)]
+    assert single.read_bytes() == b"unreadable"
+
+
+def test_compaction_counts_odd_sections_as_they_read(spark, tmp_path):
+    table = JournalledTable(spark, str(tmp_path / "jobs"), "ym")
+    sections = ["01", "1", "a b+c/d=é"]
+    batch = small_frame(spark, [(None, ym) for ym in [None, "", *sections] * 2], "jid string, ym string").coalesce(1)
+    for rows in (batch, batch.limit(0), batch):
+        table.append(rows, gathered=True)
+    stored = table.read().toArrow()
+    assert rows_of(upkeep.compact_store(table)) == [(section, 2, 1) for section in ["", *sections]]
+    assert_same_rows(table.read(), stored)
+    sizes = sorted(file.stat().st_size for file in data_files(table.path))
+    assert values_of(table.data_files(), "bytes") == sizes
+
+
+def test_a_table_without_rows_has_no_files_to_compact(spark, tmp_path):
+    rows = small_frame(spark, [("x", "a")], "jid string, ym string")
+    table = JournalledTable(spark, str(tmp_path / "jobs"), "ym").create(rows.limit(0))
+    assert rows_of(upkeep.compact_store(table)) == []
+    table.append(rows)
+    table.remove(rows.select("jid"))
+    assert rows_of(upkeep.compact_store(table)) == []
+
+
 @pytest.mark.parametrize("renames_before_stop", [0, 2, 5])
 def test_a_stopped_compaction_is_completed_by_the_next(fragmented, monkeypatch, renames_before_stop):
     rows, steps = rows_of(fragmented.read()), chain(repeat(Files.rename, renames_before_stop), repeat(stop))
