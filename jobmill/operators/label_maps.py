@@ -5,7 +5,7 @@ The job id map has a row per job, so no map is ever collected or forced into a b
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.operators.relational import lookup, with_columns
@@ -23,7 +23,7 @@ def original(feature: str) -> str:
 ORIGINALS = tuple(original(feature) for feature in IDENTIFIERS)
 
 
-def identifier_values(jobs: DataFrame, keep: Sequence[str] = (), value: str = "clear_value") -> DataFrame:
+def identifier_values(jobs: DataFrame, keep: Sequence[str | Column] = (), value: str = "clear_value") -> DataFrame:
     """One row per job and identifier: the columns in `keep`, the `feature` and its value, null included."""
     return jobs.unpivot(list(keep), list(IDENTIFIERS), "feature", value)
 
@@ -53,7 +53,9 @@ def translate_in_one_shuffle(
     its task, which leaves the result ready for a write that is partitioned by the columns `gather_by`.
     """
     placed, tasks = with_task_span(jobs, gather_by, IDENTIFIERS)
-    wanted = identifier_values(placed, ["_first_task", "_tasks"], "_value").distinct()
+    # Without aliases, Spark takes the first join's unpivot for another plan than the later ones', and runs it twice.
+    span = [F.col(name).alias(name) for name in ("_first_task", "_tasks")]
+    wanted = identifier_values(placed, span, "_value").distinct()
     entries = table.selectExpr("feature", f"{source} AS _value", f"{target} AS _found")
     needed = lookup(wanted, entries, ["feature", "_value"], "inner").selectExpr(
         "explode(sequence(_first_task, _first_task + _tasks - 1)) AS _needed_in",

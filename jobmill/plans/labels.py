@@ -1,5 +1,6 @@
 """Jobs that keep the private pseudonym maps, and move stored data from one labelling to another."""
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from jobmill.functions.identifiers import fingerprint
@@ -20,6 +21,8 @@ from jobmill.storage.monthly_table import MonthlyTable
 from jobmill.storage.sinks import write_table
 from jobmill.storage.workspace import Workspace
 
+_SAME_SALT = "The new salt is the one that the maps already have"
+
 
 def store_keyed_maps(jobs: DataFrame, salt: str, path: str) -> DataFrame:
     """Store the maps from clear identifiers to salted labels. Nothing is stored if labels collide."""
@@ -49,9 +52,7 @@ def rotate_salt(
     Files(spark).require_apart(dataset.path, output, private_folder)
     dataset.recover()
     both = with_keyed_label(maps.withColumnRenamed("label", "old_label"), new_salt)
-    if not both.where("label = old_label").isEmpty():
-        raise ValueError("The new salt is the one that the maps already have")
-    require_no_collision(both)
+    _require_new_distinct_labels(both)
     relabelled = pseudonymize(_in_clear(dataset.read(), maps), new_salt)
     rotated = MonthlyTable(spark, output).create(relabelled, gathered=True, salt_check=salt_check(new_salt))
     pairs = both.selectExpr("feature", "old_label", "label AS new_label")
@@ -61,6 +62,17 @@ def rotate_salt(
     return rotated, old_to_new
 
 
+def _require_new_distinct_labels(entries: DataFrame) -> None:
+    """Fail if an entry keeps its `old_label`, or else if labels collide. One pass over the maps serves both checks."""
+    changed = with_columns(entries, label=f"if(label = old_label, raise_error('{_SAME_SALT}'), label)")
+    try:
+        require_no_collision(changed)
+    except SparkRuntimeException as error:
+        if _SAME_SALT in str(error):
+            raise ValueError(_SAME_SALT) from None
+        raise
+
+
 def _in_clear(jobs: DataFrame, maps: DataFrame) -> DataFrame:
     """Jobs with their clear identifiers, gathered by month. A label that the maps lack fails the job.
 

@@ -130,3 +130,27 @@ def test_rotation_equals_labelling_with_the_new_salt_from_the_start(spark, jobs,
     with pytest.raises(Exception, match="The maps lack a usr label"):
         labels.rotate_salt(dataset, maps.where("clear_value <> 'ann'"), "a third", *places)
     assert_same_rows(spark.read.parquet(str(tmp_path / "private" / "maps")), keyed_maps(jobs, "another"))
+
+
+@pytest.mark.parametrize("users", [[], [None, None], [None, "", "", "ann", "ann"]])
+def test_rotation_keeps_null_empty_and_repeated_identifiers(spark, tmp_path, users):
+    rows = raw_jobs(*({"jid": user, "usr": user, "jnam": None} for user in users))
+    jobs = with_arrival_month(spark.createDataFrame(rows))
+    dataset = MonthlyTable(spark, str(tmp_path / "jobs")).create(pseudonymize(jobs, SALT))
+    maps = labels.store_keyed_maps(jobs, SALT, str(tmp_path / "maps"))
+    rotated, pairs = labels.rotate_salt(dataset, maps, "another", str(tmp_path / "rotated"), str(tmp_path / "private"))
+    assert_same_rows(rotated.read(), pseudonymize(jobs, "another"))
+    assert values_of(pairs, "new_label") == values_of(keyed_maps(jobs, "another"), "label")
+
+
+def test_rotation_writes_nothing_if_one_label_stays_or_labels_collide(spark, jobs, tmp_path, monkeypatch):
+    dataset = MonthlyTable(spark, str(tmp_path / "jobs")).create(with_arrival_month(pseudonymize(jobs, SALT)))
+    maps = labels.store_keyed_maps(jobs, SALT, str(tmp_path / "maps"))
+    places = str(tmp_path / "new" / "rotated"), str(tmp_path / "new" / "private")
+    mixed = maps.union(keyed_maps(jobs, "another").where("clear_value = 'ann'"))
+    with pytest.raises(ValueError, match="salt"):
+        labels.rotate_salt(dataset, mixed, "another", *places)
+    monkeypatch.setattr(keyed_labels, "_label", lambda feature, value: f"concat({feature}, '_00')")
+    with pytest.raises(LabelCollisionError):
+        labels.rotate_salt(dataset, maps, "another", *places)
+    assert not (tmp_path / "new").exists()
