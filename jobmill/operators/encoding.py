combine_runs: put published jobs in order with fewer passes

Symptom: To put its jobs in arrival order, each publishing run read them three times, or six times if its vectors were too many to broadcast.
Evidence: One pass only counted jobs that the split had already counted, 742,592 rows at 10 times sf0.1. With many vectors, whole jobs were also shuffled and stored just to learn their range, and then shuffled again.
Fix: Lay out the ranges from the known count and, with many vectors, from the order and text columns alone. Each job then looks up its range and is shuffled once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2251 -> 2144 s, shuffle 4.10 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.35 GB, longest task 47 -> 46 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 10518 -> 10111 s, shuffle 25.59 -> 18.44 GB, spill 0.01 -> 0.01 GB, read 29.00 -> 20.27 GB, longest task 58 -> 59 s, peak JVM execution memory of a task 969 -> 969 MB; with hot keys, at 1 GB of input CPU 2248 -> 2109 s, shuffle 4.16 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.39 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from jobmill.functions.identifiers import job_text
+from jobmill.operators.ordering import with_range
 from jobmill.operators.relational import (
     aggregate,
     can_broadcast,
@@ -32,6 +33,9 @@ FEWEST_TEXTS_PER_TASK, MOST_TEXTS_PER_TASK = 1024, 65_536
 # A task sorts about so many jobs at most, and holds their distinct vectors: 200 MB if no two jobs share one.
 MOST_JOBS_PER_RANGE = 128_000
 
+# Vectors too many to broadcast are spread over at least so many ranges, however few their jobs are.
+FEWEST_RANGES = 16
+
 
 def with_text(jobs: DataFrame, parts: Sequence[str] = TEXT_PARTS) -> DataFrame:
     """Add `embed_text`, the text that stands for a job."""
@@ -109,25 +113,38 @@ class VectorTable:
             return lookup(arranged(jobs), vectors, ["embed_text"])
         return arranged(lookup(jobs, vectors, ["embed_text"]))
 
-    def attach_in_order(self, jobs: DataFrame, order: Sequence[str], workspace: Workspace) -> DataFrame:
+    def attach_in_order(
+        self, jobs: DataFrame, order: Sequence[str], workspace: Workspace, count: int | None = None
+    ) -> DataFrame:
         """Jobs with the `embedding` of their text, in partitions that follow each other in the unique `order`.
 
         No shuffle or sort carries a vector per job, and the ranges of the order grow in number instead of in size. Few
         vectors are broadcast to the sorted jobs. Of many, each is sent once to every range that needs it.
+        `jobs` is read several times and should be stored. Giving their `count` saves one of these passes.
         """
 
         def in_order(rows: DataFrame) -> DataFrame:
             # The optimizer drops a sort that feeds a join, but does not look through `with_columns_once`.
             return with_columns_once(rows.sortWithinPartitions(*order), embed_text=job_text())
 
-        ranges, cores = math.ceil(jobs.count() / MOST_JOBS_PER_RANGE), workspace.spark.sparkContext.defaultParallelism
-        ranged = jobs.repartitionByRange(max(ranges, cores), *order) if ranges > 1 else jobs.repartitionByRange(*order)
+        count = jobs.count() if count is None else count
+        ranges, cores = math.ceil(count / MOST_JOBS_PER_RANGE), workspace.spark.sparkContext.defaultParallelism
         vectors = sized_for_join(self._vectors, self.bytes)
         if can_broadcast(self.bytes):
+            tasks = max(ranges, cores)
+            ranged = jobs.repartitionByRange(tasks, *order) if ranges > 1 else jobs.repartitionByRange(*order)
             return lookup(in_order(ranged), vectors, ["embed_text"])
-        placed = workspace.stage(with_columns(ranged, _range="spark_partition_id()"))
-        ranges = placed.selectExpr("coalesce(max(_range), 0) + 1").first()[0]
-        needed = lookup(with_text(placed).select("_range", "embed_text").distinct(), vectors, ["embed_text"])
+
+        # The ranges are laid out on the order and the texts alone, so that whole jobs are read and shuffled only once.
+        key, tasks = f"struct({', '.join(order)})", max(ranges, cores, FEWEST_RANGES)
+        outline = with_text(jobs).select(*order, "embed_text").repartitionByRange(tasks, *order)
+        outline = with_columns(outline, _part="spark_partition_id()")
+        uses = workspace.stage(aggregate(outline, ["_part", "embed_text"], first=f"min({key})"))
+        starts = workspace.stage(aggregate(uses, ["_part"], start="min(first)"))
+        ranges = max(1, starts.count())
+        placed = with_range(jobs, key, starts, ranges)
+        wanted = with_range(uses, "first", starts, ranges).select("_range", "embed_text")
+        needed = lookup(wanted, vectors, ["embed_text"])
         placed, needed = (side.repartitionById(ranges, "_range") for side in (placed, needed))
         return in_order(placed).join(needed.hint("shuffle_hash"), ["_range", "embed_text"], "left")
 

@@ -38,6 +38,14 @@ def number_in_order(
     return number_across_chunks(workspace.stage(placed), group, name)
 
 
+def with_range(rows: DataFrame, key: str, starts: DataFrame, ranges: int) -> DataFrame:
+    """Add the `_range`, counted from 0, in which each row's `key` lies, by bisecting the `start`s of so many ranges."""
+    steps = ", ".join(str(2**bit) for bit in reversed(range(ranges.bit_length())))
+    found = f"aggregate(array({steps}), 0, (low, step) -> if(get(_starts, low + step) <= {key}, low + step, low))"
+    bounded = rows.withColumn("_starts", starts.selectExpr("sort_array(collect_list(start))").scalar())
+    return with_columns(bounded, _range=found).drop("_starts")
+
+
 def accumulate_over_time(
     ticks: DataFrame, group: Sequence[str], second: str, sums: Sequence[str], maxima: Sequence[str] = ()
 ) -> DataFrame:

@@ -83,7 +83,7 @@ def publish_dataset(
             lambda: VectorTable.for_jobs(with_text(cleaned), encoder, workspace, batch_size),
         )
         log.info("Writing %d jobs in arrival order", cut.total_rows)
-        dataset = write_table(published_rows(cleaned, vectors, salt, cut.threshold, workspace), output)
+        dataset = write_table(published_rows(cleaned, vectors, salt, cut.threshold, workspace, cut.total_rows), output)
 
     publication = Publication(
         cut.total_rows, cut.train_rows, cut.threshold, identifiers, vectors.texts, with_plain_names(dataset), salt
@@ -93,14 +93,14 @@ def publish_dataset(
 
 
 def published_rows(
-    cleaned: DataFrame, vectors: VectorTable, salt: str, threshold: str, workspace: Workspace
+    cleaned: DataFrame, vectors: VectorTable, salt: str, threshold: str, workspace: Workspace, count: int | None = None
 ) -> DataFrame:
-    """The published form of cleaned jobs, in arrival order.
+    """The published form of cleaned jobs, in arrival order. They are counted unless their `count` is given.
 
     Their unique `_row` lets the sort split any number of jobs that arrived in the same second. Labels and features
     double a row's size, so they are added after its shuffle.
     """
-    labelled = pseudonymize(with_features(vectors.attach_in_order(cleaned, ["adt", "_row"], workspace)), salt)
+    labelled = pseudonymize(with_features(vectors.attach_in_order(cleaned, ["adt", "_row"], workspace, count)), salt)
     split = labelled.withColumn("split", side_of(threshold))
     return split.select(*RELEASE_COLUMNS, "split").withColumnsRenamed(PUBLISHED_SPELLINGS)
 
